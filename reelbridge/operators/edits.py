@@ -1,0 +1,52 @@
+"""The executor side of `replay`: editing nested JSON at any depth, which no built-in function can do."""
+
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+_OUTPUT = pa.schema([("doc_key", pa.string()), ("seq", pa.int64()), ("doc", pa.string())])
+
+# Characters of output after which a batch is handed back, since small updates can yield large documents.
+_BATCH_CHARACTERS = 1 << 24
+
+
+def apply_update(document: dict, updated: dict, removed: list[str]) -> None:
+    """Set dotted paths in code-point order, creating objects on the way, then remove dotted paths."""
+    for path in sorted(updated):
+        *parents, key = path.split(".")
+        node = document
+        for parent in parents:
+            if not isinstance(node.get(parent), dict):
+                node[parent] = {}
+            node = node[parent]
+        node[key] = updated[path]
+    for path in removed:
+        *parents, key = path.split(".")
+        node = document
+        for parent in parents:
+            node = node.get(parent) if isinstance(node, dict) else None
+        if isinstance(node, dict):
+            node.pop(key, None)
+
+
+def fold_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run through sorted steps, holding one document at a time, and emit it after each `emit` step."""
+    run, document = None, None
+    images, characters = [], 0
+    for batch in batches:
+        for step in batch.to_pylist():
+            if (step["doc_key"], step["_slice"]) != run:
+                run, document = (step["doc_key"], step["_slice"]), None
+            if not step["is_update"]:
+                document = None if step["body"] is None else json.loads(step["body"])
+            elif document is not None:
+                apply_update(document, json.loads(step["body"] or "{}"), step["removed"] or [])
+            if step["emit"] and document is not None:
+                text = json.dumps(document, separators=(",", ":"))
+                images.append({"doc_key": step["doc_key"], "seq": step["seq"], "doc": text})
+                characters += len(text)
+            if characters > _BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(images, _OUTPUT)
+                images, characters = [], 0
+    yield pa.RecordBatch.from_pylist(images, _OUTPUT)

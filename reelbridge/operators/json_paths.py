@@ -1,0 +1,60 @@
+"""Discovery of the paths and types inside schemaless documents, to any depth."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelbridge.operators.joins import stack
+from reelbridge.sources.scratch import materialize
+
+# Levels of nesting opened per pass; only deeper documents take part in the next pass.
+_LEVELS_PER_PASS = 5
+
+_CHILDREN = """
+    flatten(transform(open, node -> coalesce(
+        transform(
+            map_entries(try_cast(node.value AS map<string, variant>)),
+            member -> struct(concat_ws('.', node.path, member.key) AS path, member.value AS value)),
+        transform(
+            try_cast(node.value AS array<variant>),
+            element -> struct(node.path || '[]' AS path, element AS value)))))
+"""
+
+_TYPED_CHILDREN = f"""
+    transform({_CHILDREN}, node -> struct(
+        node.path AS path,
+        node.value AS value,
+        CASE left(schema_of_variant(node.value), 3)
+            WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' WHEN 'STR' THEN 'string'
+            WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null' ELSE 'number'
+        END AS json_type))
+"""
+
+
+def json_paths(docs: DataFrame) -> DataFrame:
+    """Give each `parsed` document one row per value in it, with the value's `path` and `json_type`.
+
+    Paths join keys with dots and add `[]` for elements. `is_first` marks one value per document, path and
+    type, so that documents can be counted without a distinct shuffle. Other columns are kept.
+    """
+    kept = [column for column in docs.columns if column != "parsed"]
+    pending = docs.select(
+        *kept,
+        F.expr("array(struct(string(NULL) AS path, parsed AS value))").alias("open"),
+        F.array().cast("array<struct<path: string, json_type: string>>").alias("found"),
+    )
+    finished = []
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            pending = pending.select(*kept, "found", F.expr(_TYPED_CHILDREN).alias("level")).selectExpr(
+                *kept,
+                "filter(level, node -> node.json_type IN ('object', 'array')) AS open",
+                "found || transform(level, node -> struct(node.path, node.json_type)) AS found",
+            )
+        walked = materialize(pending)
+        finished.append(walked.where("size(open) = 0").select(*kept, F.sort_array("found").alias("found")))
+        pending = walked.where("size(open) > 0")
+        if pending.isEmpty():
+            break
+
+    marked = "transform(found, (node, i) -> struct(node.path, node.json_type, NOT node <=> get(found, i - 1)))"
+    return stack(*finished).select(*kept, F.inline(F.expr(marked)).alias("path", "json_type", "is_first"))
