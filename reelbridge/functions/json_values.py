@@ -102,15 +102,17 @@ def one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
 
 
-def without_member(document: Column, text: Column, key: str) -> Column:
-    """Return an object's text without a top-level key; text that lacks the key is left as it is."""
-    others = F.map_filter(members(document), lambda name, _: name != key)
-    return F.when(at(document, key).isNull(), text).otherwise(F.to_json(others))
+def without_member(document: Column, key: str) -> Column:
+    """Return an object's text without a top-level key."""
+    return F.to_json(F.map_filter(members(document), lambda name, _: name != key))
 
 
 def with_member(document: Column, text: Column, key: str, value: Column) -> Column:
-    """Return an object's text with a top-level key set to `value`."""
-    rest = F.btrim(without_member(document, text, key), F.lit(" \t\r\n"))
-    # Reopen the object: an empty one needs no comma before the new member.
-    reopened = F.regexp_replace(F.regexp_replace(rest, r"\}\z", ","), r"^\{\s*,\z", "{")
-    return F.concat(reopened, F.substr(json_object(value.alias(key)), F.lit(2)))
+    """Return an object's text with a top-level key set; a new key is spliced in, leaving the rest as written."""
+    replaced = F.transform_values(
+        members(document), lambda name, old: F.when(name == key, value.cast("variant")).otherwise(old)
+    )
+    unclosed = F.left(text, F.length(text) - F.length(F.substring_index(text, "}", -1)) - 1)
+    separator = F.when(text.contains('"'), ",").otherwise("")
+    spliced = F.concat(unclosed, separator, F.substr(json_object(value.alias(key)), F.lit(2)))
+    return F.when(at(document, key).isNull(), spliced).otherwise(F.to_json(replaced))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbridge.functions import json_values as J
 from reelbridge.functions.scalars import utf8_text
+from reelbridge.operators import json_trees
 from reelbridge.operators.joins import lookup_join
 from reelbridge.schemas import Field
 
@@ -20,7 +21,7 @@ def parse(rows: DataFrame, text: Column | str, into: str = "parsed") -> DataFram
     text = F.col(text) if isinstance(text, str) else text
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    opens_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    opens_object = text.startswith("{") | text.rlike(r"^\s+\{")
     whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     document = F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))
     with_sealed = rows.withColumn("_sealed", F.when(opens_object, F.try_parse_json(sealed)))
@@ -52,6 +53,12 @@ def typed(*fields: Field) -> list[Column]:
     return [J.as_type(value_at(field.path), field.type).alias(field.column) for field in fields]
 
 
+def with_values(docs: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add each field's untyped value as its column; for many fields this is much faster than `typed`."""
+    values = F.struct(*[value_at(field.path).alias(field.column) for field in fields])
+    return docs.select("*", F.inline(F.array(values)))
+
+
 def unwindable(value: Column) -> Column:
     """Return the elements that unwinding gives: none for a blank, one for a value that is no array."""
     return F.coalesce(J.elements(value), F.when(~J.is_blank(value), F.array(value)))
@@ -62,17 +69,33 @@ def unwind(docs: DataFrame, arrays: Sequence[Field], scalars: Sequence[Field], k
 
     Every field is typed before the rows multiply, so the variant is read once per document.
     """
-    rows = docs.select(*keep, *typed(*scalars), *[_typed_elements(field) for field in arrays])
+    rows = with_values(docs, (*scalars, *arrays)).select(
+        *keep,
+        *[J.as_type(F.col(field.column), field.type).alias(field.column) for field in scalars],
+        *[_typed_elements(field) for field in arrays],
+    )
     for field in arrays:
         rows = rows.withColumn(field.column, F.explode(field.column))
     return rows
 
 
 def _typed_elements(field: Field) -> Column:
-    elements = unwindable(value_at(field.path))
+    elements = unwindable(F.col(field.column))
     return F.transform(elements, lambda element: J.as_type(element, field.type)).alias(field.column)
 
 
+def path_counts(docs: DataFrame, mark: Column | None = None) -> DataFrame:
+    """Count `n_values` and `n_docs` for every `path` and `json_type`, at any depth, in the objects of `doc`.
+
+    Paths join keys with dots and add `[]` for elements. Of the documents' non-null bigint `mark`, such as a
+    time, the least is reported.
+    """
+    marked = objects(docs).select(F.lit(0) if mark is None else mark, "doc")
+    schema = "path string, json_type string, n_values bigint, n_docs bigint, mark bigint"
+    tallies = marked.mapInArrow(json_trees.tally_paths, schema).groupBy("path", "json_type")
+    return tallies.agg(F.sum("n_values").alias("n_values"), F.sum("n_docs").alias("n_docs"), F.min("mark").alias("mark"))
+
+
 def filter_exists(docs: DataFrame, path: str) -> DataFrame:
     """Keep the parsed documents that have a path, even if its value is null."""
     return docs.where(value_at(path).isNotNull())

@@ -17,7 +17,10 @@ from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.session import shuffle_partitions
 from reelbridge.sources.scratch import materialize
 
-# A key is sliced if it has more rows than an even share of one shuffle partition, and more than this.
+# Several slices per partition even out the luck of hashing.
+_SLICES_PER_PARTITION = 4
+
+# A key is hot if it has more rows than one slice's even share of all rows, and more than this.
 MIN_HOT_ROWS_SETTING = "spark.reelbridge.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 
@@ -52,16 +55,15 @@ class Sequences:
         """
         spark = rows.sparkSession
         rows = materialize(rows)
-        slices = shuffle_partitions(spark)
-        min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        total = rows.count()
-        limit = max(min_hot_rows, total // slices)
-        hot = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
-        if total <= limit or (hot := materialize(hot)).isEmpty():
+        slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+        total, largest = sizes.agg(F.zeroifnull(F.sum("_size")), F.zeroifnull(F.max("_size"))).first()
+        limit = max(int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))), total // slices)
+        if largest <= limit:
             return cls(rows.withColumn("_slice", F.lit(0)), tuple(keys), order, False)
 
         # Fewer than `slices` keys can each exceed an even share, which bounds the broadcast.
-        marked = rows.join(F.broadcast(hot), list(keys), "left")
+        marked = rows.join(F.broadcast(materialize(sizes.where(F.col("_size") > limit))), list(keys), "left")
         marked = marked.withColumn("_position", F.col(order[0]).cast("double"))
         is_hot = F.col("_size").isNotNull()
         shares = [number / slices for number in range(1, slices + 1)]

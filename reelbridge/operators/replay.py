@@ -9,22 +9,18 @@ long a document's history, its state therefore follows from its last whole write
 path, and those are found by ordinary aggregation.
 """
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbridge.operators import edits
+from reelbridge.operators import json_trees
 from reelbridge.operators.joins import stack
 from reelbridge.operators.ordered import Sequences
-from reelbridge.sources.scratch import materialize
+from reelbridge.session import shuffle_partitions
 
 STEPS = "doc_key string, seq bigint, is_update boolean, body string, assigned array<string>, removed array<string>"
 
 _PAYLOAD = ("seq", "is_update", "body", "removed")
 
-# Sent with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(edits)
-
 
 def final_documents(steps: DataFrame) -> DataFrame:
     """Return the `doc_key` and `doc` of every document that survives all steps, which may repeat."""
@@ -70,7 +66,7 @@ def _latest_per_target(steps: DataFrame) -> DataFrame:
 def _preludes(sliced: DataFrame) -> DataFrame:
     """Copy into each slice of a hot document the few earlier steps that rebuild its starting state."""
     last_slices = sliced.where("_slice > 0").groupBy("doc_key").agg(F.max("_slice").alias("last_slice"))
-    # Only hot documents have later slices, and there are fewer of them than shuffle partitions.
+    # Only hot documents have later slices, and there are fewer of them than slices.
     last_slices = F.broadcast(last_slices)
     latest = _latest_per_target(sliced.join(last_slices, "doc_key", "left_semi")).join(last_slices, "doc_key")
     superseded_in = F.lead("_slice").over(Window.partitionBy("doc_key", "target").orderBy("_slice"))
@@ -79,6 +75,8 @@ def _preludes(sliced: DataFrame) -> DataFrame:
 
 
 def _fold(steps: DataFrame) -> DataFrame:
-    runs = steps.select("doc_key", "_slice", *_PAYLOAD, "emit").repartition("doc_key", "_slice")
+    # A fixed width, because steps are small but costly and adaptive execution would merge them by size.
+    width = shuffle_partitions(steps.sparkSession)
+    runs = steps.select("doc_key", "_slice", *_PAYLOAD, "emit").repartition(width, "doc_key", "_slice")
     ordered = runs.sortWithinPartitions("doc_key", "_slice", "seq", "emit")
-    return ordered.mapInArrow(edits.fold_steps, "doc_key string, seq bigint, doc string")
+    return ordered.mapInArrow(json_trees.fold_steps, "doc_key string, seq bigint, doc string")

@@ -13,13 +13,15 @@ WITH joined AS (
               FROM (SELECT if(isfinite(imdb_rating), imdb_rating, NULL) AS rating FROM joined)
 )
 SELECT column_name,
-       count(*) AS n_rows,
-       count(*) - count(text) AS n_null,
+       count(repeats) AS n_rows,
+       count(repeats) - count(text) AS n_null,
        count(DISTINCT text) AS n_distinct,
-       max(repeats) AS top_count,
+       coalesce(max(repeats), 0) AS top_count,
        min(number) AS min_value,
        max(number) AS max_value,
        avg(number) AS mean_value,
        stddev_pop(number) AS stddev_value
-FROM (SELECT *, count(text) OVER (PARTITION BY column_name, text) AS repeats FROM cells)
+FROM (SELECT unnest(['title', 'location', 'director', 'cast_member', 'rated', 'imdb_votes', 'year', 'imdb_rating'])
+          AS column_name)
+LEFT JOIN (SELECT *, count(text) OVER (PARTITION BY column_name, text) AS repeats FROM cells) USING (column_name)
 GROUP BY column_name

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelbridge.features.view import LOCATION, TARGET, Factors, TrainingView
+from reelbridge.features.view import LOCATION, TARGET, TrainingView
 from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.sources.scratch import materialize
 
@@ -33,7 +33,9 @@ class _Coupling(NamedTuple):
         sums = lookup_join(self.links, vector, "id").groupBy("hub").agg(F.expr("sum(share * u) AS total"))
         across = lookup_join(self.links, sums.selectExpr("hub ^ 1 AS hub", "total"), "hub")
         within = lookup_join(self.pairs, vector, "id")
-        terms = stack(across.selectExpr("id", "share * total AS term"), within.selectExpr("other AS id", "weight * u AS term"))
+        terms = stack(
+            across.selectExpr("id", "share * total AS term"), within.selectExpr("other AS id", "weight * u AS term")
+        )
         return terms.groupBy("id").agg(F.sum("term").alias("coupled"))
 
 

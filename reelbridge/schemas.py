@@ -88,3 +88,8 @@ DATASETS = {
     "movies_full": FEATURES,
     "predict_requests": PREDICT_REQUESTS,
 }
+
+# The datasets that hold JSON or CSV text, which costs far more to parse than to read.
+TEXT_DATASETS = frozenset(
+    {"movie_docs", "change_events", "movie_messages", "insight_messages", "export_records", "predict_requests"}
+)

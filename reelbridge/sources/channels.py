@@ -12,34 +12,35 @@ from reelbridge.sources.storage import Location, append_files
 
 @dataclass(frozen=True)
 class Landing:
-    """Files with a declared schema that another system delivers, such as the change feed."""
+    """Files with a declared schema that another system delivers, such as the change feed.
+
+    Set `tasks` to spread the rows where they come in too few files to keep the cores busy.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
+    tasks: int | None = None
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(self._ready().path, self.file_format, self.schema)
+        return self._spread(self.spark.read.load(self.path, self.file_format, self.schema))
 
     def stream(self) -> DataFrame:
         path = self.path
-        if self._ready().is_file():
+        if Location(self.spark, self.path).is_file():
             # The file source follows folders and patterns, but not a single file.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        return _stream_reader(self.spark, self.files_per_batch).load(path, self.file_format, self.schema)
+        return self._spread(_stream_reader(self.spark, self.files_per_batch).load(path, self.file_format, self.schema))
 
     def deliver(self, rows: DataFrame, once: str | None = None) -> None:
         """Land more rows, a single time per `once` token."""
         append_files(rows, self.file_format, self.path, once)
 
-    def _ready(self) -> Location:
-        location = Location(self.spark, self.path)
-        if not location.exists():
-            location.make_folder()
-        return location
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks) if self.tasks else rows
 
 
 @dataclass(frozen=True)

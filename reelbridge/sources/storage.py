@@ -29,6 +29,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """Return the bytes in the file or anywhere under the folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def qualified(self) -> str:
         """Return the absolute path with its scheme, as the catalog needs it."""
         return self._files.makeQualified(self._hadoop_path).toString()
@@ -87,5 +91,6 @@ def append_files(
         receipt.create_text(attempt)
     attempt = receipt.read_text()
     written = aside / attempt
+    target.make_folder()
     for name in written.visible_names():
         (written / name).move_to(target / f"{attempt}-{name}")

@@ -5,13 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbridge.schemas import DATASETS
+from reelbridge.schemas import DATASETS, TEXT_DATASETS
 from reelbridge.sources.channels import Landing, Topic
 from reelbridge.sources.files import write_json_lines
 from reelbridge.sources.scratch import scratch_folder
+from reelbridge.sources.storage import Location
 from reelbridge.sources.tables import Table, create_database
 from reelbridge.sources.versioned import VersionedTable
 
+# Compressed text that is worth a task of its own, and the amount per core from which scans need no help.
+_MIN_TASK_BYTES = 256 << 10
+_SPLITS_WELL_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -51,11 +56,11 @@ class DataFolder:
     root: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(DATASETS[name]).parquet(self._path(name))
+        return self.landing(name).read()
 
     def landing(self, name: str) -> Landing:
-        """Offer a dataset as a stream."""
-        return Landing(self.spark, self._path(name), DATASETS[name])
+        """Offer a dataset for reading whole or as a stream."""
+        return Landing(self.spark, self._path(name), DATASETS[name], tasks=self._parsing_tasks(name))
 
     def attach(self, name: str, workspace: Workspace) -> Table:
         """Offer a dataset, in place, as a named table for reading."""
@@ -73,5 +78,14 @@ class DataFolder:
         write_json_lines(self.read("movie_docs"), folder)
         return folder
 
+    def _parsing_tasks(self, name: str) -> int | None:
+        """Choose a task count for a text dataset that is too small for its files to occupy the cores."""
+        if name not in TEXT_DATASETS:
+            return None
+        size, cores = Location(self.spark, self._path(name)).size(), self.spark.sparkContext.defaultParallelism
+        if not 2 * _MIN_TASK_BYTES <= size < cores * _SPLITS_WELL_BYTES:
+            return None
+        return min(cores, size // _MIN_TASK_BYTES)
+
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.functions import json_values as J
-from reelbridge.operators.documents import parse, typed, value_at
+from reelbridge.operators.documents import parse, with_values
 from reelbridge.schemas import MOVIE_COLUMNS, Field
 from reelbridge.sources.files import read_json_lines
 from reelbridge.sources.scratch import cached
@@ -37,10 +37,11 @@ def scan_typed(docs: DataFrame, fields: Sequence[Field], target: Table) -> DataF
     `n_mistyped` counts the fields that hold a value of another type, which is stored as null.
     """
     columns = [field.column for field in fields]
-    filled = _count_true([~J.is_blank(value_at(field.path)) for field in fields])
-    read = _count_true([F.col(column).isNotNull() for column in columns])
+    filled = _count_true([~J.is_blank(F.col(column)) for column in columns]).alias("filled")
+    values = [J.as_type(F.col(field.column), field.type).alias(field.column) for field in fields]
     damaged = F.when(F.col("parsed").isNull(), F.col("doc")).alias("doc")
-    scanned = parse(docs, "doc").select("doc_no", damaged, *typed(*fields), filled.alias("filled"))
+    scanned = with_values(parse(docs, "doc"), fields).select("doc_no", damaged, *values, filled)
+    read = _count_true([F.col(column).isNotNull() for column in columns])
     with cached(scanned.withColumn("n_mistyped", F.col("filled") - read)) as rows:
         target.companion("rejects").replace(rows.where("doc IS NOT NULL").select("doc_no", "doc"))
         target.replace(rows.where("doc IS NULL").select("doc_no", *columns, "n_mistyped"))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbridge.functions.scalars import utc_date
-from reelbridge.operators.documents import objects
+from reelbridge.operators.documents import path_counts
 from reelbridge.operators.joins import stack
-from reelbridge.operators.json_paths import json_paths
 from reelbridge.operators.sketches import distinct_sketch, frequent_values, merged_sketch
 from reelbridge.sync.events import IS_UPDATE, with_body, with_changed_paths
 
@@ -20,25 +19,22 @@ _LAG_ACCURACY = 2000
 
 def schema_profile(docs: DataFrame) -> DataFrame:
     """Count the values and documents for every path and JSON type in the collection."""
-    values = json_paths(objects(docs).select("parsed"))
-    return values.groupBy("path", "json_type").agg(
-        F.count("*").alias("n_values"), F.count_if("is_first").alias("n_docs")
-    )
+    return path_counts(docs).drop("mark")
 
 
 def schema_drift(messages: DataFrame, docs: DataFrame) -> DataFrame:
     """List the paths and types that messages hold and no document does."""
-    texts = stack(messages.selectExpr("message_id", "publish_time", "payload AS doc").distinct(), docs.select("doc"))
-    values = json_paths(objects(texts).select("publish_time", "parsed")).where("is_first")
-    types = values.groupBy("path", "json_type").agg(
-        F.bool_or(F.col("publish_time").isNull()).alias("known"),
-        F.count("publish_time").alias("n_messages"),
-        F.min("publish_time").alias("first_seen"),
-    )
+    arriving = path_counts(messages.distinct().withColumnRenamed("payload", "doc"), F.unix_micros("publish_time"))
     # A path has at most six types.
-    kind = F.when(F.bool_or("known").over(Window.partitionBy("path")), "new_type").otherwise("new_path")
-    new = types.withColumn("kind", kind).where("NOT known")
-    return new.select("path", "json_type", "kind", "n_messages", "first_seen")
+    known = path_counts(docs).groupBy("path").agg(F.collect_set("json_type").alias("types"))
+    new = arriving.join(known, "path", "left").where("types IS NULL OR NOT array_contains(types, json_type)")
+    return new.selectExpr(
+        "path",
+        "json_type",
+        "if(types IS NULL, 'new_path', 'new_type') AS kind",
+        "n_docs AS n_messages",
+        "timestamp_micros(mark) AS first_seen",
+    )
 
 
 def field_changes(events: DataFrame) -> DataFrame:
