@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from reelbridge.functions import csv_records
 from reelbridge.functions import json_values as J
+from reelbridge.functions.scalars import finite, weighted_mean
 from reelbridge.operators.documents import computed_once, objects, typed, unwind, unwindable, value_at
+from reelbridge.operators.joins import stack
 from reelbridge.schemas import ARRAY_FIELDS, DETAIL_FIELDS, FEATURE_FIELDS, FEATURES, MOVIE_ID, TITLE
 from reelbridge.sources.files import export_csv, import_csv
 from reelbridge.sources.scratch import cached
@@ -32,6 +34,29 @@ def build_feature_table(docs: DataFrame, csv_folder: str, table: Table, view: st
     return table.read()
 
 
+def stale_features(docs: DataFrame, features: DataFrame) -> DataFrame:
+    """Compare, title by title, the stored feature rows with those that the documents would give now.
+
+    The `status` is `missing`, `orphan`, `current` if the rows are the same, or else `changed`. The mean
+    ratings of both sides show how far the model's label has drifted.
+    """
+    both = stack(unwound_features(docs).withColumn("fresh", F.lit(1)), features.withColumn("stored", F.lit(1)))
+    distinct = both.where("title IS NOT NULL").groupBy(*FEATURE_COLUMNS)
+    tallies = distinct.agg(F.count("stored").alias("stored"), F.count("fresh").alias("fresh"))
+    rating = finite(F.col("imdb_rating"))
+    status = """CASE WHEN sum(stored) = 0 THEN 'missing'
+                     WHEN sum(fresh) = 0 THEN 'orphan'
+                     WHEN every(stored = fresh) THEN 'current'
+                     ELSE 'changed' END"""
+    return tallies.groupBy("title").agg(
+        F.expr(status).alias("status"),
+        F.sum("stored").alias("stored_rows"),
+        F.sum("fresh").alias("fresh_rows"),
+        weighted_mean(rating, F.col("stored")).alias("stored_rating"),
+        weighted_mean(rating, F.col("fresh")).alias("fresh_rating"),
+    )
+
+
 def import_records(records: DataFrame, table: Table) -> DataFrame:
     """Replace the table with the sound `csv_text` records.
 
@@ -51,8 +76,8 @@ def import_records(records: DataFrame, table: Table) -> DataFrame:
             reason = reason.when(F.col(field.column).isNull() & ~csv_records.is_empty(raw[field]), field.column)
 
     split = computed_once(records, "fields", csv_records.leading_fields(text))
-    judged = split.select("*", *values).withColumn("reason", reason).drop("fields")
-    with cached(judged.withColumn("csv_text", F.when(F.col("reason").isNotNull(), text))) as rows:
+    vetted = split.select("*", *values).withColumn("reason", reason).drop("fields")
+    with cached(vetted.withColumn("csv_text", F.when(F.col("reason").isNotNull(), text))) as rows:
         table.companion("rejects").replace(rows.where("reason IS NOT NULL").select("record_no", "csv_text", "reason"))
         table.replace(rows.where("reason IS NULL").select("record_no", *FEATURE_COLUMNS))
     return table.read()

@@ -15,6 +15,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def count_true(conditions: list[Column]) -> Column:
+    """Count, within a row, the conditions that hold."""
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate the weighted mean of the non-null values; null if there are none."""
     weight = weight.cast("double")

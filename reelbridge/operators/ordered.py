@@ -20,6 +20,9 @@ from reelbridge.sources.scratch import materialize
 # Several slices per partition even out the luck of hashing.
 _SLICES_PER_PARTITION = 4
 
+# Positions drawn per slice to place the cuts. They affect only the balance, never the result.
+_DRAWS_PER_SLICE = 32
+
 # A key is hot if it has more rows than one slice's even share of all rows, and more than this.
 MIN_HOT_ROWS_SETTING = "spark.reelbridge.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
@@ -66,9 +69,9 @@ class Sequences:
         marked = rows.join(F.broadcast(materialize(sizes.where(F.col("_size") > limit))), list(keys), "left")
         marked = marked.withColumn("_position", F.col(order[0]).cast("double"))
         is_hot = F.col("_size").isNotNull()
-        shares = [number / slices for number in range(1, slices + 1)]
-        cuts = marked.where(is_hot).approxQuantile("_position", shares, 0.1 / slices)
-        splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+        draws = marked.where(is_hot).select("_position").sample(min(1.0, _DRAWS_PER_SLICE / limit), seed=0)
+        cuts = sorted(row[0] for row in draws.collect())[:: min(limit, _DRAWS_PER_SLICE)]
+        splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
         numbered = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(marked)
         number = F.when(is_hot, F.col("_bucket").cast("int")).otherwise(0)
         return cls(numbered.select(*rows.columns, number.alias("_slice")), tuple(keys), order, True)

@@ -8,7 +8,8 @@ from reelbridge.features.view import TrainingView, define_view
 from reelbridge.operators.joins import lookup_join
 from reelbridge.ratings.fitting import fit_model
 from reelbridge.ratings.registry import ModelRegistry
-from reelbridge.ratings.scoring import REQUEST_FEATURES, score_requests
+from reelbridge.ratings.requests import REQUEST_FEATURES
+from reelbridge.ratings.scoring import score_requests
 from reelbridge.sources.files import read_json_lines
 from reelbridge.sources.tables import Table
 from reelbridge.sources.workspace import Workspace

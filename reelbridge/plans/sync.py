@@ -63,7 +63,8 @@ def round_trip_sync(docs: DataFrame, feed: Landing, locations: Table, workspace:
     insights = workspace.table("insights")
     stored = store_insights(forward_sync(dump_folder, feed, workspace), locations, insights)
     counts = stored.groupBy("title").agg(F.count("*").alias("insight_rows"))
-    return lookup_join(reverse_sync(insights, collection, workspace), counts, "title", "left").fillna(0, "insight_rows")
+    counted = lookup_join(reverse_sync(insights, collection, workspace), counts, "title", "left")
+    return counted.select("doc_no", "title", "numLoc", F.zeroifnull("insight_rows").alias("insight_rows"))
 
 
 def _snapshot_receipt(workspace: Workspace) -> Location:

@@ -67,7 +67,7 @@ class TwoWaySync:
             yield queries
 
     def catch_up(self) -> None:
-        """Run the streams until everything that has arrived has gone all the way round."""
+        """Run the streams until everything that has arrived has passed through all three."""
         with self.running("100 milliseconds") as queries:
             for query in queries:
                 query.processAllAvailable()

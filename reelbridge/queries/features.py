@@ -13,6 +13,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.build_feature_table(docs, work.folder("exports"), work.table("features"))
 
 
+def stale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for which titles the stored feature table no longer matches the documents."""
+    data = DataFolder(spark, data_dir)
+    return table.stale_features(data.read("movie_docs"), data.read("movies_full"))
+
+
 def import_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import exported CSV records, setting aside headers and damaged ones."""
     records = DataFolder(spark, data_dir).read("export_records")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbridge.sources.workspace import DataFolder, Workspace
 from reelbridge.streaming import monitors
-from reelbridge.sync import profiles
+from reelbridge.sync import history, profiles
 
 _KEY_COLUMNS = (
     ("film_locations", "title"),
@@ -30,6 +30,12 @@ def field_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.field_changes(DataFolder(spark, data_dir).read("change_events"))
 
 
+def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the change events that contradict their document's history."""
+    data = DataFolder(spark, data_dir)
+    return history.feed_anomalies(data.read("movie_docs"), data.read("change_events"))
+
+
 def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the change feed's delay per day."""
     return profiles.lag_percentiles(DataFolder(spark, data_dir).read("change_events"))

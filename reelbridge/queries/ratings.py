@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbridge.features.view import TrainingView
 from reelbridge.plans.learning import MODEL_NAME, learn_from_documents, registry_of
 from reelbridge.plans.retraining import Retraining
-from reelbridge.ratings import scoring, training
+from reelbridge.ratings import requests, scoring, training
 from reelbridge.ratings.backtest import backtest
 from reelbridge.ratings.fitting import fit_model
 from reelbridge.ratings.registry import ModelRegistry
@@ -24,28 +24,30 @@ def _registry_with_model(data_dir: str, work: Workspace) -> ModelRegistry:
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the model, and score the view's distinct inputs with it."""
     scored = training.train_model(TrainingView.of(spark, data_dir), registry_of(Workspace.scratch(spark)), MODEL_NAME)
-    return scored.select("title", "location", "director", "cast_member", "n_rows", "mean_rating", "held_out", "prediction")
+    inputs = "title", "location", "director", "cast_member"
+    return scored.select(*inputs, "n_rows", "mean_rating", "held_out", "prediction")
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the prediction requests with a saved model."""
-    requests, work = DataFolder(spark, data_dir).read("predict_requests"), Workspace.scratch(spark)
+    asked, work = DataFolder(spark, data_dir).read("predict_requests"), Workspace.scratch(spark)
     registry = _registry_with_model(data_dir, work)
-    return scoring.score_requests(registry, MODEL_NAME, requests, work.table("predictions"))
+    return scoring.score_requests(registry, MODEL_NAME, asked, work.table("predictions"))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the stream of requests with one saved model, giving bad ones an error answer."""
-    requests, work = DataFolder(spark, data_dir).landing("predict_requests"), Workspace.scratch(spark)
+    asked, work = DataFolder(spark, data_dir).landing("predict_requests"), Workspace.scratch(spark)
     registry, answers = _registry_with_model(data_dir, work), work.versioned("answers")
-    answer_requests(requests, registry, MODEL_NAME, answers, work.checkpoint("scoring")).awaitTermination()
+    answer_requests(asked, registry, MODEL_NAME, answers, work.checkpoint("scoring")).awaitTermination()
     return answers.read().drop("requested_at", "model_version")
 
 
 def rating_model_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole learning runbook, from the dump to answered requests."""
     data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
-    return learn_from_documents(data.dump(work), data.attach("film_locations", work), data.read("predict_requests"), work)
+    inputs = data.dump(work), data.attach("film_locations", work), data.read("predict_requests")
+    return learn_from_documents(*inputs, work)
 
 
 def retrain_on_changes(spark: SparkSession, data_dir: str, periods: int = 2) -> DataFrame:
@@ -89,8 +91,14 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by day how many requests carry values that training never saw."""
-    requests = DataFolder(spark, data_dir).read("predict_requests")
-    return scoring.feature_drift(TrainingView.of(spark, data_dir).factors(), requests)
+    asked = DataFolder(spark, data_dir).read("predict_requests")
+    return requests.feature_drift(TrainingView.of(spark, data_dir).factors(), asked)
+
+
+def misordered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the requests that seem to list their values in the wrong order, and give the right one."""
+    asked = DataFolder(spark, data_dir).read("predict_requests")
+    return requests.misordered_requests(TrainingView.of(spark, data_dir).factors(), asked)
 
 
 def predict_unrated_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbridge.operators.documents import existing_paths, objects, parse_payload, typed
+from reelbridge.operators.documents import existing_paths, objects
 from reelbridge.plans import sync as runbooks
 from reelbridge.schemas import DETAIL_FIELDS, MOVIE_ID, TITLE
 from reelbridge.sources.workspace import DataFolder, Workspace
@@ -21,7 +21,7 @@ def relay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
     topic = work.topic("movies")
     forward.relay_changes(data.landing("change_events"), topic, work.checkpoint("relay")).awaitTermination()
-    return parse_payload(topic.read()).select(*typed(MOVIE_ID, TITLE), "payload").withColumnRenamed("payload", "message")
+    return forward.relayed_documents(topic)
 
 
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +136,10 @@ def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the movie table's identical rows and show which ids keep rival versions."""
     return audits.compact(DataFolder(spark, data_dir).copy("warehouse_movies", Workspace.scratch(spark)))
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the drifted movie table to the collection's current state, listing every change."""
+    data = DataFolder(spark, data_dir)
+    current = history.current_documents(data.read("movie_docs"), data.read("change_events"))
+    return audits.repair(current, data.copy("warehouse_movies", Workspace.scratch(spark)))

@@ -27,6 +27,9 @@ ROW_WEIGHT = 100
 # rating and locations least; other features get 1.
 _PENALTIES = {"director": 0.5, "cast_member": 1.0, LOCATION: 5.0}
 
+_COEFFICIENTS_PER_TITLE = 16
+_MAX_COEFFICIENTS = 1 << 22
+
 
 def penalties_for(features: Sequence[str] = MODEL_FEATURES, strength: float = 1.0) -> dict[str, float]:
     """Return the usual penalty of each feature, times `strength`."""
@@ -102,10 +105,10 @@ def constant_model(spark: SparkSession, row_mean: float | None) -> RatingModel:
     return RatingModel((), row_mean or 0.0, row_mean, no_effects, {"kind": "mean"})
 
 
-def fit_hashed_linear(factors: Factors, titles: str = "true", penalty: float = 0.5, bits: int = 18) -> RatingModel:
+def fit_hashed_linear(factors: Factors, titles: str = "true", penalty: float = 0.5) -> RatingModel:
     """Fit director and cast member jointly with MLlib's ridge regression, then the location to the rest.
 
-    Names are hashed to `2 ** bits` coefficients, which bounds what the solver broadcasts.
+    Names are hashed to a bounded number of coefficients, which is all that the solver broadcasts.
     """
     people = [name for name in MODEL_FEATURES if name != LOCATION]
     credits, totals = _centred_credits(factors, {"only": titles})
@@ -113,8 +116,10 @@ def fit_hashed_linear(factors: Factors, titles: str = "true", penalty: float = 0
     if not credits.agg(F.max("residual") - F.min("residual")).first()[0]:
         return constant_model(credits.sparkSession, total.row_mean)
 
+    size = min(_MAX_COEFFICIENTS, _COEFFICIENTS_PER_TITLE * round(total.titles))
+
     def hashed(rows: DataFrame, columns: list[str]) -> DataFrame:
-        return FeatureHasher(numFeatures=2**bits, inputCols=columns, outputCol="features").transform(rows)
+        return FeatureHasher(numFeatures=size, inputCols=columns, outputCol="features").transform(rows)
 
     regression = LinearRegression(
         labelCol="residual",
@@ -132,7 +137,7 @@ def fit_hashed_linear(factors: Factors, titles: str = "true", penalty: float = 0
     rest = regression.transform(hashed(credits, people)).withColumn("residual", F.expr("residual - prediction"))
     places = _shrunken_means(_onto_shoots(rest, factors), LOCATION, F.lit(_PENALTIES[LOCATION]))
     effects = materialize(stack(*stages, _as_effects(places, LOCATION)).drop("model"))
-    settings = {"kind": "hashed_linear", "titles": titles, "penalty": penalty, "bits": bits}
+    settings = {"kind": "hashed_linear", "titles": titles, "penalty": penalty, "coefficients": size}
     return RatingModel(MODEL_FEATURES, total.intercept, total.row_mean, effects, settings)
 
 
@@ -162,7 +167,9 @@ def _onto_shoots(credits: DataFrame, factors: Factors) -> DataFrame:
 
 def _shrunken_means(rows: DataFrame, feature: str, penalty: Column) -> DataFrame:
     known = rows.where(F.col(feature).isNotNull() & penalty.isNotNull())
-    sums = known.groupBy("model", feature).agg(F.expr("sum(weight * residual) AS total"), F.expr("sum(weight) AS weight"))
+    sums = known.groupBy("model", feature).agg(
+        F.sum(F.col("weight") * F.col("residual")).alias("total"), F.sum("weight").alias("weight")
+    )
     return sums.select("model", feature, (F.col("total") / (F.col("weight") + penalty)).alias("effect"))
 
 

@@ -36,6 +36,13 @@ class RatingModel:
         prediction = self.intercept + total_effect(self.features)
         return self.with_effects(rows).select(*rows.columns, prediction.alias("prediction"))
 
+    def predicts_like(self, other: "RatingModel") -> bool:
+        """Tell whether both models give exactly the same prediction for every input."""
+        if (self.features, self.intercept) != (other.features, other.intercept):
+            return False
+        both = stack(self.effects, other.effects)
+        return both.groupBy(*both.columns).count().where("count != 2").isEmpty()
+
 
 def join_effects(rows: DataFrame, effects: DataFrame, features: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Look up each feature's effect, matching the columns in `per` as well as the value."""

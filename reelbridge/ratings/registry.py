@@ -36,7 +36,8 @@ class ModelRegistry:
         """Load a version of a model; by default the live one."""
         record = self._record(name, version)
         effects = self.spark.read.schema(EFFECTS).parquet(f"{self.root}/{name}/{record['effects']}")
-        return RatingModel(tuple(record["features"]), record["intercept"], record["row_mean"], effects, record["settings"])
+        features = tuple(record["features"])
+        return RatingModel(features, record["intercept"], record["row_mean"], effects, record["settings"])
 
     def report(self, name: str, version: int | None = None) -> dict:
         """Return what was reported when a version was saved."""

@@ -17,26 +17,39 @@ from reelbridge.sources.scratch import materialize
 
 _MAX_ITERATIONS = 1000
 
+# Vectors up to this long, at two numbers per row, are broadcast; longer ones are joined by shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 class _Coupling(NamedTuple):
     """The off-diagonal part of `X'WX`.
 
     `links` holds each unknown's `share` of a `hub`; hubs 2n and 2n + 1 are the locations and the people of
     one title. `pairs` holds the `weight` with which an unknown meets the `other` person of the same credit.
+    `vector_rows` is the greater of the numbers of unknowns and of hubs.
     """
 
     links: DataFrame
     pairs: DataFrame
+    vector_rows: int
 
     def times(self, vector: DataFrame) -> DataFrame:
-        """Multiply by a vector of `id` and `u`, giving `id` and `coupled`."""
-        sums = lookup_join(self.links, vector, "id").groupBy("hub").agg(F.expr("sum(share * u) AS total"))
-        across = lookup_join(self.links, sums.selectExpr("hub ^ 1 AS hub", "total"), "hub")
-        within = lookup_join(self.pairs, vector, "id")
+        """Multiply by the column `u` of a vector keyed by `id`, adding the product to it as `coupled`."""
+        factor = vector.select("id", "u")
+        sums = self._join(self.links, factor, "id").groupBy("hub").agg(F.expr("sum(share * u) AS total"))
+        across = self._join(self.links, sums.selectExpr("hub ^ 1 AS hub", "total"), "hub")
+        within = self._join(self.pairs, factor, "id")
         terms = stack(
-            across.selectExpr("id", "share * total AS term"), within.selectExpr("other AS id", "weight * u AS term")
+            across.selectExpr("id", "share * total AS coupled"),
+            within.selectExpr("other AS id", "weight * u AS coupled"),
+            vector,
         )
-        return terms.groupBy("id").agg(F.sum("term").alias("coupled"))
+        return terms.groupBy("id").agg(*[F.expr(f"sum({name}) AS {name}") for name in terms.columns[1:]])
+
+    def _join(self, rows: DataFrame, vector: DataFrame, key: str) -> DataFrame:
+        if self.vector_rows <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(vector), key)
+        return lookup_join(rows, vector, key)
 
 
 def additive_effects(view: TrainingView, penalty: float = 1.0, tolerance: float = 1e-7) -> DataFrame:
@@ -44,7 +57,7 @@ def additive_effects(view: TrainingView, penalty: float = 1.0, tolerance: float
     factors = view.factors()
     titles = factors.credits.groupBy("title").agg(F.sum(F.col("share") * F.col(TARGET)).alias("rating"))
     titles = materialize(titles.withColumn("hub", 2 * F.monotonically_increasing_id()))
-    mean = titles.agg(F.avg("rating")).first()[0] or 0.0
+    n_titles, mean = titles.agg(F.count("*"), F.zeroifnull(F.avg("rating"))).first()
 
     # A struct key makes null a value like any other.
     def key(feature: str) -> str:
@@ -70,7 +83,8 @@ def additive_effects(view: TrainingView, penalty: float = 1.0, tolerance: float
     both_ways = pairs.selectExpr("stack(2, id, other, other, id) AS (id, other)", "weight")
 
     system = unknowns.select("id", (F.col("weight") + penalty).alias("diagonal"), "goal")
-    solution = _conjugate_gradients(system, _Coupling(materialize(links), materialize(both_ways)), tolerance)
+    coupling = _Coupling(materialize(links), materialize(both_ways), max(unknowns.count(), 2 * n_titles))
+    solution = _conjugate_gradients(system, coupling, tolerance)
     return unknowns.join(solution, "id").select("key.*", "weight", (mean + F.col("x")).alias("adjusted_rating"))
 
 
@@ -84,10 +98,12 @@ def _conjugate_gradients(system: DataFrame, coupling: _Coupling, tolerance: floa
     state = system.selectExpr("id", "diagonal", "goal AS r", "0D AS x", "0D AS p", "0D AS s", "0D AS u", "0D AS w")
     alpha = beta = gamma = 0.0
     for iteration in itertools.count():
-        moved = state.withColumns({"p": F.col("u") + beta * F.col("p"), "s": F.col("w") + beta * F.col("s")})
-        moved = moved.withColumns({"x": F.col("x") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("s")})
-        moved = moved.withColumn("u", F.expr("r / diagonal"))
-        multiplied = moved.join(coupling.times(moved.select("id", "u")), "id").withColumn("w", F.expr("r + coupled"))
+        moved = (
+            state.selectExpr("id", "diagonal", "x", "r", f"u + {beta!r}D * p AS p", f"w + {beta!r}D * s AS s")
+            .selectExpr("id", "diagonal", "p", "s", f"x + {alpha!r}D * p AS x", f"r - {alpha!r}D * s AS r")
+            .selectExpr("*", "r / diagonal AS u")
+        )
+        multiplied = coupling.times(moved).selectExpr("*", "r + coupled AS w")
         observed = Observation()
         products = map(F.expr, ("sum(r * u) AS gamma", "sum(w * u) AS delta", "max(abs(u)) AS worst"))
         state = materialize(multiplied.drop("coupled").observe(observed, *products))

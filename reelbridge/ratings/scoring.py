@@ -1,44 +1,21 @@
-"""Answering and examining prediction requests, and rating the titles that have no rating."""
+"""Answering and explaining prediction requests, and rating the titles that have no rating."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbridge.features.view import LOCATION, MODEL_FEATURES, TARGET, Factors, TrainingView
-from reelbridge.functions import json_values as J
-from reelbridge.functions.scalars import finite, utc_date, weighted_mean
-from reelbridge.operators.documents import computed_once, parse, value_at
-from reelbridge.operators.joins import lookup_join
+from reelbridge.features.view import LOCATION, TARGET, Factors, TrainingView
+from reelbridge.functions.scalars import finite, weighted_mean
+from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.ratings.fitting import fit_model
 from reelbridge.ratings.model import RatingModel, total_effect
 from reelbridge.ratings.registry import ModelRegistry
+from reelbridge.ratings.requests import REQUEST_FEATURES, decode_requests, valid_requests
 from reelbridge.sources.scratch import cached, materialize
 from reelbridge.sources.tables import Table
 from reelbridge.writeback.collection import Collection
 
-# The order in which a request lists its values.
-REQUEST_FEATURES = ("cast_member", "director", LOCATION)
-_VALUES = "payload.row.values"
-
-
-def decode_requests(requests: DataFrame) -> DataFrame:
-    """Name each distinct request's values, or give the `reason` it is invalid: `json`, `shape` or `type`."""
-    values = [value_at(f"{_VALUES}[{place}]") for place in range(len(REQUEST_FEATURES))]
-    reason = F.when(F.col("parsed").isNull(), "json")
-    reason = reason.when(~F.array_size(J.elements(value_at(_VALUES))).eqNullSafe(len(values)), "shape")
-    for value in values:
-        reason = reason.when(~(J.is_string(value) | J.is_blank(value)), "type")
-    valid = F.col("reason").isNull()
-    named = [F.when(valid, J.as_string(value)).alias(name) for name, value in zip(REQUEST_FEATURES, values)]
-    judged = computed_once(parse(requests, "body"), "reason", reason)
-    return judged.select("request_id", "requested_at", *named, "reason", F.when(~valid, F.col("body")).alias("body")).distinct()
-
-
-def valid_requests(requests: DataFrame) -> DataFrame:
-    """Return the id, time and named values of each distinct valid request."""
-    return decode_requests(requests).where("reason IS NULL").drop("reason", "body")
-
 
 def score_requests(registry: ModelRegistry, name: str, requests: DataFrame, output: Table) -> DataFrame:
     """Replace `output` with the saved model's answers, and `<output>_rejects` with the invalid requests."""
@@ -69,21 +46,6 @@ def explain_requests(model: RatingModel, factors: Factors, requests: DataFrame)
     )
 
 
-def feature_drift(factors: Factors, requests: DataFrame) -> DataFrame:
-    """Count, per UTC day and feature, the requests whose value is null or in no training row."""
-    days = valid_requests(requests).withColumn("request_day", utc_date(F.col("requested_at")))
-    asked = days.unpivot("request_day", list(REQUEST_FEATURES), "feature", "value")
-    seen = factors.values().select("feature", "value", F.lit(True).alias("seen")).distinct()
-    checked = lookup_join(asked.groupBy(*asked.columns).count(), seen, ["feature", "value"], "left")
-    unseen = "value IS NOT NULL AND seen IS NULL"
-    return checked.groupBy("request_day", "feature").agg(
-        F.expr("sum(count) AS n_requests"),
-        F.expr("sum(if(value IS NULL, count, 0)) AS n_null"),
-        F.expr(f"sum(if({unseen}, count, 0)) AS n_unseen"),
-        F.expr(f"count_if({unseen}) AS n_unseen_values"),
-    )
-
-
 def rate_unrated_titles(view: TrainingView, collection: Collection) -> DataFrame:
     """Predict a rating for the view's titles without one, and set it as `predicted_rating` on their documents."""
     model = fit_model(view.factors())
@@ -91,23 +53,32 @@ def rate_unrated_titles(view: TrainingView, collection: Collection) -> DataFrame
     features = lookup_join(view.features, rated, "title", "left_anti").where(F.lit(model.row_mean is not None))
     unrated = replace(view, features=features).factors(target=None)
 
-    def spread(rows: DataFrame, side: str) -> DataFrame:
-        effect = total_effect([name for name in MODEL_FEATURES if name in rows.columns])
-        summary = F.struct(F.sum(F.col("share") * effect).alias("mean"), F.min(effect).alias("low"), F.max(effect).alias("high"))
-        return model.with_effects(rows).groupBy("title").agg(summary.alias(side))
-
     # Every credit meets every shoot, so the means and the extremes of the two sides add up.
-    mean, low, high = (model.intercept + F.expr(f"people.{part} + places.{part}") for part in ("mean", "low", "high"))
-    documents = collection.table.read().groupBy("title").agg(F.count("*").alias("n_documents"))
-    titles = unrated.titles.join(spread(unrated.credits, "people"), "title").join(spread(unrated.shoots, "places"), "title")
-    predictions = titles.join(documents, "title", "left").select(
-        "title",
-        "n_rows",
-        F.least(F.greatest(mean, low), high).alias("predicted_rating"),
-        low.alias("min_prediction"),
-        high.alias("max_prediction"),
-        F.zeroifnull("n_documents").alias("n_documents"),
+    people, places = _effect_ranges(model, unrated.credits), _effect_ranges(model, unrated.shoots)
+    scores = stack(people, places).groupBy("title").agg(
+        *[(model.intercept + F.sum(part)).alias(part) for part in ("mean", "low", "high")],
+        F.max("n_rows").alias("n_rows"),
+    )
+    documents = collection.table.read().groupBy("title").count()
+    predictions = materialize(
+        scores.join(documents, "title", "left").selectExpr(
+            "title",
+            "n_rows",
+            "least(greatest(mean, low), high) AS predicted_rating",
+            "low AS min_prediction",
+            "high AS max_prediction",
+            "zeroifnull(count) AS n_documents",
+        )
     )
-    predictions = materialize(predictions)
     collection.set_by_title(predictions, "predicted_rating")
     return predictions
+
+
+def _effect_ranges(model: RatingModel, factor: DataFrame) -> DataFrame:
+    effect = total_effect([name for name in model.features if name in factor.columns])
+    return model.with_effects(factor).groupBy("title").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.col("share") * effect).alias("mean"),
+        F.min(effect).alias("low"),
+        F.max(effect).alias("high"),
+    )

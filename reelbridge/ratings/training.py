@@ -23,7 +23,11 @@ SEARCH_VALIDATION = f"{FOLD} = 1"
 
 
 def train_model(
-    view: TrainingView, registry: ModelRegistry, name: str, features: Sequence[str] = MODEL_FEATURES, target: str = TARGET
+    view: TrainingView,
+    registry: ModelRegistry,
+    name: str,
+    features: Sequence[str] = MODEL_FEATURES,
+    target: str = TARGET,
 ) -> DataFrame:
     """Fit on four fifths of the titles, save the model with its held-out error, and score the view with it.
 
@@ -34,6 +38,8 @@ def train_model(
     report = error_report(factors, {name: model})[name]
     _log.info("model %s on held-out titles: %s", name, report)
     saved = registry.load(name, registry.save(name, model, report))
+    if not saved.predicts_like(model):
+        raise OSError(f"model {name} did not come back from the registry as it was saved")
     inputs = factors.product().groupBy("title", *features).agg(
         F.sum("n_rows").alias("n_rows"), weighted_mean(F.col(target), F.col("n_rows")).alias("mean_rating")
     )

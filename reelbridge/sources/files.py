@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from reelbridge.functions.json_values import one_line
 
-# Standard CSV, with doubled quotes and nothing trimmed or translated.
+# Standard CSV, with doubled quotes and nothing trimmed or translated. The default escape of the escape is NUL,
+# which the reader would then swallow.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -6,10 +6,14 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbridge.sources.storage import unique_name
+from reelbridge.sources.storage import Location, unique_name
+
+# The folders that `materialize` has made inside the current `short_lived` block.
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -37,9 +41,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder, partitionBy=partition_by)
+    if (made := _short_lived.get()) is not None:
+        made.append(Location(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that an endless stream leaves nothing behind."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block; lost blocks are recomputed from their lineage."""

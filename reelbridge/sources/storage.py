@@ -47,6 +47,9 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+
     def move_to(self, target: "Location") -> None:
         """Rename a file, refusing to replace another."""
         if target.exists():

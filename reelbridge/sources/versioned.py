@@ -4,6 +4,7 @@ Plain Parquet tables cannot swap several partitions in one step or remember whic
 hold. Here each write goes to a new folder, and one small numbered file then names the live folders.
 """
 
+import copy
 import json
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
@@ -16,6 +17,9 @@ from reelbridge.session import shuffle_partitions
 from reelbridge.sources.scratch import cached
 from reelbridge.sources.storage import Location, unique_name
 
+# Appends that a partition may collect before they are merged into one folder.
+MAX_FOLDERS = 32
+
 
 class Batch(NamedTuple):
     """A micro-batch: the id of its stream, which is fixed by the checkpoint, and its number."""
@@ -115,30 +119,34 @@ class VersionedTable:
         """List the folders that hold current rows; a retention job may expire the others."""
         folders = self._state()["folders"]
         wanted = folders if partitions is None else {str(number) for number in partitions}
-        return [f"{self.folder}/data/{name}/part={part}" for part in wanted for name in folders.get(part, [])]
+        return [self._path(name, part) for part in wanted for name in folders.get(part, [])]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """Read the current version, whole or in part; later writes do not affect the result."""
-        return self.spark.read.schema(self._state()["schema"]).options(recursiveFileLookup=True).parquet(
-            *self.live_folders(partitions)
-        )
+        return self._scan(self.live_folders(partitions))
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Keep the rows whose key is not stored yet; rows with one key must share a partition."""
-        return rows.join(self.read(self.partitions_of(rows)).select(key), key, "left_anti")
+        """Keep one copy of each row whose key is not stored yet; rows with one key must be copies."""
+        stored = self.read(self.partitions_of(rows)).select(key)
+        distinct = rows.distinct()
+        # Filtering the stored keys by a small batch first spares them a shuffle.
+        return distinct.join(stored.join(distinct, key, "left_semi"), key, "left_anti")
 
     def write(self, rows: DataFrame, replacing: Iterable[int] = (), batch: Batch | None = None) -> None:
         """Add rows and, in the same step, drop what the partitions in `replacing` held before."""
         version = self._log.latest()
-        state = self._log.read(version)
-        if _holds(state, batch):
+        before = self._log.read(version)
+        if _holds(before, batch):
             return
+        state = copy.deepcopy(before)
         for partition in replacing:
             state["folders"].pop(str(partition), None)
         self._add(rows, state)
+        self._gather_appends(state)
         if batch:
             state["batches"][batch.stream] = batch.number
-        self._log.commit(version + 1, state)
+        if state != before:
+            self._log.commit(version + 1, state)
 
     def merge(
         self,
@@ -156,6 +164,20 @@ class VersionedTable:
     def _state(self) -> dict:
         return self._log.read(self._log.latest())
 
+    def _path(self, name: str, part: str) -> str:
+        return f"{self.folder}/data/{name}/part={part}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._state()["schema"]).parquet(*folders, recursiveFileLookup=True)
+
+    def _gather_appends(self, state: dict) -> None:
+        """Where a partition has too many folders, merge all but its first, which may be a large seed."""
+        scattered = {part: names for part, names in state["folders"].items() if len(names) > MAX_FOLDERS}
+        if scattered:
+            appended = self._scan([self._path(name, part) for part, names in scattered.items() for name in names[1:]])
+            state["folders"].update({part: names[:1] for part, names in scattered.items()})
+            self._add(appended, state)
+
     def _add(self, rows: DataFrame, state: dict) -> None:
         name = unique_name()
         folder = Location(self.spark, f"{self.folder}/data/{name}")

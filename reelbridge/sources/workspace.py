@@ -9,7 +9,7 @@ from reelbridge.schemas import DATASETS, TEXT_DATASETS
 from reelbridge.sources.channels import Landing, Topic
 from reelbridge.sources.files import write_json_lines
 from reelbridge.sources.scratch import scratch_folder
-from reelbridge.sources.storage import Location
+from reelbridge.sources.storage import Location, unique_name
 from reelbridge.sources.tables import Table, create_database
 from reelbridge.sources.versioned import VersionedTable
 
@@ -74,7 +74,7 @@ class DataFolder:
 
     def dump(self, workspace: Workspace) -> str:
         """Offer `movie_docs` as a folder of JSON Lines files, the form in which loads take a dump."""
-        folder = workspace.folder("dump")
+        folder = workspace.folder(f"dumps/{unique_name()}")
         write_json_lines(self.read("movie_docs"), folder)
         return folder
 

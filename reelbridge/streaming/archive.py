@@ -25,7 +25,7 @@ def archive_messages(
     archive.ensure(_ARCHIVE, by_day("publish_time"))
 
     def add_new(messages: DataFrame, batch: Batch) -> None:
-        new = archive.unseen(messages, "message_id").distinct()
+        new = archive.unseen(messages, "message_id")
         archive.write(new.withColumn("publish_day", utc_date(F.col("publish_time"))), batch=batch)
 
     return start_batches(deliveries.stream(), checkpoint, add_new, every)

@@ -23,15 +23,20 @@ def relay_changes(feed: Landing, topic: Topic, checkpoint: str, every: str | Non
     return start_batches(messages, checkpoint, lambda rows, batch: topic.publish(rows, batch.token), every)
 
 
+def relayed_documents(topic: Topic) -> DataFrame:
+    """Read the topic as each document's `movie_id`, `title` and whole `message`."""
+    return parse_payload(topic.read()).select(*typed(MOVIE_ID, TITLE), F.col("payload").alias("message"))
+
+
 def ingest_changes(topic: Subscription, movies: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each accepted message to the existing table, and the others to `<movies>_message_rejects`."""
     movies.require()
     rejects = movies.companion("message_rejects")
 
     def append(messages: DataFrame, batch: Batch) -> None:
-        with cached(flatten_messages(messages)) as judged:
-            rejects.append(judged.where("reason IS NOT NULL").drop(*MOVIE_COLUMNS), batch.token, create=True)
-            movies.append(judged.where("reason IS NULL"), batch.token)
+        with cached(flatten_messages(messages)) as vetted:
+            rejects.append(vetted.where("reason IS NOT NULL").drop(*MOVIE_COLUMNS), batch.token, create=True)
+            movies.append(vetted.where("reason IS NULL"), batch.token)
 
     return start_batches(topic.stream(), checkpoint, append, every)
 
@@ -46,15 +51,14 @@ def enrich_movies(
     deliveries: Landing, locations: DataFrame, enriched: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving movie with its title's number of shoots, as counted when the query starts."""
+    enriched.ensure("message_id bigint, movie_id string, title string, numLoc bigint")
     counts = materialize(shoot_counts(locations))
 
-    def with_counts(messages: DataFrame) -> DataFrame:
-        movies = parse_payload(messages).select("message_id", *typed(MOVIE_ID, TITLE)).dropna()
-        counted = lookup_join(movies, counts, "title", "left")
-        return counted.select(*movies.columns, F.zeroifnull("numLoc").alias("numLoc"))
+    def append(movies: DataFrame, batch: Batch) -> None:
+        with cached(movies):
+            # Filtering the counts by a small batch first spares them a shuffle.
+            needed = counts.join(movies.select("title").distinct(), "title", "left_semi")
+            enriched.append(lookup_join(movies, needed, "title", "left").fillna(0, "numLoc"), batch.token)
 
-    def append(messages: DataFrame, batch: Batch) -> None:
-        enriched.append(with_counts(messages), batch.token)
-
-    enriched.ensure("message_id bigint, movie_id string, title string, numLoc bigint")
-    return start_batches(deliveries.stream(), checkpoint, append, every)
+    arriving = parse_payload(deliveries.stream()).select("message_id", *typed(MOVIE_ID, TITLE)).dropna()
+    return start_batches(arriving, checkpoint, append, every)

@@ -38,12 +38,15 @@ def count_changes(feed: Landing, windows: VersionedTable, checkpoint: str, every
         minute = F.timestamp_micros(period_number(F.col("cluster_time"), MINUTE_MICROS) * MINUTE_MICROS)
         is_late = F.unix_micros("landed_at") - F.unix_micros("cluster_time") > MINUTE_MICROS
         marks = events.withColumns({"window_start": minute, "n_late": is_late.cast("int")})
-        deliveries = marks.selectExpr("window_start", "operation_type", "1 AS n_deliveries", "landed_at AS last_landed_at")
-        with cached(seen.unseen(marks, "seq").distinct()) as new:
+        deliveries = marks.selectExpr(
+            "window_start", "operation_type", "1 AS n_deliveries", "landed_at AS last_landed_at"
+        )
+        with cached(seen.unseen(marks, "seq")) as new:
             windows.merge(summed(deliveries, new.withColumn("n_events", F.lit(1))), summed, batch)
             seen.write(new.select("seq", "cluster_time"), batch=batch)
 
-    return start_batches(feed.stream().select("seq", "operation_type", "cluster_time", "landed_at"), checkpoint, add, every)
+    envelopes = feed.stream().select("seq", "operation_type", "cluster_time", "landed_at")
+    return start_batches(envelopes, checkpoint, add, every)
 
 
 def track_sessions(
@@ -61,7 +64,7 @@ def track_sessions(
         return _folded(spans.withColumn("session", F.count_if("opens").over(timeline)))
 
     def add(events: DataFrame, batch: Batch) -> None:
-        with cached(seen.unseen(events, "seq").distinct()) as new:
+        with cached(seen.unseen(events, "seq")) as new:
             singles = new.selectExpr(
                 "doc_key",
                 "cluster_time AS first_time",
@@ -71,7 +74,8 @@ def track_sessions(
                 "operation_type AS last_operation",
             )
             # Events in one gap-long period always share a session, and are folded before the shuffle.
-            sessions.merge(_folded(singles.withColumn("session", period_number(F.col("first_time"), gap))), joined, batch)
+            bursts = _folded(singles.withColumn("session", period_number(F.col("first_time"), gap)))
+            sessions.merge(bursts, joined, batch)
             seen.write(new.select("seq", "cluster_time"), batch=batch)
 
     keyed = feed.stream().where("doc_key IS NOT NULL").select("seq", "operation_type", "doc_key", "cluster_time")

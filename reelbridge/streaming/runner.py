@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelbridge.sources.scratch import short_lived
 from reelbridge.sources.versioned import Batch
 
 
@@ -27,6 +28,7 @@ def start_batches(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("micro-batches need PySpark's pinned thread mode to know their stream")
-        handle(rows, Batch(stream_id, number))
+        with short_lived():
+            handle(rows, Batch(stream_id, number))
 
     return checkpointed(stream, checkpoint, every).foreachBatch(on_batch).start()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelbridge.ratings.registry import ModelRegistry
-from reelbridge.ratings.scoring import REQUEST_FEATURES, decode_requests
+from reelbridge.ratings.requests import REQUEST_FEATURES, decode_requests
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.storage import Location
 from reelbridge.sources.versioned import Batch, VersionedTable, by_day

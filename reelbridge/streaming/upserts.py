@@ -45,4 +45,5 @@ def _newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
     # An id that an event has written has a single row.
     written = stored.where("seq IS NOT NULL").selectExpr("movie_id", "seq AS rival")
     offers = changes.join(written, "movie_id", "left")
-    return stack(rivals.where("rival IS NULL OR seq >= rival"), offers.where("rival IS NULL OR seq > rival")).drop("rival")
+    winners = stack(rivals.where("rival IS NULL OR seq >= rival"), offers.where("rival IS NULL OR seq > rival"))
+    return winners.drop("rival")

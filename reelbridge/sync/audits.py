@@ -11,6 +11,7 @@ from reelbridge.sources.scratch import materialize
 from reelbridge.sources.tables import Table
 from reelbridge.sources.versioned import VersionedTable
 from reelbridge.sync.events import with_full_documents
+from reelbridge.sync.flatten import flatten_snapshot
 
 _OUTBOX = "seq bigint, doc_key string, cluster_time timestamp, message string, run int"
 
@@ -63,13 +64,31 @@ def compact(movies: Table) -> DataFrame:
     return lookup_join(distinct, distinct.groupBy("movie_id").agg(F.count("*").alias("versions")), "movie_id")
 
 
+def repair(current_docs: DataFrame, movies: Table) -> DataFrame:
+    """Make the table hold one row per current `doc` that the snapshot rules accept, and list the changes.
+
+    The `action` is `insert` for a row that was missing, `delete` for an outdated one and `deduplicate` for
+    extra copies of a right one; `n_rows` counts the rows added or removed.
+    """
+    wanted = flatten_snapshot(current_docs).where("reason IS NULL").select(*MOVIE_COLUMNS, F.lit(1).alias("wanted"))
+    rows = stack(wanted, movies.read().withColumn("stored", F.lit(1))).groupBy(*MOVIE_COLUMNS)
+    tallies = materialize(rows.agg(F.zeroifnull(F.max("wanted")).alias("wanted"), F.count("stored").alias("stored")))
+    movies.replace(tallies.where("wanted = 1"))
+    action = "CASE WHEN stored = 0 THEN 'insert' WHEN wanted = 0 THEN 'delete' ELSE 'deduplicate' END AS action"
+    return tallies.where("wanted != stored").selectExpr(*MOVIE_COLUMNS, action, "abs(stored - wanted) AS n_rows")
+
+
 def lost_messages(events: DataFrame, messages: DataFrame) -> DataFrame:
-    """Find the feed's documents that no message repeats at or after their commit."""
-    published = messages.groupBy("payload").agg(F.max("publish_time").alias("last_published"))
-    carried = with_full_documents(events).selectExpr("seq", "doc_key", "cluster_time", "full_document AS payload")
-    checked = lookup_join(carried, published, "payload", "left")
-    lost = checked.where("last_published IS NULL OR last_published < cluster_time")
-    return lost.selectExpr("seq", "doc_key", "cluster_time", "payload AS message").distinct()
+    """Find the feed's documents that no message repeats at or after their commit.
+
+    Texts meet by their SHA-256, so the messages' own never enter a shuffle.
+    """
+    sent = messages.withColumn("sha", F.unhex(F.sha2("payload", 256)))
+    published = sent.groupBy("sha").agg(F.max("publish_time").alias("last_published"))
+    carried = events.where("full_document IS NOT NULL").withColumn("sha", F.unhex(F.sha2("full_document", 256)))
+    checked = lookup_join(carried, published, "sha", "left")
+    lost = with_full_documents(checked.where("last_published IS NULL OR last_published < cluster_time"))
+    return lost.selectExpr("seq", "doc_key", "cluster_time", "full_document AS message").distinct()
 
 
 def backfill(events: DataFrame, messages: DataFrame, topic: Topic, outbox: VersionedTable) -> DataFrame:

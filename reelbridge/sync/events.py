@@ -50,7 +50,12 @@ def dump_steps(docs: DataFrame) -> DataFrame:
     latest = keyed.groupBy("doc_key").agg(F.max_by("doc", "doc_no").alias("body"))
     no_paths = "CAST(NULL AS array<string>)"
     return latest.selectExpr(
-        "doc_key", "bigint(NULL) AS seq", "false AS is_update", "body", f"{no_paths} AS assigned", f"{no_paths} AS removed"
+        "doc_key",
+        "bigint(NULL) AS seq",
+        "false AS is_update",
+        "body",
+        f"{no_paths} AS assigned",
+        f"{no_paths} AS removed",
     )
 
 

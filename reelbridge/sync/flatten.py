@@ -35,29 +35,29 @@ def message_reason() -> Column:
 
 
 def flatten_snapshot(docs: DataFrame) -> DataFrame:
-    """Judge and flatten each `doc`, whose text is kept only where it is refused."""
-    judged = computed_once(parse(docs, "doc"), "reason", snapshot_reason())
-    return _with_refused_text(judged.select("*", *typed(*MOVIE_FIELDS)), "doc")
+    """Vet and flatten each `doc`, whose text is kept only where it is refused."""
+    vetted = computed_once(parse(docs, "doc"), "reason", snapshot_reason())
+    return _with_refused_text(vetted.select("*", *typed(*MOVIE_FIELDS)), "doc")
 
 
 def flatten_messages(messages: DataFrame) -> DataFrame:
-    """Judge and flatten each `payload`, whose text is kept only where it is refused."""
-    judged = computed_once(parse_payload(messages), "reason", message_reason())
+    """Vet and flatten each `payload`, whose text is kept only where it is refused."""
+    vetted = computed_once(parse_payload(messages), "reason", message_reason())
     title, plot = (J.coerce_text(F.col("parsed"), F.col("payload"), key).alias(key) for key in ("title", "plot"))
     year = _truncated_year().cast("bigint").alias("year")
-    return _with_refused_text(judged.select("*", *typed(MOVIE_ID, LEAD_ACTOR), title, year, plot), "payload")
+    return _with_refused_text(vetted.select("*", *typed(MOVIE_ID, LEAD_ACTOR), title, year, plot), "payload")
 
 
-def faults(judged: DataFrame) -> DataFrame:
+def faults(vetted: DataFrame) -> DataFrame:
     """Give each refused row one row per `fault` in its reason."""
-    return judged.withColumn("fault", F.explode(F.split("reason", ",")))
+    return vetted.withColumn("fault", F.explode(F.split("reason", ",")))
 
 
 def rule_conflicts(docs: DataFrame) -> DataFrame:
     """List the documents that exactly one rule set accepts, with the `fields` that the other refuses."""
     verdicts = F.struct(snapshot_reason().alias("snapshot"), message_reason().alias("stream"))
-    judged = computed_once(objects(docs), "refused", verdicts)
-    return judged.where("(refused.snapshot IS NULL) != (refused.stream IS NULL)").select(
+    vetted = computed_once(objects(docs), "refused", verdicts)
+    return vetted.where("(refused.snapshot IS NULL) != (refused.stream IS NULL)").select(
         "doc_no",
         *typed(MOVIE_ID),
         F.when(F.col("refused.snapshot").isNull(), "snapshot").otherwise("stream").alias("accepted_by"),
@@ -79,5 +79,5 @@ def _truncated_year() -> Column:
     return J.coerce_number(value_at("year")).try_cast("int")
 
 
-def _with_refused_text(judged: DataFrame, text: str) -> DataFrame:
-    return judged.withColumn(text, F.when(F.col("reason").isNotNull(), F.col(text))).drop("parsed")
+def _with_refused_text(vetted: DataFrame, text: str) -> DataFrame:
+    return vetted.withColumn(text, F.when(F.col("reason").isNotNull(), F.col(text))).drop("parsed")

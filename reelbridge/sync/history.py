@@ -4,19 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.operators.documents import parse, typed
-from reelbridge.operators.joins import stack
+from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.operators.ordered import MAX, MIN, SUM, Sequences
 from reelbridge.operators.replay import final_documents, post_images
 from reelbridge.schemas import IMDB_RATING, LEAD_ACTOR, NUM_LOC, PLOT, TITLE
 from reelbridge.sources.files import write_json_lines
 from reelbridge.sources.scratch import materialize
 from reelbridge.sources.tables import Table
-from reelbridge.sync.events import dump_steps, event_steps, writes_and_deletes
+from reelbridge.sync.events import (
+    IS_DELETE,
+    IS_UPDATE,
+    IS_WRITE,
+    dump_steps,
+    event_steps,
+    with_body,
+    writes_and_deletes,
+)
+
+
+def current_documents(docs: DataFrame, events: DataFrame) -> DataFrame:
+    """Return the `doc_key` and `doc` of every document as it stands after all events."""
+    return final_documents(stack(dump_steps(docs), event_steps(events)))
 
 
 def replay_collection(docs: DataFrame, events: DataFrame, folder: str) -> DataFrame:
-    """Write the collection as it stands after all events into a new JSON Lines folder, and return it."""
-    current = materialize(final_documents(stack(dump_steps(docs), event_steps(events))))
+    """Write the current documents into a new JSON Lines folder, and return them."""
+    current = materialize(current_documents(docs, events))
     write_json_lines(current, folder)
     return _with_headline_fields(current, "doc_key")
 
@@ -58,3 +71,26 @@ def store_history(events: DataFrame, history: Table) -> DataFrame:
     """Replace the history table with `movie_versions`."""
     history.replace(movie_versions(events))
     return history.read()
+
+
+def feed_anomalies(docs: DataFrame, events: DataFrame) -> DataFrame:
+    """List the events that contradict their document's history, a sign that other events were lost.
+
+    The `anomaly` is `exists` for an insert of an existing document, `absent` for any other operation on a
+    missing one, and `clock` for a commit time before that of an earlier event.
+    """
+    exists_after = F.when(F.expr(IS_WRITE), True).when(F.expr(IS_DELETE), False).alias("exists_after")
+    known = with_body(events.where("doc_key IS NOT NULL")).where(f"{IS_WRITE} OR {IS_UPDATE} OR {IS_DELETE}")
+    marks = known.select("seq", "doc_key", "operation_type", "cluster_time", exists_after).distinct()
+    state = F.when(F.col("exists_after").isNotNull(), F.struct("seq", "exists_after"))
+    histories = Sequences.of(marks, ["doc_key"], "seq")
+    earlier = histories.running(MAX, {"state": state, "latest_time": F.col("cluster_time")}, inclusive=False).rows
+    dumped = dump_steps(docs).select("doc_key", F.lit(True).alias("dumped"))
+    existed = F.coalesce("state.exists_after", "dumped", F.lit(False))
+    inserts = F.col("operation_type") == "insert"
+    anomalies = F.array(
+        F.when(inserts & existed, "exists").when(~inserts & ~existed, "absent"),
+        F.when(F.col("cluster_time") < F.col("latest_time"), "clock"),
+    )
+    flagged = lookup_join(earlier, dumped, "doc_key", "left").withColumn("anomaly", F.explode(anomalies))
+    return flagged.where("anomaly IS NOT NULL").select("seq", "anomaly", "doc_key", "operation_type", "cluster_time")

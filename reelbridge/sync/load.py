@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.functions import json_values as J
+from reelbridge.functions.scalars import count_true
 from reelbridge.operators.documents import parse, with_values
 from reelbridge.schemas import MOVIE_COLUMNS, Field
 from reelbridge.sources.files import read_json_lines
@@ -19,9 +20,9 @@ _DRAWS_PER_RANGE = 1000
 
 def initial_load(dump_folder: str, movies: Table) -> DataFrame:
     """Replace the movie table with a JSON Lines dump, and `<movies>_snapshot_rejects` with what it refuses."""
-    with cached(flatten_snapshot(read_json_lines(movies.spark, dump_folder))) as judged:
-        movies.companion("snapshot_rejects").replace(judged.where("reason IS NOT NULL").select("doc", "reason"))
-        movies.replace(judged.where("reason IS NULL").select(*MOVIE_COLUMNS))
+    with cached(flatten_snapshot(read_json_lines(movies.spark, dump_folder))) as vetted:
+        movies.companion("snapshot_rejects").replace(vetted.where("reason IS NOT NULL").select("doc", "reason"))
+        movies.replace(vetted.where("reason IS NULL").select(*MOVIE_COLUMNS))
     return movies.read()
 
 
@@ -37,36 +38,45 @@ def scan_typed(docs: DataFrame, fields: Sequence[Field], target: Table) -> DataF
     `n_mistyped` counts the fields that hold a value of another type, which is stored as null.
     """
     columns = [field.column for field in fields]
-    filled = _count_true([~J.is_blank(F.col(column)) for column in columns]).alias("filled")
+    filled = count_true([~J.is_blank(F.col(column)) for column in columns]).alias("filled")
     values = [J.as_type(F.col(field.column), field.type).alias(field.column) for field in fields]
     damaged = F.when(F.col("parsed").isNull(), F.col("doc")).alias("doc")
     scanned = with_values(parse(docs, "doc"), fields).select("doc_no", damaged, *values, filled)
-    read = _count_true([F.col(column).isNotNull() for column in columns])
+    read = count_true([F.col(column).isNotNull() for column in columns])
     with cached(scanned.withColumn("n_mistyped", F.col("filled") - read)) as rows:
         target.companion("rejects").replace(rows.where("doc IS NOT NULL").select("doc_no", "doc"))
         target.replace(rows.where("doc IS NULL").select("doc_no", *columns, "n_mistyped"))
     return target.read()
 
 
-def _count_true(conditions: list[Column]) -> Column:
-    return sum((condition.cast("int") for condition in conditions), F.lit(0))
-
-
 def split_key_ranges(docs: DataFrame, ranges: int, folder: str) -> DataFrame:
     """Write the documents into a new folder, one `range_no=<n>` subfolder per id range of similar size.
 
     Documents without an object id get a subfolder of their own. Nothing is shuffled: every scan task
     writes to all ranges, so a range is not limited to what one task can write.
     """
-    keyed = parse(docs, "doc").withColumn("movie_id", J.object_id(F.col("parsed"))).drop("parsed")
-    ids = keyed.where("movie_id IS NOT NULL").select("movie_id", F.xxhash64("doc_no").alias("draw"))
-    drawn = sorted(row.movie_id for row in ids.orderBy("draw").take(ranges * _DRAWS_PER_RANGE))
+    drawn = sorted(_draw_ids(docs, ranges * _DRAWS_PER_RANGE))
     starts = [drawn[number * len(drawn) // ranges] for number in range(1, ranges)] if drawn else []
-    placed = keyed.withColumn("range_no", F.when(F.col("movie_id").isNotNull(), _range_number(starts, 0)))
+    placed = _with_id(docs).withColumn("range_no", F.when(F.col("movie_id").isNotNull(), _range_number(starts, 0)))
     placed.write.partitionBy("range_no").parquet(folder)
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _with_id(docs: DataFrame) -> DataFrame:
+    return parse(docs, "doc").withColumn("movie_id", J.object_id(F.col("parsed"))).drop("parsed")
+
+
+def _draw_ids(docs: DataFrame, wanted: int) -> list[str]:
+    """Draw a few times `wanted` ids at the most, parsing only the drawn lines; widen the draw if ids are rare."""
+    one_in = max(1, docs.count() // (2 * wanted))
+    while True:
+        lines = docs.where(F.pmod(F.xxhash64("doc_no"), F.lit(one_in)) == 0)
+        ids = [row.movie_id for row in _with_id(lines).select("movie_id").dropna().collect()]
+        if len(ids) >= wanted or one_in == 1:
+            return ids
+        one_in = max(1, one_in // 8)
+
+
 def _range_number(starts: list[str], first: int) -> Column:
     """Build a binary search of `movie_id` in the ids at which the ranges after `first` start."""
     if not starts:

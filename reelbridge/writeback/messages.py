@@ -44,9 +44,9 @@ def decode_insights(messages: DataFrame) -> DataFrame:
                      WHEN content.numLoc IS NULL THEN 'count'
                      WHEN content.title IS NULL THEN 'title'
                      ELSE 'ok' END"""
-    judged = computed_once(parsed, "content", content).withColumn("status", F.expr(status))
+    vetted = computed_once(parsed, "content", content).withColumn("status", F.expr(status))
     usable = [F.expr(f"if(status = 'ok', content.{name}, NULL) AS {name}") for name in ("title", "numLoc")]
-    return judged.select(*messages.columns, "status", *usable)
+    return vetted.select(*messages.columns, "status", *usable)
 
 
 def winning_patch() -> Column:

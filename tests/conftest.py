@@ -3,8 +3,11 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from reelbridge.operators.ordered import MIN_HOT_ROWS_SETTING
 from reelbridge.session import build_session
+from reelbridge.sources.storage import Location
 from reelbridge.sources.workspace import Workspace
 from tests.support.awkward import awkward_tables
 from tests.support.data import Data, write_folder
@@ -77,3 +80,35 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def at_scale(configure):
+    """Make small inputs take the paths of large ones: no automatic broadcasts, and hot keys sliced."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "2"})
+
+
+@pytest.fixture
+def despite_outages(monkeypatch):
+    """Return a function that reruns a job until it finishes, stopping it after every file it commits."""
+    move = Location.move_to
+
+    def move_and_fail(source, target):
+        move(source, target)
+        raise OSError("made-up outage")
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "move_to", move_and_fail)
+            for outages in range(200):
+                try:
+                    result = job()
+                except (OSError, StreamingQueryException) as error:
+                    if "made-up outage" not in str(error):
+                        raise
+                else:
+                    assert outages, "the job committed nothing"
+                    return result
+        pytest.fail("the job made no progress between outages")
+
+    return run

@@ -194,6 +194,7 @@ def awkward_tables(seed=1):
     messages += [(make.time(), make.document(make.key(), novel='[{"x": 1}, {"x": 2}]', genres="3")) for _ in range(3)]
     copied = [json.loads(doc) for doc in docs if any(object_id(number) in doc for number in range(60, 80))]
     shoot_titles = [None, "Unknown", "Ho", "The Kye of A", "the Map of", "Th Oath of AB", "\U0001f3ac\U0001f3ac cut"]
+    shoot_years = [None, 1999, 2001, 2002, 2003, 2050]
     return {
         "movie_docs": [(3 * number - 20, doc) for number, doc in enumerate(docs)],
         "change_events": make.with_repeats(events),
@@ -203,7 +204,7 @@ def awkward_tables(seed=1):
             *[(doc["_id"]["$oid"], doc["title"], doc["cast"][0], doc["year"], doc["plot"]) for doc in copied],
         ],
         "film_locations": [
-            (title, make.pick([None, 1999, 2001, 2002, 2003, 2050]), make.pick([*PLACES, f"Set of {title}"]), None, None)
+            (title, make.pick(shoot_years), make.pick([*PLACES, f"Set of {title}"]), None, None)
             for title in [*shoot_titles, *[make.title() for _ in range(220)]]
         ],
         "stored_insights": make.with_repeats(

@@ -307,7 +307,7 @@ def normalized_title_insights(data):
     return [(key, title, match, folded[match], exact[title]) for key, title, match in pairs if match and folded[match]]
 
 
-def _edit_distance(left, right):
+def edit_distance(left, right):
     row = list(range(len(right) + 1))
     for done, letter in enumerate(left, 1):
         above, row = row, [done]
@@ -321,14 +321,14 @@ def fuzzy_title_matches(data):
     for title, count in _shoot_counts(data).items():
         if title and title not in known:
             plausible = (other for other in known if len(set(title) ^ set(other)) <= 4)
-            near = [pair for other in plausible if (pair := (_edit_distance(title, other), other))[0] <= 2]
+            near = [pair for other in plausible if (pair := (edit_distance(title, other), other))[0] <= 2]
             yield title, count, *reversed(min(near, default=(None, None))), len(near)
 
 
 def publish_insights(data):
     for row in data.stored_insights:
         if row.movie_id is not None and -(2**31) <= (row.numloc or 0) < 2**31:
-            message = {"movie_id": row.movie_id, "title": row.title or "", "numLoc": row.numloc or 0, "plot": row.plot or ""}
+            message = dict(movie_id=row.movie_id, title=row.title or "", numLoc=row.numloc or 0, plot=row.plot or "")
             yield *message.values(), message
 
 
@@ -429,7 +429,8 @@ def stream_writeback_confirmation(data):
         doc, sent = load(message.payload), message.publish_time
         match = string(at(doc, "movie_id")), double(at(doc, "numLoc"))
         if None not in match:
-            timely = [(e.seq, e.cluster_time) for e in events[match] if sent <= e.cluster_time <= sent + timedelta(minutes=10)]
+            deadline = sent + timedelta(minutes=10)
+            timely = [(e.seq, e.cluster_time) for e in events[match] if sent <= e.cluster_time <= deadline]
             yield message.message_id, *match, *min(timely, default=(None, None))
 
 
@@ -523,3 +524,57 @@ def request_feature_drift(data):
             values = [getattr(request, feature) for request in requests]
             unseen = [value for value in values if value not in seen]
             yield day, feature, len(values), values.count(None), len(unseen), len(set(unseen))
+
+
+def misordered_requests(data):
+    roles = ("cast_member", "director", "location")
+    seen = [{getattr(row, role) for row in data.training_rows} - {None} for role in roles]
+
+    def known(values):
+        return sum(value in names for value, names in zip(values, seen))
+
+    for request in data.valid_requests:
+        sent = [getattr(request, role) for role in roles]
+        best = max(itertools.permutations(sent), key=known)
+        if known(best) > known(sent):
+            yield request.request_id, *best, known(best), known(sent)
+
+
+def stale_features(data):
+    def mean_rating(rows):
+        ratings = [row[9] for row in rows if is_finite(row[9])]
+        return statistics.fmean(ratings) if ratings else None
+
+    stored = grouped((tuple(vars(row).values()) for row in data.movies_full), lambda row: row[0])
+    fresh = grouped(feature_table(data), lambda row: row[0])
+    for title in {*stored, *fresh} - {None}:
+        old, new = stored[title], fresh[title]
+        agreement = "current" if Counter(old) == Counter(new) else "changed"
+        status = "missing" if not old else "orphan" if not new else agreement
+        yield title, status, len(old), len(new), mean_rating(old), mean_rating(new)
+
+
+def repair_warehouse(data):
+    docs = _replayed(data, _keyed_events(data))[0].values()
+    wanted = {(js.movie_id(doc), *_movie_values(doc)) for doc in docs if not _snapshot_faults(doc)}
+    stored = Counter(_warehouse(data))
+    yield from ((*row, "insert", 1) for row in wanted - stored.keys())
+    for row, surplus in (stored - Counter(wanted)).items():
+        yield *row, "deduplicate" if row in wanted else "delete", surplus
+
+
+def feed_anomalies(data):
+    existing, clocks = set(_replayed(data, [])[0]), {}
+    for event in _keyed_events(data):
+        key, operation, time = event.doc_key, event.operation_type, event.cluster_time
+        if _written(event) is None and operation not in ("update", "delete"):
+            continue
+        if (operation == "insert") == (key in existing):
+            yield event.seq, "exists" if key in existing else "absent", key, operation, time
+        clocks[key] = max(time, clocks.get(key, time))
+        if time < clocks[key]:
+            yield event.seq, "clock", key, operation, time
+        if operation == "delete":
+            existing.discard(key)
+        elif operation != "update":
+            existing.add(key)

@@ -57,3 +57,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         same = all(_same(left, right, tolerance) for left, right in zip(got, wanted, strict=True))
         assert same, f"got {got!r}, expected {wanted!r} ({len(actual)} rows for {len(expected)})"
     assert len(actual) == len(expected), f"unmatched: {(actual[len(expected):] or expected[len(actual):])[:3]}"
+
+
+def executed_plan(frame):
+    """Run a DataFrame and return the text of the plan that it ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

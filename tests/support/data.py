@@ -88,5 +88,6 @@ class Data:
         for request in once(self.predict_requests, "request_id"):
             match at(load(request.body), "payload.row.values"):
                 case [str() | None as cast, str() | None as director, str() | None as location]:
-                    requests.append(SimpleNamespace(**vars(request), cast_member=cast, director=director, location=location))
+                    named = dict(cast_member=cast, director=director, location=location)
+                    requests.append(SimpleNamespace(**vars(request), **named))
         return requests

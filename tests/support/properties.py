@@ -26,6 +26,10 @@ _inputs = attrgetter(*_FEATURES)
 _request = attrgetter("request_id", *_FEATURES)
 
 
+def _named(columns, rows):
+    return [SimpleNamespace(**dict(zip(columns, row))) for row in rows]
+
+
 def _mean_rating(rows):
     return statistics.fmean(row.imdb_rating for row in rows)
 
@@ -88,7 +92,8 @@ def approx_changed_documents(rows, data):
 
 def hot_keys(rows, data):
     expected = []
-    for source in ("film_locations.title", "film_locations.locations", "change_events.doc_key", "movies_full.cast_member"):
+    sources = "film_locations.title", "film_locations.locations", "change_events.doc_key", "movies_full.cast_member"
+    for source in sources:
         table, column = source.split(".")
         counts = Counter(value for value in map(attrgetter(column), getattr(data, table)) if value is not None)
         total = counts.total()
@@ -108,7 +113,8 @@ def approx_feature_cardinality(rows, data):
 
 def train_rating_model(rows, data):
     key = attrgetter("title", *_FEATURES)
-    expected = [(*inputs, len(group), _mean_rating(group)) for inputs, group in grouped(data.training_rows, key).items()]
+    groups = grouped(data.training_rows, key)
+    expected = [(*inputs, len(group), _mean_rating(group)) for inputs, group in groups.items()]
     assert_same_rows([(*key(row), row.n_rows, row.mean_rating) for row in rows], expected)
     assert len({(row.title, row.held_out) for row in rows}) == len({row.title for row in rows})
     _assert_consistent_predictions(rows)
@@ -150,8 +156,8 @@ def rating_model_from_documents(rows, data):
     rebuilt = copy.copy(data)
     for derived in ("view", "training_rows"):
         vars(rebuilt).pop(derived, None)
-    rebuilt.warehouse_movies = [SimpleNamespace(**dict(zip(MOVIE_COLUMNS, row))) for row in brute_force.initial_load(data)]
-    rebuilt.movies_full = [SimpleNamespace(**dict(zip(FEATURE_COLUMNS, row))) for row in brute_force.feature_table(data)]
+    rebuilt.warehouse_movies = _named(MOVIE_COLUMNS, brute_force.initial_load(data))
+    rebuilt.movies_full = _named(FEATURE_COLUMNS, brute_force.feature_table(data))
     score_requests(rows, rebuilt)
     support = Counter(row.director for row in rebuilt.training_rows if row.director is not None)
     assert all(row.director_rows == support[row.director] for row in rows)
@@ -161,7 +167,8 @@ def cross_validate_rating_model(rows, data):
     titles = grouped(data.training_rows, attrgetter("title"))
     expected = [(title, len(group), _mean_rating(group)) for title, group in titles.items()]
     assert_same_rows([(row.title, row.n_rows, row.mean_rating) for row in rows], expected)
-    assert all(row.fold in range(5) and math.inf > row.rmse >= abs(row.mean_prediction - row.mean_rating) for row in rows)
+    assert all(row.fold in range(5) for row in rows)
+    assert all(math.inf > row.rmse >= abs(row.mean_prediction - row.mean_rating) for row in rows)
 
 
 def backtest_rating_model(rows, data):

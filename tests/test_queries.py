@@ -9,3 +9,19 @@ from tests.support.verify import verify
 @pytest.mark.parametrize("name", all_queries())
 def test_query(spark, data, name):
     verify(name, all_queries()[name](spark, data.folder), data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "update_post_images",
+        "movie_history",
+        "titles_as_of_publish",
+        "stream_writeback_confirmation",
+        "insights_by_nearest_year",
+        "rating_correlations",
+        "location_insights",
+    ],
+)
+def test_query_with_hot_keys_sliced(spark, awkward, at_scale, name):
+    verify(name, all_queries()[name](spark, awkward.folder), awkward)
