@@ -93,7 +93,7 @@ def path_counts(docs: DataFrame, mark: Column | None = None) -> DataFrame:
     marked = objects(docs).select(F.lit(0) if mark is None else mark, "doc")
     schema = "path string, json_type string, n_values bigint, n_docs bigint, mark bigint"
     tallies = marked.mapInArrow(json_trees.tally_paths, schema).groupBy("path", "json_type")
-    return tallies.agg(F.sum("n_values").alias("n_values"), F.sum("n_docs").alias("n_docs"), F.min("mark").alias("mark"))
+    return tallies.agg(*[F.sum(name).alias(name) for name in ("n_values", "n_docs")], F.min("mark").alias("mark"))
 
 
 def filter_exists(docs: DataFrame, path: str) -> DataFrame:

@@ -17,18 +17,18 @@ ODD_TITLES = [
     "300",
     "null",
     "Café",
-    "Café",
+    "Cafe\u0301",
     "CAFÉ",
     "ΟΔΟΣ",
     "\U0001f3ac cut",
-    "～ cut",
+    "\uff5e cut",
     'a "b", c\\',
     "two\nlines\r\nthree\r",
     "\\N",
     "#1",
 ]
 PLAIN_TITLES = [f"The {word} of {place}" for word in ("Key", "Keys", "Map", "Oath") for place in "ABCDEFGH"]
-PLACES = [None, "", "Pier", "pier", "Pier ", "Mill", "Park", "Gate", "Yard", "\U0001f309", "Ａ"]
+PLACES = [None, "", "Pier", "pier", "Pier ", "Mill", "Park", "Gate", "Yard", "\U0001f309", "\uff21"]
 PEOPLE = [None, "", "Ann", "ann", "Bo", "Cy", "Di", "Ed", "Flo", "Gus"]
 
 # Raw JSON values, so that their spelling is kept.
@@ -211,7 +211,7 @@ def awkward_tables(seed=1):
             [
                 (make.pick([None, *[make.key()] * 9]), title, make.pick([None, -1, 1, 2, 3, 2**31 - 1, 2**31]), plot)
                 for title in [None, None, *[make.title() for _ in range(30)]]
-                for plot in (None, 'a "quote"\n ')
+                for plot in (None, 'a "quote"\n\u2028')
             ]
         ),
         "insight_messages": make.with_repeats([(number, make.time(), make.insight_payload()) for number in range(300)]),

@@ -121,7 +121,8 @@ def test_a_later_edition_can_lower_a_count_and_writes_a_double(spark, work):
     docs = spark.createDataFrame([(1, '{"title": "A", "year": 1999.0} ')], DUMP_RECORDS)
     collection, insights = Collection.from_dump(docs, work.versioned("collection")), work.table("insights")
     insights.replace(spark.createDataFrame([("id", "A", 5, None), ("id", "A", 9, None)], STORED_INSIGHTS))
-    assert runbooks.reverse_sync(insights, collection, work).first().doc == '{"title": "A", "year": 1999.0,"numLoc":9.0}'
+    patched = runbooks.reverse_sync(insights, collection, work).first()
+    assert patched.doc == '{"title": "A", "year": 1999.0,"numLoc":9.0}'
     insights.replace(insights.read().where("numloc = 5"))
     assert '"numLoc":5.0' in runbooks.reverse_sync(insights, collection, work, "second").first().doc
 

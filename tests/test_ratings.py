@@ -22,6 +22,7 @@ from reelbridge.sources.workspace import DataFolder
 from reelbridge.streaming.scoring import answer_requests
 from reelbridge.writeback.collection import Collection
 from tests.support.arrivals import PORTIONS, Arrivals
+from tests.support.awkward import START
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.data import write_folder
 from tests.support.strict_json import MISSING, at, load
@@ -180,7 +181,7 @@ def test_retraining_promotes_only_a_better_model(spark, directed, work):
     body = '{"payload": {"row": {"values": ["A1", "D1", "L1"]}}}'
     for seq, rating in enumerate(["imdb_rating", f"if({HELD_OUT}, imdb_rating, 12 - imdb_rating)"]):
         retraining = Retraining(dump, directed.locations, work)
-        inbox.deliver(spark.range(seq, seq + 1).selectExpr("id AS request_id", "now() AS requested_at", f"'{body}' body"))
+        inbox.deliver(spark.createDataFrame([(seq, START, body)], PREDICT_REQUESTS))
         retraining.start_scoring(inbox).awaitTermination()
         event = f"{seq}L AS seq", "'replace' AS operation_type", "title AS doc_key", "doc AS full_document"
         feed.deliver(documents(rating).selectExpr(*event))

@@ -78,8 +78,8 @@ def stream_writeback_confirmation(inputs, work):
 
 
 def stream_enrich_movies(inputs, work):
-    messages, table = inputs.landing("movie_messages"), work.table("enriched")
-    forward.enrich_movies(messages, inputs.whole.read("film_locations"), table, work.checkpoint("job")).awaitTermination()
+    sources, table = (inputs.landing("movie_messages"), inputs.whole.read("film_locations")), work.table("enriched")
+    forward.enrich_movies(*sources, table, work.checkpoint("job")).awaitTermination()
     return table.read()
 
 

@@ -128,11 +128,11 @@ def test_the_feed_may_land_as_json(spark, work, awkward):
     assert events.drop("landed_at").exceptAll(landing.read().drop("landed_at")).isEmpty()
 
 
-_TRICKY_TEXTS = [None, "", '""', '"', " ", "\\N", "null", "#", "\r", "\n", "\r\n", "a\\", '\\"', "﻿", "\0"]
+_TRICKY_TEXTS = [None, "", '""', '"', " ", "\\N", "null", "#", "\r", "\n", "\r\n", "a\\", '\\"', "\ufeff", "\0"]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
-@given(st.lists(st.text('",\\\r\n\t #a\0\x85 \U0001f3ac', max_size=6), min_size=100, max_size=100, unique=True))
+@given(st.lists(st.text('",\\\r\n\t #a\0\x85\u2028\U0001f3ac', max_size=6), min_size=100, max_size=100, unique=True))
 def test_csv_loses_nothing(spark, texts):
     rows = [(left, 0.1 + 0.2, right) for left in (*texts, *_TRICKY_TEXTS) for right in (left, None, "")]
     rows += [(None, None, None), ("", 1e-300, "x" * 50_000)]
