@@ -26,10 +26,14 @@ def unwound_features(docs: DataFrame) -> DataFrame:
     return unwind(objects(docs), ARRAY_FIELDS, (TITLE, *DETAIL_FIELDS)).select(*FEATURE_COLUMNS)
 
 
-def build_feature_table(docs: DataFrame, csv_folder: str, table: Table, view: str = "unwound_movies") -> DataFrame:
-    """Export the unwound view into a new subfolder of `csv_folder`, and replace the table with its import."""
+def build_feature_table(docs: DataFrame, csv_folder: str, table: Table) -> DataFrame:
+    """Export the unwound documents into a new subfolder of `csv_folder`, and replace the table with their import.
+
+    They stay readable as a session view, which for the table `db.features` is `db_features_unwound`.
+    """
+    unwound = recreate_session_view(unwound_features(docs), table.companion("unwound").name.replace(".", "_"))
     export = f"{csv_folder}/{unique_name()}"
-    export_csv(recreate_session_view(unwound_features(docs), view), CSV_HEADER, export)
+    export_csv(unwound, CSV_HEADER, export)
     table.replace(import_csv(table.spark, export, FEATURES))
     return table.read()
 

@@ -73,8 +73,9 @@ class Factors:
     """View rows in factored form: within a title, every shoot goes with every credit.
 
     `titles` has a row per title, `shoots` one per title and `location`, and `credits` one per title and
-    distinct feature values. In each, `n_rows` counts the view rows that the row stands for, and `share` is
-    their part of the title's rows.
+    distinct feature values. All carry the title's `movie_rows`, `location_rows` and `feature_rows`, and in
+    `n_rows` the view rows that they stand for. Shoots and credits also have their `copies` in their own
+    table, and their `share` of the title's rows.
     """
 
     titles: DataFrame
@@ -91,8 +92,7 @@ class Factors:
         """Return the distinct view rows, each with its `n_rows`."""
         shoots = self.shoots.selectExpr("title", LOCATION, "copies * movie_rows AS shoot_copies")
         credits = self.credits.select("title", *self.credit_columns, "copies")
-        sizes = self.titles.selectExpr("title", "n_shoots AS left_rows", "n_credits AS right_rows")
-        pairs = tiled_join(shoots, credits, "title", sizes)
+        pairs = tiled_join(shoots, credits, "title")
         return pairs.selectExpr("title", LOCATION, *self.credit_columns, "shoot_copies * copies AS n_rows")
 
     def values(self, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -122,28 +122,27 @@ class TrainingView:
         """Factor the view's listed columns; with a `target`, only the rows where it is finite."""
         credit_columns = tuple(dict.fromkeys(c for c in (*columns, target) if c not in (LOCATION, None)))
         features = self.features.where(finite(F.col(target)).isNotNull()) if target else self.features
-        rows = stack(
-            self.movies.selectExpr("'movie' AS side", "title"),
-            self.locations.selectExpr("'location' AS side", "title", f"locations AS {LOCATION}"),
-            features.selectExpr("'feature' AS side", "title", *credit_columns),
-        )
-        distinct = rows.where("title IS NOT NULL").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        sides = ("movie", "location", "feature")
-        sizes = distinct.groupBy("title").agg(
-            *[F.expr(f"sum(if(side = '{side}', copies, 0)) AS {side}_rows") for side in sides],
-            F.expr("count_if(side = 'location') AS n_shoots"),
-            F.expr("count_if(side = 'feature') AS n_credits"),
-        )
-        common = sizes.where("least(movie_rows, location_rows, feature_rows) > 0")
-        stored = materialize(lookup_join(distinct, common, "title"), partition_by="side")
-
-        def factor(side: str, *own: str) -> DataFrame:
-            partners = " * ".join(f"{other}_rows" for other in sides if other != side)
-            weights = f"copies * {partners} AS n_rows", f"copies / {side}_rows AS share"
-            return stored.where(F.col("side") == side).selectExpr(*sizes.columns, *own, "copies", *weights)
+        tables = {
+            "movie_rows": self.movies,
+            "location_rows": self.locations.withColumnRenamed("locations", LOCATION),
+            "feature_rows": features,
+        }
+        marks = stack(*[rows.select("title", F.lit(1).alias(size)) for size, rows in tables.items()])
+        sizes = marks.where("title IS NOT NULL").groupBy("title").agg(*[F.count(size).alias(size) for size in tables])
+        titles = materialize(sizes.where(F.least(*tables) > 0))
+
+        def factor(size: str, *own: str) -> DataFrame:
+            distinct = tables[size].groupBy("title", *own).agg(F.count("*").alias("copies"))
+            partners = " * ".join(other for other in tables if other != size)
+            stored = materialize(lookup_join(distinct, titles, "title"))
+            return stored.selectExpr("*", f"copies * {partners} AS n_rows", f"copies / {size} AS share")
 
         return Factors(
-            factor("movie"), factor("location", LOCATION), factor("feature", *credit_columns), credit_columns, target
+            titles=titles.selectExpr("*", f"{' * '.join(tables)} AS n_rows"),
+            shoots=factor("location_rows", LOCATION),
+            credits=factor("feature_rows", *credit_columns),
+            credit_columns=credit_columns,
+            target=target,
         )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelbridge.features.view import CREDIT_COLUMNS, LOCATION, MODEL_FEATURES, TARGET, TrainingView
 from reelbridge.functions.scalars import finite, weighted_mean
-from reelbridge.operators.joins import labels, lookup_join, stack
-from reelbridge.operators.sketches import joined_distinct_counts
+from reelbridge.operators.joins import key_sizes, labels, lookup_join, stack
+from reelbridge.operators.sketches import join_sizes
 from reelbridge.sources.scratch import materialize
 
 _NUMERIC_COLUMNS = ("imdb_votes", "year", "imdb_rating")
@@ -16,15 +16,15 @@ _NUMERIC_COLUMNS = ("imdb_votes", "year", "imdb_rating")
 
 def fanout(view: TrainingView) -> DataFrame:
     """Show how many rows the join makes of each title, and that title's `share` of the view."""
-    titles = view.factors(target=None).titles
-    total = titles.agg(F.sum(F.col("n_rows").cast("double"))).scalar()
-    return titles.select(
+    factors = view.factors(target=None)
+    total = factors.titles.agg(F.sum(F.col("n_rows").cast("double"))).scalar()
+    return factors.titles.join(key_sizes(factors.shoots, factors.credits, "title"), "title").select(
         "title",
         "movie_rows",
         "location_rows",
         "feature_rows",
         F.col("n_rows").alias("view_rows"),
-        (F.col("n_shoots") * F.col("n_credits")).alias("distinct_inputs"),
+        (F.col("left_rows") * F.col("right_rows")).alias("distinct_inputs"),
         (F.col("n_rows") / total).alias("share"),
     )
 
@@ -91,13 +91,5 @@ def feature_cardinality(view: TrainingView) -> DataFrame:
         return projected.where(F.forall("value", lambda value: value.isNotNull()))
 
     shoots, credits = projections(factors.shoots, "copies * movie_rows"), projections(factors.credits, "copies")
-    sides = stack(shoots.withColumnRenamed("copies", "shoots"), credits.withColumnRenamed("copies", "credits"))
-    titles = sides.groupBy("features", "title").agg((F.sum("shoots") * F.sum("credits")).alias("rows"))
-    parts = stack(
-        labels(view.movies.sparkSession, "features", map(",".join, subsets)),
-        titles,
-        joined_distinct_counts(shoots, credits, "features", "title"),
-    )
-    return parts.groupBy("features").agg(
-        F.zeroifnull(F.sum("rows")).alias("n_rows"), F.zeroifnull(F.max("estimate")).alias("approx_distinct")
-    )
+    every_subset = labels(view.movies.sparkSession, "features", map(",".join, subsets))
+    return every_subset.join(join_sizes(shoots, credits, "features", "title"), "features", "left").fillna(0)

@@ -4,6 +4,7 @@ Both run inside `mapInArrow` on text that Spark has already validated, partition
 """
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+_STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]|\\.)*")|Infinity')
 
 # Characters of output after which a batch is handed back, since small updates can yield large documents.
 _BATCH_CHARACTERS = 1 << 24
@@ -53,7 +55,7 @@ def fold_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 document = json.loads(document) if isinstance(document, str) else document
                 apply_update(document, json.loads(body or "{}"), removed or [])
                 if emit:
-                    images.append((key, seq, json.dumps(document, separators=(",", ":"))))
+                    images.append((key, seq, _dump(document)))
                     characters += len(images[-1][2])
             if characters > _BATCH_CHARACTERS:
                 yield _batch(images, "doc_key", "seq", "doc")
@@ -84,6 +86,12 @@ def tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(tallies, "path", "json_type", "n_values", "n_docs", "mark")
 
 
+def _dump(document: dict) -> str:
+    text = json.dumps(document, separators=(",", ":"))
+    # A number beyond the doubles is read as an infinity, which JSON cannot spell by name.
+    return _STRING_OR_INFINITY.sub(lambda match: match[1] or "1e999", text) if "Infinity" in text else text
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*[column.to_pylist() for column in batch.columns])
 

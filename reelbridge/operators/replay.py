@@ -16,6 +16,7 @@ from reelbridge.operators import json_trees
 from reelbridge.operators.joins import stack
 from reelbridge.operators.ordered import Sequences
 from reelbridge.session import shuffle_partitions
+from reelbridge.sources.scratch import materialize
 
 STEPS = "doc_key string, seq bigint, is_update boolean, body string, assigned array<string>, removed array<string>"
 
@@ -25,7 +26,7 @@ _PAYLOAD = ("seq", "is_update", "body", "removed")
 def final_documents(steps: DataFrame) -> DataFrame:
     """Return the `doc_key` and `doc` of every document that survives all steps, which may repeat."""
     steps = steps.withColumn("_slice", F.lit(0))
-    updates = _latest_per_target(steps.where("is_update")).dropDuplicates(["doc_key", "seq"])
+    updates = materialize(_latest_per_target(steps.where("is_update")).drop("target").distinct())
     last_updates = updates.groupBy("doc_key").agg(F.max("seq").alias("last_update"))
     writes = steps.where("NOT is_update").groupBy("doc_key").agg(F.max(F.struct(*_PAYLOAD)).alias("step"))
     stored = writes.select("doc_key", "step.*").join(last_updates, "doc_key", "left").where("body IS NOT NULL")
@@ -40,11 +41,8 @@ def final_documents(steps: DataFrame) -> DataFrame:
 
 def post_images(steps: DataFrame) -> DataFrame:
     """Return `doc_key`, `seq` and the `doc` right after each update of an existing document."""
-    sequences = Sequences.of(
-        steps.dropDuplicates(["doc_key", "seq"]).withColumn("position", F.ifnull("seq", F.lit(-(2**63)))),
-        ["doc_key"],
-        "position",
-    )
+    positioned = steps.distinct().withColumn("position", F.ifnull("seq", F.lit(-(2**63))))
+    sequences = Sequences.of(positioned, ["doc_key"], "position")
     work = sequences.sliced.withColumn("emit", F.col("is_update"))
     if sequences.has_hot_keys:
         work = stack(work, _preludes(sequences.sliced).withColumn("emit", F.lit(False)))

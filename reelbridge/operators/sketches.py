@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbridge.operators.joins import key_sizes
+from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.sources.scratch import materialize
 
 # A theta sketch keeps the 2^14 smallest hashes, for a standard error of 0.8%.
@@ -42,23 +42,29 @@ def frequent_values(values: DataFrame, min_share: float) -> DataFrame:
     return listed.where(F.col("value").isNotNull() & (F.col("count") / F.col("total") >= min_share))
 
 
-def joined_distinct_counts(left: DataFrame, right: DataFrame, group: str, on: str) -> DataFrame:
-    """Estimate, per `group`, the distinct pairs of a left and a right `value` that joining `on` gives.
+def join_sizes(left: DataFrame, right: DataFrame, group: str, on: str) -> DataFrame:
+    """Size the join of two sides of `value` and `copies`, for each of a few `group`s, without forming it.
+
+    Gives the exact `n_rows` and, as `approx_distinct`, an estimate of the distinct pairs of values.
 
     A distinct-count sketch needs only the pairs whose hash is small. If a pair's hash is the difference
     of its two values' hashes, those pairs can be found by an equi-join, without forming the others
     (Amossen, Campagna and Pagh, "Better size estimation for sparse matrix products", 2010). The largest
     key's product is a lower bound of the answer, and says how fine the hash may be.
     """
-    left, right = (
-        materialize(side.select(group, on, F.xxhash64(F.lit(name), "value").alias(name)).distinct())
-        for name, side in (("left_hash", left), ("right_hash", right))
+    both = stack(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    hashed = both.groupBy(group, on, "is_left", F.xxhash64("is_left", "value").alias("hash"))
+    values = materialize(hashed.agg(F.sum("copies").alias("copies")))
+    keys = values.groupBy(group, on).agg(
+        F.expr("sum(if(is_left, copies, 0)) * sum(if(is_left, 0, copies)) AS n_rows"),
+        F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"),
     )
-    lower_bound = F.max(F.col("left_rows").cast("double") * F.col("right_rows"))
-    classes = F.greatest(F.lit(1), F.floor(lower_bound / _MIN_JOIN_HASHES)).alias("classes")
-    grain = key_sizes(left, right, [group, on]).groupBy(group).agg(classes)
-    left = left.join(grain, group).withColumn("class", F.pmod("left_hash", "classes"))
-    right = right.join(grain, group).withColumn("class", F.pmod("right_hash", "classes"))
-    sketches = left.join(right, [group, "classes", on, "class"]).groupBy(group, "classes")
-    sketched = sketches.agg(F.theta_sketch_estimate(distinct_sketch("left_hash", "right_hash")).alias("seen"))
-    return sketched.select(group, (F.col("seen") * F.col("classes")).alias("estimate"))
+    classes = F.greatest(F.lit(1), F.floor(F.max("pairs") / _MIN_JOIN_HASHES)).alias("classes")
+    groups = materialize(keys.groupBy(group).agg(F.sum("n_rows").alias("n_rows"), classes))
+
+    classed = lookup_join(values, groups, group).withColumn("class", F.pmod("hash", "classes"))
+    meeting = [group, on, "class"]
+    partners = classed.where("NOT is_left").select(*meeting, F.col("hash").alias("partner"))
+    pairs = classed.where("is_left").join(partners, meeting)
+    seen = pairs.groupBy(group).agg(F.theta_sketch_estimate(distinct_sketch("hash", "partner")).alias("seen"))
+    return groups.join(seen, group, "left").selectExpr(group, "n_rows", "zeroifnull(seen) * classes AS approx_distinct")

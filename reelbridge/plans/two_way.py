@@ -18,11 +18,11 @@ from reelbridge.operators.documents import parse, parse_payload, set_field, type
 from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.schemas import INSIGHT_MOVIE_ID, NUM_LOC, PLOT, TITLE
 from reelbridge.sources.channels import Landing
-from reelbridge.sources.scratch import cached
+from reelbridge.sources.scratch import materialize
 from reelbridge.sources.versioned import Batch, by_hash
 from reelbridge.sources.workspace import Workspace
 from reelbridge.streaming.change_log import ChangeLog
-from reelbridge.streaming.insights import COUNTS, INSIGHTS, add_shoots
+from reelbridge.streaming.insights import COUNTS, INSIGHTS, add_counts
 from reelbridge.streaming.runner import start_batches
 from reelbridge.sync.events import without_echoes
 from reelbridge.writeback.messages import encode_insights
@@ -99,18 +99,19 @@ class TwoWaySync:
             current = changes.where("NOT deleted").select(*stored.columns)
             return stack(stored.join(changes, "movie_id", "left_anti"), current)
 
-        with cached(arrivals):
-            shoots, changes = arrivals.where("movie_id IS NULL"), arrivals.where("movie_id IS NOT NULL")
-            if not shoots.isEmpty():
-                add_shoots(self._counts, shoots, batch)
-                recounted = lookup_join(self.insights.read(), shoots.select("title").distinct(), "title", "left_semi")
-                changes = stack(changes, recounted.selectExpr("movie_id", "false AS deleted", "title", "plot"))
-            newest = F.max(F.struct("revision", "deleted", "title", "plot")).alias("movie")
-            movies = changes.groupBy("movie_id").agg(newest).select("movie_id", "movie.*")
-            counts = self._counts.read(self._counts.partitions_of(arrivals))
-            with cached(lookup_join(movies, counts, "title", "left")) as counted:
-                self.topic.publish(encode_insights(counted.where("numLoc IS NOT NULL")), batch.token)
-                self.insights.merge(counted, replaced, batch)
+        arrived = materialize(arrivals.groupBy(*arrivals.columns).count())
+        shoots = arrived.where("movie_id IS NULL").selectExpr("title", "count AS numLoc")
+        changes = arrived.where("movie_id IS NOT NULL")
+        if not shoots.isEmpty():
+            add_counts(self._counts, shoots, batch)
+            recounted = lookup_join(self.insights.read(), shoots, "title", "left_semi")
+            changes = stack(changes, recounted.selectExpr("movie_id", "false AS deleted", "title", "plot"))
+        newest = F.max(F.struct("revision", "deleted", "title", "plot")).alias("movie")
+        movies = changes.groupBy("movie_id").agg(newest).select("movie_id", "movie.*")
+        counts = self._counts.read(self._counts.partitions_of(arrived))
+        counted = materialize(lookup_join(movies, counts, "title", "left"))
+        self.topic.publish(encode_insights(counted.where("numLoc IS NOT NULL")), batch.token)
+        self.insights.merge(counted, replaced, batch)
 
     def _write_back(self, messages: DataFrame, batch: Batch) -> None:
         def patched(stored: DataFrame, offers: DataFrame) -> DataFrame:

@@ -38,32 +38,32 @@ def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the change feed's delay per day."""
-    return profiles.lag_percentiles(DataFolder(spark, data_dir).read("change_events"))
+    return profiles.lag_percentiles(DataFolder(spark, data_dir).read("change_events", spread=False))
 
 
 def approx_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different documents change per day, per week and in all."""
-    return profiles.changed_documents(DataFolder(spark, data_dir).read("change_events"))
+    return profiles.changed_documents(DataFolder(spark, data_dir).read("change_events", spread=False))
 
 
 def hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Find the titles, locations, documents and cast members that dominate their tables."""
     data = DataFolder(spark, data_dir)
-    columns = {f"{table}.{column}": data.read(table).select(column) for table, column in _KEY_COLUMNS}
+    columns = {f"{table}.{column}": data.read(table, spread=False).select(column) for table, column in _KEY_COLUMNS}
     return profiles.hot_keys(columns, min_share)
 
 
 def stream_changes_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's deliveries, events and late arrivals per minute and operation."""
-    data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
+    feed, work = DataFolder(spark, data_dir).landing("change_events", spread=False), Workspace.scratch(spark)
     table = work.versioned("windows")
-    monitors.count_changes(data.landing("change_events"), table, work.checkpoint("windows")).awaitTermination()
+    monitors.count_changes(feed, table, work.checkpoint("windows")).awaitTermination()
     return table.read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Group each document's changes into bursts."""
-    feed, work = DataFolder(spark, data_dir).landing("change_events"), Workspace.scratch(spark)
+    feed, work = DataFolder(spark, data_dir).landing("change_events", spread=False), Workspace.scratch(spark)
     table = work.versioned("sessions")
     monitors.track_sessions(feed, table, work.checkpoint("sessions"), gap_minutes).awaitTermination()
     return table.read()

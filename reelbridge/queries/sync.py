@@ -49,8 +49,8 @@ def stream_upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the document messages by day, each exactly once."""
     data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
-    table = work.versioned("archive")
-    archive.archive_messages(data.landing("movie_messages"), table, work.checkpoint("archive")).awaitTermination()
+    deliveries, table = data.landing("movie_messages", spread=False), work.versioned("archive")
+    archive.archive_messages(deliveries, table, work.checkpoint("archive")).awaitTermination()
     return table.read()
 
 

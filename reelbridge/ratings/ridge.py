@@ -5,10 +5,9 @@ table. `X'WX` is never formed: a location and a person are coupled through the t
 multiplication sums over each title's locations and people and hands each sum to the other side.
 """
 
-import itertools
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.features.view import LOCATION, TARGET, TrainingView
@@ -97,21 +96,17 @@ def _conjugate_gradients(system: DataFrame, coupling: _Coupling, tolerance: floa
     """
     state = system.selectExpr("id", "diagonal", "goal AS r", "0D AS x", "0D AS p", "0D AS s", "0D AS u", "0D AS w")
     alpha = beta = gamma = 0.0
-    for iteration in itertools.count():
+    for iteration in range(_MAX_ITERATIONS):
         moved = (
             state.selectExpr("id", "diagonal", "x", "r", f"u + {beta!r}D * p AS p", f"w + {beta!r}D * s AS s")
             .selectExpr("id", "diagonal", "p", "s", f"x + {alpha!r}D * p AS x", f"r - {alpha!r}D * s AS r")
             .selectExpr("*", "r / diagonal AS u")
         )
-        multiplied = coupling.times(moved).selectExpr("*", "r + coupled AS w")
-        observed = Observation()
-        products = map(F.expr, ("sum(r * u) AS gamma", "sum(w * u) AS delta", "max(abs(u)) AS worst"))
-        state = materialize(multiplied.drop("coupled").observe(observed, *products))
-        measured = observed.get
-        if (measured["worst"] or 0.0) <= tolerance:
+        state = materialize(coupling.times(moved).selectExpr("*", "r + coupled AS w"))
+        measured = state.selectExpr("sum(r * u) AS gamma", "sum(w * u) AS delta", "max(abs(u)) AS worst").first()
+        if (measured.worst or 0.0) <= tolerance:
             return state.select("id", "x")
-        if iteration == _MAX_ITERATIONS:
-            raise ArithmeticError(f"effects still move by {measured['worst']:.2g} after {iteration} iterations")
-        beta = measured["gamma"] / gamma if iteration else 0.0
-        gamma = measured["gamma"]
-        alpha = gamma / (measured["delta"] - (beta * gamma / alpha if iteration else 0.0))
+        beta = measured.gamma / gamma if iteration else 0.0
+        gamma = measured.gamma
+        alpha = gamma / (measured.delta - (beta * gamma / alpha if iteration else 0.0))
+    raise ArithmeticError(f"the effects have not settled after {_MAX_ITERATIONS} iterations")

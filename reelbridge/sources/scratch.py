@@ -33,14 +33,14 @@ def _single_machine_root() -> str:
     return f"file:{folder}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared scratch space, and return them without their lineage.
 
     Parquet is used rather than `checkpoint()` so that later plans prune columns and choose their joins
     by the true size.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder)
     if (made := _short_lived.get()) is not None:
         made.append(Location(rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelbridge.functions.scalars import DAY_MICROS
 from reelbridge.session import shuffle_partitions
-from reelbridge.sources.scratch import cached
+from reelbridge.sources.scratch import materialize, short_lived
 from reelbridge.sources.storage import Location, unique_name
 
 # Appends that a partition may collect before they are merged into one folder.
@@ -157,7 +157,8 @@ class VersionedTable:
         """Rewrite the partitions that `changes` fall into as `combine(stored rows, changes)`."""
         if _holds(self._state(), batch):
             return
-        with cached(changes):
+        with short_lived():
+            changes = materialize(changes)
             if touched := self.partitions_of(changes):
                 self.write(combine(self.read(touched), changes), touched, batch)
 

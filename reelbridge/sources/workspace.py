@@ -55,12 +55,13 @@ class DataFolder:
     spark: SparkSession
     root: str
 
-    def read(self, name: str) -> DataFrame:
-        return self.landing(name).read()
+    def read(self, name: str, spread: bool = True) -> DataFrame:
+        return self.landing(name, spread).read()
 
-    def landing(self, name: str) -> Landing:
-        """Offer a dataset for reading whole or as a stream."""
-        return Landing(self.spark, self._path(name), DATASETS[name], tasks=self._parsing_tasks(name))
+    def landing(self, name: str, spread: bool = True) -> Landing:
+        """Offer a dataset whole or as a stream; a job that parses none of its text can do without `spread`."""
+        tasks = self._parsing_tasks(name) if spread and name in TEXT_DATASETS else None
+        return Landing(self.spark, self._path(name), DATASETS[name], tasks=tasks)
 
     def attach(self, name: str, workspace: Workspace) -> Table:
         """Offer a dataset, in place, as a named table for reading."""
@@ -80,8 +81,6 @@ class DataFolder:
 
     def _parsing_tasks(self, name: str) -> int | None:
         """Choose a task count for a text dataset that is too small for its files to occupy the cores."""
-        if name not in TEXT_DATASETS:
-            return None
         size, cores = Location(self.spark, self._path(name)).size(), self.spark.sparkContext.defaultParallelism
         if not 2 * _MIN_TASK_BYTES <= size < cores * _SPLITS_WELL_BYTES:
             return None

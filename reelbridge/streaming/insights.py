@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelbridge.insights.counts import movie_insights, shoot_counts
 from reelbridge.operators.joins import stack
 from reelbridge.sources.channels import Landing
-from reelbridge.sources.scratch import cached
 from reelbridge.sources.versioned import Batch, VersionedTable, by_hash
 from reelbridge.streaming.runner import start_batches
 
@@ -15,13 +14,13 @@ INSIGHTS = "movie_id string, title string, numLoc bigint, plot string"
 COUNTS = "title string, numLoc bigint"
 
 
-def add_shoots(counts: VersionedTable, shoots: DataFrame, batch: Batch) -> None:
-    """Add newly listed shoots to a table of `COUNTS`."""
+def add_counts(counts: VersionedTable, increments: DataFrame, batch: Batch) -> None:
+    """Add each title's newly listed shoots to a table of `COUNTS`."""
 
     def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stack(stored, new).groupBy("title").agg(F.sum("numLoc").alias("numLoc"))
 
-    counts.merge(shoot_counts(shoots), summed, batch)
+    counts.merge(increments, summed, batch)
 
 
 def maintain_insights(
@@ -37,10 +36,9 @@ def maintain_insights(
     counts = insights.companion("counts").ensure(COUNTS, buckets)
 
     def update(arrivals: DataFrame, batch: Batch) -> None:
-        with cached(arrivals):
-            touched = insights.partitions_of(arrivals)
-            known.write(arrivals.where("is_movie").drop("is_movie"), batch=batch)
-            add_shoots(counts, arrivals.where("NOT is_movie"), batch)
+        touched = insights.partitions_of(arrivals)
+        known.write(arrivals.where("is_movie").drop("is_movie"), batch=batch)
+        add_counts(counts, shoot_counts(arrivals.where("NOT is_movie")), batch)
         insights.write(movie_insights(known.read(touched), counts.read(touched)), touched, batch)
 
     both = stack(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelbridge.functions.scalars import MINUTE_MICROS, period_number
 from reelbridge.operators.joins import stack
 from reelbridge.sources.channels import Landing
-from reelbridge.sources.scratch import cached
+from reelbridge.sources.scratch import materialize
 from reelbridge.sources.versioned import Batch, VersionedTable, by_day, by_hash
 from reelbridge.streaming.runner import start_batches
 
@@ -41,9 +41,9 @@ def count_changes(feed: Landing, windows: VersionedTable, checkpoint: str, every
         deliveries = marks.selectExpr(
             "window_start", "operation_type", "1 AS n_deliveries", "landed_at AS last_landed_at"
         )
-        with cached(seen.unseen(marks, "seq")) as new:
-            windows.merge(summed(deliveries, new.withColumn("n_events", F.lit(1))), summed, batch)
-            seen.write(new.select("seq", "cluster_time"), batch=batch)
+        new = materialize(seen.unseen(marks, "seq"))
+        windows.merge(summed(deliveries, new.withColumn("n_events", F.lit(1))), summed, batch)
+        seen.write(new.select("seq", "cluster_time"), batch=batch)
 
     envelopes = feed.stream().select("seq", "operation_type", "cluster_time", "landed_at")
     return start_batches(envelopes, checkpoint, add, every)
@@ -64,19 +64,19 @@ def track_sessions(
         return _folded(spans.withColumn("session", F.count_if("opens").over(timeline)))
 
     def add(events: DataFrame, batch: Batch) -> None:
-        with cached(seen.unseen(events, "seq")) as new:
-            singles = new.selectExpr(
-                "doc_key",
-                "cluster_time AS first_time",
-                "cluster_time AS last_time",
-                "1 AS n_events",
-                "seq AS last_seq",
-                "operation_type AS last_operation",
-            )
-            # Events in one gap-long period always share a session, and are folded before the shuffle.
-            bursts = _folded(singles.withColumn("session", period_number(F.col("first_time"), gap)))
-            sessions.merge(bursts, joined, batch)
-            seen.write(new.select("seq", "cluster_time"), batch=batch)
+        new = materialize(seen.unseen(events, "seq"))
+        singles = new.selectExpr(
+            "doc_key",
+            "cluster_time AS first_time",
+            "cluster_time AS last_time",
+            "1 AS n_events",
+            "seq AS last_seq",
+            "operation_type AS last_operation",
+        )
+        # Events in one gap-long period always share a session, and are folded before the shuffle.
+        bursts = _folded(singles.withColumn("session", period_number(F.col("first_time"), gap)))
+        sessions.merge(bursts, joined, batch)
+        seen.write(new.select("seq", "cluster_time"), batch=batch)
 
     keyed = feed.stream().where("doc_key IS NOT NULL").select("seq", "operation_type", "doc_key", "cluster_time")
     return start_batches(keyed, checkpoint, add, every)

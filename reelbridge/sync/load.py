@@ -68,13 +68,13 @@ def _with_id(docs: DataFrame) -> DataFrame:
 
 def _draw_ids(docs: DataFrame, wanted: int) -> list[str]:
     """Draw a few times `wanted` ids at the most, parsing only the drawn lines; widen the draw if ids are rare."""
-    one_in = max(1, docs.count() // (2 * wanted))
+    fraction = 2 * wanted / max(1, docs.count())
     while True:
-        lines = docs.where(F.pmod(F.xxhash64("doc_no"), F.lit(one_in)) == 0)
+        lines = docs.sample(min(1.0, fraction), seed=0)
         ids = [row.movie_id for row in _with_id(lines).select("movie_id").dropna().collect()]
-        if len(ids) >= wanted or one_in == 1:
+        if len(ids) >= wanted or fraction >= 1:
             return ids
-        one_in = max(1, one_in // 8)
+        fraction *= 8
 
 
 def _range_number(starts: list[str], first: int) -> Column:

@@ -61,6 +61,7 @@ UPDATES = [
     *['{"numLoc": 3, "rated": "G"}', '{"numloc": 3}', '{"title": "Hot"}', '{"title": null}', '{"title": 7}'],
     *['{"imdb.rating": 6.5}', '{"imdb.rating": 2, "imdb": {"votes": 1}}', '{"imdb": 5}', '{"plot.x.y": [1]}'],
     *['{"plot": "new"}', '{"a.b.c": 1, "a.b": null, "a-": 2}', '{"": 1, "a..b": 2}', '{"numLoc": 3', "[1]", None],
+    '{"huge": -1e400, "note": "to \\"Infinity\\""}',
 ]
 REMOVALS = [*[[]] * 6, None, [None], ["imdb"], ["imdb.rating", "imdb.rating"], ["a.b.c"], ["numLoc", "plot.x"]]
 

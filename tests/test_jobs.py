@@ -164,7 +164,7 @@ def test_the_export_spells_its_header_as_the_documents_do(spark, folder, work, t
         imported = feature_jobs.build_feature_table(folder.read("movie_docs"), str(tmp_path), work.table("features"))
     header = next(Path(tmp_path).glob("*/*.csv")).read_text().partition("\n")[0].split(",")
     assert (len(header), header[1], header[16]) == (21, "cast", "tomatoes_viewer_numReviews")
-    assert spark.table("unwound_movies").count() == imported.count()
+    assert spark.table(f"{work.database}_features_unwound").count() == imported.count()
 
 
 def test_the_training_view_is_exact_across_cells_and_follows_its_tables(spark, folder, work, awkward):
