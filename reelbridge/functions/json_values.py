@@ -4,6 +4,9 @@ A missing value is SQL null, while JSON `null` is a variant of its own; the `is_
 null. The `as_*` readers do not coerce, whereas a cast would turn `300` into `"300"` and `true` into 1.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from reelbridge.functions.scalars import finite, parse_decimal
 
 _OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
 
+# JSON text up to and including the next bracket or comma that is not inside a string.
+_UP_TO_PUNCTUATION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++)*+[{}\[\],]'
+
 
 def at(value: Column, path: str) -> Column:
     """Return the value at a case-sensitive path such as `imdb.rating` or `cast[0]`."""
@@ -102,17 +108,46 @@ def one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
 
 
-def without_member(document: Column, key: str) -> Column:
-    """Return an object's text without a top-level key."""
-    return F.to_json(F.map_filter(members(document), lambda name, _: name != key))
+def with_member(document: Column, text: Column, key: str, value: Column) -> Column:
+    """Set a top-level key in an object's text.
 
+    The text is edited in place, since writing the variant out again would respell the other members: it
+    drops the `.0` of a double, for one.
+    """
+    encoded = json_object(value.alias(key))
+    member = F.substr(encoded, F.lit(2), F.length(encoded) - 2)
+    unclosed = F.left(text, F.length(text) - F.length(F.substring_index(text, "}", -1)) - 1)
+    added = F.concat(unclosed, F.when(text.contains('"'), ",").otherwise(""), member, F.lit("}"))
+    replaced = _around_member(text, key, lambda before, after: F.concat(before, member, after))
+    return F.when(at(document, key).isNull(), added).otherwise(replaced)
 
-def with_member(document: Column, text: Column, key: str, value: Column) -> Column:
-    """Return an object's text with a top-level key set; a new key is spliced in, leaving the rest as written."""
-    replaced = F.transform_values(
-        members(document), lambda name, old: F.when(name == key, value.cast("variant")).otherwise(old)
+
+def without_member(text: Column, key: str) -> Column:
+    """Cut a top-level key out of the text of an object that has it."""
+
+    def closed_up(before: Column, after: Column) -> Column:
+        return F.when(after.startswith(","), F.concat(before, F.substr(after, F.lit(2)))).otherwise(
+            F.concat(F.rtrim(before, F.lit(",")), after)
+        )
+
+    return _around_member(text, key, closed_up)
+
+
+def _around_member(text: Column, key: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine an object's text before a top-level member with the text from its closing `,` or `}` on."""
+    any_spelling = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+
+    def advance(scan: Column, token: Column) -> Column:
+        mark, read = F.right(token, F.lit(1)), scan["read"] + F.length(token)
+        at_top = scan["depth"] == 1
+        start = F.coalesce(scan["start"], F.when(at_top & token.rlike(rf'^\s*"{any_spelling}"'), scan["read"]))
+        stop = F.coalesce(scan["stop"], F.when(at_top & mark.isin(",", "}") & start.isNotNull(), read))
+        depth = scan["depth"] + F.when(mark == ",", 0).when(mark.isin("{", "["), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), read.alias("read"), start.alias("start"), stop.alias("stop"))
+
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0),
+        F.expr("struct(0 AS depth, 0 AS read, int(NULL) AS start, int(NULL) AS stop)"),
+        advance,
+        lambda scan: combine(F.left(text, scan["start"]), F.substr(text, scan["stop"])),
     )
-    unclosed = F.left(text, F.length(text) - F.length(F.substring_index(text, "}", -1)) - 1)
-    separator = F.when(text.contains('"'), ",").otherwise("")
-    spliced = F.concat(unclosed, separator, F.substr(json_object(value.alias(key)), F.lit(2)))
-    return F.when(at(document, key).isNull(), spliced).otherwise(F.to_json(replaced))

@@ -110,6 +110,8 @@ def existing_paths(docs: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 def set_field(docs: DataFrame, key: str, value: Column) -> DataFrame:
     """Set a top-level field in `doc` wherever `value` is not null; other texts are not even parsed."""
+    if not key.isidentifier():
+        raise ValueError(f"{key!r} is not a plain top-level field name")
     text = F.col("doc")
     edited = J.with_member(F.col("_target"), text, key, value)
     targets = parse(docs, F.when(value.isNotNull(), text), "_target")

@@ -65,16 +65,8 @@ class Sequences:
         if largest <= limit:
             return cls(rows.withColumn("_slice", F.lit(0)), tuple(keys), order, False)
 
-        # Fewer than `slices` keys can each exceed an even share, which bounds the broadcast.
-        marked = rows.join(F.broadcast(materialize(sizes.where(F.col("_size") > limit))), list(keys), "left")
-        marked = marked.withColumn("_position", F.col(order[0]).cast("double"))
-        is_hot = F.col("_size").isNotNull()
-        draws = marked.where(is_hot).select("_position").sample(min(1.0, _DRAWS_PER_SLICE / limit), seed=0)
-        cuts = sorted(row[0] for row in draws.collect())[:: min(limit, _DRAWS_PER_SLICE)]
-        splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
-        numbered = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(marked)
-        number = F.when(is_hot, F.col("_bucket").cast("int")).otherwise(0)
-        return cls(numbered.select(*rows.columns, number.alias("_slice")), tuple(keys), order, True)
+        hot_keys = materialize(sizes.where(F.col("_size") > limit))
+        return cls(_with_slices(rows, hot_keys, keys, order[0], slices), tuple(keys), order, True)
 
     @property
     def rows(self) -> DataFrame:
@@ -109,6 +101,19 @@ class Sequences:
         return replace(self, sliced=materialize(corrected.drop("_carry", "_earlier_slices")))
 
 
+def _with_slices(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], order: str, slices: int) -> DataFrame:
+    """Cut the hot keys' rows, along the order, into slices of similar size; all other rows are in slice 0."""
+    # Fewer than `slices` keys can each exceed an even share, which bounds the broadcast.
+    marked = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_position", F.col(order).cast("double"))
+    is_hot = F.col("_size").isNotNull()
+    fraction = min(1.0, _DRAWS_PER_SLICE * slices / hot_keys.agg(F.sum("_size")).first()[0])
+    draws = marked.where(is_hot).select("_position").sample(fraction, seed=0).collect()
+    cuts = sorted(row[0] for row in draws)[:: max(1, len(draws) // slices)]
+    splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
+    numbered = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(marked)
+    return numbered.select(*rows.columns, F.when(is_hot, F.col("_bucket").cast("int")).otherwise(0).alias("_slice"))
+
+
 def as_of(
     probes: DataFrame, facts: DataFrame, keys: Sequence[str], order: str, aggregate: Aggregate, *values: str
 ) -> DataFrame:

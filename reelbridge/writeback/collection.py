@@ -78,7 +78,7 @@ def _with_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
     matched = docs.join(changes.select("doc_no", "action", "numLoc"), "doc_no", "left")
     edited = (
         F.when(action == "set", J.with_member(parsed, text, "numLoc", F.col("numLoc")))
-        .when(action == "unset", J.without_member(parsed, "numLoc"))
+        .when(action == "unset", J.without_member(text, "numLoc"))
         .otherwise(text)
     )
     return parse(matched, F.when(action.isNotNull(), text)).withColumn("doc", edited).select(*docs.columns)
