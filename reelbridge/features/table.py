@@ -16,8 +16,12 @@ from reelbridge.sources.tables import Table, recreate_session_view
 
 FEATURE_COLUMNS = tuple(field.column for field in FEATURE_FIELDS)
 
-# Exports spell two names as the documents do.
-CSV_HEADER = tuple(c.replace("cast_member", "cast").replace("numreviews", "numReviews") for c in FEATURE_COLUMNS)
+# The header of an export. It spells `cast` and `numReviews` as the documents do.
+CSV_HEADER = (
+    "title,cast,director,genre,language,country,rated,year,runtime,imdb_rating,imdb_votes,awards_wins,"
+    "awards_nominations,tomatoes_fresh,tomatoes_rotten,tomatoes_viewer_rating,tomatoes_viewer_numReviews,"
+    "tomatoes_viewer_meter,tomatoes_critic_rating,tomatoes_critic_numReviews,tomatoes_critic_meter"
+).split(",")
 _HEADER_START = ",".join(CSV_HEADER[:3]) + ","
 
 

@@ -24,15 +24,17 @@ MODEL_FEATURES = ("director", "cast_member", LOCATION)
 TARGET = "imdb_rating"
 CREDIT_COLUMNS = ("director", "cast_member", "imdb_votes", "rated", "year", "imdb_rating")
 
-# Rows of each table that meet in one cell of the view's join, for two million rows per cell at the most.
+# Rows of each table that meet in one cell of the view's join, for about two million rows per full cell.
 CELL_ROWS = 128
 
 _GRID_SQL = """
 SELECT title,
-       ceil(count_if(axis = 0) / {cell_rows}) AS cells_0,
-       ceil(count_if(axis = 1) / {cell_rows}) AS cells_1,
-       ceil(count_if(axis = 2) / {cell_rows}) AS cells_2
-FROM (SELECT title, 0 AS axis FROM {0} UNION ALL SELECT title, 1 FROM {1} UNION ALL SELECT title, 2 FROM {2})
+       ceil(count_if(axis = 0) / {rows}) AS cells_0,
+       ceil(count_if(axis = 1) / {rows}) AS cells_1,
+       ceil(count_if(axis = 2) / {rows}) AS cells_2
+FROM (SELECT title, 0 AS axis FROM {movies}
+      UNION ALL SELECT title, 1 FROM {locations}
+      UNION ALL SELECT title, 2 FROM {features})
 GROUP BY title
 HAVING least(cells_0, cells_1, cells_2) > 0
 """
@@ -49,7 +51,7 @@ LATERAL VIEW explode(sequence(0, g.cells_{third} - 1)) AS cell_{third}
 """
 
 _VIEW_SQL = """
-WITH grid AS ({grid}), m AS ({0}), l AS ({1}), f AS ({2})
+WITH grid AS ({grid}), m AS ({movies}), l AS ({locations}), f AS ({features})
 SELECT /*+ MERGE(l, f) */ title, l.locations AS location, {credits}
 FROM m JOIN l USING (title, cell_0, cell_1, cell_2) JOIN f USING (title, cell_0, cell_1, cell_2)
 """
@@ -58,14 +60,20 @@ FROM m JOIN l USING (title, cell_0, cell_1, cell_2) JOIN f USING (title, cell_0,
 def define_view(name: str, movies: Table, locations: Table, features: Table, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Create or replace the view; each title's product is cut into cells that run as separate work."""
     credits = ", ".join(CREDIT_COLUMNS)
-    carried = {movies: "", locations: "locations,", features: f"{credits},"}
     width = shuffle_partitions(movies.spark)
-    axes = [
-        _AXIS_SQL.format(table=table.name, columns=columns, width=width, own=n, second=(n + 1) % 3, third=(n + 2) % 3)
-        for n, (table, columns) in enumerate(carried.items())
-    ]
-    grid = _GRID_SQL.format(*[table.name for table in carried], cell_rows=cell_rows)
-    return replace_view(movies.spark, name, _VIEW_SQL.format(*axes, grid=grid, credits=credits))
+
+    def axis(own: int, table: Table, columns: str = "") -> str:
+        others = {"second": (own + 1) % 3, "third": (own + 2) % 3}
+        return _AXIS_SQL.format(table=table.name, columns=columns, width=width, own=own, **others)
+
+    query = _VIEW_SQL.format(
+        grid=_GRID_SQL.format(movies=movies.name, locations=locations.name, features=features.name, rows=cell_rows),
+        movies=axis(0, movies),
+        locations=axis(1, locations, "locations,"),
+        features=axis(2, features, f"{credits},"),
+        credits=credits,
+    )
+    return replace_view(movies.spark, name, query)
 
 
 @dataclass(frozen=True)
@@ -81,28 +89,19 @@ class Factors:
     titles: DataFrame
     shoots: DataFrame
     credits: DataFrame
-    credit_columns: tuple[str, ...]
     target: str | None
 
     def side_of(self, column: str) -> DataFrame:
         """Return the factor that holds a column of the view."""
         return {"title": self.titles, LOCATION: self.shoots}.get(column, self.credits)
 
-    def product(self) -> DataFrame:
-        """Return the distinct view rows, each with its `n_rows`."""
-        shoots = self.shoots.selectExpr("title", LOCATION, "copies * movie_rows AS shoot_copies")
-        credits = self.credits.select("title", *self.credit_columns, "copies")
-        pairs = tiled_join(shoots, credits, "title")
-        return pairs.selectExpr("title", LOCATION, *self.credit_columns, "shoot_copies * copies AS n_rows")
-
-    def values(self, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-        """Return the factors' rows once per listed column, as `feature` and `value`."""
-        return stack(
-            *[
-                self.side_of(c).select("title", F.lit(c).alias("feature"), F.col(c).alias("value"), "share", "n_rows")
-                for c in columns
-            ]
-        )
+    def values(self, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+        """List what each `feature` holds in the factors' rows, as `value` with its `n_rows`."""
+        listed = [
+            self.side_of(name).selectExpr(f"'{name}' AS feature", f"string({name}) AS value", "n_rows")
+            for name in features
+        ]
+        return stack(*listed)
 
 
 @dataclass(frozen=True)
@@ -141,13 +140,15 @@ class TrainingView:
             titles=titles.selectExpr("*", f"{' * '.join(tables)} AS n_rows"),
             shoots=factor("location_rows", LOCATION),
             credits=factor("feature_rows", *credit_columns),
-            credit_columns=credit_columns,
             target=target,
         )
 
 
 def store_training_dataset(view: TrainingView, table: Table) -> DataFrame:
     """Replace the table with the distinct features and targets, each with its `weight` in view rows."""
-    rows = view.factors().product()
-    table.replace(rows.groupBy(LOCATION, "director", "cast_member", TARGET).agg(F.sum("n_rows").alias("weight")))
+    factors = view.factors()
+    shoots = factors.shoots.selectExpr("title", LOCATION, "copies * movie_rows AS shoot_copies")
+    credits = factors.credits.select("title", "director", "cast_member", TARGET, "copies")
+    examples = tiled_join(shoots, credits, "title").groupBy(LOCATION, "director", "cast_member", TARGET)
+    table.replace(examples.agg(F.expr("sum(shoot_copies * copies) AS weight")))
     return table.read()

@@ -103,9 +103,11 @@ def filter_exists(docs: DataFrame, path: str) -> DataFrame:
 
 def existing_paths(docs: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Give each parsed document a row for every listed `path` it has; `is_null` marks JSON nulls."""
-    checks = [F.struct(F.lit(p).alias("path"), F.is_variant_null(value_at(p)).alias("is_null")) for p in paths]
-    found = [F.when(value_at(path).isNotNull(), check) for path, check in zip(paths, checks)]
-    return docs.select("*", F.inline(F.array_compact(F.array(*found))))
+    checks = [
+        F.struct(F.lit(path).alias("path"), F.when(value.isNotNull(), F.is_variant_null(value)).alias("is_null"))
+        for path, value in zip(paths, map(value_at, paths))
+    ]
+    return docs.select("*", F.inline(F.array(*checks))).where("is_null IS NOT NULL")
 
 
 def set_field(docs: DataFrame, key: str, value: Column) -> DataFrame:

@@ -60,6 +60,7 @@ def tiled_join(
     Adaptive execution sees only input sizes, and would leave a key with small inputs and a huge product
     to one task. Here a left row goes to one row of the key's grid and a right row to one column, so each
     pair meets in exactly one tile. Given `sizes`, from `key_sizes`, only the keys in it are joined.
+    Rows are placed by their hash, so a retried task must reproduce them: materialize floating-point sums first.
     """
     keys = _as_list(on)
     grid = (key_sizes(left, right, keys) if sizes is None else sizes).select(

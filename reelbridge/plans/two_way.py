@@ -70,6 +70,8 @@ class TwoWaySync:
         """Run the streams until everything that has arrived has passed through all three."""
         with self.running("100 milliseconds") as queries:
             for query in queries:
+                # The first wait may end on a listing that began before the stream upstream had finished.
+                query.processAllAvailable()
                 query.processAllAvailable()
 
     def status(self) -> DataFrame:

@@ -10,8 +10,8 @@ WITH events AS (
     WINDOW timeline AS (PARTITION BY doc_key ORDER BY cluster_time, seq)
 )
 SELECT doc_key,
-       min(cluster_time) AS first_time,
-       max(cluster_time) AS last_time,
+       make_timestamp(epoch_us(min(cluster_time))) AS first_time,
+       make_timestamp(epoch_us(max(cluster_time))) AS last_time,
        count(*) AS n_events,
        max(seq) AS last_seq,
        arg_max(operation_type, seq) AS last_operation

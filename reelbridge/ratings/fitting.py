@@ -18,7 +18,7 @@ from reelbridge.features.view import LOCATION, MODEL_FEATURES, Factors
 from reelbridge.functions.scalars import weighted_mean
 from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.ratings.model import EFFECTS, RatingModel, once_per_model, per_model
-from reelbridge.sources.scratch import materialize
+from reelbridge.sources.scratch import materialize, no_rows
 
 # The weight, in titles, that is shared out by view rows.
 ROW_WEIGHT = 100
@@ -101,8 +101,7 @@ def fit_models(factors: Factors, recipes: Mapping[str, Recipe]) -> dict[str, Rat
 
 def constant_model(spark: SparkSession, row_mean: float | None) -> RatingModel:
     """Return the baseline, which predicts the fitted rows' mean for everything."""
-    no_effects = spark.createDataFrame([], EFFECTS).limit(0)
-    return RatingModel((), row_mean or 0.0, row_mean, no_effects, {"kind": "mean"})
+    return RatingModel((), row_mean or 0.0, row_mean, no_rows(spark, EFFECTS), {"kind": "mean"})
 
 
 def fit_hashed_linear(factors: Factors, titles: str = "true", penalty: float = 0.5) -> RatingModel:

@@ -29,12 +29,15 @@ class RatingModel:
         """Add `<feature>_effect` for each feature among the columns; null for a null or unseen value."""
         return join_effects(rows, self.effects, [name for name in self.features if name in rows.columns])
 
+    def prediction(self) -> Column:
+        """Combine the columns that `with_effects` adds."""
+        return (self.intercept + total_effect(self.features)).alias("prediction")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a `prediction`, binding features by name; null and unseen values have no effect."""
         if missing := [name for name in self.features if name not in rows.columns]:
             raise ValueError(f"cannot score rows without {missing}")
-        prediction = self.intercept + total_effect(self.features)
-        return self.with_effects(rows).select(*rows.columns, prediction.alias("prediction"))
+        return self.with_effects(rows).select(*rows.columns, self.prediction())
 
     def predicts_like(self, other: "RatingModel") -> bool:
         """Tell whether both models give exactly the same prediction for every input."""

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from reelbridge.ratings.model import EFFECTS, RatingModel
-from reelbridge.sources.storage import unique_name
-from reelbridge.sources.versioned import VersionLog
+from reelbridge.sources.storage import VersionLog, unique_name
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def explain_requests(model: RatingModel, factors: Factors, requests: DataFrame)
         *REQUEST_FEATURES,
         F.lit(baseline).alias("baseline"),
         *[(total_effect([name]) - usual.get(name, 0.0) + shared).alias(column) for name, column in columns.items()],
-        (model.intercept + total_effect(model.features)).alias("prediction"),
+        model.prediction(),
     )
 
 

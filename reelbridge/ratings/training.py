@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbridge.features.view import MODEL_FEATURES, TARGET, TrainingView
+from reelbridge.features.view import MODEL_FEATURES, TARGET, Factors, TrainingView
 from reelbridge.functions.scalars import weighted_mean
-from reelbridge.operators.joins import labels, stack
+from reelbridge.operators.joins import labels, stack, tiled_join
 from reelbridge.ratings.errors import FOLD, FOLDS, HELD_OUT, NOT_HELD_OUT, error_report, pooled_errors, title_errors
 from reelbridge.ratings.fitting import Recipe, constant_model, fit_hashed_linear, fit_model, fit_models, penalties_for
-from reelbridge.ratings.model import per_model
+from reelbridge.ratings.model import RatingModel, per_model
 from reelbridge.ratings.registry import ModelRegistry
 from reelbridge.sources.scratch import materialize
 from reelbridge.sources.tables import Table
@@ -40,10 +40,27 @@ def train_model(
     saved = registry.load(name, registry.save(name, model, report))
     if not saved.predicts_like(model):
         raise OSError(f"model {name} did not come back from the registry as it was saved")
-    inputs = factors.product().groupBy("title", *features).agg(
-        F.sum("n_rows").alias("n_rows"), weighted_mean(F.col(target), F.col("n_rows")).alias("mean_rating")
+    return _scored_inputs(saved, factors)
+
+
+def _scored_inputs(model: RatingModel, factors: Factors) -> DataFrame:
+    """Score the distinct view rows. Each side is summed and scored first, so the product is never shuffled."""
+
+    def side(rows: DataFrame, *totals: Column) -> DataFrame:
+        own = [name for name in model.features if name in rows.columns]
+        return materialize(model.with_effects(rows.groupBy("title", *own).agg(*totals)))
+
+    mean_rating = weighted_mean(F.col(factors.target), F.col("copies")).alias("mean_rating")
+    shoots = side(factors.shoots, F.expr("sum(copies * movie_rows) AS shoot_copies"))
+    credits = side(factors.credits, F.expr("sum(copies) AS credit_copies"), mean_rating)
+    return tiled_join(shoots, credits, "title").select(
+        "title",
+        *model.features,
+        F.expr("shoot_copies * credit_copies AS n_rows"),
+        "mean_rating",
+        F.expr(HELD_OUT).alias("held_out"),
+        model.prediction(),
     )
-    return saved.predict(inputs.withColumn("held_out", F.expr(HELD_OUT)))
 
 
 def cross_validate(view: TrainingView, report: Table) -> DataFrame:
@@ -93,7 +110,8 @@ def feature_importance(view: TrainingView) -> DataFrame:
     rmse = {name: errors["rmse"] for name, errors in error_report(factors, fit_models(factors, recipes)).items()}
     values = stack(factors.values(), labels(view.movies.sparkSession, "feature", MODEL_FEATURES))
     full, reduced = F.lit(rmse["nothing"]).cast("double"), per_model(rmse)
-    return values.groupBy(F.col("feature").alias("model")).agg(F.count_distinct("value").alias("n_values")).select(
+    counted = values.groupBy(F.col("feature").alias("model")).agg(F.count_distinct("value").alias("n_values"))
+    return counted.select(
         F.col("model").alias("feature"),
         "n_values",
         full.alias("full_rmse"),

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelbridge.sources.storage import Location, unique_name
 
@@ -33,6 +34,11 @@ def _single_machine_root() -> str:
     return f"file:{folder}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return an empty DataFrame; the limit lets the optimizer drop it instead of running Python tasks."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared scratch space, and return them without their lineage.
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's own readers and writers do not offer."""
 
+import json
 import time
 import uuid
 
@@ -30,8 +31,8 @@ class Location:
         return self._files.isFile(self._hadoop_path)
 
     def size(self) -> int:
-        """Return the bytes in the file or anywhere under the folder."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
+        """Return the bytes in the file or anywhere under the folder; 0 if it is missing."""
+        return self._files.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
 
     def qualified(self) -> str:
         """Return the absolute path with its scheme, as the catalog needs it."""
@@ -76,6 +77,35 @@ class Location:
         draft.move_to(self)
 
 
+class VersionLog:
+    """Numbered JSON records in a folder; adding the next one is the commit."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Location(spark, folder)
+        names = self._folder.visible_names()
+        self._known = int(names[-1].removesuffix(".json")) if names else 0
+
+    def latest(self) -> int:
+        """Return the newest version; 0 if there is none."""
+        version = self._known
+        while self._file(version + 1).exists():
+            version += 1
+        self._known = version
+        return version
+
+    def read(self, version: int) -> dict:
+        if not self._file(version).exists():
+            raise FileNotFoundError(f"{self._folder.path} has no version {version}")
+        return json.loads(self._file(version).read_text())
+
+    def commit(self, version: int, record: dict) -> None:
+        """Add a version, failing if another writer got there first."""
+        self._file(version).create_text(json.dumps(record))
+
+    def _file(self, version: int) -> Location:
+        return self._folder / f"{version:012d}.json"
+
+
 def append_files(
     rows: DataFrame, file_format: str, folder: str, once: str | None = None, staging: str | None = None
 ) -> None:

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelbridge.sources.scratch import no_rows
 from reelbridge.sources.storage import Location, append_files, unique_name
 
 _NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 _REWRITES = ".rewrites"
+_DESCRIPTION = "_description"
 
 
 class MissingTableError(LookupError):
@@ -57,10 +59,7 @@ class Table:
     def ensure(self, schema: StructType | str) -> "Table":
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            folder = Location(self.spark, self._new_folder())
-            folder.make_folder()
-            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.spark.catalog.createTable(self.name, folder.path, "parquet", fields)
+            self.create_if_absent(no_rows(self.spark, schema))
         return self
 
     def create_if_absent(self, rows: DataFrame, description: str = "") -> bool:
@@ -68,6 +67,9 @@ class Table:
         if self.exists():
             return False
         folder = self._new_folder()
+        note = Location(self.spark, _rewrites_of(folder)) / _DESCRIPTION
+        if description and not note.exists():
+            note.create_text(description)
         rows.write.parquet(folder)
         self.spark.catalog.createTable(self.name, folder, "parquet", rows.schema, description)
         return True
@@ -107,10 +109,27 @@ class Table:
         return f"{_rewrites_of(location)}/{unique_name()}"
 
 
-def create_database(spark: SparkSession, name: str, folder: str) -> None:
-    """Create a catalog database whose tables live in `folder`, unless it exists."""
-    location = _quoted(Location(spark, folder).qualified())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {checked_name(name)} LOCATION {location}")
+def open_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a catalog database whose tables live in `folder`, unless it exists.
+
+    Spark's in-memory catalog ends with its process, so tables that an earlier one left in the folder are
+    registered again, each at its last finished write.
+    """
+    if spark.catalog.databaseExists(checked_name(name)):
+        return
+    home = Location(spark, folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(home.qualified())}")
+    for entry in home.visible_names():
+        if entry.endswith(_REWRITES):
+            _register_last_write(f"{name}.{entry.removesuffix(_REWRITES)}", home / entry)
+
+
+def _register_last_write(table: str, rewrites: Location) -> None:
+    finished = [rewrites / name for name in rewrites.visible_names() if (rewrites / name / "_SUCCESS").exists()]
+    if finished:
+        note = rewrites / _DESCRIPTION
+        description = note.read_text() if note.exists() else ""
+        rewrites.spark.catalog.createTable(table, finished[-1].qualified(), "parquet", description=description)
 
 
 def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:

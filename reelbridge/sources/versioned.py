@@ -5,7 +5,6 @@ hold. Here each write goes to a new folder, and one small numbered file then nam
 """
 
 import copy
-import json
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from reelbridge.functions.scalars import DAY_MICROS
 from reelbridge.session import shuffle_partitions
 from reelbridge.sources.scratch import materialize, short_lived
-from reelbridge.sources.storage import Location, unique_name
+from reelbridge.sources.storage import Location, VersionLog, unique_name
 
 # Appends that a partition may collect before they are merged into one folder.
 MAX_FOLDERS = 32
@@ -42,35 +41,6 @@ def by_day(column: str) -> str:
     return f"floor(unix_micros({column}) / {DAY_MICROS})"
 
 
-class VersionLog:
-    """Numbered JSON records in a folder; adding the next one is the commit."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = Location(spark, folder)
-        names = self._folder.visible_names()
-        self._known = int(names[-1].removesuffix(".json")) if names else 0
-
-    def latest(self) -> int:
-        """Return the newest version; 0 if there is none."""
-        version = self._known
-        while self._file(version + 1).exists():
-            version += 1
-        self._known = version
-        return version
-
-    def read(self, version: int) -> dict:
-        if not self._file(version).exists():
-            raise FileNotFoundError(f"{self._folder.path} has no version {version}")
-        return json.loads(self._file(version).read_text())
-
-    def commit(self, version: int, record: dict) -> None:
-        """Add a version, failing if another writer got there first."""
-        self._file(version).create_text(json.dumps(record))
-
-    def _file(self, version: int) -> Location:
-        return self._folder / f"{version:012d}.json"
-
-
 class VersionedTable:
     """A table whose writes are atomic, touch only the partitions concerned and apply once per batch.
 
@@ -119,7 +89,7 @@ class VersionedTable:
         """List the folders that hold current rows; a retention job may expire the others."""
         folders = self._state()["folders"]
         wanted = folders if partitions is None else {str(number) for number in partitions}
-        return [self._path(name, part) for part in wanted for name in folders.get(part, [])]
+        return [self._path(name, part) for part in sorted(wanted) for name in folders.get(part, [])]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """Read the current version, whole or in part; later writes do not affect the result."""

@@ -10,7 +10,7 @@ from reelbridge.sources.channels import Landing, Topic
 from reelbridge.sources.files import write_json_lines
 from reelbridge.sources.scratch import scratch_folder
 from reelbridge.sources.storage import Location, unique_name
-from reelbridge.sources.tables import Table, create_database
+from reelbridge.sources.tables import Table, open_database
 from reelbridge.sources.versioned import VersionedTable
 
 # Compressed text that is worth a task of its own, and the amount per core from which scans need no help.
@@ -41,7 +41,7 @@ class Workspace:
         return Topic(self.spark, self.folder(f"topics/{name}"))
 
     def table(self, name: str) -> Table:
-        create_database(self.spark, self.database, self.folder("warehouse"))
+        open_database(self.spark, self.database, self.folder("warehouse"))
         return Table(self.spark, f"{self.database}.{name}")
 
     def versioned(self, name: str) -> VersionedTable:

@@ -1,5 +1,7 @@
 """Checking a query's result by whichever means there is for it."""
 
+from datetime import UTC, datetime
+
 from reelbridge.queries import plain_sql
 from tests.support import brute_force, properties
 from tests.support.compare import assert_same_rows, records, tuples, with_canonical_last
@@ -7,12 +9,17 @@ from tests.support.compare import assert_same_rows, records, tuples, with_canoni
 _TOLERANCES = {"additive_rating_effects": 1e-6}
 
 
+def _zoned(value):
+    """The SQL gives instants as plain UTC timestamps."""
+    return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+
+
 def verify(name, result, data):
     """Compare a result with the query's SQL or brute-force answer, or else check its properties."""
     if name in plain_sql():
         expected = data.sql(plain_sql()[name])
         assert result.columns == expected.column_names
-        assert_same_rows(tuples(result), [tuple(row.values()) for row in expected.to_pylist()])
+        assert_same_rows(tuples(result), [tuple(map(_zoned, row.values())) for row in expected.to_pylist()])
     elif hasattr(brute_force, name):
         actual, expected = tuples(result), list(getattr(brute_force, name)(data))
         if name in brute_force.ENDS_IN_JSON:

@@ -13,9 +13,9 @@ from reelbridge.schemas import CHANGE_EVENTS
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.files import export_csv, import_csv
 from reelbridge.sources.scratch import materialize, scratch_folder, short_lived
-from reelbridge.sources.storage import Location
+from reelbridge.sources.storage import Location, VersionLog
 from reelbridge.sources.tables import MissingTableError, Table
-from reelbridge.sources.versioned import Batch, VersionLog, by_day
+from reelbridge.sources.versioned import Batch, by_day
 from reelbridge.sources.workspace import DataFolder, Workspace
 from tests.support.compare import assert_same_rows, tuples
 
@@ -54,6 +54,25 @@ def test_appends_apply_once_even_across_a_rewrite(spark, work):
     assert ids(table.read()) == [0, 0, 1]
 
 
+def test_a_workspace_finds_its_tables_in_a_catalog_that_forgot_them(spark, work):
+    table = work.table("numbers")
+    table.create_if_absent(spark.range(5), "some numbers")
+    table.replace(spark.range(2))
+    table.append(spark.range(1))
+    table.companion("rejects").append(spark.range(3), create=True)
+    with pytest.raises(PySparkException):
+        table.replace(failing(spark))
+    # The tables are external, so dropping them leaves the files as a process that ends would.
+    for name in (table.name, table.companion("rejects").name):
+        spark.sql(f"DROP TABLE {name}")
+    assert not work.table("numbers").exists()
+
+    reopened = Workspace(spark, work.root, f"{work.database}_later").table("numbers")
+    assert ids(reopened.read()) == [0, 0, 1]
+    assert ids(reopened.companion("rejects").read()) == [0, 1, 2]
+    assert spark.catalog.getTable(reopened.name).description == "some numbers"
+
+
 def test_appending_never_creates_a_table(spark, work):
     with pytest.raises(MissingTableError):
         work.table("absent").append(spark.range(1))
