@@ -81,8 +81,9 @@ def _sortable(field: Field) -> Column:
 
 
 def _correlation(x: str, y: str) -> Column:
-    """Correlate two columns; a constant one gives null, where `corr` would fail."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    """Correlate two columns; a constant one gives null, where `corr` would fail or divide rounding errors."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def cast_separation(features: DataFrame) -> DataFrame:

@@ -163,8 +163,8 @@ class _Maker:
                 for actor in self.random.sample([*PEOPLE, f"Lead of {title}"], 2):
                     for genre in self.random.sample([None, "Drama", "drama"], self.pick([1, 2])):
                         rows.append((title, actor, director, genre, "en", self.pick([None, "X"]), *details, *numbers))
-        relay = ["Ann", *[f"Relay {n}" for n in range(5)]]
-        rows += [(f"Leg {n}", actor, *[None] * 19) for n in range(5) for actor in relay[n : n + 2]]
+        relay = ["Ann", *[f"Relay {n}" for n in range(12)]]
+        rows += [(f"Leg {n}", actor, *[None] * 19) for n in range(12) for actor in relay[n : n + 2]]
         return self.with_repeats([*rows, ("Island", "Hermit", *[None] * 19)])
 
     def csv_records(self):

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelbridge.features import table as feature_jobs
+from reelbridge.features.credits import rating_correlations
 from reelbridge.features.view import VIEW_DATASETS, define_view
 from reelbridge.insights import counts
 from reelbridge.plans import sync as runbooks
 from reelbridge.plans.two_way import TwoWaySync
 from reelbridge.queries import all_queries
-from reelbridge.schemas import CHANGE_EVENTS, DUMP_RECORDS, MOVIES, STORED_INSIGHTS, TITLE
+from reelbridge.schemas import CHANGE_EVENTS, DUMP_RECORDS, FEATURES, MOVIES, STORED_INSIGHTS, TITLE
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.files import read_json_lines
 from reelbridge.sources.tables import MissingTableError
@@ -186,3 +188,10 @@ def test_a_lookup_is_pushed_to_the_scan(folder, configure):
 @pytest.mark.parametrize("name", ["filter_exists", "flatten_rule_conflicts", "decode_insights", "reconcile_warehouse"])
 def test_documents_are_parsed_once(spark, awkward, name):
     assert executed_plan(all_queries()[name](spark, awkward.folder)).count("parseJson") == 1
+
+
+def test_a_constant_rating_correlates_with_nothing(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    movies = spark.range(1000).selectExpr("string(id) AS title", "id AS year", "6.7D AS imdb_rating")
+    correlations = rating_correlations(movies.to(StructType.fromDDL(FEATURES)))
+    assert tuples(correlations.where("n_pairs > 0")) == [("year", 1000, None, None)]
