@@ -1,14 +1,25 @@
 """Every named query against its SQL, its brute-force answer or its required properties."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from reelbridge.queries import all_queries
 from tests.support.verify import verify
 
+_GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = {
+    name: [tuple(column.split()) for column in columns.split(",")]
+    for name, columns in re.findall(r"^### (\w+)$.*?```(.*?)```", _GUIDE, re.MULTILINE | re.DOTALL)
+}
+
 
 @pytest.mark.parametrize("name", all_queries())
 def test_query(spark, data, name):
-    verify(name, all_queries()[name](spark, data.folder), data)
+    result = all_queries()[name](spark, data.folder)
+    assert result.dtypes == DOCUMENTED_COLUMNS[name]
+    verify(name, result, data)
 
 
 @pytest.mark.parametrize(
