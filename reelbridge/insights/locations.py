@@ -15,6 +15,7 @@ def top_titles(movies: DataFrame, locations: DataFrame, places: int = 3) -> Data
     # Spark applies a filter on row_number before the shuffle too, so a busy location ships few rows.
     place = F.row_number().over(Window.partitionBy("location").orderBy(F.desc("n_shoots"), "title"))
     top = known.withColumn("place", place).where(F.col("place") <= places)
+    # Reading n_shoots here too keeps both uses of the counts identical, so that they share their shuffles.
     sizes = known.groupBy("location").agg(F.count_if(F.col("n_shoots") > 0).alias("n_titles"))
     return top.join(sizes, "location").select("location", "place", "title", "n_shoots", "n_titles")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelbridge.functions import json_values as J
 from reelbridge.operators.documents import objects, parse, value_at
+from reelbridge.operators.joins import lookup_join
 
 # Conditions on the rows of `with_body`.
 IS_WRITE = "operation_type IN ('insert', 'replace') AND parsed IS NOT NULL"
@@ -26,10 +27,14 @@ def with_full_documents(events: DataFrame) -> DataFrame:
     return objects(events, "full_document").drop("parsed")
 
 
+def effective_events(events: DataFrame) -> DataFrame:
+    """Keep, as rows of `with_body`, the whole writes, updates and deletes that name a document."""
+    return with_body(events.where("doc_key IS NOT NULL")).where(f"{IS_WRITE} OR {IS_UPDATE} OR {IS_DELETE}")
+
+
 def writes_and_deletes(events: DataFrame) -> DataFrame:
     """Keep the events that settle a document's whole state: `deleted`, or the document as `parsed`."""
-    keyed = with_body(events.where(f"doc_key IS NOT NULL AND NOT {IS_UPDATE}"))
-    return keyed.where(f"{IS_WRITE} OR {IS_DELETE}").withColumn("deleted", F.expr(IS_DELETE))
+    return effective_events(events.where(f"NOT {IS_UPDATE}")).withColumn("deleted", F.expr(IS_DELETE))
 
 
 def without_echoes(events: DataFrame) -> DataFrame:
@@ -43,10 +48,15 @@ def without_echoes(events: DataFrame) -> DataFrame:
     return parse(events, updated_fields).where(~is_echo).drop("parsed")
 
 
-def dump_steps(docs: DataFrame) -> DataFrame:
-    """Turn a numbered dump into the first step of each document; of repeated ids the last read counts."""
+def dump_steps(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Turn a numbered dump into the first step of each document, or of each `doc_key` in `only`.
+
+    Of repeated ids the last read counts.
+    """
     doc_key = F.coalesce(J.as_string(value_at("_id.$oid")), J.as_string(value_at("_id"))).alias("doc_key")
     keyed = objects(docs).select(doc_key, "doc_no", "doc").where("doc_key IS NOT NULL")
+    if only is not None:
+        keyed = lookup_join(keyed, only, "doc_key", "left_semi")
     latest = keyed.groupBy("doc_key").agg(F.max_by("doc", "doc_no").alias("body"))
     no_paths = "CAST(NULL AS array<string>)"
     return latest.selectExpr(
@@ -61,8 +71,7 @@ def dump_steps(docs: DataFrame) -> DataFrame:
 
 def event_steps(events: DataFrame) -> DataFrame:
     """Turn events into replay steps; those without a key or an effect are left out."""
-    effective = with_body(events.where("doc_key IS NOT NULL")).where(f"{IS_WRITE} OR {IS_UPDATE} OR {IS_DELETE}")
-    return with_changed_paths(effective).select(
+    return with_changed_paths(effective_events(events)).select(
         "doc_key",
         "seq",
         F.expr(IS_UPDATE).alias("is_update"),

@@ -16,8 +16,8 @@ from reelbridge.sync.events import (
     IS_UPDATE,
     IS_WRITE,
     dump_steps,
+    effective_events,
     event_steps,
-    with_body,
     writes_and_deletes,
 )
 
@@ -36,7 +36,9 @@ def replay_collection(docs: DataFrame, events: DataFrame, folder: str) -> DataFr
 
 def update_post_images(docs: DataFrame, events: DataFrame) -> DataFrame:
     """Reconstruct the whole document after each partial update, which the feed does not carry."""
-    return _with_headline_fields(post_images(stack(dump_steps(docs), event_steps(events))), "seq", "doc_key")
+    updated = events.where(IS_UPDATE).select("doc_key").distinct()
+    images = post_images(stack(dump_steps(docs, only=updated), event_steps(events)))
+    return _with_headline_fields(images, "seq", "doc_key")
 
 
 def _with_headline_fields(docs: DataFrame, *keys: str) -> DataFrame:
@@ -80,8 +82,7 @@ def feed_anomalies(docs: DataFrame, events: DataFrame) -> DataFrame:
     missing one, and `clock` for a commit time before that of an earlier event.
     """
     exists_after = F.when(F.expr(IS_WRITE), True).when(F.expr(IS_DELETE), False).alias("exists_after")
-    known = with_body(events.where("doc_key IS NOT NULL")).where(f"{IS_WRITE} OR {IS_UPDATE} OR {IS_DELETE}")
-    marks = known.select("seq", "doc_key", "operation_type", "cluster_time", exists_after).distinct()
+    marks = effective_events(events).select("seq", "doc_key", "operation_type", "cluster_time", exists_after).distinct()
     state = F.when(F.col("exists_after").isNotNull(), F.struct("seq", "exists_after"))
     histories = Sequences.of(marks, ["doc_key"], "seq")
     earlier = histories.running(MAX, {"state": state, "latest_time": F.col("cluster_time")}, inclusive=False).rows
