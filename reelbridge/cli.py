@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbridge.plans.learning import learn_from_documents
+from reelbridge.plans.retraining import Retraining
 from reelbridge.plans.sync import forward_sync, round_trip_sync
 from reelbridge.plans.two_way import TwoWaySync
 from reelbridge.queries import AREAS, Query, all_queries, queries_of
@@ -26,6 +27,7 @@ _INPUTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for area in AREAS:
@@ -61,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         "round-trip": (_round_trip, "docs", "feed", "locations"),
         "two-way": (_two_way, "docs", "feed", "locations"),
         "learn": (_learn, "dump", "locations", "requests"),
+        "retrain": (_retrain, "docs", "feed", "locations", "requests"),
     }
     for name, (job, *inputs) in runbooks.items():
         runbook = commands.add_parser(name, parents=[common], help=job.__doc__)
@@ -69,7 +72,8 @@ def _parser() -> argparse.ArgumentParser:
         for source in inputs:
             runbook.add_argument(f"--{source}", required=True, help=_INPUTS[source])
         runbook.set_defaults(job=job)
-    commands.choices["two-way"].add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for name in ("two-way", "retrain"):
+        commands.choices[name].add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 
 
@@ -118,5 +122,21 @@ def _learn(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return learn_from_documents(options.dump, locations, requests, workspace)
 
 
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Retrain on the change feed while answering requests with the best model so far."""
+    docs = spark.read.schema(DUMP_RECORDS).parquet(options.docs)
+    locations = spark.read.schema(FILM_LOCATIONS).parquet(options.locations)
+    retraining = Retraining(docs, locations, _workspace(spark, options))
+    feed, requests = Landing(spark, options.feed, CHANGE_EVENTS), Landing(spark, options.requests, PREDICT_REQUESTS)
+    if options.every:
+        retraining.start_training(feed, options.every)
+        retraining.start_scoring(requests, "1 second")
+        spark.streams.awaitAnyTermination()
+    else:
+        retraining.start_training(feed).awaitTermination()
+        retraining.start_scoring(requests).awaitTermination()
+    return retraining.answers.read()
+
+
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     return Workspace(spark, options.workspace, options.database)

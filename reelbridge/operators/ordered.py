@@ -70,9 +70,11 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows without their slice numbers."""
         return self.sliced.drop("_slice")
 
     def where(self, condition: Column) -> "Sequences":
+        """Filter the rows, keeping their slices."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def running(

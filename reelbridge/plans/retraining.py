@@ -1,5 +1,7 @@
 """Retraining the rating model as the collection changes, and promoting only the better versions."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,8 @@ from reelbridge.streaming.change_log import ChangeLog
 from reelbridge.streaming.runner import start_batches
 from reelbridge.streaming.scoring import answer_requests
 
+_log = logging.getLogger(__name__)
+
 _CREDITS = "doc_key string, title string, cast_member string, director string, imdb_rating double"
 _DECISIONS = "feed_batch bigint, live_version int, live_rmse double, candidate_rmse double, promoted boolean"
 
@@ -31,9 +35,9 @@ class Retraining:
 
     def __init__(self, docs: DataFrame, locations: DataFrame, workspace: Workspace, min_gain: float = 1e-6):
         self._locations, self._workspace, self._min_gain = locations, workspace, min_gain
-        self._log = ChangeLog.from_dump(docs, workspace.versioned("training_log"))
+        self._changes = ChangeLog.from_dump(docs, workspace.versioned("training_log"))
         self.credits = workspace.versioned("credits").ensure(
-            _CREDITS, by_hash(workspace.spark, "doc_key"), _credits_of(self._log.dumped())
+            _CREDITS, by_hash(workspace.spark, "doc_key"), _credits_of(self._changes.dumped())
         )
         self.registry = registry_of(workspace)
         self.decisions = workspace.table("retraining_decisions").ensure(_DECISIONS)
@@ -48,7 +52,7 @@ class Retraining:
             return stack(lookup_join(stored, changed, "doc_key", "left_anti"), _credits_of(changed))
 
         def retrain(events: DataFrame, batch: Batch) -> None:
-            self.credits.merge(self._log.record(events, batch), replaced, batch)
+            self.credits.merge(self._changes.record(events, batch), replaced, batch)
             self._challenge(batch)
 
         return start_batches(feed.stream(), self._workspace.checkpoint("training"), retrain, every)
@@ -90,6 +94,7 @@ class Retraining:
         report = error_report(factors, models)
         candidate, live = report["candidate"]["rmse"], report.get("live", {}).get("rmse")
         promoted = not live_version or (candidate is not None and candidate < live - self._min_gain)
+        _log.info("candidate error %s against %s of version %s; promoted: %s", candidate, live, live_version, promoted)
         decision = map(F.lit, (batch.number, live_version or None, live, candidate, promoted))
         row = credits.sparkSession.range(1, numPartitions=1).select(*decision).toDF(*self.decisions.read().columns)
         self.decisions.append(row, batch.token)

@@ -9,36 +9,51 @@ from reelbridge.features.view import LOCATION, MODEL_FEATURES, TARGET, TrainingV
 from reelbridge.operators.joins import lookup_join
 from reelbridge.operators.ordered import SUM, as_of
 from reelbridge.ratings.fitting import fit_model
-from reelbridge.ratings.model import total_effect
+from reelbridge.ratings.model import RatingModel, total_effect
 from reelbridge.sources.scratch import materialize
 
+_SHOOT_GROUP = ["title", "location_seen"]
+_FLAGS = ["location_seen", "director_seen", "cast_seen"]
 
-def backtest(view: TrainingView, first_tested_year: int) -> DataFrame:
-    """Report the errors on titles with a row from that year or later, split by which features were seen.
 
-    A view row's error is its credit's `error` plus its shoot's `effect`. Squares add up from sums over the
-    shoots. For absolute values, the shoots whose effect is at most `-error` are those that make the row's
-    error negative, and a running sum in order of effect finds their totals.
-    """
+def backtest(view: TrainingView, first_tested_year: int) -> DataFrame:
+    """Report the errors on titles with a row from that year or later, split by which features were seen."""
     factors = view.factors([*MODEL_FEATURES, "year"])
     tested = materialize(factors.credits.where(F.col("year") >= first_tested_year).select("title").distinct())
     model = fit_model(replace(factors, credits=lookup_join(factors.credits, tested, "title", "left_anti")))
-    if model.row_mean is None:
-        tested = tested.limit(0)
+    tested = tested.where(F.lit(model.row_mean is not None))
+    shoots, credits = (
+        model.with_effects(lookup_join(factor, tested, "title", "left_semi"))
+        for factor in (factors.shoots, factors.credits)
+    )
+    errors = _summed_over_shoots(_credit_errors(credits, model), _shoot_effects(shoots))
+    sums = errors.groupBy(*_FLAGS).agg(
+        F.expr("sum(copies * all_weight) AS n_rows"),
+        F.expr("sum(baseline_error * baseline_error * copies * all_weight) AS baseline"),
+        F.expr("greatest(sum(copies * squared), 0D) AS squared"),
+        F.expr("greatest(sum(copies * absolute), 0D) AS absolute"),
+    )
+    return sums.selectExpr(
+        *_FLAGS,
+        "n_rows",
+        "sqrt(baseline / n_rows) AS baseline_rmse",
+        "sqrt(squared / n_rows) AS rmse",
+        # The two are equal if all errors are, and rounding must not then put them in the wrong order.
+        "least(absolute / n_rows, sqrt(squared / n_rows)) AS mae",
+    )
+
 
-    group = ["title", "location_seen"]
-    shoots = model.with_effects(lookup_join(factors.shoots, tested, "title", "left_semi")).select(
+def _shoot_effects(shoots: DataFrame) -> DataFrame:
+    return shoots.select(
         "title",
         F.col("location_effect").isNotNull().alias("location_seen"),
         total_effect([LOCATION]).alias("effect"),
-        F.expr("copies * movie_rows").alias("weight"),
+        F.expr("copies * movie_rows AS weight"),
     )
-    totals = shoots.groupBy(*group).agg(
-        F.sum("weight").alias("all_weight"),
-        F.expr("sum(weight * effect)").alias("all_effect"),
-        F.expr("sum(weight * effect * effect)").alias("all_square"),
-    )
-    credits = model.with_effects(lookup_join(factors.credits, tested, "title", "left_semi")).select(
+
+
+def _credit_errors(credits: DataFrame, model: RatingModel) -> DataFrame:
+    return credits.select(
         "title",
         "copies",
         F.col("director_effect").isNotNull().alias("director_seen"),
@@ -46,25 +61,24 @@ def backtest(view: TrainingView, first_tested_year: int) -> DataFrame:
         (model.intercept + total_effect(["director", "cast_member"]) - F.col(TARGET)).alias("error"),
         (F.lit(model.row_mean) - F.col(TARGET)).alias("baseline_error"),
     )
-    probes = materialize(credits.join(totals, "title").withColumn("effect", -F.col("error")))
-    lows = shoots.selectExpr(*group, "effect", "weight AS low_weight", "weight * effect AS low_effect")
-    scored = as_of(probes, lows, group, "effect", SUM, "low_weight", "low_effect").selectExpr(
+
+
+def _summed_over_shoots(credits: DataFrame, shoots: DataFrame) -> DataFrame:
+    """Sum each credit's `squared` and `absolute` errors over its title's seen, and unseen, locations.
+
+    A view row's error is its credit's `error` plus its shoot's `effect`. Squares add up from sums over the
+    shoots. For absolute values, the shoots whose effect is at most `-error` are those that make the row's
+    error negative, and a running sum in order of effect finds their totals.
+    """
+    totals = shoots.groupBy(*_SHOOT_GROUP).agg(
+        F.expr("sum(weight) AS all_weight"),
+        F.expr("sum(weight * effect) AS all_effect"),
+        F.expr("sum(weight * effect * effect) AS all_square"),
+    )
+    probes = materialize(lookup_join(credits, totals, "title").withColumn("effect", -F.col("error")))
+    lows = shoots.selectExpr(*_SHOOT_GROUP, "effect", "weight AS low_weight", "weight * effect AS low_effect")
+    return as_of(probes, lows, _SHOOT_GROUP, "effect", SUM, "low_weight", "low_effect").selectExpr(
         "*",
         "all_weight * error * error + 2 * error * all_effect + all_square AS squared",
         "all_weight * error + all_effect - 2 * zeroifnull(low_weight * error + low_effect) AS absolute",
     )
-    sums = scored.groupBy("location_seen", "director_seen", "cast_seen").agg(
-        F.expr("sum(copies * all_weight)").alias("n_rows"),
-        F.expr("sum(baseline_error * baseline_error * copies * all_weight)").alias("baseline"),
-        F.expr("greatest(sum(copies * squared), 0D)").alias("squared"),
-        F.expr("greatest(sum(copies * absolute), 0D)").alias("absolute"),
-    )
-    return sums.selectExpr(
-        "location_seen",
-        "director_seen",
-        "cast_seen",
-        "n_rows",
-        "sqrt(baseline / n_rows) AS baseline_rmse",
-        "sqrt(squared / n_rows) AS rmse",
-        "least(absolute / n_rows, sqrt(squared / n_rows)) AS mae",
-    )

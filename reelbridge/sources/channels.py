@@ -25,9 +25,11 @@ class Landing:
     tasks: int | None = None
 
     def read(self) -> DataFrame:
+        """Read everything that has landed so far."""
         return self._spread(self.spark.read.load(self.path, self.file_format, self.schema))
 
     def stream(self) -> DataFrame:
+        """Follow the files as they land."""
         path = self.path
         if Location(self.spark, self.path).is_file():
             # The file source follows folders and patterns, but not a single file.
@@ -59,10 +61,12 @@ class Topic:
         append_files(messages.select(one_line(F.col("payload"))), "text", self.path, once)
 
     def read(self) -> DataFrame:
+        """Read every message published so far."""
         Location(self.spark, self.path).make_folder()
         return _as_messages(self.spark.read.text(self.path))
 
     def stream(self) -> DataFrame:
+        """Follow the messages from the first one on."""
         Location(self.spark, self.path).make_folder()
         return _as_messages(_stream_reader(self.spark, self.files_per_batch).text(self.path))
 

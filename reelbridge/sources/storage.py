@@ -49,6 +49,7 @@ class Location:
         self._files.mkdirs(self._hadoop_path)
 
     def remove(self) -> None:
+        """Delete recursively; only for folders that the caller has just made itself."""
         self._files.delete(self._hadoop_path, True)
 
     def move_to(self, target: "Location") -> None:
@@ -94,6 +95,7 @@ class VersionLog:
         return version
 
     def read(self, version: int) -> dict:
+        """Return a version's record."""
         if not self._file(version).exists():
             raise FileNotFoundError(f"{self._folder.path} has no version {version}")
         return json.loads(self._file(version).read_text())

@@ -51,9 +51,7 @@ class Table:
     def attach(self, path: str, schema: str) -> "Table":
         """Register existing Parquet files under the name, unless it is taken; nothing is copied."""
         folder = Location(self.spark, path).qualified()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet LOCATION {_quoted(folder)}"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet LOCATION {_quoted(folder)}")
         return self
 
     def ensure(self, schema: StructType | str) -> "Table":
@@ -95,8 +93,10 @@ class Table:
         return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in self.read().schema])
 
     def _location(self) -> str:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-        return json.loads(description)["location"].rstrip("/")
+        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        if details.get("provider", "").lower() != "parquet" or {"partition_columns", "num_buckets"} & details.keys():
+            raise ValueError(f"{self.name} is not a plain Parquet table without partitions or buckets")
+        return details["location"].rstrip("/")
 
     def _new_folder(self) -> str:
         if self.exists():

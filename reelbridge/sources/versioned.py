@@ -28,6 +28,7 @@ class Batch(NamedTuple):
 
     @property
     def token(self) -> str:
+        """A name for the batch that is safe to use as a `once` token."""
         return f"{self.stream}-{self.number}"
 
 
@@ -71,10 +72,12 @@ class VersionedTable:
 
     @property
     def id(self) -> str:
+        """A name that no other table has, not even an earlier one in the same folder."""
         return self._state()["id"]
 
     @property
     def partitioning(self) -> str:
+        """The partition expression, as fixed when the table was created."""
         return self._state()["partitioning"]
 
     def partitions(self) -> list[int]:

@@ -32,19 +32,24 @@ class Workspace:
         return cls(spark, scratch_folder(spark), f"reelbridge_{uuid.uuid4().hex[:12]}")
 
     def folder(self, name: str) -> str:
+        """Name a folder for files."""
         return f"{self.root}/{name}"
 
     def checkpoint(self, name: str) -> str:
+        """Name a stream's checkpoint."""
         return self.folder(f"checkpoints/{name}")
 
     def topic(self, name: str) -> Topic:
+        """Name a topic."""
         return Topic(self.spark, self.folder(f"topics/{name}"))
 
     def table(self, name: str) -> Table:
+        """Name a warehouse table, which need not exist yet."""
         open_database(self.spark, self.database, self.folder("warehouse"))
         return Table(self.spark, f"{self.database}.{name}")
 
     def versioned(self, name: str) -> VersionedTable:
+        """Name a versioned table, which need not exist yet."""
         return VersionedTable(self.spark, self.folder(f"versioned/{name}"))
 
 
@@ -56,6 +61,7 @@ class DataFolder:
     root: str
 
     def read(self, name: str, spread: bool = True) -> DataFrame:
+        """Read a dataset with its declared schema."""
         return self.landing(name, spread).read()
 
     def landing(self, name: str, spread: bool = True) -> Landing:

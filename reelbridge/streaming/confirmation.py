@@ -1,5 +1,7 @@
 """Confirming from the change feed that write-back messages reached their documents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,30 +46,32 @@ def confirm_writebacks(
         raise ValueError("the time allowed must be between a minute and a day")
     table.ensure(_MESSAGES, by_day("time"))
     updates = table.companion("updates").ensure(_UPDATES, by_day("time"))
-
-    def confirm(arrivals: DataFrame, batch: Batch) -> None:
-        arrived = materialize(arrivals.distinct())
-        new_updates = arrived.where("seq IS NOT NULL").drop("message_id")
-        updates.write(new_updates, batch=batch)
-        reach = new_updates.select(F.timestamp_micros(F.unix_micros("time") - span).alias("time"))
-        days = table.partitions_of(stack(arrived.select("time"), reach))
-        stored = table.read(days)
-        messages = stack(stored, arrived.where("seq IS NULL").drop("seq").join(stored, "message_id", "left_anti"))
-
-        def concerned(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup_join(rows, arrived.select(*_MATCH).distinct(), _MATCH, how)
-
-        candidates = concerned(updates.read({*days, *[day + 1 for day in days]}))
-        rechecked = _with_confirmation(concerned(messages).drop("confirmation"), candidates, span)
-        table.write(stack(concerned(stored, "left_anti"), rechecked), days, batch)
-
     sent = parse_payload(deliveries.stream()).select(
         "message_id", *typed(INSIGHT_MOVIE_ID, NUM_LOC), F.col("publish_time").alias("time")
     )
     applied = with_body(feed.stream().where(IS_UPDATE)).select(
         "seq", F.col("doc_key").alias("movie_id"), *typed(NUM_LOC), F.col("cluster_time").alias("time")
     )
-    return start_batches(stack(sent, applied).dropna(subset=_MATCH), checkpoint, confirm, every)
+    arrivals = stack(sent, applied).dropna(subset=_MATCH)
+    return start_batches(arrivals, checkpoint, partial(_confirm, table, updates, span), every)
+
+
+def _confirm(table: VersionedTable, updates: VersionedTable, span: int, arrivals: DataFrame, batch: Batch) -> None:
+    """Store a batch, and check again the messages of its days that share a movie and count with it."""
+    arrived = materialize(arrivals.distinct())
+    new_updates = arrived.where("seq IS NOT NULL").drop("message_id")
+    updates.write(new_updates, batch=batch)
+    earliest_confirmed = new_updates.select(F.timestamp_micros(F.unix_micros("time") - span).alias("time"))
+    days = table.partitions_of(stack(arrived.select("time"), earliest_confirmed))
+    stored = table.read(days)
+    new_messages = arrived.where("seq IS NULL").drop("seq").join(stored, "message_id", "left_anti")
+
+    def concerned(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup_join(rows, arrived.select(*_MATCH).distinct(), _MATCH, how)
+
+    candidates = concerned(updates.read({*days, *[day + 1 for day in days]}))
+    rechecked = _with_confirmation(stack(concerned(stored).drop("confirmation"), new_messages), candidates, span)
+    table.write(stack(concerned(stored, "left_anti"), rechecked), days, batch)
 
 
 def _with_confirmation(messages: DataFrame, updates: DataFrame, span: int) -> DataFrame:

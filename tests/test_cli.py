@@ -27,6 +27,7 @@ def test_a_query_takes_parameters(spark, awkward, tmp_path):
         ("round-trip", "docs feed locations", "round_trip_sync"),
         ("two-way", "docs feed locations", "continuous_two_way_sync"),
         ("learn", "dump locations requests", "rating_model_from_documents"),
+        ("retrain", "docs feed locations requests", "retrain_on_changes"),
     ],
 )
 def test_runbooks(spark, awkward, work, command, inputs, query):

@@ -79,6 +79,15 @@ def test_appending_never_creates_a_table(spark, work):
     assert not work.table("absent").exists()
 
 
+@pytest.mark.parametrize("kind", ["json", "parquet PARTITIONED BY (day)", "parquet CLUSTERED BY (id) INTO 2 BUCKETS"])
+def test_tables_with_another_layout_are_not_written_to(spark, work, kind):
+    table = work.table("foreign")
+    spark.sql(f"CREATE TABLE {table.name} (id bigint, day int) USING {kind}")
+    for write in (table.append, table.replace):
+        with pytest.raises(ValueError, match="plain Parquet"):
+            write(spark.range(1).withColumn("day", F.lit(1)))
+
+
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Table(spark, "movies; DROP TABLE movies")
