@@ -161,7 +161,8 @@ def _onto_shoots(credits: DataFrame, factors: Factors) -> DataFrame:
     titles = credits.groupBy("model", "title").agg(
         F.sum("weight").alias("weight"), weighted_mean(F.col("residual"), F.col("weight")).alias("residual")
     )
-    return lookup_join(factors.shoots, titles, "title").withColumn("weight", F.expr("weight * share"))
+    # Unhinted, Spark would broadcast the shoots, which are many but compress well, to the fewer titles.
+    return lookup_join(factors.shoots, titles.hint("merge"), "title").withColumn("weight", F.expr("weight * share"))
 
 
 def _shrunken_means(rows: DataFrame, feature: str, penalty: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from reelbridge.ratings.fitting import fit_model
 from reelbridge.ratings.model import RatingModel, total_effect
 from reelbridge.ratings.registry import ModelRegistry
 from reelbridge.ratings.requests import REQUEST_FEATURES, decode_requests, valid_requests
-from reelbridge.sources.scratch import cached, materialize
+from reelbridge.sources.scratch import materialize
 from reelbridge.sources.tables import Table
 from reelbridge.writeback.collection import Collection
 
@@ -20,9 +20,9 @@ from reelbridge.writeback.collection import Collection
 def score_requests(registry: ModelRegistry, name: str, requests: DataFrame, output: Table) -> DataFrame:
     """Replace `output` with the saved model's answers, and `<output>_rejects` with the invalid requests."""
     model = registry.load(name)
-    with cached(decode_requests(requests)) as decoded:
-        output.companion("rejects").replace(decoded.where("reason IS NOT NULL").drop(*REQUEST_FEATURES))
-        output.replace(model.predict(decoded.where("reason IS NULL").select("request_id", *REQUEST_FEATURES)))
+    decoded = materialize(decode_requests(requests))
+    output.companion("rejects").replace(decoded.where("reason IS NOT NULL").drop(*REQUEST_FEATURES))
+    output.replace(model.predict(decoded.where("reason IS NULL").select("request_id", *REQUEST_FEATURES)))
     return output.read()
 
 

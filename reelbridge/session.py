@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    # Titles and names compress about this well, and broadcasts should be chosen by the size in memory.
+    "spark.sql.sources.fileCompressionFactor": "8",
     "spark.ui.enabled": "false",
 }
 

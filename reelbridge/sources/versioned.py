@@ -19,6 +19,9 @@ from reelbridge.sources.storage import Location, VersionLog, unique_name
 # Appends that a partition may collect before they are merged into one folder.
 MAX_FOLDERS = 32
 
+# Small row groups let many tasks share the file of a hot partition when it is next read.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class Batch(NamedTuple):
     """A micro-batch: the id of its stream, which is fixed by the checkpoint, and its number."""
@@ -157,7 +160,7 @@ class VersionedTable:
         folder = Location(self.spark, f"{self.folder}/data/{name}")
         # Rebalancing gives each partition few files, and splits a hot partition over many tasks.
         placed = rows.withColumn("part", F.expr(state["partitioning"])).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(folder.path)
+        placed.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("part").parquet(folder.path)
         for written in folder.visible_names():
             state["folders"].setdefault(written.removeprefix("part="), []).append(name)
 
