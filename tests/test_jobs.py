@@ -20,7 +20,7 @@ from reelbridge.sources.files import read_json_lines
 from reelbridge.sources.tables import MissingTableError
 from reelbridge.sources.workspace import DataFolder
 from reelbridge.streaming.forward import ingest_changes
-from reelbridge.sync import audits, history, load
+from reelbridge.sync import audits, history, load, profiles
 from reelbridge.writeback.collection import Collection
 from reelbridge.writeback.messages import publish_insights
 from tests.support.compare import assert_same_rows, canonical, executed_plan, tuples
@@ -195,3 +195,21 @@ def test_a_constant_rating_correlates_with_nothing(spark, configure):
     movies = spark.range(1000).selectExpr("string(id) AS title", "id AS year", "6.7D AS imdb_rating")
     correlations = rating_correlations(movies.to(StructType.fromDDL(FEATURES)))
     assert tuples(correlations.where("n_pairs > 0")) == [("year", 1000, None, None)]
+
+
+@pytest.mark.parametrize("lines_per_id", [1, 20])
+def test_ranges_are_even_although_ids_are_sampled_rare_and_bunched(spark, work, lines_per_id):
+    document = "to_json(named_struct('_id', map('$oid', lpad(hex(id * id * id), 24, '0'))))"
+    docs = spark.range(200_000).selectExpr("id AS doc_no", f"if(id % {lines_per_id} = 0, {document}, '') AS doc")
+    sizes = dict(tuples(load.split_key_ranges(docs, 8, work.folder("ranges")).groupBy("range_no").count()))
+    assert sum(sizes.values()) == 200_000
+    assert [sizes[number] for number in range(8)] == pytest.approx([25_000 / lines_per_id] * 8, rel=0.15)
+
+
+def test_changed_documents_beyond_what_a_sketch_holds_exactly(spark):
+    time = "timestamp_seconds(id div 50000 * 86400) AS cluster_time"
+    events = spark.range(400_000).selectExpr("string(id % 370000) AS doc_key", time)
+    days = sorted(tuples(profiles.changed_documents(events)))
+    assert days[-1][1:] == pytest.approx((50_000, 50_000, 350_000, 370_000), rel=0.05)
+    repeated = profiles.changed_documents(events.union(events).repartition(5))
+    assert [day[2:] for day in sorted(tuples(repeated))] == [day[2:] for day in days]
