@@ -45,6 +45,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def generated_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -56,7 +63,7 @@ def data(request, spark, tmp_path_factory):
     if name in ("awkward", "empty"):
         tables = awkward_tables(int(seed or 1)) if name == "awkward" else {}
         return write_folder(tmp_path_factory.mktemp(name), **tables)
-    return Data(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Data(os.path.join(request.getfixturevalue("generated_data"), request.param))
 
 
 @pytest.fixture
