@@ -5,11 +5,13 @@ should not find a text's copy, or its site's boilerplate, earlier in the same co
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def pack_documents(
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
-        pool = pool.sort_by([("n_tokens", "descending"), *ties])
+        pool = _largest_clique_first(pool.sort_by([("n_tokens", "descending"), *ties]))
         placed = best_fit(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]), capacity)
         numbers, offsets = zip(*placed)
         first_id = pool["pool"][0].as_py() << 32
@@ -102,6 +104,16 @@ def best_fit(
         yield number, capacity - residual
 
 
+def _largest_clique_first(pool: pa.Table) -> pa.Table:
+    """Move the commonest source or cluster to the front: its pieces need a bin each, which the others can then fill."""
+    counts = Counter((rule, value) for rule in ("source", "cluster") for value in pool[rule].drop_null().to_pylist())
+    if not counts:
+        return pool
+    rule, value = max(counts, key=counts.get)
+    in_clique = pc.equal(pool[rule], value).fill_null(False)
+    return pa.concat_tables([pool.filter(in_clique), pool.filter(pc.invert(in_clique))])
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """Give each distinct value of a pool a bit of its own, and null none."""
     codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
