@@ -212,7 +212,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     tokens = texts.select("key", F.posexplode(stretches).alias("place", "token"))
     so_far = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     placed = tokens.withColumn("end", F.sum(F.length("token")).over(so_far)).where(F.col("token").rlike(f"^{_TERM}"))
-    return placed.select("key", (F.col("end") - F.length("token")).alias("start"), "end", F.lower("token").alias("term"))
+    return placed.selectExpr("key", "`end` - length(token) AS start", "`end`", "lower(token) AS term")
 
 
 def _document_counts(docs: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
