@@ -1,21 +1,13 @@
 """Connected components and hop counts. Every step is written out, so a lost executor costs one step."""
 
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.sources.scratch import materialize, scratch_folder
 
-_HOPS_PER_PRUNING = 8
-
-# Memberships that one task can search within about a hundred megabytes.
-MAX_TAIL_ROWS = 200_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with one node of its `component`.
@@ -53,16 +45,17 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def hop_counts(memberships: DataFrame, origins: DataFrame, max_tail_rows: int = MAX_TAIL_ROWS) -> DataFrame:
+def hop_counts(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """Count the `hops` from the origins to each reachable `member`, one hop per shared `group`.
 
     The search goes from members to groups and back, so a group's members are never paired up. Real graphs
-    are mostly covered in a few hops and then trail off in thin chains, so the visited members are dropped
-    from time to time, and a remainder of `max_tail_rows` at the most is finished in one step.
+    are mostly covered in a few hops and then trail off in thin chains. The visited members are dropped
+    whenever they have become half of those left, so late hops read only the chains.
     """
     spark = memberships.sparkSession
     folder = scratch_folder(spark)
     level, previous = origins.select("member"), None
+    members, passed = memberships.select("member").distinct().count(), 0
 
     def visited() -> DataFrame:
         return spark.read.parquet(folder).select("member", F.col("hops").cast("int"))
@@ -70,42 +63,15 @@ def hop_counts(memberships: DataFrame, origins: DataFrame, max_tail_rows: int =
     for hops in itertools.count():
         level.write.parquet(f"{folder}/hops={hops}")
         frontier = spark.read.schema(level.schema).parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            break
-        if hops and hops % _HOPS_PER_PRUNING == 0:
+        if not (width := frontier.count()):
+            return visited()
+        if 2 * passed >= members:
             behind = visited().where(F.col("hops") < hops)
             memberships = materialize(lookup_join(memberships, behind, "member", "left_anti"))
-            if memberships.count() <= max_tail_rows:
-                return stack(visited(), _finish_tail(memberships, frontier, hops))
+            members, passed = members - passed, 0
+        passed += width
         groups = lookup_join(memberships, frontier, "member", "left_semi").select("group").distinct()
         reached = lookup_join(memberships, groups, "group", "left_semi").select("member").distinct()
         # In an undirected graph a level's neighbours lie no further back than the level before.
         known = frontier if previous is None else stack(frontier, previous)
         level, previous = reached.join(known, "member", "left_anti"), frontier
-    return visited()
-
-
-def _finish_tail(memberships: DataFrame, frontier: DataFrame, frontier_hops: int) -> DataFrame:
-    """Continue the search through a remainder whose size has been checked, in one task."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        groups_of, members_of, hops = defaultdict(list), defaultdict(list), {}
-        for member, group, in_frontier in zip(*[column.to_pylist() for column in rows.columns]):
-            groups_of[member].append(group)
-            members_of[group].append(member)
-            if in_frontier:
-                hops[member] = frontier_hops
-        queue, already_known = list(hops), len(hops)
-        for member in queue:
-            for group in groups_of[member]:
-                new = {other: hops[member] + 1 for other in members_of.pop(group, ()) if other not in hops}
-                hops |= new
-                queue += new
-        found = queue[already_known:]
-        columns = pa.array(found, rows["member"].type), pa.array([hops[member] for member in found], pa.int32())
-        yield pa.record_batch(list(columns), names=["member", "hops"])
-
-    marked = memberships.join(frontier.withColumn("in_frontier", F.lit(True)), "member", "left")
-    tail = marked.select("member", F.to_json(F.struct("group")), "in_frontier").repartition(1)
-    return tail.mapInArrow(search, f"member {frontier.dtypes[0][1]}, hops int")

@@ -68,15 +68,20 @@ def tiled_join(
         F.ceil(F.col("left_rows") / tile_rows).alias("_rows"),
         F.ceil(F.col("right_rows") / tile_rows).alias("_columns"),
     )
-    tile = [*keys, "_row", "_column"]
+    tile, width = [*keys, "_row", "_column"], shuffle_partitions(left.sparkSession)
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = lookup_join(side, grid, keys).select(
+        # A row's n copies are made in two steps of about the root of n, or one task would write them all.
+        step = f"ceil(sqrt({other}s))"
+        seeds = lookup_join(side, grid, keys).select(
             *side.columns,
+            f"{other}s",
             F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            F.expr(f"explode(sequence(0, {other}s - 1, {step})) AS _first"),
         )
-        return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
+        copies = F.expr(f"explode(sequence(_first, least(_first + {step}, {other}s) - 1)) AS {other}")
+        placed = seeds.repartition(width, *keys, own, "_first").select(*side.columns, own, copies)
+        return placed.repartition(width, *tile)
 
     tiles = spread(left, "_row", "_column").join(spread(right, "_column", "_row").hint("merge"), tile)
     return tiles.drop("_row", "_column")

@@ -4,6 +4,8 @@ import json
 import math
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from tests.support.strict_json import load
 
 
@@ -63,3 +65,18 @@ def executed_plan(frame):
     """Run a DataFrame and return the text of the plan that it ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_entering_last_shuffles(frame):
+    """For each branch of a join, count the rows that each task hands to the branch's last repartitioning."""
+    spark, pending, counts = frame.sparkSession, [frame._jdf.queryExecution().optimizedPlan()], []
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "RepartitionByExpression":
+            rows = type(frame)(datasets.ofRows(spark._jsparkSession, node.child()), spark)
+            counts.append([count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()])
+        else:
+            pending += [node.children().apply(number) for number in range(node.children().size())]
+    assert counts
+    return counts
