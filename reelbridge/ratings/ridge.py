@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelbridge.features.view import LOCATION, TARGET, TrainingView
 from reelbridge.operators.joins import lookup_join, stack
-from reelbridge.sources.scratch import materialize
+from reelbridge.sources.scratch import Iterate, materialize
 
 _MAX_ITERATIONS = 1000
 
@@ -96,13 +96,14 @@ def _conjugate_gradients(system: DataFrame, coupling: _Coupling, tolerance: floa
     """
     state = system.selectExpr("id", "diagonal", "goal AS r", "0D AS x", "0D AS p", "0D AS s", "0D AS u", "0D AS w")
     alpha = beta = gamma = 0.0
+    iterate = Iterate()
     for iteration in range(_MAX_ITERATIONS):
         moved = (
             state.selectExpr("id", "diagonal", "x", "r", f"u + {beta!r}D * p AS p", f"w + {beta!r}D * s AS s")
             .selectExpr("id", "diagonal", "p", "s", f"x + {alpha!r}D * p AS x", f"r - {alpha!r}D * s AS r")
             .selectExpr("*", "r / diagonal AS u")
         )
-        state = materialize(coupling.times(moved).selectExpr("*", "r + coupled AS w"))
+        state = iterate.advance(coupling.times(moved).selectExpr("*", "r + coupled AS w"))
         measured = state.selectExpr("sum(r * u) AS gamma", "sum(w * u) AS delta", "max(abs(u)) AS worst").first()
         if (measured.worst or 0.0) <= tolerance:
             return state.select("id", "x")

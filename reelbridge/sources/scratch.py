@@ -45,7 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used rather than `checkpoint()` so that later plans prune columns and choose their joins
     by the true size.
     """
-    folder = scratch_folder(rows.sparkSession)
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     if (made := _short_lived.get()) is not None:
         made.append(Location(rows.sparkSession, folder))
@@ -65,6 +68,21 @@ def short_lived() -> Iterator[None]:
             folder.remove()
 
 
+class Iterate:
+    """The state of an iteration: each materialized step replaces the one before, whose files are removed."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state; the previous one may be its input, but cannot be read afterwards."""
+        previous, self._folder = self._folder, Location(rows.sparkSession, scratch_folder(rows.sparkSession))
+        state = _write(rows, self._folder.path)
+        if previous:
+            previous.remove()
+        return state
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block; lost blocks are recomputed from their lineage."""
