@@ -7,15 +7,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbridge.plans.learning import learn_from_documents
+from reelbridge.plans.learning import MODEL_NAME, learn_from_documents, registry_of
 from reelbridge.plans.retraining import Retraining
-from reelbridge.plans.sync import forward_sync, round_trip_sync
+from reelbridge.plans.sync import forward_sync, reverse_sync, round_trip_sync, running_sync
 from reelbridge.plans.two_way import TwoWaySync
 from reelbridge.queries import AREAS, Query, all_queries, queries_of
+from reelbridge.ratings.monitoring import monitor_model
+from reelbridge.ratings.scoring import score_requests
 from reelbridge.schemas import CHANGE_EVENTS, DUMP_RECORDS, FILM_LOCATIONS, PREDICT_REQUESTS
 from reelbridge.session import build_session
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.workspace import Workspace
+from reelbridge.writeback.collection import Collection
 
 _INPUTS = {
     "dump": "folder of JSON Lines documents",
@@ -60,9 +63,12 @@ def _parser() -> argparse.ArgumentParser:
 
     runbooks = {
         "forward-sync": (_forward_sync, "dump", "feed"),
+        "reverse-sync": (_reverse_sync, "docs"),
         "round-trip": (_round_trip, "docs", "feed", "locations"),
         "two-way": (_two_way, "docs", "feed", "locations"),
         "learn": (_learn, "dump", "locations", "requests"),
+        "score": (_score, "requests"),
+        "monitor": (_monitor, "feed", "locations"),
         "retrain": (_retrain, "docs", "feed", "locations", "requests"),
     }
     for name, (job, *inputs) in runbooks.items():
@@ -72,8 +78,11 @@ def _parser() -> argparse.ArgumentParser:
         for source in inputs:
             runbook.add_argument(f"--{source}", required=True, help=_INPUTS[source])
         runbook.set_defaults(job=job)
-    for name in ("two-way", "retrain"):
+    for name in ("forward-sync", "two-way", "retrain"):
         commands.choices[name].add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for name in ("score", "monitor"):
+        commands.choices[name].add_argument("--model", default=MODEL_NAME, help="name of a model in the workspace")
+    commands.choices["reverse-sync"].add_argument("--insights", default="insights", help="table in the workspace")
     return parser
 
 
@@ -92,8 +101,22 @@ def _typed_parameters(query: Query, assignments: Sequence[str]) -> dict[str, obj
 
 
 def _forward_sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load a dump and catch up with the change feed."""
-    return forward_sync(options.dump, Landing(spark, options.feed, CHANGE_EVENTS), _workspace(spark, options)).read()
+    """Load a dump and catch up with the change feed, or keep following it."""
+    workspace, feed = _workspace(spark, options), Landing(spark, options.feed, CHANGE_EVENTS)
+    if not options.every:
+        return forward_sync(options.dump, feed, workspace).read()
+    with running_sync(options.dump, feed, workspace, options.every):
+        spark.streams.awaitAnyTermination()
+    return workspace.table("movies").read()
+
+
+def _reverse_sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write an insights table back to the collection, which starts as the dump; every call publishes anew."""
+    workspace, docs = _workspace(spark, options), spark.read.schema(DUMP_RECORDS).parquet(options.docs)
+    insights = workspace.table(options.insights)
+    insights.require()
+    collection = Collection.from_dump(docs, workspace.versioned("collection"))
+    return reverse_sync(insights, collection, workspace, workspace.table("patch_log"))
 
 
 def _round_trip(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -122,6 +145,20 @@ def _learn(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return learn_from_documents(options.dump, locations, requests, workspace)
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer requests with a model saved earlier."""
+    workspace, requests = _workspace(spark, options), spark.read.schema(PREDICT_REQUESTS).parquet(options.requests)
+    return score_requests(registry_of(workspace), options.model, requests, workspace.table("predictions"))
+
+
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report by day how well a model saved earlier predicts the ratings in the change feed."""
+    workspace, events = _workspace(spark, options), Landing(spark, options.feed, CHANGE_EVENTS).read()
+    locations, scores = spark.read.schema(FILM_LOCATIONS).parquet(options.locations), workspace.table("feed_scores")
+    monitor_model(registry_of(workspace), options.model, events, locations, scores)
+    return scores.companion("daily").read().orderBy("event_day")
+
+
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Retrain on the change feed while answering requests with the best model so far."""
     docs = spark.read.schema(DUMP_RECORDS).parquet(options.docs)

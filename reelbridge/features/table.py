@@ -35,7 +35,12 @@ def build_feature_table(docs: DataFrame, csv_folder: str, table: Table) -> DataF
 
     They stay readable as a session view, which for the table `db.features` is `db_features_unwound`.
     """
-    unwound = recreate_session_view(unwound_features(docs), table.companion("unwound").name.replace(".", "_"))
+    return store_through_csv(unwound_features(docs), csv_folder, table)
+
+
+def store_through_csv(features: DataFrame, csv_folder: str, table: Table) -> DataFrame:
+    """Like `build_feature_table`, for documents that are already unwound."""
+    unwound = recreate_session_view(features, table.companion("unwound").name.replace(".", "_"))
     export = f"{csv_folder}/{unique_name()}"
     export_csv(unwound, CSV_HEADER, export)
     table.replace(import_csv(table.spark, export, FEATURES))

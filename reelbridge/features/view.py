@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbridge.functions.scalars import finite
+from reelbridge.functions.scalars import finite, weighted_mean
 from reelbridge.operators.joins import lookup_join, stack, tiled_join
 from reelbridge.session import shuffle_partitions
-from reelbridge.sources.scratch import materialize
+from reelbridge.sources.scratch import cached, materialize
 from reelbridge.sources.tables import Table, replace_view
 from reelbridge.sources.workspace import DataFolder
 
@@ -41,13 +41,17 @@ HAVING least(cells_0, cells_1, cells_2) > 0
 
 # A row takes one position on its own table's axis and all positions on the other two. The position comes
 # from its place in its file, which separates identical rows and is the same when a task is retried.
+# Its n copies are made in two steps of about the root of n, or the task with a hot title would write them all.
 _AXIS_SQL = """
-SELECT /*+ REPARTITION({width}, title, cell_0, cell_1, cell_2) */ t.title, {columns}
-       pmod(t.place, g.cells_{own}) AS cell_{own}, cell_{second}, cell_{third}
-FROM (SELECT *, xxhash64(_metadata.file_name, _metadata.row_index) AS place FROM {table}) AS t
-JOIN grid AS g ON xxhash64(t.title) = xxhash64(g.title) AND t.title = g.title
-LATERAL VIEW explode(sequence(0, g.cells_{second} - 1)) AS cell_{second}
-LATERAL VIEW explode(sequence(0, g.cells_{third} - 1)) AS cell_{third}
+SELECT /*+ REPARTITION({width}, title, cell_0, cell_1, cell_2) */ title, {columns}
+       cell_{own}, copy div cells_{third} AS cell_{second}, copy % cells_{third} AS cell_{third}
+FROM (SELECT /*+ REPARTITION({width}, title, cell_{own}, first_copy) */ t.title, {columns}
+             pmod(t.place, g.cells_{own}) AS cell_{own}, g.cells_{third}, g.copies, first_copy
+      FROM (SELECT *, xxhash64(_metadata.file_name, _metadata.row_index) AS place FROM {table}) AS t
+      JOIN (SELECT *, cells_{second} * cells_{third} AS copies FROM grid) AS g
+        ON xxhash64(t.title) = xxhash64(g.title) AND t.title = g.title
+      LATERAL VIEW explode(sequence(0, g.copies - 1, ceil(sqrt(g.copies)))) AS first_copy)
+LATERAL VIEW explode(sequence(first_copy, least(first_copy + ceil(sqrt(copies)), copies) - 1)) AS copy
 """
 
 _VIEW_SQL = """
@@ -83,7 +87,7 @@ class Factors:
     `titles` has a row per title, `shoots` one per title and `location`, and `credits` one per title and
     distinct feature values. All carry the title's `movie_rows`, `location_rows` and `feature_rows`, and in
     `n_rows` the view rows that they stand for. Shoots and credits also have their `copies` in their own
-    table, and their `share` of the title's rows.
+    table, and their `share` of the title's rows. With a target, all carry its `title_mean`.
     """
 
     titles: DataFrame
@@ -95,6 +99,11 @@ class Factors:
         """Return the factor that holds a column of the view."""
         return {"title": self.titles, LOCATION: self.shoots}.get(column, self.credits)
 
+    def without(self, titles: DataFrame) -> "Factors":
+        """Leave out the listed titles."""
+        sides = (lookup_join(side, titles, "title", "left_anti") for side in (self.titles, self.shoots, self.credits))
+        return Factors(*sides, self.target)
+
     def values(self, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
         """List what each `feature` holds in the factors' rows, as `value` with its `n_rows`."""
         listed = [
@@ -121,27 +130,30 @@ class TrainingView:
         """Factor the view's listed columns; with a `target`, only the rows where it is finite."""
         credit_columns = tuple(dict.fromkeys(c for c in (*columns, target) if c not in (LOCATION, None)))
         features = self.features.where(finite(F.col(target)).isNotNull()) if target else self.features
+
+        def counted(rows: DataFrame, *own: str) -> DataFrame:
+            return rows.where("title IS NOT NULL").groupBy("title", *own).agg(F.count("*").alias("copies"))
+
         tables = {
-            "movie_rows": self.movies,
-            "location_rows": self.locations.withColumnRenamed("locations", LOCATION),
-            "feature_rows": features,
+            "movie_rows": counted(self.movies),
+            "location_rows": counted(self.locations.withColumnRenamed("locations", LOCATION), LOCATION),
+            "feature_rows": counted(features, *credit_columns),
         }
-        marks = stack(*[rows.select("title", F.lit(1).alias(size)) for size, rows in tables.items()])
-        sizes = marks.where("title IS NOT NULL").groupBy("title").agg(*[F.count(size).alias(size) for size in tables])
-        titles = materialize(sizes.where(F.least(*tables) > 0))
+        totals = [F.sum(size).alias(size) for size in tables]
+        if target:
+            totals.append(weighted_mean(F.col(target), F.col("feature_rows")).alias("title_mean"))
 
-        def factor(size: str, *own: str) -> DataFrame:
-            distinct = tables[size].groupBy("title", *own).agg(F.count("*").alias("copies"))
+        def factor(size: str) -> DataFrame:
             partners = " * ".join(other for other in tables if other != size)
-            stored = materialize(lookup_join(distinct, titles, "title"))
+            stored = materialize(lookup_join(tables[size], titles, "title"))
             return stored.selectExpr("*", f"copies * {partners} AS n_rows", f"copies / {size} AS share")
 
-        return Factors(
-            titles=titles.selectExpr("*", f"{' * '.join(tables)} AS n_rows"),
-            shoots=factor("location_rows", LOCATION),
-            credits=factor("feature_rows", *credit_columns),
-            target=target,
-        )
+        # Each input is scanned once; the titles' sizes come from the counted rows.
+        with cached(tables["location_rows"]), cached(tables["feature_rows"]):
+            marks = stack(*[rows.withColumnRenamed("copies", size) for size, rows in tables.items()])
+            titles = materialize(marks.groupBy("title").agg(*totals).dropna(subset=list(tables)))
+            shoots, credits = factor("location_rows"), factor("feature_rows")
+        return Factors(titles.selectExpr("*", f"{' * '.join(tables)} AS n_rows"), shoots, credits, target)
 
 
 def store_training_dataset(view: TrainingView, table: Table) -> DataFrame:

@@ -69,11 +69,22 @@ def unwind(docs: DataFrame, arrays: Sequence[Field], scalars: Sequence[Field], k
 
     Every field is typed before the rows multiply, so the variant is read once per document.
     """
-    rows = with_values(docs, (*scalars, *arrays)).select(
+    return combinations(typed_fields(docs, arrays, scalars, keep), arrays)
+
+
+def typed_fields(
+    docs: DataFrame, arrays: Sequence[Field], scalars: Sequence[Field], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Lift the fields of each parsed document into typed columns, with the arrays still whole."""
+    return with_values(docs, (*scalars, *arrays)).select(
         *keep,
         *[J.as_type(F.col(field.column), field.type).alias(field.column) for field in scalars],
         *[_typed_elements(field) for field in arrays],
     )
+
+
+def combinations(rows: DataFrame, arrays: Sequence[Field]) -> DataFrame:
+    """Give each row of `typed_fields` one row per combination of its arrays' elements."""
     for field in arrays:
         rows = rows.withColumn(field.column, F.explode(field.column))
     return rows

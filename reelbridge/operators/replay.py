@@ -39,6 +39,12 @@ def final_documents(steps: DataFrame) -> DataFrame:
     return stack(stored.where(~edited).selectExpr("doc_key", "body AS doc"), _fold(work).drop("seq"))
 
 
+def essential_steps(steps: DataFrame) -> DataFrame:
+    """Drop the steps that cannot affect a document's final state, whatever steps are still to come."""
+    latest = _latest_per_target(steps.withColumn("_slice", F.lit(0)), (*_PAYLOAD, "assigned"))
+    return latest.select(*steps.columns).distinct()
+
+
 def post_images(steps: DataFrame) -> DataFrame:
     """Return `doc_key`, `seq` and the `doc` right after each update of an existing document."""
     positioned = steps.distinct().withColumn("position", F.ifnull("seq", F.lit(-(2**63))))
@@ -49,15 +55,15 @@ def post_images(steps: DataFrame) -> DataFrame:
     return _fold(work)
 
 
-def _latest_per_target(steps: DataFrame) -> DataFrame:
+def _latest_per_target(steps: DataFrame, payload: tuple[str, ...] = _PAYLOAD) -> DataFrame:
     """Keep, per slice of a document, its last whole write and the last update per action and path."""
     actions = [
         F.transform(F.ifnull(paths, F.array()), lambda path: F.concat(F.lit(sign), path))
         for sign, paths in (("+", "assigned"), ("-", "removed"))
     ]
     targets = F.when(F.col("is_update"), F.concat(*actions)).otherwise(F.array(F.lit("")))
-    aimed = steps.select("doc_key", "_slice", F.explode(targets).alias("target"), *_PAYLOAD)
-    latest = aimed.groupBy("doc_key", "_slice", "target").agg(F.max(F.struct(*_PAYLOAD)).alias("step"))
+    aimed = steps.select("doc_key", "_slice", F.explode(targets).alias("target"), *payload)
+    latest = aimed.groupBy("doc_key", "_slice", "target").agg(F.max(F.struct(*payload)).alias("step"))
     return latest.select("doc_key", "_slice", "target", "step.*")
 
 

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbridge.features.table import build_feature_table
+from reelbridge.features.table import FEATURE_COLUMNS, store_through_csv
 from reelbridge.features.view import TrainingView, define_view
+from reelbridge.operators.documents import combinations, parse, typed_fields
 from reelbridge.operators.joins import lookup_join
 from reelbridge.ratings.fitting import fit_model
 from reelbridge.ratings.registry import ModelRegistry
 from reelbridge.ratings.requests import REQUEST_FEATURES
 from reelbridge.ratings.scoring import score_requests
+from reelbridge.schemas import ARRAY_FIELDS, DETAIL_FIELDS, TITLE
 from reelbridge.sources.files import read_json_lines
+from reelbridge.sources.scratch import materialize
 from reelbridge.sources.tables import Table
 from reelbridge.sources.workspace import Workspace
-from reelbridge.sync.load import initial_load
+from reelbridge.sync.flatten import flatten_parsed_snapshot
+from reelbridge.sync.load import store_snapshot
 
 MODEL_NAME = "ratings"
 
@@ -23,14 +27,21 @@ def registry_of(workspace: Workspace) -> ModelRegistry:
     return ModelRegistry(workspace.spark, workspace.folder("models"))
 
 
+def movies_with_features(docs: DataFrame) -> DataFrame:
+    """Parse each `doc` once, into the columns of `flatten_snapshot` and its `features`, not yet unwound."""
+    fields = typed_fields(parse(docs, "doc"), ARRAY_FIELDS, (TITLE, *DETAIL_FIELDS), [*docs.columns, "parsed"])
+    return flatten_parsed_snapshot(fields.select(*docs.columns, "parsed", F.struct(*FEATURE_COLUMNS).alias("features")))
+
+
 def learn_from_documents(dump_folder: str, locations: Table, requests: DataFrame, workspace: Workspace) -> DataFrame:
     """Load movies and features, define the view, save a model, and answer the requests with it.
 
     Each answer shows in `director_rows` how many training rows back its director.
     """
     movies, features, registry = workspace.table("movies"), workspace.table("features"), registry_of(workspace)
-    initial_load(dump_folder, movies)
-    build_feature_table(read_json_lines(workspace.spark, dump_folder), workspace.folder("exports"), features)
+    documents = materialize(movies_with_features(read_json_lines(workspace.spark, dump_folder)))
+    store_snapshot(documents, movies)
+    store_through_csv(combinations(documents.select("features.*"), ARRAY_FIELDS), workspace.folder("exports"), features)
     define_view(f"{workspace.database}.training_view", movies, locations, features)
     factors = TrainingView(movies.read(), locations.read(), features.read()).factors()
     registry.save(MODEL_NAME, fit_model(factors))

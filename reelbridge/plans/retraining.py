@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelbridge.features.view import TrainingView
-from reelbridge.operators.documents import objects, unwind
-from reelbridge.operators.joins import lookup_join, stack
-from reelbridge.plans.learning import MODEL_NAME, registry_of
+from reelbridge.operators.documents import combinations
+from reelbridge.operators.joins import stack
+from reelbridge.plans.learning import MODEL_NAME, movies_with_features, registry_of
 from reelbridge.ratings.errors import NOT_HELD_OUT, error_report
-from reelbridge.ratings.fitting import Recipe, fit_model, penalties_for
-from reelbridge.schemas import ARRAY_FIELDS, CHANGE_EVENTS, IMDB_RATING, PREDICT_REQUESTS, TITLE
+from reelbridge.ratings.fitting import Recipe, fit_model
+from reelbridge.schemas import ARRAY_FIELDS, CHANGE_EVENTS, PREDICT_REQUESTS
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.versioned import Batch, by_hash
 from reelbridge.sources.workspace import Workspace
@@ -22,7 +22,7 @@ from reelbridge.streaming.scoring import answer_requests
 
 _log = logging.getLogger(__name__)
 
-_CREDITS = "doc_key string, title string, cast_member string, director string, imdb_rating double"
+_CREDITS = "doc_key string, is_movie boolean, title string, cast_member string, director string, imdb_rating double"
 _DECISIONS = "feed_batch bigint, live_version int, live_rmse double, candidate_rmse double, promoted boolean"
 
 
@@ -37,7 +37,7 @@ class Retraining:
         self._locations, self._workspace, self._min_gain = locations, workspace, min_gain
         self._changes = ChangeLog.from_dump(docs, workspace.versioned("training_log"))
         self.credits = workspace.versioned("credits").ensure(
-            _CREDITS, by_hash(workspace.spark, "doc_key"), _credits_of(self._changes.dumped())
+            _CREDITS, by_hash(workspace.spark, "doc_key"), _credits_of(self._changes.dumped()), key=["doc_key"]
         )
         self.registry = registry_of(workspace)
         self.decisions = workspace.table("retraining_decisions").ensure(_DECISIONS)
@@ -48,11 +48,9 @@ class Retraining:
     def start_training(self, feed: Landing, every: str | None = None) -> StreamingQuery:
         """Refresh the changed documents' credits and try a new model, `every` interval that brought changes."""
 
-        def replaced(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stack(lookup_join(stored, changed, "doc_key", "left_anti"), _credits_of(changed))
-
         def retrain(events: DataFrame, batch: Batch) -> None:
-            self.credits.merge(self._changes.record(events, batch), replaced, batch)
+            changed = self._changes.record(events, batch)
+            self.credits.upsert(_credits_of(changed), changed, batch)
             self._challenge(batch)
 
         return start_batches(feed.stream(), self._workspace.checkpoint("training"), retrain, every)
@@ -85,10 +83,14 @@ class Retraining:
             feed.deliver(during(events, "landed_at", period), once=f"period-{period}")
             self.start_training(feed).awaitTermination()
 
-    def _challenge(self, batch: Batch) -> None:
+    def view(self) -> TrainingView:
+        """Return the rows that the learning runbook would train on, given the collection as it is now."""
         credits = self.credits.read()
-        factors = TrainingView(credits.select("doc_key", "title").distinct(), self._locations, credits).factors()
-        models = {"candidate": fit_model(factors, Recipe(penalties_for(), NOT_HELD_OUT))}
+        return TrainingView(credits.where("is_movie"), self._locations, credits.where("NOT is_movie"))
+
+    def _challenge(self, batch: Batch) -> None:
+        factors = self.view().factors()
+        models = {"candidate": fit_model(factors, Recipe(titles=NOT_HELD_OUT))}
         if live_version := self.registry.latest(MODEL_NAME):
             models["live"] = self.registry.load(MODEL_NAME, live_version)
         report = error_report(factors, models)
@@ -96,12 +98,16 @@ class Retraining:
         promoted = not live_version or (candidate is not None and candidate < live - self._min_gain)
         _log.info("candidate error %s against %s of version %s; promoted: %s", candidate, live, live_version, promoted)
         decision = map(F.lit, (batch.number, live_version or None, live, candidate, promoted))
-        row = credits.sparkSession.range(1, numPartitions=1).select(*decision).toDF(*self.decisions.read().columns)
-        self.decisions.append(row, batch.token)
+        row = self._workspace.spark.range(1, numPartitions=1).select(*decision)
+        self.decisions.append(row.toDF(*self.decisions.read().columns), batch.token)
         if promoted:
             self.registry.save(MODEL_NAME, models["candidate"], report["candidate"])
 
 
 def _credits_of(docs: DataFrame) -> DataFrame:
-    """Give each document one row per cast member and director."""
-    return unwind(objects(docs), ARRAY_FIELDS[:2], (TITLE, IMDB_RATING), keep=["doc_key"])
+    """Give each document its feature rows, and one row that `is_movie` if the snapshot load accepts it."""
+    kinds = F.array(F.lit(False), F.when(F.col("reason").isNull(), True))
+    rows = movies_with_features(docs).select("doc_key", "features.*", F.explode(kinds).alias("is_movie"))
+    once = {f.column: F.expr(f"if(is_movie, array(string(NULL)), {f.column})") for f in ARRAY_FIELDS}
+    unwound = combinations(rows.where("is_movie IS NOT NULL").withColumns(once), ARRAY_FIELDS)
+    return unwound.select("doc_key", "is_movie", "title", "cast_member", "director", "imdb_rating")

@@ -1,71 +1,147 @@
 """The sync runbooks. Each can be run again on its workspace to resume, or to catch up with the feed."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from reelbridge.functions.scalars import utc_date
 from reelbridge.insights.counts import store_insights
-from reelbridge.operators.joins import lookup_join
+from reelbridge.operators.joins import lookup_join, stack
+from reelbridge.schemas import CHANGE_EVENTS
 from reelbridge.sources.channels import Landing, Topic
-from reelbridge.sources.files import write_json_lines
-from reelbridge.sources.storage import Location, unique_name
+from reelbridge.sources.scratch import scratch_folder
+from reelbridge.sources.storage import Location, VersionLog
 from reelbridge.sources.tables import Table
-from reelbridge.sources.workspace import Workspace
+from reelbridge.sources.workspace import Run, Workspace
 from reelbridge.streaming.forward import ingest_changes, relay_changes
 from reelbridge.streaming.patches import apply_patches
-from reelbridge.sync.audits import lookup_one
+from reelbridge.streaming.runner import drain
 from reelbridge.sync.flatten import flatten_messages
-from reelbridge.sync.load import initial_load
+from reelbridge.sync.load import Dump, initial_load
 from reelbridge.writeback.collection import Collection
-from reelbridge.writeback.messages import publish_insights
+from reelbridge.writeback.messages import decode_insights, publish_insights
+
+_DAILY_PROGRESS = (
+    "landed_day date, n_landed bigint, n_relayed bigint, n_appended bigint, n_rejected bigint, table_rows bigint, "
+    "n_new_titles bigint"
+)
 
 
 class SyncCheckError(RuntimeError):
     """A published movie cannot be found in the warehouse."""
 
 
-def forward_sync(dump_folder: str, feed: Landing, workspace: Workspace) -> Table:
+def forward_sync(dump: Dump, feed: Landing, workspace: Workspace) -> Table:
     """Load the dump into `movies`, then carry the feed through a topic into the same table."""
-    movies, topic = workspace.table("movies"), workspace.topic("movies")
-    # A second load would wipe the rows that the streams have appended and will not append again.
-    if not _snapshot_receipt(workspace).exists():
-        initial_load(dump_folder, movies)
-        _snapshot_receipt(workspace).create_text(dump_folder)
-    relay_changes(feed, topic, workspace.checkpoint("relay")).awaitTermination()
-    ingest_changes(topic, movies, workspace.checkpoint("ingest")).awaitTermination()
-    check_arrival(topic, movies)
+    movies, topic = _loaded_movies(dump, workspace), workspace.topic("movies")
+    with workspace.run("forward_sync") as run:
+        relay_changes(feed, topic, workspace.checkpoint("relay")).awaitTermination()
+        ingest_changes(topic, movies, workspace.checkpoint("ingest")).awaitTermination()
+        check_arrival(topic, movies, run.started)
     return movies
 
 
-def check_arrival(topic: Topic, movies: Table) -> None:
-    """Fail unless the title of an accepted message can be looked up in the table."""
-    message = flatten_messages(topic.read()).where("reason IS NULL").select("title").first()
-    if message and lookup_one(movies.read(), "title", message.title).isEmpty():
-        raise SyncCheckError(f"{message.title!r} was published but is not in {movies.name}")
+@contextmanager
+def running_sync(dump: Dump, feed: Landing, workspace: Workspace, every: str) -> Iterator[list[StreamingQuery]]:
+    """Like `forward_sync`, but keep the relay and the ingest running until the block ends."""
+    movies, topic = _loaded_movies(dump, workspace), workspace.topic("movies")
+    with ExitStack() as started:
+        relay = relay_changes(feed, topic, workspace.checkpoint("relay"), every)
+        started.callback(relay.stop)
+        ingest = ingest_changes(topic, movies, workspace.checkpoint("ingest"), every)
+        started.callback(ingest.stop)
+        yield [relay, ingest]
+
+
+def replay_days(dump: Dump, events: DataFrame, workspace: Workspace) -> DataFrame:
+    """Feed recorded events to a running sync, one day of landing at a time, and report what each day added.
+
+    The figures are differences between the stores' sizes, which are logged after the load and after each day.
+    """
+    spark, feed = workspace.spark, workspace.landing("replayed_feed", CHANGE_EVENTS)
+    by_day, log = scratch_folder(spark), VersionLog(spark, workspace.folder("daily_sizes"))
+    events.withColumn("day", utc_date(F.col("landed_at"))).write.partitionBy("day").parquet(by_day)
+    with running_sync(dump, feed, workspace, "100 milliseconds") as queries:
+        if not log.latest():
+            log.commit(1, {"day": "", **_store_sizes(feed, workspace)})
+        for name in Location(spark, by_day).visible_names():
+            if (day := name.removeprefix("day=")) > log.read(log.latest())["day"]:
+                feed.deliver(spark.read.schema(CHANGE_EVENTS).parquet(f"{by_day}/{name}").hint("rebalance"), once=day)
+                drain(*queries)
+                log.commit(log.latest() + 1, {"day": day, **_store_sizes(feed, workspace)})
+
+    def added(before: dict, after: dict) -> tuple:
+        counts = [after[store] - before[store] for store in ("feed", "topic", "table", "quarantine")]
+        return date.fromisoformat(after["day"]), *counts, after["table"], after["titles"] - before["titles"]
+
+    sizes = map(log.read, range(1, log.latest() + 1))
+    return spark.createDataFrame([added(*pair) for pair in pairwise(sizes)], _DAILY_PROGRESS)
 
 
-def reverse_sync(insights: Table, collection: Collection, workspace: Workspace, edition: str = "first") -> DataFrame:
+def check_arrival(topic: Topic, movies: Table, since: int = 0) -> None:
+    """Fail unless the table has the title of every accepted message published from `since` (epoch microseconds) on."""
+    titles = flatten_messages(topic.read(since)).where("reason IS NULL").select("title").distinct()
+    if missing := titles.join(movies.read().select("title").distinct(), "title", "left_anti").first():
+        raise SyncCheckError(f"{missing.title!r} was published but is not in {movies.name}")
+
+
+def reverse_sync(insights: Table, collection: Collection, workspace: Workspace, log: Table | None = None) -> DataFrame:
     """Carry the insights through a topic into the collection; return the documents that have `numLoc`.
 
-    Each `edition` of the table is published once, so name a new one after changing the table.
+    Every call publishes the whole table anew, except that a call after an interrupted one only finishes that.
+    The `log` gets a row for each document that the run matched, with its count before and after.
     """
     topic = workspace.topic("insights")
-    publish_insights(insights, topic, workspace.table("insight_rejects"), once=edition)
-    apply_patches(topic, collection, workspace.table("patch_rejects"), workspace.checkpoint("patch")).awaitTermination()
-    return collection.having("numLoc")
+    with workspace.run("reverse_sync", collection_version=collection.table.version()) as run:
+        publish_insights(insights, topic, workspace.table("insight_rejects"), once=run.token)
+        rejects = workspace.table("patch_rejects")
+        apply_patches(topic, collection, rejects, workspace.checkpoint("patch")).awaitTermination()
+        if log:
+            log.append(_matched_documents(run, topic, collection), run.token, create=True)
+    return collection.counted()
 
 
 def round_trip_sync(docs: DataFrame, feed: Landing, locations: Table, workspace: Workspace) -> DataFrame:
     """Sync forward, store the insights and sync back; add to each document its title's `insight_rows`."""
     collection = Collection.from_dump(docs, workspace.versioned("collection"))
-    dump_folder = workspace.folder(f"dumps/{unique_name()}")
-    if not _snapshot_receipt(workspace).exists():
-        write_json_lines(docs, dump_folder)
     insights = workspace.table("insights")
-    stored = store_insights(forward_sync(dump_folder, feed, workspace), locations, insights)
+    stored = store_insights(forward_sync(docs, feed, workspace), locations, insights)
     counts = stored.groupBy("title").agg(F.count("*").alias("insight_rows"))
     counted = lookup_join(reverse_sync(insights, collection, workspace), counts, "title", "left")
     return counted.select("doc_no", "title", "numLoc", F.zeroifnull("insight_rows").alias("insight_rows"))
 
 
-def _snapshot_receipt(workspace: Workspace) -> Location:
-    return Location(workspace.spark, workspace.checkpoint("snapshot_loaded"))
+def _loaded_movies(dump: Dump, workspace: Workspace) -> Table:
+    movies, receipt = workspace.table("movies"), Location(workspace.spark, workspace.checkpoint("snapshot_loaded"))
+    # A second load would wipe the rows that the streams have appended and will not append again.
+    if not receipt.exists():
+        initial_load(dump, movies)
+        receipt.create_text(movies.name)
+    return movies
+
+
+def _store_sizes(feed: Landing, workspace: Workspace) -> dict[str, int]:
+    movies = workspace.table("movies")
+    stores = {
+        "feed": feed.read(),
+        "topic": workspace.topic("movies").read(),
+        "table": movies.read(),
+        "titles": movies.read().select("title").dropna().distinct(),
+    }
+    if (quarantine := movies.companion("message_rejects")).exists():
+        stores["quarantine"] = quarantine.read()
+    marks = stack(*[rows.select(F.lit(name).alias("store")) for name, rows in stores.items()])
+    return dict.fromkeys([*stores, "quarantine"], 0) | dict(marks.groupBy("store").count().collect())
+
+
+def _matched_documents(run: Run, topic: Topic, collection: Collection) -> DataFrame:
+    messages = decode_insights(topic.read(run.started)).groupBy("title").agg(F.count("*").alias("n_messages"))
+    before = collection.read(run.notes["collection_version"]).selectExpr("doc_no", "numLoc AS old_numloc")
+    matched = lookup_join(collection.read(), messages, "title").join(before, "doc_no")
+    counts = "old_numloc", "numLoc", "NOT old_numloc <=> numLoc AS modified"
+    return matched.selectExpr(f"{run.number} AS run_no", "doc_no", "title", "n_messages", *counts)

@@ -2,8 +2,10 @@
 
     feed --capture--> collection, movie changes --upkeep--> insights, topic --write-back--> collection
 
-The circle is cut at the capture, which drops the updates that only set `numLoc`. Any other change rebuilds
-its document and travels the whole way, so the collection and the insights agree whenever the streams rest.
+Like any document store, the collection reports the write-back's updates as change events, and the capture reads
+them along with the feed. The circle is cut there, by dropping the updates that only set `numLoc`. Any other
+change rebuilds its document and travels the whole way. The write-back never removes a count, so a document
+that brought one along for a title without shoots stays out of sync, and `status` says so.
 """
 
 import threading
@@ -16,14 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelbridge.operators.documents import parse, parse_payload, set_field, typed
 from reelbridge.operators.joins import lookup_join, stack
-from reelbridge.schemas import INSIGHT_MOVIE_ID, NUM_LOC, PLOT, TITLE
+from reelbridge.schemas import CHANGE_EVENTS, INSIGHT_COLUMNS, INSIGHT_MOVIE_ID, NUM_LOC, PLOT, TITLE
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.scratch import materialize
 from reelbridge.sources.versioned import Batch, by_hash
 from reelbridge.sources.workspace import Workspace
 from reelbridge.streaming.change_log import ChangeLog
 from reelbridge.streaming.insights import COUNTS, INSIGHTS, add_counts
-from reelbridge.streaming.runner import start_batches
+from reelbridge.streaming.runner import drain, start_batches
 from reelbridge.sync.events import without_echoes
 from reelbridge.writeback.messages import encode_insights
 
@@ -38,16 +40,19 @@ class TwoWaySync:
         spark = workspace.spark
         self._feed, self._locations, self._workspace = feed, locations, workspace
         self._log = ChangeLog.from_dump(docs, workspace.versioned("change_log"))
-        self._movie_changes = Landing(spark, workspace.folder("movie_changes"), _MOVIE_CHANGES)
-        self._counts = workspace.versioned("shoot_counts").ensure(COUNTS, by_hash(spark, "title"))
+        self._movie_changes = workspace.landing("movie_changes", _MOVIE_CHANGES)
+        by_title = by_hash(spark, "title")
+        self._counts = workspace.versioned("shoot_counts").ensure(COUNTS, by_title, key=["title"])
         # Capture and write-back take turns at the collection, which allows one writer at a time.
         self._collection_lock = threading.Lock()
         self.topic = workspace.topic("insights")
-        self.insights = workspace.versioned("insights").ensure(INSIGHTS, by_hash(spark, "movie_id"))
+        self.insights = workspace.versioned("insights").ensure(INSIGHTS, by_title, key=["title", "movie_id"])
+        self.echoes = workspace.landing("echoes", CHANGE_EVENTS)
 
         dumped = _described(self._log.dumped())
         unwritten = dumped.selectExpr("doc_key", "title", "doc", "double(NULL) AS written")
-        self.collection = workspace.versioned("documents").ensure(_DOCUMENTS, by_hash(spark, "doc_key"), unwritten)
+        self.collection = workspace.versioned("documents")
+        self.collection.ensure(_DOCUMENTS, by_hash(spark, "doc_key"), unwritten, key=["doc_key"])
         self._movie_changes.deliver(_as_movie_changes(dumped, revision=-1), once="dump")
 
     @contextmanager
@@ -55,7 +60,7 @@ class TwoWaySync:
         """Run the streams, which are listed from upstream to downstream, until the block ends."""
         arrivals = stack(self._movie_changes.stream(), self._locations.stream().select("title"))
         stages = (
-            ("capture", without_echoes(self._feed.stream()), self._capture),
+            ("capture", without_echoes(stack(self._feed.stream(), self.echoes.stream())), self._capture),
             ("upkeep", arrivals, self._keep_insights),
             ("write_back", self.topic.stream(), self._write_back),
         )
@@ -67,19 +72,16 @@ class TwoWaySync:
             yield queries
 
     def catch_up(self) -> None:
-        """Run the streams until everything that has arrived has passed through all three."""
+        """Run the streams until everything that has arrived has passed through all three, and its echo too."""
         with self.running("100 milliseconds") as queries:
-            for query in queries:
-                # The first wait may end on a listing that began before the stream upstream had finished.
-                query.processAllAvailable()
-                query.processAllAvailable()
+            drain(*queries, *queries)
 
     def status(self) -> DataFrame:
         """Show each document's `numLoc` beside the warehouse's, and whether the two sides agree."""
         documents = parse(self.collection.read(), "doc").select("doc_key", "title", *typed(PLOT, NUM_LOC), "doc")
         insights = self.insights.read().selectExpr("movie_id AS doc_key", "struct(title, plot, numLoc) AS insight")
         in_sync = """doc IS NOT NULL AND insight IS NOT NULL AND title <=> insight.title AND plot <=> insight.plot
-                     AND (insight.numLoc IS NULL OR numLoc <=> insight.numLoc) AS in_sync"""
+                     AND numLoc <=> insight.numLoc AS in_sync"""
         return documents.join(insights, "doc_key", "full").selectExpr(
             "doc_key", "title", "numLoc", "insight.numLoc AS warehouse_numloc", in_sync, "doc"
         )
@@ -88,49 +90,56 @@ class TwoWaySync:
         def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
             # A rebuilt document keeps the count written back to it for as long as it keeps its title.
             rebuilt = changes.where("doc IS NOT NULL").join(stored.drop("doc"), ["doc_key", "title"], "left")
-            restored = set_field(rebuilt, "numLoc", F.col("written")).select(*stored.columns)
-            return stack(stored.join(changes, "doc_key", "left_anti"), restored)
+            return set_field(rebuilt, "numLoc", F.col("written")).select(*stored.columns)
 
+        # Even an empty file would start a batch downstream, and so go round for ever.
+        if events.isEmpty():
+            return
         changed = _described(self._log.record(events, batch))
+        # Insights are found by title, so a renamed movie is also reported as gone from its old one.
+        old = self.collection.matching(changed, ["doc_key"]).select("doc_key", "title")
+        renamed = old.subtract(changed.select(*old.columns))
+        self._movie_changes.deliver(_as_movie_changes(stack(changed, renamed), batch.number), batch.token)
         with self._collection_lock:
             self.collection.merge(changed, replaced, batch)
-        self._movie_changes.deliver(_as_movie_changes(changed, batch.number), batch.token)
 
     def _keep_insights(self, arrivals: DataFrame, batch: Batch) -> None:
-        def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            current = changes.where("NOT deleted").select(*stored.columns)
-            return stack(stored.join(changes, "movie_id", "left_anti"), current)
-
         arrived = materialize(arrivals.groupBy(*arrivals.columns).count())
         shoots = arrived.where("movie_id IS NULL").selectExpr("title", "count AS numLoc")
         changes = arrived.where("movie_id IS NOT NULL")
         if not shoots.isEmpty():
             add_counts(self._counts, shoots, batch)
-            recounted = lookup_join(self.insights.read(), shoots, "title", "left_semi")
+            recounted = self.insights.matching(shoots, ["title"])
             changes = stack(changes, recounted.selectExpr("movie_id", "false AS deleted", "title", "plot"))
-        newest = F.max(F.struct("revision", "deleted", "title", "plot")).alias("movie")
-        movies = changes.groupBy("movie_id").agg(newest).select("movie_id", "movie.*")
+        newest = F.max(F.struct("revision", "deleted", "plot")).alias("movie")
+        movies = changes.groupBy("title", "movie_id").agg(newest).select("title", "movie_id", "movie.*")
         counts = self._counts.read(self._counts.partitions_of(arrived))
         counted = materialize(lookup_join(movies, counts, "title", "left"))
-        self.topic.publish(encode_insights(counted.where("numLoc IS NOT NULL")), batch.token)
-        self.insights.merge(counted, replaced, batch)
+        current = counted.where("NOT deleted").select(*INSIGHT_COLUMNS)
+        self.topic.publish(encode_insights(current.where("numLoc IS NOT NULL")), batch.token)
+        self.insights.upsert(current, counted, batch)
 
     def _write_back(self, messages: DataFrame, batch: Batch) -> None:
-        def patched(stored: DataFrame, offers: DataFrame) -> DataFrame:
-            # Shoots are only ever added, so of a title's counts the greatest is the newest.
-            matched = stored.join(offers, ["doc_key", "title"], "left")
-            edited = set_field(matched, "numLoc", F.expr("if(written IS NULL OR offer > written, offer, NULL)"))
-            return edited.withColumn("written", F.greatest("written", "offer")).drop("offer")
-
         sent = parse_payload(messages).select(*typed(INSIGHT_MOVIE_ID, TITLE, NUM_LOC))
+        # Shoots are only ever added, so of a title's counts the greatest is the newest.
         offers = sent.groupBy(F.col("movie_id").alias("doc_key"), "title").agg(F.max("numLoc").alias("offer"))
+        offers = materialize(offers)
         with self._collection_lock:
-            self.collection.merge(offers, patched, batch)
+            matched = self.collection.matching(offers, ["doc_key"]).join(offers, ["doc_key", "title"])
+            raised = matched.where("written IS NULL OR offer > written").withColumn("written", F.col("offer"))
+            patched = materialize(set_field(raised, "numLoc", F.col("written")).drop("offer"))
+            self.echoes.deliver(_as_update_events(patched), batch.token)
+            self.collection.upsert(patched, patched, batch)
 
 
 def _described(docs: DataFrame) -> DataFrame:
     return parse(docs, "doc").select("doc_key", *typed(TITLE, PLOT), "doc")
 
 
+def _as_update_events(patched: DataFrame) -> DataFrame:
+    description = "named_struct('updated_fields', to_json(named_struct('numLoc', written))) AS update_description"
+    return patched.selectExpr("'update' AS operation_type", "doc_key", "now() AS cluster_time", description)
+
+
 def _as_movie_changes(docs: DataFrame, revision: int) -> DataFrame:
     return docs.selectExpr("doc_key AS movie_id", f"{revision}L AS revision", "doc IS NULL AS deleted", "title", "plot")

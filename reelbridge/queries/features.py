@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbridge.features import credits, table, view_statistics
+from reelbridge.features import credits, nesting, table, view_statistics
 from reelbridge.features.view import VIEW_DATASETS, TrainingView, define_view, store_training_dataset
 from reelbridge.sources.workspace import DataFolder, Workspace
 
@@ -19,6 +19,12 @@ def stale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.stale_features(data.read("movie_docs"), data.read("movies_full"))
 
 
+def nest_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the feature table back into one nested document per movie."""
+    features = DataFolder(spark, data_dir).read("movies_full")
+    return nesting.nest_features(features, Workspace.scratch(spark).folder("collection"))
+
+
 def import_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import exported CSV records, setting aside headers and damaged ones."""
     records = DataFolder(spark, data_dir).read("export_records")

@@ -8,6 +8,7 @@ from reelbridge.plans.retraining import Retraining
 from reelbridge.ratings import requests, scoring, training
 from reelbridge.ratings.backtest import backtest
 from reelbridge.ratings.fitting import fit_model
+from reelbridge.ratings.monitoring import monitor_model
 from reelbridge.ratings.registry import ModelRegistry
 from reelbridge.ratings.ridge import additive_effects
 from reelbridge.sources.workspace import DataFolder, Workspace
@@ -43,6 +44,13 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.read().drop("requested_at", "model_version")
 
 
+def monitor_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the rated movies of the change feed with a saved model, beside their real ratings."""
+    data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
+    inputs = data.read("change_events"), data.read("film_locations")
+    return monitor_model(_registry_with_model(data_dir, work), MODEL_NAME, *inputs, work.table("feed_scores"))
+
+
 def rating_model_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole learning runbook, from the dump to answered requests."""
     data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)

@@ -7,7 +7,7 @@ from reelbridge.plans import sync as runbooks
 from reelbridge.schemas import DETAIL_FIELDS, MOVIE_ID, TITLE
 from reelbridge.sources.workspace import DataFolder, Workspace
 from reelbridge.streaming import archive, forward, upserts
-from reelbridge.sync import audits, flatten, history, load
+from reelbridge.sync import audits, flatten, history, load, purge
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,13 @@ def forward_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return runbooks.forward_sync(data.dump(work), data.landing("change_events"), work).read()
 
 
+def keep_sync_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave the sync running while the feed lands day by day, and report how far it has followed."""
+    data = DataFolder(spark, data_dir)
+    events = data.read("change_events", spread=False)
+    return runbooks.replay_days(data.read("movie_docs"), events, Workspace.scratch(spark))
+
+
 def stream_upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the movie table as upserts and deletes."""
     data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
@@ -143,3 +150,11 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     current = history.current_documents(data.read("movie_docs"), data.read("change_events"))
     return audits.repair(current, data.copy("warehouse_movies", Workspace.scratch(spark)))
+
+
+def purge_deleted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the deleted movies from every table and topic, counting the rows that each loses."""
+    data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
+    names = "warehouse_movies", "stored_insights", "movies_full", "movie_messages", "insight_messages"
+    stores = purge.Stores(*[data.copy(name, work) for name in names])
+    return purge.purge_deleted(data.read("change_events"), stores, work)

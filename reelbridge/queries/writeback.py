@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelbridge.insights.counts import movie_insights, shoot_counts
 from reelbridge.plans import sync as runbooks
 from reelbridge.plans.two_way import TwoWaySync
 from reelbridge.schemas import CHANGE_EVENTS
@@ -46,6 +47,16 @@ def reverse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_no", "title", "numLoc", "patched")
 
 
+def repeat_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the insights back before and after recounting them, and log what each run did to each document."""
+    data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)
+    insights, collection, log = data.copy("stored_insights", work), _collection(data, work), work.table("patch_log")
+    runbooks.reverse_sync(insights, collection, work, log)
+    insights.replace(movie_insights(data.read("warehouse_movies"), shoot_counts(data.read("film_locations"))))
+    runbooks.reverse_sync(insights, collection, work, log)
+    return log.read()
+
+
 def round_trip_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sync: load, change capture, insights, write-back and the existence check."""
     data, work = DataFolder(spark, data_dir), Workspace.scratch(spark)

@@ -1,7 +1,5 @@
 """Testing the rating model on titles newer than those it was fitted to."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ def backtest(view: TrainingView, first_tested_year: int) -> DataFrame:
     """Report the errors on titles with a row from that year or later, split by which features were seen."""
     factors = view.factors([*MODEL_FEATURES, "year"])
     tested = materialize(factors.credits.where(F.col("year") >= first_tested_year).select("title").distinct())
-    model = fit_model(replace(factors, credits=lookup_join(factors.credits, tested, "title", "left_anti")))
+    model = fit_model(factors.without(tested))
     tested = tested.where(F.lit(model.row_mean is not None))
     shoots, credits = (
         model.with_effects(lookup_join(factor, tested, "title", "left_semi"))

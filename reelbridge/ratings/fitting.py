@@ -9,91 +9,68 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbridge.features.view import LOCATION, MODEL_FEATURES, Factors
 from reelbridge.functions.scalars import weighted_mean
 from reelbridge.operators.joins import lookup_join, stack
+from reelbridge.ratings.blending import blended_effects
 from reelbridge.ratings.model import EFFECTS, RatingModel, once_per_model, per_model
 from reelbridge.sources.scratch import materialize, no_rows
 
 # The weight, in titles, that is shared out by view rows.
 ROW_WEIGHT = 100
 
-# Titles' worth of evidence at which a value earns half its mean residual. Directors explain most of a
-# rating and locations least; other features get 1.
-_PENALTIES = {"director": 0.5, "cast_member": 1.0, LOCATION: 5.0}
-
-_COEFFICIENTS_PER_TITLE = 16
-_MAX_COEFFICIENTS = 1 << 22
-
-
-def penalties_for(features: Sequence[str] = MODEL_FEATURES, strength: float = 1.0) -> dict[str, float]:
-    """Return the usual penalty of each feature, times `strength`."""
-    return {name: strength * _PENALTIES.get(name, 1.0) for name in features}
-
 
 @dataclass(frozen=True)
 class Recipe:
     """How to fit one model to the titles that meet the SQL condition `titles`.
 
-    `stagewise` ridge-fits each feature in turn, the location last, to what the earlier ones left
-    unexplained. `averaged` fits each feature alone and averages their predictions.
+    Without a `penalty` the model is `blended`: it learns from those titles how far to shrink each feature.
+    With one it is `stagewise`: each feature in turn, the location last, is ridge-fitted to what is still unexplained.
     """
 
-    penalties: Mapping[str, float]
+    features: Sequence[str] = MODEL_FEATURES
     titles: str = "true"
-    kind: str = "stagewise"
+    penalty: float | None = None
 
     def __post_init__(self) -> None:
-        if self.kind not in ("stagewise", "averaged"):
-            raise ValueError(f"unknown kind of model: {self.kind}")
-        if not self.penalties:
+        if not self.features:
             raise ValueError("a model needs at least one feature")
 
+    @property
+    def kind(self) -> str:
+        return "blended" if self.penalty is None else "stagewise"
+
 
 class _Totals(NamedTuple):
     """The size and the means of the rows that a model is fitted to; without rows it predicts 0."""
 
-    titles: float = 0.0
     view_rows: float = 0.0
     intercept: float = 0.0
     row_mean: float | None = None
 
 
-def fit_model(factors: Factors, recipe: Recipe | None = None) -> RatingModel:
+def fit_model(factors: Factors, recipe: Recipe = Recipe()) -> RatingModel:
     """Fit one model; by default the usual one, to all titles."""
-    return fit_models(factors, {"only": recipe or Recipe(penalties_for())})["only"]
+    return fit_models(factors, {"only": recipe})["only"]
 
 
 def fit_models(factors: Factors, recipes: Mapping[str, Recipe]) -> dict[str, RatingModel]:
-    """Fit several named models, such as folds or candidates, in the same few shuffles."""
-    rows, totals = _centred_credits(factors, {name: recipe.titles for name, recipe in recipes.items()})
-    passed_on = per_model({name: float(recipe.kind == "stagewise") for name, recipe in recipes.items()})
-    divisor = per_model({name: len(r.penalties) if r.kind == "averaged" else 1 for name, r in recipes.items()})
-    features = dict.fromkeys(feature for recipe in recipes.values() for feature in recipe.penalties)
-
-    stages = []
-    for feature in sorted(features, key=lambda name: name == LOCATION):
-        if feature == LOCATION:
-            rows = _onto_shoots(rows, factors)
-        penalty = per_model({name: recipe.penalties.get(feature) for name, recipe in recipes.items()})
-        effects = _shrunken_means(rows, feature, penalty)
-        stages.append(_as_effects(effects, feature))
-        rows = lookup_join(rows, effects, ["model", feature], "left")
-        rows = rows.withColumn("residual", F.col("residual") - passed_on * F.zeroifnull("effect")).drop("effect")
-
-    fitted = materialize(stack(*stages).withColumn("effect", F.col("effect") / divisor))
+    """Fit several named models, such as folds or candidates; those of one kind share the same few shuffles."""
+    totals, effects = _totals(factors, recipes), {}
+    for kind, fit in (("blended", _fit_blended), ("stagewise", _fit_stagewise)):
+        if alike := {name: recipe for name, recipe in recipes.items() if recipe.kind == kind}:
+            effects[kind] = fit(factors, alike, totals)
     return {
         name: RatingModel(
-            features=tuple(recipe.penalties),
+            features=tuple(recipe.features),
             intercept=totals[name].intercept,
             row_mean=totals[name].row_mean,
-            effects=fitted.where(F.col("model") == name).drop("model"),
-            settings=asdict(recipe),
+            effects=effects[recipe.kind].where(F.col("model") == name).drop("model"),
+            titles=factors.titles.where(recipe.titles).select("title"),
+            settings={"kind": recipe.kind, **asdict(recipe)},
         )
         for name, recipe in recipes.items()
     }
@@ -101,77 +78,68 @@ def fit_models(factors: Factors, recipes: Mapping[str, Recipe]) -> dict[str, Rat
 
 def constant_model(spark: SparkSession, row_mean: float | None) -> RatingModel:
     """Return the baseline, which predicts the fitted rows' mean for everything."""
-    return RatingModel((), row_mean or 0.0, row_mean, no_rows(spark, EFFECTS), {"kind": "mean"})
+    nothing = no_rows(spark, EFFECTS), no_rows(spark, "title string")
+    return RatingModel((), row_mean or 0.0, row_mean, *nothing, {"kind": "mean"})
 
 
-def fit_hashed_linear(factors: Factors, titles: str = "true", penalty: float = 0.5) -> RatingModel:
-    """Fit director and cast member jointly with MLlib's ridge regression, then the location to the rest.
-
-    Names are hashed to a bounded number of coefficients, which is all that the solver broadcasts.
-    """
-    people = [name for name in MODEL_FEATURES if name != LOCATION]
-    credits, totals = _centred_credits(factors, {"only": titles})
-    total = totals["only"]
-    if not credits.agg(F.max("residual") - F.min("residual")).first()[0]:
-        return constant_model(credits.sparkSession, total.row_mean)
-
-    size = min(_MAX_COEFFICIENTS, _COEFFICIENTS_PER_TITLE * round(total.titles))
-
-    def hashed(rows: DataFrame, columns: list[str]) -> DataFrame:
-        return FeatureHasher(numFeatures=size, inputCols=columns, outputCol="features").transform(rows)
-
-    regression = LinearRegression(
-        labelCol="residual",
-        weightCol="weight",
-        regParam=penalty / (total.titles + ROW_WEIGHT),
-        fitIntercept=False,
-        standardization=False,
-        maxIter=15,
-        tol=1e-3,
-    ).fit(hashed(credits, people))
-    stages = []
-    for name in people:
-        alone = regression.transform(hashed(credits.select("model", name).dropna().distinct(), [name]))
-        stages.append(_as_effects(alone.withColumnRenamed("prediction", "effect"), name))
-    rest = regression.transform(hashed(credits, people)).withColumn("residual", F.expr("residual - prediction"))
-    places = _shrunken_means(_onto_shoots(rest, factors), LOCATION, F.lit(_PENALTIES[LOCATION]))
-    effects = materialize(stack(*stages, _as_effects(places, LOCATION)).drop("model"))
-    settings = {"kind": "hashed_linear", "titles": titles, "penalty": penalty, "coefficients": size}
-    return RatingModel(MODEL_FEATURES, total.intercept, total.row_mean, effects, settings)
-
-
-def _centred_credits(factors: Factors, titles: Mapping[str, str]) -> tuple[DataFrame, dict[str, _Totals]]:
-    """Give each `model` its credits, with their `weight` and their `residual` from its intercept."""
-    credits, target = once_per_model(factors.credits, titles), F.col(factors.target)
-    share, view_rows = F.col("share"), F.col("n_rows").cast("double")
-    sums = credits.groupBy("model").agg(
-        F.sum(share), F.sum(share * target), F.sum(view_rows), weighted_mean(target, view_rows)
-    )
-    totals = dict.fromkeys(titles, _Totals())
+def _totals(factors: Factors, recipes: Mapping[str, Recipe]) -> dict[str, _Totals]:
+    titles = once_per_model(factors.titles, {name: recipe.titles for name, recipe in recipes.items()})
+    mean, view_rows = F.col("title_mean"), F.col("n_rows").cast("double")
+    sums = titles.groupBy("model").agg(F.count("*"), F.sum(mean), F.sum(view_rows), weighted_mean(mean, view_rows))
+    totals = dict.fromkeys(recipes, _Totals())
     for name, n_titles, title_sum, n_rows, row_mean in sums.collect():
-        intercept = (title_sum + ROW_WEIGHT * row_mean) / (n_titles + ROW_WEIGHT)
-        totals[name] = _Totals(n_titles, n_rows, intercept, row_mean)
-    weight = share + ROW_WEIGHT * view_rows / per_model({name: t.view_rows for name, t in totals.items()})
-    residual = target - per_model({name: t.intercept for name, t in totals.items()})
-    return credits.withColumns({"weight": weight, "residual": residual}), totals
+        totals[name] = _Totals(n_rows, (title_sum + ROW_WEIGHT * row_mean) / (n_titles + ROW_WEIGHT), row_mean)
+    return totals
+
+
+def _centred(factor: DataFrame, target: str, recipes: Mapping[str, Recipe], totals: Mapping[str, _Totals]) -> DataFrame:
+    """Give each `model` its rows of a factor, with their `weight` and their `residual` from its intercept."""
+    rows = once_per_model(factor, {name: recipe.titles for name, recipe in recipes.items()})
+    row_share = F.col("n_rows") / per_model({name: totals[name].view_rows for name in recipes})
+    residual = F.col(target) - per_model({name: totals[name].intercept for name in recipes})
+    return rows.withColumns({"weight": F.col("share") + ROW_WEIGHT * row_share, "residual": residual})
+
+
+def _fit_blended(factors: Factors, recipes: Mapping[str, Recipe], totals: Mapping[str, _Totals]) -> DataFrame:
+    entries = []
+    for feature in _features_of(recipes):
+        users = {name: recipe for name, recipe in recipes.items() if feature in recipe.features}
+        if feature == LOCATION:
+            rows = _centred(factors.shoots, "title_mean", users, totals)
+        else:
+            rows = _pooled(_centred(factors.credits, factors.target, users, totals), feature)
+        entries.append(_by_value(rows, feature, "title", "share", "weight", "residual"))
+    return blended_effects(stack(*entries), {name: recipe.features for name, recipe in recipes.items()})
+
+
+def _fit_stagewise(factors: Factors, recipes: Mapping[str, Recipe], totals: Mapping[str, _Totals]) -> DataFrame:
+    rows, stages = _centred(factors.credits, factors.target, recipes, totals), []
+    for feature in _features_of(recipes):
+        if feature == LOCATION:
+            # Unhinted, Spark would broadcast the shoots, which are many but compress well, to the fewer titles.
+            titles = _pooled(rows).drop("share").hint("merge")
+            rows = lookup_join(factors.shoots, titles, "title").withColumn("weight", F.expr("weight * share"))
+        penalty = per_model({name: r.penalty if feature in r.features else None for name, r in recipes.items()})
+        shrunken = F.expr("sum(weight * residual)") / (F.sum("weight") + penalty)
+        effects = rows.where(penalty.isNotNull()).groupBy("model", feature).agg(shrunken.alias("effect"))
+        stages.append(_by_value(effects, feature, "effect"))
+        rows = lookup_join(rows, effects, ["model", feature], "left")
+        rows = rows.withColumn("residual", F.col("residual") - F.zeroifnull("effect")).drop("effect")
+    return materialize(stack(*stages))
 
 
-def _onto_shoots(credits: DataFrame, factors: Factors) -> DataFrame:
-    """Give each shoot its part of its title's weight, and the title's mean residual."""
-    titles = credits.groupBy("model", "title").agg(
-        F.sum("weight").alias("weight"), weighted_mean(F.col("residual"), F.col("weight")).alias("residual")
-    )
-    # Unhinted, Spark would broadcast the shoots, which are many but compress well, to the fewer titles.
-    return lookup_join(factors.shoots, titles.hint("merge"), "title").withColumn("weight", F.expr("weight * share"))
+def _features_of(recipes: Mapping[str, Recipe]) -> list[str]:
+    features = dict.fromkeys(feature for recipe in recipes.values() for feature in recipe.features)
+    return sorted(features, key=lambda name: name == LOCATION)
 
 
-def _shrunken_means(rows: DataFrame, feature: str, penalty: Column) -> DataFrame:
-    known = rows.where(F.col(feature).isNotNull() & penalty.isNotNull())
-    sums = known.groupBy("model", feature).agg(
-        F.sum(F.col("weight") * F.col("residual")).alias("total"), F.sum("weight").alias("weight")
-    )
-    return sums.select("model", feature, (F.col("total") / (F.col("weight") + penalty)).alias("effect"))
+def _pooled(credits: DataFrame, *own: str) -> DataFrame:
+    """Merge a title's credits that agree in the given columns."""
+    residual = weighted_mean(F.col("residual"), F.col("weight")).alias("residual")
+    sums = [F.sum(name).alias(name) for name in ("share", "weight")]
+    return credits.groupBy("model", "title", *own).agg(*sums, residual)
 
 
-def _as_effects(fitted: DataFrame, feature: str) -> DataFrame:
-    return fitted.selectExpr("model", f"'{feature}' AS feature", f"string({feature}) AS value", "effect")
+def _by_value(rows: DataFrame, feature: str, *columns: str) -> DataFrame:
+    known = rows.where(F.col(feature).isNotNull())
+    return known.selectExpr("model", f"'{feature}' AS feature", f"string({feature}) AS value", *columns)

@@ -17,12 +17,13 @@ EFFECTS = "feature string, value string, effect double"
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A fitted model. `row_mean` is the mean target of the fitted view rows, or None if there were none."""
+    """A model fitted to `titles`. `row_mean` is the mean target of their view rows, or None if there were none."""
 
     features: tuple[str, ...]
     intercept: float
     row_mean: float | None
     effects: DataFrame
+    titles: DataFrame
     settings: dict = field(default_factory=dict)
 
     def with_effects(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from reelbridge.operators.joins import stack
 from reelbridge.ratings.model import EFFECTS, RatingModel
 from reelbridge.sources.storage import VersionLog, unique_name
 
@@ -18,7 +19,8 @@ class ModelRegistry:
     def save(self, name: str, model: RatingModel, report: dict | None = None) -> int:
         """Store a model with its settings and an optional report, and return its version."""
         effects = f"effects/{unique_name()}"
-        model.effects.write.parquet(f"{self.root}/{name}/{effects}")
+        # The fitted titles are stored as the values of no feature.
+        stack(model.effects, model.titles.toDF("value")).write.parquet(f"{self.root}/{name}/{effects}")
         version = self.latest(name) + 1
         record = {
             "features": model.features,
@@ -34,9 +36,10 @@ class ModelRegistry:
     def load(self, name: str, version: int | None = None) -> RatingModel:
         """Load a version of a model; by default the live one."""
         record = self._record(name, version)
-        effects = self.spark.read.schema(EFFECTS).parquet(f"{self.root}/{name}/{record['effects']}")
+        stored = self.spark.read.schema(EFFECTS).parquet(f"{self.root}/{name}/{record['effects']}")
+        tables = stored.where("feature IS NOT NULL"), stored.where("feature IS NULL").selectExpr("value AS title")
         features = tuple(record["features"])
-        return RatingModel(features, record["intercept"], record["row_mean"], effects, record["settings"])
+        return RatingModel(features, record["intercept"], record["row_mean"], *tables, record["settings"])
 
     def report(self, name: str, version: int | None = None) -> dict:
         """Return what was reported when a version was saved."""

@@ -10,7 +10,7 @@ from reelbridge.features.view import MODEL_FEATURES, TARGET, Factors, TrainingVi
 from reelbridge.functions.scalars import weighted_mean
 from reelbridge.operators.joins import labels, stack, tiled_join
 from reelbridge.ratings.errors import FOLD, FOLDS, HELD_OUT, NOT_HELD_OUT, error_report, pooled_errors, title_errors
-from reelbridge.ratings.fitting import Recipe, constant_model, fit_hashed_linear, fit_model, fit_models, penalties_for
+from reelbridge.ratings.fitting import Recipe, constant_model, fit_model, fit_models
 from reelbridge.ratings.model import RatingModel, per_model
 from reelbridge.ratings.registry import ModelRegistry
 from reelbridge.sources.scratch import materialize
@@ -34,7 +34,7 @@ def train_model(
     Returns one row per distinct title and features, scored by the model as reloaded.
     """
     factors = view.factors(features, target)
-    model = fit_model(factors, Recipe(penalties_for(features), NOT_HELD_OUT))
+    model = fit_model(factors, Recipe(features, NOT_HELD_OUT))
     report = error_report(factors, {name: model})[name]
     _log.info("model %s on held-out titles: %s", name, report)
     saved = registry.load(name, registry.save(name, model, report))
@@ -67,7 +67,7 @@ def cross_validate(view: TrainingView, report: Table) -> DataFrame:
     """Score each title with a model of the other folds; `report` gets each fold's error and its baseline's."""
     factors = view.factors()
     tested = {str(fold): f"{FOLD} = {fold}" for fold in range(FOLDS)}
-    models = fit_models(factors, {fold: Recipe(penalties_for(), f"NOT {titles}") for fold, titles in tested.items()})
+    models = fit_models(factors, {fold: Recipe(titles=f"NOT {titles}") for fold, titles in tested.items()})
     errors = materialize(title_errors(factors, models, tested).withColumn("fold", F.col("model").cast("int")))
     report.replace(pooled_errors(errors, "fold"))
     # Rounding must not take the error below the gap between the means, which it contains.
@@ -79,14 +79,13 @@ def search_models(view: TrainingView, registry: ModelRegistry, name: str) -> Dat
     """Fit candidates on 60% of the titles, choose on 20%, then test and save the winner."""
     factors = view.factors()
     recipes = {
-        "stagewise": Recipe(penalties_for(), SEARCH_FITTING),
-        "stagewise_light": Recipe(penalties_for(strength=0.25), SEARCH_FITTING),
-        "stagewise_heavy": Recipe(penalties_for(strength=4), SEARCH_FITTING),
-        "averaged": Recipe(penalties_for(), SEARCH_FITTING, "averaged"),
+        "blended": Recipe(titles=SEARCH_FITTING),
+        "blended_people": Recipe(("director", "cast_member"), SEARCH_FITTING),
+        "stagewise_light": Recipe(titles=SEARCH_FITTING, penalty=1.0),
+        "stagewise_heavy": Recipe(titles=SEARCH_FITTING, penalty=8.0),
     }
     models = fit_models(factors, recipes)
-    models["hashed_linear"] = fit_hashed_linear(factors, SEARCH_FITTING)
-    models["mean"] = constant_model(registry.spark, models["stagewise"].row_mean)
+    models["mean"] = constant_model(registry.spark, models["blended"].row_mean)
     validation = {n: errors["rmse"] for n, errors in error_report(factors, models, SEARCH_VALIDATION).items()}
     chosen = min(models, key=lambda candidate: (validation[candidate] or 0.0, candidate))
     test = error_report(factors, {candidate: models[candidate] for candidate in (chosen, "mean")})
@@ -104,7 +103,7 @@ def feature_importance(view: TrainingView) -> DataFrame:
     """Measure how much the held-out error grows when the model is refitted without each feature."""
     factors = view.factors()
     recipes = {
-        omitted: Recipe(penalties_for([name for name in MODEL_FEATURES if name != omitted]), NOT_HELD_OUT)
+        omitted: Recipe([name for name in MODEL_FEATURES if name != omitted], NOT_HELD_OUT)
         for omitted in ("nothing", *MODEL_FEATURES)
     }
     rmse = {name: errors["rmse"] for name, errors in error_report(factors, fit_models(factors, recipes)).items()}

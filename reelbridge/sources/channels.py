@@ -60,10 +60,11 @@ class Topic:
         """Add one message per `payload`, a single time per `once` token; earlier messages stay."""
         append_files(messages.select(one_line(F.col("payload"))), "text", self.path, once)
 
-    def read(self) -> DataFrame:
-        """Read every message published so far."""
+    def read(self, since: int = 0) -> DataFrame:
+        """Read the messages published so far; files from before `since`, in epoch microseconds, are not opened."""
         Location(self.spark, self.path).make_folder()
-        return _as_messages(self.spark.read.text(self.path))
+        messages = _as_messages(self.spark.read.text(self.path))
+        return messages.where(F.unix_micros("publish_time") >= since) if since else messages
 
     def stream(self) -> DataFrame:
         """Follow the messages from the first one on."""
@@ -76,7 +77,8 @@ Subscription = Topic | Landing
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark silently skips a file dated a week before the newest, such as one restored from a backup.
+    reader = spark.readStream.option("maxFileAge", "365000d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -1,11 +1,16 @@
 """Partitioned Parquet tables that streams can merge into.
 
-Plain Parquet tables cannot swap several partitions in one step or remember which micro-batches they
+Plain Parquet tables cannot change several partitions in one step or remember which micro-batches they
 hold. Here each write goes to a new folder, and one small numbered file then names the live folders.
+
+A merge writes only the rows of the keys that it changes, and a marker per key that hides the older rows from
+readers. A partition is rewritten once its changes have grown as large as the rest, so over time a merge
+writes in proportion to its batch.
 """
 
 import copy
-from collections.abc import Callable, Iterable
+import time
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +21,18 @@ from reelbridge.session import shuffle_partitions
 from reelbridge.sources.scratch import materialize, short_lived
 from reelbridge.sources.storage import Location, VersionLog, unique_name
 
-# Appends that a partition may collect before they are merged into one folder.
+# Writes that a partition may collect before they are merged into one folder.
 MAX_FOLDERS = 32
 
+# How long readers may go on using a folder after the table has stopped naming it.
+RETENTION_SETTING = "spark.reelbridge.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 6 * 3600
+
 # Small row groups let many tasks share the file of a hot partition when it is next read.
 _ROW_GROUP_BYTES = 4 << 20
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """A micro-batch: the id of its stream, which is fixed by the checkpoint, and its number."""
@@ -56,20 +67,31 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self._log = VersionLog(spark, f"{folder}/versions")
+        # The folders that this writer has made, each with the time at which it was superseded.
+        self._made: dict[str, float | None] = {}
 
     def exists(self) -> bool:
-        return self._log.latest() > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        return self._log.latest()
 
     def companion(self, suffix: str) -> "VersionedTable":
         """Name a table that belongs beside this one, such as a stream's memory."""
         return VersionedTable(self.spark, f"{self.folder}_{suffix}")
 
-    def ensure(self, schema: str, partitioning: str, rows: DataFrame | None = None) -> "VersionedTable":
-        """Create the table, empty or holding `rows`, unless it exists."""
+    def ensure(
+        self, schema: str, partitioning: str, rows: DataFrame | None = None, key: Sequence[str] = ()
+    ) -> "VersionedTable":
+        """Create the table, empty or holding `rows`, unless it exists.
+
+        Merges need a `key`, which must determine the partition. Several rows may share one, and null is a value.
+        """
         if not self.exists():
-            state = dict(id=unique_name(), schema=schema, partitioning=partitioning, folders={}, batches={})
+            state = dict(id=unique_name(), schema=schema, partitioning=partitioning, key=list(key))
+            state.update(folders={}, bytes={}, batches={})
             if rows is not None:
-                self._add(rows, state)
+                self._add(_stamped(rows, 1), state)
             self._log.commit(1, state)
         return self
 
@@ -84,7 +106,7 @@ class VersionedTable:
         return self._state()["partitioning"]
 
     def partitions(self) -> list[int]:
-        """List the partitions that hold rows."""
+        """List the partitions that have been written to."""
         return sorted(map(int, self._state()["folders"]))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -93,13 +115,16 @@ class VersionedTable:
 
     def live_folders(self, partitions: Iterable[int] | None = None) -> list[str]:
         """List the folders that hold current rows; a retention job may expire the others."""
-        folders = self._state()["folders"]
-        wanted = folders if partitions is None else {str(number) for number in partitions}
-        return [self._path(name, part) for part in sorted(wanted) for name in folders.get(part, [])]
+        return self._paths(self._state(), partitions)
+
+    def read(self, partitions: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
+        """Read a version, by default the current one, whole or in part; later writes do not affect the result."""
+        return self._visible(self._log.read(version or self.version()), partitions)
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """Read the current version, whole or in part; later writes do not affect the result."""
-        return self._scan(self.live_folders(partitions))
+    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Read the stored rows that agree with any of `rows` in columns that determine the partition."""
+        wanted = rows.select(F.struct(*columns).alias("_wanted")).distinct()
+        return self.read(self.partitions_of(rows)).join(wanted, F.struct(*columns) == F.col("_wanted"), "left_semi")
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Keep one copy of each row whose key is not stored yet; rows with one key must be copies."""
@@ -108,21 +133,27 @@ class VersionedTable:
         # Filtering the stored keys by a small batch first spares them a shuffle.
         return distinct.join(stored.join(distinct, key, "left_semi"), key, "left_anti")
 
-    def write(self, rows: DataFrame, replacing: Iterable[int] = (), batch: Batch | None = None) -> None:
-        """Add rows and, in the same step, drop what the partitions in `replacing` held before."""
-        version = self._log.latest()
+    def write(self, rows: DataFrame, batch: Batch | None = None, condense: Transform | None = None) -> None:
+        """Add rows. With `condense`, partitions that have doubled in size are first rewritten through it."""
+        version = self.version()
         before = self._log.read(version)
         if _holds(before, batch):
             return
         state = copy.deepcopy(before)
-        for partition in replacing:
-            state["folders"].pop(str(partition), None)
-        self._add(rows, state)
+        if condense:
+            self._rewrite_grown(state, condense, version)
+        self._add(_stamped(rows, version + 1), state)
         self._gather_appends(state)
         if batch:
             state["batches"][batch.stream] = batch.number
         if state != before:
             self._log.commit(version + 1, state)
+            self.expire(float(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS))))
+
+    def upsert(self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None) -> None:
+        """Put `rows` in the place of whatever is stored under the `keys`, in one step."""
+        markers = keys.select(*self._key()).distinct().withColumn("_marker", F.lit(True))
+        self.write(markers.unionByName(rows, allowMissingColumns=True), batch, lambda visible: visible)
 
     def merge(
         self,
@@ -130,29 +161,63 @@ class VersionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Rewrite the partitions that `changes` fall into as `combine(stored rows, changes)`."""
+        """Replace the stored rows with the keys of `changes` by `combine(those rows, changes)`."""
         if _holds(self._state(), batch):
             return
         with short_lived():
             changes = materialize(changes)
-            if touched := self.partitions_of(changes):
-                self.write(combine(self.read(touched), changes), touched, batch)
+            self.upsert(combine(self.matching(changes, self._key()), changes), changes, batch)
 
-    def _state(self) -> dict:
-        return self._log.read(self._log.latest())
+    def expire(self, seconds: float = 0) -> None:
+        """Remove the folders that this writer made and that the table has not named for so long.
 
-    def _path(self, name: str, part: str) -> str:
-        return f"{self.folder}/data/{name}/part={part}"
+        Every commit does so with the retention setting. What earlier runs left behind is never touched.
+        """
+        live, now = set(self.live_folders()), time.monotonic()
+        for path in self._made.keys() - live:
+            self._made[path] = self._made[path] or now
+            if now - self._made[path] >= seconds:
+                Location(self.spark, path).remove()
+                del self._made[path]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._state()["schema"]).parquet(*folders, recursiveFileLookup=True)
+    def _state(self) -> dict:
+        return self._log.read(self.version())
+
+    def _key(self) -> list[str]:
+        if key := self._state()["key"]:
+            return key
+        raise ValueError(f"{self.folder} was created without a key")
+
+    def _paths(self, state: dict, partitions: Iterable[int | str] | None, skip: int = 0) -> list[str]:
+        folders = state["folders"]
+        wanted = sorted(folders if partitions is None else set(map(str, partitions)))
+        return [f"{self.folder}/data/{name}/part={part}" for part in wanted for name in folders.get(part, [])[skip:]]
+
+    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{state['schema']}, _version bigint, _marker boolean")
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _visible(self, state: dict, partitions: Iterable[int | str] | None) -> DataFrame:
+        partitions = None if partitions is None else list(partitions)
+        rows = self._scan(state, self._paths(state, partitions)).where("_marker IS NULL")
+        # Markers in a partition's first folder have nothing to hide.
+        if state["key"] and (later := self._paths(state, partitions, skip=1)):
+            key = F.struct(*state["key"])
+            markers = self._scan(state, later).where("_marker").select(key, "_version").toDF("_hidden", "_since")
+            rows = rows.join(markers, (key == F.col("_hidden")) & F.expr("_version < _since"), "left_anti")
+        return rows.drop("_version", "_marker")
+
+    def _rewrite_grown(self, state: dict, condense: Transform, version: int) -> None:
+        if grown := [part for part, (first, *later) in state["bytes"].items() if sum(later) >= first]:
+            rows = condense(self._visible(state, grown))
+            _truncate(state, grown, 0)
+            self._add(_stamped(rows, version), state)
 
     def _gather_appends(self, state: dict) -> None:
         """Where a partition has too many folders, merge all but its first, which may be a large seed."""
-        scattered = {part: names for part, names in state["folders"].items() if len(names) > MAX_FOLDERS}
-        if scattered:
-            appended = self._scan([self._path(name, part) for part, names in scattered.items() for name in names[1:]])
-            state["folders"].update({part: names[:1] for part, names in scattered.items()})
+        if scattered := [part for part, names in state["folders"].items() if len(names) > MAX_FOLDERS]:
+            appended = self._scan(state, self._paths(state, scattered, skip=1))
+            _truncate(state, scattered, 1)
             self._add(appended, state)
 
     def _add(self, rows: DataFrame, state: dict) -> None:
@@ -161,8 +226,23 @@ class VersionedTable:
         # Rebalancing gives each partition few files, and splits a hot partition over many tasks.
         placed = rows.withColumn("part", F.expr(state["partitioning"])).hint("rebalance", "part")
         placed.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("part").parquet(folder.path)
-        for written in folder.visible_names():
-            state["folders"].setdefault(written.removeprefix("part="), []).append(name)
+        for entry in folder.visible_names():
+            part, written = entry.removeprefix("part="), folder / entry
+            state["folders"].setdefault(part, []).append(name)
+            state["bytes"].setdefault(part, []).append(written.size())
+            self._made[written.path] = None
+
+
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn("_version", F.lit(version).cast("bigint"))
+
+
+def _truncate(state: dict, partitions: list[str], folders: int) -> None:
+    """Forget all but the partitions' first few folders."""
+    for listing in (state["folders"], state["bytes"]):
+        for part in partitions:
+            if kept := listing.pop(part)[:folders]:
+                listing[part] = kept
 
 
 def _holds(state: dict, batch: Batch | None) -> bool:

@@ -1,7 +1,11 @@
 """Where a job finds its inputs and keeps what it writes."""
 
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +13,7 @@ from reelbridge.schemas import DATASETS, TEXT_DATASETS
 from reelbridge.sources.channels import Landing, Topic
 from reelbridge.sources.files import write_json_lines
 from reelbridge.sources.scratch import scratch_folder
-from reelbridge.sources.storage import Location, unique_name
+from reelbridge.sources.storage import Location, VersionLog, unique_name
 from reelbridge.sources.tables import Table, open_database
 from reelbridge.sources.versioned import VersionedTable
 
@@ -18,6 +22,15 @@ _MIN_TASK_BYTES = 256 << 10
 _SPLITS_WELL_BYTES = 8 << 20
 
 
+class Run(NamedTuple):
+    """One run of a job: its number, its `once` token, its start in epoch microseconds and what it noted then."""
+
+    number: int
+    token: str
+    started: int
+    notes: dict
+
+
 @dataclass(frozen=True)
 class Workspace:
     """One deployment's tables, topics and checkpoints: a shared folder and a catalog database."""
@@ -43,6 +56,11 @@ class Workspace:
         """Name a topic."""
         return Topic(self.spark, self.folder(f"topics/{name}"))
 
+    def landing(self, name: str, schema: str) -> Landing:
+        """Open a folder for rows to land in, which can be followed while it is still empty."""
+        Location(self.spark, self.folder(name)).make_folder()
+        return Landing(self.spark, self.folder(name), schema)
+
     def table(self, name: str) -> Table:
         """Name a warehouse table, which need not exist yet."""
         open_database(self.spark, self.database, self.folder("warehouse"))
@@ -52,6 +70,18 @@ class Workspace:
         """Name a versioned table, which need not exist yet."""
         return VersionedTable(self.spark, self.folder(f"versioned/{name}"))
 
+    @contextmanager
+    def run(self, job: str, **notes: object) -> Iterator[Run]:
+        """Start a job's next run, or take up its last one if that never reached the end of the block."""
+        log = VersionLog(self.spark, self.folder(f"runs/{job}/started"))
+        finished = Location(self.spark, self.folder(f"runs/{job}/finished"))
+        number = log.latest()
+        if not number or (finished / str(number)).exists():
+            number += 1
+            log.commit(number, {"token": unique_name(), "started": time.time_ns() // 1000, "notes": notes})
+        yield Run(number, **log.read(number))
+        (finished / str(number)).make_folder()
+
 
 @dataclass(frozen=True)
 class DataFolder:

@@ -35,7 +35,7 @@ def collect_dead_letters(
     deliveries: Landing, dead_letters: VersionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per refused message and fault, with its payload and how often it was delivered."""
-    dead_letters.ensure(_DEAD_LETTERS, by_hash(deliveries.spark, "message_id"))
+    dead_letters.ensure(_DEAD_LETTERS, by_hash(deliveries.spark, "message_id"), key=["message_id"])
 
     def summed(*parts: DataFrame) -> DataFrame:
         return stack(*parts).groupBy("message_id", "fault", "payload").agg(F.sum("deliveries").alias("deliveries"))

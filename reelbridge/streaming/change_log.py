@@ -4,8 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelbridge.operators.joins import lookup_join
-from reelbridge.operators.replay import STEPS, final_documents
+from reelbridge.operators.replay import STEPS, essential_steps, final_documents
 from reelbridge.sources.scratch import cached, materialize
 from reelbridge.sources.versioned import Batch, VersionedTable, by_hash
 from reelbridge.sync.events import dump_steps, event_steps
@@ -13,10 +12,11 @@ from reelbridge.sync.events import dump_steps, event_steps
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The dump and every effective event since, bucketed by document.
+    """The steps that still matter of the dump and the events since, bucketed by document.
 
     Documents are rebuilt from the log rather than edited in place, so a late event takes effect at its own
-    position in the history.
+    position in the history. A bucket that has doubled is cut back to each document's last whole write and
+    last update per path, so the log follows the size of the collection, not the length of its history.
     """
 
     table: VersionedTable
@@ -27,13 +27,13 @@ class ChangeLog:
         return cls(table.ensure(STEPS, by_hash(table.spark, "doc_key"), dump_steps(docs)))
 
     def dumped(self) -> DataFrame:
-        """Return `doc_key` and `doc` as they were in the dump."""
+        """Return `doc_key` and `doc` as they were in the dump; for use before any event is recorded."""
         return self.table.read().where("seq IS NULL").selectExpr("doc_key", "body AS doc")
 
     def record(self, events: DataFrame, batch: Batch) -> DataFrame:
         """Log the events and return each `doc_key` they name with its current `doc`, null if there is none."""
         with cached(event_steps(events)) as steps:
-            self.table.write(steps, batch=batch)
+            self.table.write(steps, batch, condense=essential_steps)
             keys = steps.select("doc_key").distinct()
-            history = lookup_join(self.table.read(self.table.partitions_of(steps)), keys, "doc_key", "left_semi")
+            history = self.table.matching(keys, ["doc_key"])
             return materialize(keys.join(final_documents(history), "doc_key", "left"))

@@ -44,7 +44,7 @@ def confirm_writebacks(
     span = within_minutes * MINUTE_MICROS
     if not 0 < span <= DAY_MICROS:
         raise ValueError("the time allowed must be between a minute and a day")
-    table.ensure(_MESSAGES, by_day("time"))
+    table.ensure(_MESSAGES, by_day("time"), key=["message_id", "time"])
     updates = table.companion("updates").ensure(_UPDATES, by_day("time"))
     sent = parse_payload(deliveries.stream()).select(
         "message_id", *typed(INSIGHT_MOVIE_ID, NUM_LOC), F.col("publish_time").alias("time")
@@ -66,12 +66,12 @@ def _confirm(table: VersionedTable, updates: VersionedTable, span: int, arrivals
     stored = table.read(days)
     new_messages = arrived.where("seq IS NULL").drop("seq").join(stored, "message_id", "left_anti")
 
-    def concerned(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup_join(rows, arrived.select(*_MATCH).distinct(), _MATCH, how)
+    def concerned(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, arrived.select(*_MATCH).distinct(), _MATCH, "left_semi")
 
     candidates = concerned(updates.read({*days, *[day + 1 for day in days]}))
-    rechecked = _with_confirmation(stack(concerned(stored).drop("confirmation"), new_messages), candidates, span)
-    table.write(stack(concerned(stored, "left_anti"), rechecked), days, batch)
+    messages = materialize(stack(concerned(stored).drop("confirmation"), new_messages))
+    table.upsert(_with_confirmation(messages, candidates, span), messages, batch)
 
 
 def _with_confirmation(messages: DataFrame, updates: DataFrame, span: int) -> DataFrame:

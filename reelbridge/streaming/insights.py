@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelbridge.insights.counts import movie_insights, shoot_counts
 from reelbridge.operators.joins import stack
 from reelbridge.sources.channels import Landing
+from reelbridge.sources.scratch import materialize
 from reelbridge.sources.versioned import Batch, VersionedTable, by_hash
 from reelbridge.streaming.runner import start_batches
 
@@ -26,20 +27,21 @@ def add_counts(counts: VersionedTable, increments: DataFrame, batch: Batch) -> N
 def maintain_insights(
     movies: Landing, locations: Landing, insights: VersionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Rebuild the title buckets in which a movie or a shoot arrived.
+    """Rebuild the rows of the titles for which a movie or a shoot arrived.
 
     Movies, with or without shoots so far, are kept in `<insights>_movies`, and shoots only as counts, in
     `<insights>_counts`. All three tables share their buckets.
     """
-    buckets = insights.ensure(INSIGHTS, by_hash(movies.spark, "title")).partitioning
+    buckets = insights.ensure(INSIGHTS, by_hash(movies.spark, "title"), key=["title"]).partitioning
     known = insights.companion("movies").ensure("movie_id string, title string, plot string", buckets)
-    counts = insights.companion("counts").ensure(COUNTS, buckets)
+    counts = insights.companion("counts").ensure(COUNTS, buckets, key=["title"])
 
     def update(arrivals: DataFrame, batch: Batch) -> None:
-        touched = insights.partitions_of(arrivals)
+        titles = materialize(arrivals.select("title").distinct())
         known.write(arrivals.where("is_movie").drop("is_movie"), batch=batch)
         add_counts(counts, shoot_counts(arrivals.where("NOT is_movie")), batch)
-        insights.write(movie_insights(known.read(touched), counts.read(touched)), touched, batch)
+        rebuilt = movie_insights(known.matching(titles, ["title"]), counts.matching(titles, ["title"]))
+        insights.upsert(rebuilt, titles, batch)
 
     both = stack(
         movies.stream().selectExpr("true AS is_movie", "movie_id", "title", "plot"),

@@ -27,7 +27,7 @@ _SESSIONS = (
 
 def count_changes(feed: Landing, windows: VersionedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep deliveries, distinct events and events over a minute late counted per minute and operation."""
-    seen = _ledger_of(windows.ensure(_WINDOWS, by_day("window_start")))
+    seen = _ledger_of(windows.ensure(_WINDOWS, by_day("window_start"), key=["window_start", "operation_type"]))
 
     def summed(*parts: DataFrame) -> DataFrame:
         counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_deliveries", "n_events", "n_late")]
@@ -53,7 +53,7 @@ def track_sessions(
     feed: Landing, sessions: VersionedTable, checkpoint: str, gap_minutes: int = 30, every: str | None = None
 ) -> StreamingQuery:
     """Keep each document's events grouped into sessions, which only a longer pause than the gap ends."""
-    seen = _ledger_of(sessions.ensure(_SESSIONS, by_hash(feed.spark, "doc_key")))
+    seen = _ledger_of(sessions.ensure(_SESSIONS, by_hash(feed.spark, "doc_key"), key=["doc_key"]))
     gap = gap_minutes * MINUTE_MICROS
 
     def joined(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -32,3 +32,11 @@ def start_batches(
             handle(rows, Batch(stream_id, number))
 
     return checkpointed(stream, checkpoint, every).foreachBatch(on_batch).start()
+
+
+def drain(*queries: StreamingQuery) -> None:
+    """Wait until running queries, listed from upstream to downstream, have handled all that has arrived."""
+    for query in queries:
+        # The first wait may end on a listing that began before the stream upstream had finished.
+        query.processAllAvailable()
+        query.processAllAvailable()

@@ -20,7 +20,7 @@ def create_merged_movies(table: VersionedTable, movies: DataFrame) -> VersionedT
     that comes late can be recognised.
     """
     rows = movies.selectExpr(*MOVIE_COLUMNS, "bigint(NULL) AS seq", "false AS deleted")
-    return table.ensure(f"{MOVIES}, seq bigint, deleted boolean", by_hash(table.spark, "movie_id"), rows)
+    return table.ensure(f"{MOVIES}, seq bigint, deleted boolean", by_hash(table.spark, "movie_id"), rows, ["movie_id"])
 
 
 def merged_movies(table: VersionedTable) -> DataFrame:

@@ -36,7 +36,12 @@ def message_reason() -> Column:
 
 def flatten_snapshot(docs: DataFrame) -> DataFrame:
     """Vet and flatten each `doc`, whose text is kept only where it is refused."""
-    vetted = computed_once(parse(docs, "doc"), "reason", snapshot_reason())
+    return flatten_parsed_snapshot(parse(docs, "doc"))
+
+
+def flatten_parsed_snapshot(docs: DataFrame) -> DataFrame:
+    """Like `flatten_snapshot`, for documents that are already `parsed`."""
+    vetted = computed_once(docs, "reason", snapshot_reason())
     return _with_refused_text(vetted.select("*", *typed(*MOVIE_FIELDS)), "doc")
 
 

@@ -17,15 +17,24 @@ from reelbridge.sync.flatten import faults, flatten_snapshot
 # Ids drawn per range to place the boundaries, which makes range sizes vary by about 3%.
 _DRAWS_PER_RANGE = 1000
 
+# A folder of JSON Lines files, or rows with a `doc` column.
+Dump = str | DataFrame
 
-def initial_load(dump_folder: str, movies: Table) -> DataFrame:
-    """Replace the movie table with a JSON Lines dump, and `<movies>_snapshot_rejects` with what it refuses."""
-    with cached(flatten_snapshot(read_json_lines(movies.spark, dump_folder))) as vetted:
-        movies.companion("snapshot_rejects").replace(vetted.where("reason IS NOT NULL").select("doc", "reason"))
-        movies.replace(vetted.where("reason IS NULL").select(*MOVIE_COLUMNS))
+
+def initial_load(dump: Dump, movies: Table) -> DataFrame:
+    """Replace the movie table with a dump, and `<movies>_snapshot_rejects` with what it refuses."""
+    docs = read_json_lines(movies.spark, dump) if isinstance(dump, str) else dump.select("doc")
+    with cached(flatten_snapshot(docs)) as vetted:
+        store_snapshot(vetted, movies)
     return movies.read()
 
 
+def store_snapshot(vetted: DataFrame, movies: Table) -> None:
+    """Replace the movie table and its quarantine with the rows of `flatten_snapshot`."""
+    movies.companion("snapshot_rejects").replace(vetted.where("reason IS NOT NULL").select("doc", "reason"))
+    movies.replace(vetted.where("reason IS NULL").select(*MOVIE_COLUMNS))
+
+
 def list_snapshot_rejects(docs: DataFrame, rejects: Table) -> DataFrame:
     """Store every fault of every numbered document that the load would refuse, for repair."""
     rejects.replace(faults(flatten_snapshot(docs)).select("doc_no", "fault", "doc"))

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from reelbridge.functions import json_values as J
 from reelbridge.insights.counts import shoot_counts
-from reelbridge.operators.documents import filter_exists, objects, parse, patch_documents, set_field, typed, value_at
+from reelbridge.operators.documents import parse, patch_documents, set_field, typed, value_at
 from reelbridge.operators.joins import lookup_join
 from reelbridge.schemas import NUM_LOC, TITLE
 from reelbridge.sources.scratch import materialize
 from reelbridge.sources.versioned import Batch, VersionedTable, by_hash
 
-_SCHEMA = "doc_no bigint, title string, doc string, patch struct<publish_time: timestamp, numLoc: double>"
+_PATCH = "struct<publish_time: timestamp, numLoc: double>"
+_SCHEMA = f"doc_no bigint, title string, has_count boolean, numLoc double, doc string, patch {_PATCH}"
 
 
 @dataclass(frozen=True)
 class Collection:
-    """Numbered documents, bucketed by title so that a write-back rewrites only the buckets it names.
+    """Numbered documents, keyed by title so that a write-back rewrites only the documents it names.
 
-    Beside its text, each document keeps the last `patch` it took, which a later message has to beat.
+    Beside its text, each document keeps the last `patch` it took, which a later message has to beat, and its
+    `numLoc`, so that checking the counts parses nothing.
     """
 
     table: VersionedTable
@@ -28,38 +30,42 @@ class Collection:
     @classmethod
     def from_dump(cls, docs: DataFrame, table: VersionedTable) -> "Collection":
         """Open the collection, filling it with `doc_no` and `doc` rows if it does not exist yet."""
-        no_patch = F.lit(None).cast("struct<publish_time: timestamp, numLoc: double>").alias("patch")
-        rows = parse(docs, "doc").select("doc_no", *typed(TITLE), "doc", no_patch)
-        return cls(table.ensure(_SCHEMA, by_hash(table.spark, "title"), rows))
+        has_count, no_patch = value_at("numLoc").isNotNull().alias("has_count"), F.lit(None).cast(_PATCH).alias("patch")
+        rows = parse(docs, "doc").select("doc_no", *typed(TITLE, NUM_LOC), has_count, "doc", no_patch)
+        return cls(table.ensure(_SCHEMA, by_hash(table.spark, "title"), rows, key=["title"]))
 
-    def read(self) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """Return `doc_no`, `title`, `doc`, the document's `numLoc`, and whether a message `patched` it."""
-        return self._parsed().drop("parsed")
+        return _shown(self.table.read(version=version))
 
-    def having(self, path: str) -> DataFrame:
-        """Return the rows of `read` whose document has a path, even with a null value."""
-        return filter_exists(self._parsed(), path).drop("parsed")
+    def counted(self) -> DataFrame:
+        """Return the rows of `read` whose document has `numLoc`, even with a null value."""
+        return _shown(self.table.read().where("has_count"))
 
     def apply_patches(self, patches: DataFrame, batch: Batch | None = None) -> None:
         """Set `numLoc` from one `patch` per `title`, except where an equal or better one was applied."""
 
         def patched(docs: DataFrame, offers: DataFrame) -> DataFrame:
             matched = lookup_join(docs, offers.selectExpr("title", "patch AS offer"), "title", "left")
-            wins = F.col("patch").isNull() | (F.col("offer") > F.col("patch"))
-            edited = set_field(matched, "numLoc", F.when(wins, F.col("offer.numLoc")))
-            return edited.withColumn("patch", F.greatest("patch", "offer")).drop("offer")
+            count = F.expr("if(patch IS NULL OR offer > patch, offer.numLoc, NULL)")
+            stored = {
+                "has_count": F.col("has_count") | count.isNotNull(),
+                "numLoc": F.coalesce(count, "numLoc"),
+                "patch": F.greatest("patch", "offer"),
+            }
+            return set_field(matched, "numLoc", count).withColumns(stored).drop("offer")
 
         self.table.merge(patches, patched, batch)
 
     def set_by_title(self, values: DataFrame, key: str) -> None:
         """Copy the column `key`, given once per `title`, into every document with that title."""
+        if key in ("title", "numLoc"):
+            raise ValueError(f"{key} is also stored beside the text, and cannot be set like other fields")
         self.table.merge(values, lambda docs, patches: patch_documents(docs, patches, ["title"], key))
 
     def align_counts(self, locations: DataFrame) -> DataFrame:
         """Set `numLoc` where it differs from the title's count, unset it where there is none; list both."""
-        has_count = value_at("numLoc").isNotNull().alias("has_count")
-        old = J.as_double(value_at("numLoc")).alias("old_numloc")
-        present = objects(self.table.read()).select("doc_no", "title", has_count, old)
+        present = self.table.read().selectExpr("doc_no", "title", "has_count", "numLoc AS old_numloc")
         action = """CASE WHEN numLoc IS NULL THEN if(has_count, 'unset', NULL)
                          WHEN NOT numLoc <=> old_numloc THEN 'set' END AS action"""
         compared = lookup_join(present, shoot_counts(locations), "title", "left")
@@ -68,17 +74,22 @@ class Collection:
         self.table.merge(changes, _with_changes)
         return changes
 
-    def _parsed(self) -> DataFrame:
-        patched = F.col("patch").isNotNull().alias("patched")
-        return parse(self.table.read(), "doc").select("doc_no", "title", *typed(NUM_LOC), patched, "doc", "parsed")
+
+def _shown(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr("doc_no", "title", "numLoc", "patch IS NOT NULL AS patched", "doc")
 
 
 def _with_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
     action, parsed, text = F.col("action"), F.col("parsed"), F.col("doc")
-    matched = docs.join(changes.select("doc_no", "action", "numLoc"), "doc_no", "left")
+    matched = docs.join(changes.selectExpr("doc_no", "action", "numLoc AS wanted"), "doc_no", "left")
     edited = (
-        F.when(action == "set", J.with_member(parsed, text, "numLoc", F.col("numLoc")))
+        F.when(action == "set", J.with_member(parsed, text, "numLoc", F.col("wanted")))
         .when(action == "unset", J.without_member(text, "numLoc"))
         .otherwise(text)
     )
-    return parse(matched, F.when(action.isNotNull(), text)).withColumn("doc", edited).select(*docs.columns)
+    stored = {
+        "doc": edited,
+        "has_count": F.coalesce(action == "set", "has_count"),
+        "numLoc": F.expr("if(action IS NULL, numLoc, wanted)"),
+    }
+    return parse(matched, F.when(action.isNotNull(), text)).withColumns(stored).select(*docs.columns)

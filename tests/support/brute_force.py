@@ -27,6 +27,7 @@ ENDS_IN_JSON = {
     "replay_collection",
     "update_post_images",
     "continuous_two_way_sync",
+    "nest_feature_rows",
 }
 
 
@@ -129,6 +130,32 @@ def forward_sync(data):
     return initial_load(data) + _ingested(event.full_document for event in data.change_events)
 
 
+def keep_sync_running(data):
+    table = initial_load(data)
+    for day, events in sorted(grouped(data.change_events, lambda event: event.landed_at.date()).items()):
+        relayed = [event.full_document for event in events if load(event.full_document) is not None]
+        added = _ingested(relayed)
+        titles = {row[1] for row in added} - {row[1] for row in table}
+        table += added
+        yield day, len(events), len(relayed), len(added), len(relayed) - len(added), len(table), len(titles)
+
+
+def purge_deleted_movies(data):
+    last = {e.doc_key: e for e in _keyed_events(data) if e.operation_type == "delete" or _written(e) is not None}
+    deleted = {key: event.seq for key, event in last.items() if event.operation_type == "delete"}
+    holders = {title: {row[0] for row in rows} for title, rows in grouped(_warehouse(data), lambda row: row[1]).items()}
+    abandoned = {title: min(keys) for title, keys in holders.items() if title is not None and keys <= deleted.keys()}
+    documents = [load(row.payload) for row in data.movie_messages]
+    stores = [
+        Counter(row.movie_id for row in data.warehouse_movies),
+        Counter(row.movie_id for row in data.stored_insights),
+        Counter(abandoned.get(row.title) for row in data.movies_full),
+        Counter(string(at(doc, path)) for doc in documents for path in ("_id.$oid", "_id")),
+        Counter(string(at(load(row.payload), "movie_id")) for row in data.insight_messages),
+    ]
+    return [(key, seq, *[counts[key] for counts in stores]) for key, seq in deleted.items()]
+
+
 def stream_upsert_movies(data):
     table = grouped(_warehouse(data), lambda row: row[0])
     for event in _keyed_events(data):
@@ -217,7 +244,7 @@ def continuous_two_way_sync(data):
     for key, doc in _replayed(data, [e for e in _keyed_events(data) if not _is_echo(e)])[0].items():
         if count := counts.get(js.title(doc)):
             doc = doc | {"numLoc": count}
-        yield key, js.title(doc), double(at(doc, "numLoc")), count, True, doc
+        yield key, js.title(doc), double(at(doc, "numLoc")), count, double(at(doc, "numLoc")) == count, doc
 
 
 def movie_history(data):
@@ -370,6 +397,31 @@ def reverse_sync(data):
     return _having_count(data, dict(sorted(message[1:3] for message in publish_insights(data))))
 
 
+def repeat_writeback(data):
+    shoots, stored = _shoot_counts(data), {number: double(at(doc, "numLoc")) for number, doc in _objects(data)}
+    recounted = [(row.title, shoots[row.title]) for row in data.warehouse_movies if row.title in shoots]
+    for run, messages in enumerate([[message[1:3] for message in publish_insights(data)], recounted], 1):
+        by_title = grouped(messages, lambda message: message[0])
+        for number, doc in _objects(data):
+            if rivals := by_title[js.title(doc)]:
+                old, stored[number] = stored[number], float(max(rivals)[1])
+                yield run, number, js.title(doc), len(rivals), old, stored[number], old != stored[number]
+
+
+def nest_feature_rows(data):
+    def scalars(row):
+        values = {field.path: getattr(row, field.column) for field in FEATURE_FIELDS if field not in ARRAY_FIELDS}
+        return tuple((path, value) for path, value in values.items() if isinstance(value, str) or is_finite(value))
+
+    for values, rows in grouped(data.movies_full, scalars).items():
+        found = {tuple(getattr(row, field.column) for field in ARRAY_FIELDS) for row in rows}
+        arrays = [sorted(set(column), key=lambda value: (value is None, value)) for column in zip(*found)]
+        doc, possible = {field.path: array for field, array in zip(ARRAY_FIELDS, arrays)}, {*itertools.product(*arrays)}
+        for path, value in values:
+            doc = _edited(doc, path.split("."), value)
+        yield *map(dict(values).get, ("title", "year", "imdb.rating")), len(rows), len(possible), found == possible, doc
+
+
 def round_trip_sync(data):
     counts = _shoot_counts(data)
     insights = Counter(row[1] for row in forward_sync(data) if row[1] in counts)

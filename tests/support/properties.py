@@ -132,6 +132,21 @@ def score_requests(rows, data):
         assert statistics.correlation(*zip(*known)) > 0
 
 
+def monitor_saved_model(rows, data):
+    shoots, trained = grouped(data.film_locations, attrgetter("title")), {row.title for row in data.training_rows}
+    baseline, cases, expected = _mean_rating(data.training_rows) if trained else None, {}, []
+    for event in once(data.change_events, "seq") if trained else ():
+        doc = js.load(event.full_document)
+        title, rating = js.title(doc), js.double(js.at(doc, "imdb.rating"))
+        people = [map(js.string, js.elements(js.at(doc, path))) for path in ("cast", "directors")]
+        cases[event.seq] = own = frozenset(itertools.product(*people, {row.locations for row in shoots[title]}))
+        if title is not None and is_finite(rating) and own:
+            expected.append((event.seq, title, event.cluster_time.date(), title in trained, len(own), rating, baseline))
+    assert_same_rows([tuple(vars(row).values())[:-1] for row in rows], expected)
+    assert all(is_finite(row.prediction) for row in rows)
+    assert len({(cases[row.seq], row.prediction) for row in rows}) == len({cases[row.seq] for row in rows})
+
+
 def _valid_answers(rows, data):
     assert sorted(row.request_id for row in rows) == sorted({row.request_id for row in data.predict_requests})
     invalid = [row for row in rows if row.status != "ok"]

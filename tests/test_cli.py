@@ -1,13 +1,28 @@
 """The command line."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelbridge.cli import main
+from reelbridge.features.view import TrainingView
+from reelbridge.plans.learning import registry_of
 from reelbridge.queries import all_queries
+from reelbridge.ratings.fitting import fit_model
+from reelbridge.schemas import CHANGE_EVENTS, DUMP_RECORDS, STORED_INSIGHTS
+from reelbridge.sources.scratch import scratch_folder
 from reelbridge.sources.workspace import DataFolder
+from reelbridge.streaming.runner import drain
 from tests.support.verify import verify
 
 
+def run(work, command, *options):
+    output = scratch_folder(work.spark)
+    main([command, f"--workspace={work.root}", f"--database={work.database}", f"--output={output}", *options])
+    return work.spark.read.parquet(output)
+
+
 def test_list_names_every_query(capsys):
     main(["list"])
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
@@ -34,6 +49,44 @@ def test_runbooks(spark, awkward, work, command, inputs, query):
     datasets = dict(docs="movie_docs", feed="change_events", locations="film_locations", requests="predict_requests")
     paths = {option: f"{awkward.folder}/{name}.parquet" for option, name in datasets.items()}
     paths["dump"] = DataFolder(spark, awkward.folder).dump(work)
-    places = [f"--workspace={work.root}", f"--database={work.database}", f"--output={work.folder('result')}"]
-    main([command, *places, *[f"--{option}={paths[option]}" for option in inputs.split()]])
-    verify(query, spark.read.parquet(work.folder("result")), awkward)
+    verify(query, run(work, command, *[f"--{option}={paths[option]}" for option in inputs.split()]), awkward)
+
+
+def test_the_forward_sync_keeps_running_until_stopped(spark, awkward, work):
+    data, feed = DataFolder(spark, awkward.folder), work.landing("feed", CHANGE_EVENTS)
+    options = f"--dump={data.dump(work)}", f"--feed={feed.path}", "--every=100 milliseconds"
+
+    def deliver_late_and_stop():
+        deadline = time.monotonic() + 120
+        while len(spark.streams.active) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        try:
+            feed.deliver(data.read("change_events"))
+            drain(*spark.streams.active * 2)
+        finally:
+            spark.streams.active[0].stop()
+
+    spark.streams.resetTerminated()
+    with ThreadPoolExecutor(1) as pool:
+        operator = pool.submit(deliver_late_and_stop)
+        verify("forward_sync", run(work, "forward-sync", *options), awkward)
+        operator.result()
+
+
+def test_the_write_back_can_run_alone_again_and_again(spark, work):
+    spark.createDataFrame([(1, '{"title": "A"}')], DUMP_RECORDS).write.parquet(work.folder("docs"))
+    for count in (3, 9):
+        work.table("insights").replace(spark.createDataFrame([("id", "A", count, None)], STORED_INSIGHTS))
+        assert run(work, "reverse-sync", f"--docs={work.folder('docs')}").first().numLoc == count
+
+
+def test_scoring_and_monitoring_use_the_saved_model_and_never_fit_one(spark, awkward, work):
+    requests = f"--requests={awkward.folder}/predict_requests.parquet"
+    with pytest.raises(LookupError, match="no model named ratings"):
+        run(work, "score", requests)
+    registry_of(work).save("earlier", fit_model(TrainingView.of(spark, awkward.folder).factors()))
+    verify("score_requests", run(work, "score", requests, "--model=earlier"), awkward)
+    inputs = f"--feed={awkward.folder}/change_events.parquet", f"--locations={awkward.folder}/film_locations.parquet"
+    daily = run(work, "monitor", *inputs, "--model=earlier").collect()
+    assert sum(day.n_events for day in daily) == work.table("feed_scores").read().count() > 0
+    assert (registry_of(work).latest("earlier"), registry_of(work).latest("ratings")) == (1, 0)

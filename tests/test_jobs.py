@@ -9,21 +9,25 @@ from pyspark.sql.types import StructType
 
 from reelbridge.features import table as feature_jobs
 from reelbridge.features.credits import rating_correlations
+from reelbridge.features.nesting import nest_features
 from reelbridge.features.view import VIEW_DATASETS, define_view
 from reelbridge.insights import counts
 from reelbridge.plans import sync as runbooks
 from reelbridge.plans.two_way import TwoWaySync
 from reelbridge.queries import all_queries
-from reelbridge.schemas import CHANGE_EVENTS, DUMP_RECORDS, FEATURES, MOVIES, STORED_INSIGHTS, TITLE
+from reelbridge.schemas import CHANGE_EVENTS, DATASETS, DUMP_RECORDS, FEATURES, MOVIES, STORED_INSIGHTS, TITLE
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.files import read_json_lines
+from reelbridge.sources.storage import Location
 from reelbridge.sources.tables import MissingTableError
+from reelbridge.sources.versioned import RETENTION_SETTING, Batch
 from reelbridge.sources.workspace import DataFolder
+from reelbridge.streaming.change_log import ChangeLog
 from reelbridge.streaming.forward import ingest_changes
 from reelbridge.sync import audits, history, load, profiles
 from reelbridge.writeback.collection import Collection
 from reelbridge.writeback.messages import publish_insights
-from tests.support.compare import assert_same_rows, canonical, executed_plan, tuples
+from tests.support.compare import assert_same_rows, canonical, executed_plan, rows_entering_last_shuffles, tuples
 from tests.support.strict_json import load as load_object
 from tests.support.verify import verify
 
@@ -52,10 +56,12 @@ def test_the_ingest_needs_its_table_and_accounts_for_every_message(folder, work,
     assert size(movies) + size(movies.companion("message_rejects")) == len(awkward.movie_messages)
 
 
-def test_the_arrival_check_notices_a_missing_movie(folder, work):
-    work.topic("movies").publish(folder.read("movie_messages"))
-    with pytest.raises(runbooks.SyncCheckError):
-        runbooks.check_arrival(work.topic("movies"), work.table("movies").ensure(MOVIES))
+def test_the_arrival_check_notices_when_only_the_newest_movie_is_missing(spark, folder, work):
+    movies = runbooks.forward_sync(folder.read("movie_docs"), folder.landing("change_events"), work)
+    newest = {"_id": {"$oid": "0" * 24}, "title": "Newest", "plot": "", "year": 2025, "cast": ["Ann"]}
+    work.topic("movies").publish(spark.createDataFrame([(json.dumps(newest),)], "payload string"))
+    with pytest.raises(runbooks.SyncCheckError, match="Newest"):
+        runbooks.check_arrival(work.topic("movies"), movies)
 
 
 def test_typed_scans_and_csv_imports_account_for_every_line(folder, work, awkward):
@@ -119,14 +125,63 @@ def test_aligning_counts_converges_and_changes_nothing_else(folder, work, awkwar
     assert after == {row.doc_no: without_count(row.doc) for row in awkward.movie_docs}
 
 
-def test_a_later_edition_can_lower_a_count_and_writes_a_double(spark, work):
+def test_a_later_run_can_lower_a_count_and_writes_a_double(spark, work):
     docs = spark.createDataFrame([(1, '{"title": "A", "year": 1999.0} ')], DUMP_RECORDS)
     collection, insights = Collection.from_dump(docs, work.versioned("collection")), work.table("insights")
     insights.replace(spark.createDataFrame([("id", "A", 5, None), ("id", "A", 9, None)], STORED_INSIGHTS))
     patched = runbooks.reverse_sync(insights, collection, work).first()
     assert patched.doc == '{"title": "A", "year": 1999.0,"numLoc":9.0}'
     insights.replace(insights.read().where("numloc = 5"))
-    assert '"numLoc":5.0' in runbooks.reverse_sync(insights, collection, work, "second").first().doc
+    assert '"numLoc":5.0' in runbooks.reverse_sync(insights, collection, work).first().doc
+
+
+def test_patching_a_few_titles_writes_only_their_documents(spark, work):
+    docs = spark.range(10_000).selectExpr("id AS doc_no", "to_json(named_struct('title', string(id))) AS doc")
+    collection = Collection.from_dump(docs, work.versioned("collection"))
+    for count in (1, 2):
+        before = set(collection.table.live_folders())
+        patch = f"named_struct('publish_time', now(), 'numLoc', {count}D) AS patch"
+        collection.apply_patches(spark.range(30).selectExpr("string(id) AS title", patch))
+        written = spark.read.parquet(*set(collection.table.live_folders()) - before, recursiveFileLookup=True)
+        assert (written.where("doc IS NOT NULL").count(), written.count()) == (30, 60)
+        assert dict(tuples(collection.read().groupBy("numLoc").count())) == {count: 30, None: 9970}
+
+
+def test_the_change_log_stops_growing_when_the_same_documents_keep_changing(spark, work, configure):
+    configure({RETENTION_SETTING: "0", "spark.sql.shuffle.partitions": "1"})
+    docs = spark.range(50).selectExpr("id AS doc_no", "to_json(named_struct('_id', string(id))) AS doc")
+    log, sizes = ChangeLog.from_dump(docs, work.versioned("log")), []
+    for number in range(20):
+        description = f"""named_struct('updated_fields', '{{"turn": {number}}}') AS update_description"""
+        event = f"{50 * number} + id AS seq", "'update' AS operation_type", "string(id) AS doc_key", description
+        events = spark.range(50, numPartitions=1).selectExpr(*event).to(StructType.fromDDL(CHANGE_EVENTS))
+        current = log.record(events, Batch("feed", number))
+        sizes.append((log.table.read().count(), Location(spark, f"{log.table.folder}/data").size()))
+    assert {json.loads(row.doc)["turn"] for row in current.collect()} == {19}
+    for measure in zip(*sizes):
+        assert max(measure[10:]) <= 1.1 * max(measure[:5])
+
+
+def test_the_two_way_sync_reports_a_drifted_document_and_follows_a_rename(spark, work):
+    docs = [(1, '{"_id": "a", "title": "A"}'), (2, '{"_id": "b", "title": "B", "numLoc": 7}')]
+    feed, shoots = work.landing("feed", CHANGE_EVENTS), work.landing("shoots", "title string")
+    shoots.deliver(spark.createDataFrame([("A",), ("A",)], "title string"))
+    sync = TwoWaySync(spark.createDataFrame(docs, DUMP_RECORDS), feed, shoots, work)
+    sync.catch_up()
+    assert sorted(tuples(sync.status().drop("doc"))) == [("a", "A", 2, 2, True), ("b", "B", 7, None, False)]
+    rename = """named_struct('updated_fields', '{"title": "A"}') AS update_description"""
+    feed.deliver(spark.range(1).selectExpr("id AS seq", "'update' AS operation_type", "'b' AS doc_key", rename))
+    sync.catch_up()
+    assert sorted(tuples(sync.status().drop("doc"))) == [("a", "A", 2, 2, True), ("b", "A", 2, 2, True)]
+    assert sync.echoes.read().count() == sync.topic.read().count() == 2
+
+
+def test_nested_documents_unwind_to_the_rows_they_came_from(spark, folder, work):
+    features = feature_jobs.unwound_features(folder.read("movie_docs"))
+    nested = nest_features(features, work.folder("nested"))
+    assert read_json_lines(spark, work.folder("nested")).count() == nested.count()
+    assert features.subtract(feature_jobs.unwound_features(read_json_lines(spark, work.folder("nested")))).isEmpty()
+    assert feature_jobs.unwound_features(nested.where("complete").select("doc")).subtract(features).isEmpty()
 
 
 def test_the_two_way_sync_ignores_the_echo_of_its_own_writes(spark, folder, work, awkward):
@@ -178,6 +233,16 @@ def test_the_training_view_is_exact_across_cells_and_follows_its_tables(spark, f
     assert spark.table(name).count() == 0
 
 
+def test_no_task_makes_most_copies_of_a_hot_titles_rows(spark, work, at_scale):
+    tables = [work.table(dataset) for dataset in VIEW_DATASETS]
+    for table, dataset, rows, files in zip(tables, VIEW_DATASETS, (1, 40_000, 4), (1, 8, 1)):
+        hot = spark.range(rows, numPartitions=files).selectExpr("'Hot' AS title")
+        table.replace(hot.to(StructType.fromDDL(DATASETS[dataset])))
+    branches = rows_entering_last_shuffles(define_view(f"{work.database}.training", *tables, cell_rows=4))
+    assert sorted(map(sum, branches)) == [10_000, 40_000, 40_000]
+    assert all(max(per_task) < sum(per_task) / 4 for per_task in branches)
+
+
 def test_a_lookup_is_pushed_to_the_scan(folder, configure):
     configure({"spark.sql.caseSensitive": "true"})
     found = audits.lookup_one(folder.read("warehouse_movies"), "Title", "Hot")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from reelbridge.features.view import MODEL_FEATURES, TrainingView
 from reelbridge.plans.learning import MODEL_NAME, registry_of
 from reelbridge.plans.retraining import Retraining
+from reelbridge.queries.ratings import monitor_saved_model
 from reelbridge.ratings import ridge, training
 from reelbridge.ratings.backtest import backtest
 from reelbridge.ratings.errors import HELD_OUT, NOT_HELD_OUT, error_report
-from reelbridge.ratings.fitting import ROW_WEIGHT, Recipe, constant_model, fit_model, penalties_for
+from reelbridge.ratings.fitting import ROW_WEIGHT, Recipe, constant_model, fit_model
 from reelbridge.ratings.scoring import rate_unrated_titles, score_requests
 from reelbridge.schemas import CHANGE_EVENTS, PREDICT_REQUESTS
 from reelbridge.sources.channels import Landing
@@ -61,28 +62,62 @@ def errors_row_by_row(model, view):
     return model.predict(rated).withColumn("error", F.expr("prediction - imdb_rating"))
 
 
-def test_the_fit_equals_one_over_the_views_rows(view, awkward):
+def test_the_stagewise_fit_equals_one_over_the_views_rows(view, awkward):
     rows = awkward.training_rows
     sizes = Counter(row.title for row in rows)
     weights = [1 / sizes[row.title] + ROW_WEIGHT / len(rows) for row in rows]
     intercept = sum(weight * row.imdb_rating for weight, row in zip(weights, rows)) / sum(weights)
     residuals, expected = [row.imdb_rating - intercept for row in rows], []
-    for feature, penalty in penalties_for().items():
+    for feature in MODEL_FEATURES:
         values, totals, support = [getattr(row, feature) for row in rows], Counter(), Counter()
         for value, weight, residual in zip(values, weights, residuals):
             totals[value] += weight * residual
             support[value] += weight
-        effects = {value: totals[value] / (support[value] + penalty) for value in support if value is not None}
+        effects = {value: totals[value] / (support[value] + 2) for value in support if value is not None}
         residuals = [residual - effects.get(value, 0) for value, residual in zip(values, residuals)]
         expected += [(feature, *effect) for effect in effects.items()]
-    model = fit_model(view.factors())
+    model = fit_model(view.factors(), Recipe(penalty=2.0))
     assert model.intercept == pytest.approx(intercept)
     assert_same_rows(tuples(model.effects), expected)
 
 
+def weakly_driven(spark, folder, feature, spread, noise):
+    """6,000 made-up titles in which one feature matters a little, and most names occur once or twice."""
+    chance, names = random.Random(feature), {"director": 3000, "cast_member": 3000, "location": 30}
+    effects = [chance.gauss(0, spread) for _ in range(names[feature])]
+    tables = {"warehouse_movies": [], "film_locations": [], "movies_full": []}
+    for number in range(6000):
+        row = {"title": f"Title {number}", **{name: str(chance.randrange(size)) for name, size in names.items()}}
+        rating = 6 + effects[int(row[feature])] + chance.gauss(0, noise)
+        tables["warehouse_movies"].append(row | {"movie_id": str(number)})
+        tables["film_locations"].append(row | {"locations": row["location"]})
+        tables["movies_full"].append(row | {"imdb_rating": rating, "year": 2000 + number % 25})
+    return TrainingView.of(spark, write_folder(folder, **tables).folder)
+
+
+@pytest.mark.parametrize(
+    ("feature", "spread", "noise"), [("location", 0.5, 0.7), ("director", 0.45, 0.8), ("cast_member", 0.45, 0.8)]
+)
+def test_a_weak_signal_among_useless_features_is_found(spark, work, tmp_path, feature, spread, noise):
+    view, registry = weakly_driven(spark, tmp_path, feature, spread, noise), registry_of(work)
+    training.train_model(view, registry, "model")
+    assert registry.report("model")["rmse"] < registry.report("model")["baseline_rmse"]
+    training.cross_validate(view, work.table("folds"))
+    assert sum(f.n_rows * (f.rmse**2 - f.baseline_rmse**2) for f in work.table("folds").read().collect()) < 0
+    assert training.feature_importance(view).orderBy(F.desc("importance")).first().feature == feature
+    if feature == "director":
+        seen = backtest(view, 2020).where("director_seen").collect()
+        assert sum(row.n_rows * (row.rmse**2 - row.baseline_rmse**2) for row in seen) < 0
+
+
+def test_a_saved_model_beats_the_mean_on_new_titles_in_the_feed(spark, generated_data):
+    scores = monitor_saved_model(spark, f"{generated_data}/sf0.1").where("NOT known_title").collect()
+    assert sum((s.prediction - s.rating) ** 2 for s in scores) < 0.8 * sum((s.baseline - s.rating) ** 2 for s in scores)
+
+
 def test_factored_errors_equal_those_of_the_views_rows(view):
     factors = view.factors()
-    model = fit_model(factors, Recipe(penalties_for(), NOT_HELD_OUT))
+    model = fit_model(factors, Recipe(titles=NOT_HELD_OUT))
     held_out = errors_row_by_row(model, view).where(HELD_OUT)
     count, squared = held_out.selectExpr("count(*)", "avg(error * error)").first()
     report = error_report(factors, {"model": model})["model"]
@@ -164,14 +199,15 @@ def test_the_search_and_the_importances_find_the_director(directed, work):
     mean = candidates.pop("mean")
     assert all(row.validation_rmse < mean.validation_rmse for row in candidates.values())
     assert candidates[registry.report("best")["candidate"]].test_rmse < mean.test_rmse
-    assert registry.load("best").settings["kind"] in ("stagewise", "hashed_linear")
+    assert registry.load("best").settings["kind"] in ("blended", "stagewise")
     assert training.feature_importance(directed).orderBy(F.desc("importance")).first().feature == "director"
 
 
 def test_retraining_promotes_only_a_better_model(spark, directed, work):
     def documents(rating):
-        movie = f"""to_json(named_struct('_id', title, 'title', title, 'cast', max(cast_member),
-                    'directors', director, 'imdb', named_struct('rating', {rating})))"""
+        movie = f"""to_json(named_struct('_id', map('$oid', left(md5(title), 24)), 'title', title,
+                    'cast', array(max(cast_member)), 'directors', director, 'genres', 'Drama', 'languages', 'en',
+                    'countries', 'X', 'imdb', named_struct('rating', {rating})))"""
         return directed.features.groupBy("title", "director", "imdb_rating").agg(F.expr(movie).alias("doc"))
 
     # Made up: the fitted titles' ratings start flat, are corrected, and are then vandalised.
@@ -183,8 +219,8 @@ def test_retraining_promotes_only_a_better_model(spark, directed, work):
         retraining = Retraining(dump, directed.locations, work)
         inbox.deliver(spark.createDataFrame([(seq, START, body)], PREDICT_REQUESTS))
         retraining.start_scoring(inbox).awaitTermination()
-        event = f"{seq}L AS seq", "'replace' AS operation_type", "title AS doc_key", "doc AS full_document"
-        feed.deliver(documents(rating).selectExpr(*event))
+        event = f"{seq}L AS seq", "'replace' AS operation_type", "left(md5(title), 24) AS doc_key"
+        feed.deliver(documents(rating).selectExpr(*event, "doc AS full_document"))
         retraining.start_training(feed).awaitTermination()
     decisions = retraining.decisions.read().orderBy("feed_batch").select("live_version", "promoted")
     assert tuples(decisions) == [(None, True), (1, True), (2, False)]

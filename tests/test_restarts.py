@@ -2,17 +2,26 @@
 
 import pytest
 
+from reelbridge.features.table import unwound_features
 from reelbridge.features.view import TrainingView
+from reelbridge.insights.counts import movie_insights, shoot_counts
 from reelbridge.plans import sync as runbooks
 from reelbridge.plans.learning import MODEL_NAME, registry_of
+from reelbridge.plans.retraining import Retraining
 from reelbridge.plans.two_way import TwoWaySync
 from reelbridge.ratings.fitting import fit_model
 from reelbridge.schemas import CHANGE_EVENTS
 from reelbridge.sources.channels import Landing
+from reelbridge.sources.workspace import DataFolder
 from reelbridge.streaming import archive, confirmation, forward, insights, monitors, patches, scoring, upserts
 from reelbridge.sync.audits import backfill
+from reelbridge.sync.history import current_documents
+from reelbridge.sync.load import initial_load
+from reelbridge.sync.purge import Stores, purge_deleted
 from reelbridge.writeback.collection import Collection
 from tests.support.arrivals import PORTIONS, Arrivals
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.data import write_folder
 from tests.support.verify import verify
 
 
@@ -146,6 +155,56 @@ def test_round_trip_resumes_in_any_stage(inputs, work, awkward, despite_outages)
     assert work.topic("insights").read().count() == work.table("insights").read().count()
 
 
+def test_every_write_back_run_publishes_once(inputs, work, awkward, despite_outages):
+    data, log = inputs.whole, work.table("log")
+    table = data.copy("stored_insights", work)
+    collection = Collection.from_dump(data.read("movie_docs"), work.versioned("collection"))
+    for _ in range(2):
+        despite_outages(lambda: runbooks.reverse_sync(table, collection, work, log))
+        table.replace(movie_insights(data.read("warehouse_movies"), shoot_counts(data.read("film_locations"))))
+    verify("repeat_writeback", log.read(), awkward)
+
+
+def test_a_running_sync_resumes_on_any_day(spark, awkward, work, tmp_path, despite_outages, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    days = sorted({event.landed_at.date() for event in awkward.change_events})[:2]
+    events = [vars(event) for event in awkward.change_events if event.landed_at.date() in days]
+    data = write_folder(tmp_path, change_events=events, movie_docs=map(vars, awkward.movie_docs))
+    sources = [DataFolder(spark, data.folder).read(name) for name in ("movie_docs", "change_events")]
+    verify("keep_sync_running", despite_outages(lambda: runbooks.replay_days(*sources, work)), data)
+
+
+def test_an_interrupted_purge_is_finished_and_a_second_removes_nothing(inputs, work, awkward, despite_outages):
+    names = "warehouse_movies", "stored_insights", "movies_full", "movie_messages", "insight_messages"
+    events, stores = inputs.whole.read("change_events"), Stores(*[inputs.whole.copy(name, work) for name in names])
+    report = despite_outages(lambda: purge_deleted(events, stores, work))
+    verify("purge_deleted_movies", report, awkward)
+    removed = report.groupBy().sum(*report.columns[2:]).first()
+    for name, store, count in zip(names, stores, removed):
+        original = inputs.whole.read(name)
+        assert store.read().count() + count == original.count() and store.read().exceptAll(original).isEmpty()
+    assert not any(purge_deleted(events, stores, work).groupBy().sum(*report.columns[2:]).first())
+
+
+def test_retraining_resumes_and_decides_once_per_batch(inputs, work, awkward, despite_outages):
+    def job():
+        retraining = Retraining(*map(inputs.whole.read, ("movie_docs", "film_locations")), work)
+        retraining.replay(*map(inputs.whole.read, ("change_events", "predict_requests")), periods=1)
+        return retraining
+
+    retraining = despite_outages(job)
+    verify("retrain_on_changes", retraining.answers.read(), awkward)
+    decisions = retraining.decisions.read().collect()
+    assert sorted(row.feed_batch for row in decisions) == [-1, 0]
+    assert retraining.registry.latest(MODEL_NAME) == sum(row.promoted for row in decisions)
+
+    current, view = current_documents(*map(inputs.whole.read, ("movie_docs", "change_events"))), retraining.view()
+    credit = "title", "cast_member", "director", "imdb_rating"
+    assert_same_rows(*[tuples(rows.select(*credit)) for rows in (view.features, unwound_features(current))])
+    loaded = initial_load(current, work.table("movies"))
+    assert_same_rows(*[tuples(rows.select("title")) for rows in (view.movies, loaded)])
+
+
 def test_backfill_publishes_each_document_once(inputs, work, awkward, despite_outages):
     topic = work.topic("movies")
 

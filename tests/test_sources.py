@@ -1,6 +1,10 @@
 """Tables, topics, exchange files and scratch space."""
 
+import os
+import random
+import time
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +21,7 @@ from reelbridge.sources.storage import Location, VersionLog
 from reelbridge.sources.tables import MissingTableError, Table
 from reelbridge.sources.versioned import Batch, by_day
 from reelbridge.sources.workspace import DataFolder, Workspace
+from reelbridge.streaming.runner import start_batches
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -36,9 +41,10 @@ def test_a_table_can_be_replaced_with_rows_read_from_it(spark, work):
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, work):
-    table, versioned = work.table("numbers"), work.versioned("numbers").ensure("id bigint", "id % 2", spark.range(3))
+    table, versioned = work.table("numbers"), work.versioned("numbers")
     table.replace(spark.range(3))
-    for write in (table.replace, table.append, lambda rows: versioned.write(rows, replacing=[0, 1])):
+    versioned.ensure("id bigint", "id % 2", spark.range(3), key=["id"])
+    for write in (table.replace, table.append, lambda rows: versioned.upsert(rows, spark.range(3))):
         with pytest.raises(PySparkException, match="made-up failure"):
             write(failing(spark))
     assert ids(table.read()) == ids(versioned.read()) == [0, 1, 2]
@@ -101,13 +107,55 @@ def test_workspaces_may_have_awkward_paths(spark, tmp_path):
     assert ids(table.read()) == [0, 0, 1]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, work):
-    table = work.versioned("numbers").ensure("id bigint", "id % 3", spark.range(9))
+def test_a_merge_leaves_other_partitions_and_earlier_readers_alone(spark, work):
+    table = work.versioned("numbers").ensure("id bigint", "id % 3", spark.range(9), key=["id"])
     before, untouched = table.read(), table.live_folders([0, 2])
     table.merge(spark.range(1, 8, 3), lambda stored, changes: stored.subtract(changes))
-    assert table.live_folders() == untouched
+    assert table.live_folders([0, 2]) == untouched
     assert ids(table.read()) == [0, 2, 3, 5, 6, 8]
-    assert ids(before) == list(range(9))
+    assert ids(before) == ids(table.read(version=1)) == list(range(9))
+
+
+@pytest.mark.parametrize("seeded", [10, 20_000])
+def test_upserts_stay_right_while_partitions_are_rewritten_or_gathered(spark, work, monkeypatch, seeded):
+    monkeypatch.setattr("reelbridge.sources.versioned.MAX_FOLDERS", 3)
+    schema, chance = "id bigint, turn int", random.Random(seeded)
+    expected = [(number, -1) for number in (None, *range(seeded))]
+    table = work.versioned("numbers")
+    table.ensure(schema, "pmod(hash(id), 2)", spark.createDataFrame(expected, schema), key=["id"])
+    for turn in range(7):
+        keys = chance.sample([None, *range(6)], 3)
+        rows = [(key, turn) for key in keys for _ in range(chance.randrange(3))]
+        table.upsert(spark.createDataFrame(rows, schema), spark.createDataFrame(zip(keys), "id bigint"))
+        expected = [row for row in expected if row[0] not in keys] + rows
+        assert_same_rows(tuples(table.read()), expected)
+
+
+def test_a_writer_expires_only_the_superseded_folders_that_it_made(spark, work):
+    inherited = work.versioned("numbers").ensure("id bigint", "id % 1", spark.range(1), key=["id"]).live_folders()
+    table, written = work.versioned("numbers"), set()
+    for _ in range(3):
+        table.upsert(spark.range(1), spark.range(1))
+        written.update(table.live_folders())
+    assert all(Location(spark, folder).exists() for folder in written)
+    table.expire()
+    remaining = {folder for folder in (*written, *inherited) if Location(spark, folder).exists()}
+    assert remaining == {*table.live_folders(), *inherited} and written - remaining
+    assert ids(table.read()) == [0]
+
+
+def test_a_file_dated_far_back_still_arrives_after_a_restart(spark, work):
+    landing, topic = work.landing("landing", "payload string"), work.topic("topic")
+    for channel, add in ((landing, landing.deliver), (topic, topic.publish)):
+        arrived, checkpoint = [], scratch_folder(spark)
+        for days_back in (0, 0, 30):
+            earlier = set(Path(channel.path).iterdir()) if arrived else set()
+            add(spark.range(1, numPartitions=1).selectExpr(f"'{days_back}' AS payload"))
+            for file in set(Path(channel.path).iterdir()) - earlier:
+                os.utime(file, (time.time() - days_back * 86_400,) * 2)
+            query = start_batches(channel.stream(), checkpoint, lambda rows, _: arrived.extend(rows.collect()))
+            query.awaitTermination()
+        assert [row.payload for row in arrived] == ["0", "0", "30"]
 
 
 def test_versioned_tables_tell_streams_apart(spark, work):
