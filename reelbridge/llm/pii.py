@@ -82,7 +82,7 @@ def truncated(term: Column) -> Column:
 def sanitize(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    min_support: int = 3,
+    min_support: int = 2,
     generalize: Callable[[Column], Column] = truncated,
 ) -> DataFrame:
     """Add `pii_spans` and the `sanitized` text, in which each span gives way to its replacement.

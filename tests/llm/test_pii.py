@@ -54,7 +54,7 @@ def revealing_terms(texts):
         joint, support = (Counter(term for text in some for term in dict(mentions[text])) for some in (own, set(own)))
         for text in own:
             for term, span in mentions[text]:
-                if support[term] >= 3 and math.log(joint[term] / term_docs[term]) + information >= 0.9 * information:
+                if support[term] >= 2 and math.log(joint[term] / term_docs[term]) + information >= 0.9 * information:
                     spans[text].add(("term", *span))
     return spans
 
