@@ -5,7 +5,6 @@ follows the shortest. A straw depends only on the document and that child, so ch
 only into or out of the subtrees that contain it. Everything here is built-in column expressions.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbridge.llm.columns import spare_name, uniform_draw, whole_text
+from reelbridge.operators.documents import computed_once
 from reelbridge.session import shuffle_partitions
 
 LEVELS = ("region", "rack", "shard")
@@ -24,31 +24,36 @@ _SLICES_PER_PARTITION = 16
 
 
 class Shard(NamedTuple):
-    """A leaf of the tree. Racks are numbered within their region, shards across the whole tree."""
+    """A leaf of the tree. Racks are numbered within their region, shards across the whole tree.
+
+    A shard that is not `active` gets no documents but keeps its weight in the tree. Switching it on or off
+    therefore moves only its own documents.
+    """
 
     region: int
     rack: int
     shard: int
     weight: float = 1.0
+    active: bool = True
 
 
 def even_tree(shards: int, racks_per_region: int = 3, shards_per_rack: int = 4) -> list[Shard]:
     """Lay out equal shards, filling one rack and one region after another.
 
-    A shard that opens a new region takes documents only into itself. One that joins an existing region also
-    raises that region's weight, so some documents move to its other shards.
+    The last region is completed with inactive shards, so one more shard always takes documents only into itself.
     """
-    return [Shard(*divmod(number // shards_per_rack, racks_per_region), number) for number in range(shards)]
+    places = shards + -shards % (racks_per_region * shards_per_rack)
+    return [Shard(*divmod(n // shards_per_rack, racks_per_region), n, active=n < shards) for n in range(places)]
 
 
 def locate(docs: DataFrame, tree: Sequence[Shard], prefix: str = "") -> DataFrame:
     """Add `region`, `rack` and `shard`, named with the prefix. Only `doc_id` and the tree decide; nothing shuffles."""
     leaves = [leaf for leaf in tree if leaf.weight > 0]
-    if not leaves or len({leaf.shard for leaf in tree}) < len(tree):
-        raise ValueError("the tree needs distinct shard numbers and at least one positive weight")
+    if not any(leaf.active for leaf in leaves) or len({leaf.shard for leaf in tree}) < len(tree):
+        raise ValueError("the tree needs distinct shard numbers and an active shard of positive weight")
     path: list[Column] = []
     for level in LEVELS:
-        docs = docs.withColumn(prefix + level, _shortest_straw(leaves, path))
+        docs = computed_once(docs, prefix + level, _shortest_straw(leaves, path))
         path.append(F.col(prefix + level))
     return docs
 
@@ -90,15 +95,45 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 def _shortest_straw(leaves: Sequence[Shard], path: Sequence[Column]) -> Column:
     """Choose among the children of the node at `path`, each as heavy as the shards beneath it."""
     depth = len(path)
-    families: dict[str, Counter] = {}
-    for leaf in leaves:
-        families.setdefault("/".join(map(str, leaf[:depth])), Counter())[leaf[depth]] += float(leaf.weight)
+    families = {name: list(_subtrees(own, depth + 1).values()) for name, own in _subtrees(leaves, depth).items()}
     family = F.array_position(F.lit(list(families)), F.concat_ws("/", *path)).cast("int")
-    children = F.element_at(F.lit([list(weights) for weights in families.values()]), family)
-    weights = F.element_at(F.lit([list(weights.values()) for weights in families.values()]), family)
+    children = F.element_at(F.lit([[child[0][depth] for child in own] for own in families.values()]), family)
+    weights = F.element_at(F.lit([[_weight(child) for child in own] for own in families.values()]), family)
+    impaired = {name: own for name, own in _subtrees(leaves, depth + 1).items() if not all(s.active for s in own)}
 
     def straw(child: Column, weight: Column) -> Column:
-        draw = uniform_draw(F.col("doc_id").cast("long"), *path, child)
-        return F.struct((-F.log(draw) / weight).alias("length"), child.alias("child"))
+        node = F.concat_ws("/", *path, child)
+        handicaps = [F.when(node == name, _handicap(own, depth + 1)) for name, own in impaired.items()]
+        length = _straw([*path, child], weight) + F.coalesce(*handicaps, F.lit(0.0))
+        return F.struct(length.alias("length"), child.alias("child"))
 
     return F.array_min(F.zip_with(children, weights, straw))["child"]
+
+
+def _handicap(leaves: Sequence[Shard], depth: int) -> Column:
+    """Return by how much a subtree's best active shard trails its best shard.
+
+    Exponential variates have no memory, so a straw lengthened by this is fair for the active weight alone.
+    """
+    if len({leaf.active for leaf in leaves}) == 1:
+        return F.lit(0.0 if leaves[0].active else float("inf"))
+    children = _subtrees(leaves, depth + 1).values()
+    straws = [_straw([F.lit(step) for step in child[0][: depth + 1]], F.lit(_weight(child))) for child in children]
+    usable = [straw + _handicap(child, depth + 1) for straw, child in zip(straws, children)]
+    return F.array_min(F.array(*usable)) - F.array_min(F.array(*straws))
+
+
+def _straw(node: Sequence[Column], weight: Column) -> Column:
+    return -F.log(uniform_draw(F.col("doc_id").cast("long"), *node)) / weight
+
+
+def _subtrees(leaves: Sequence[Shard], depth: int) -> dict[str, list[Shard]]:
+    """Group shards by the first steps of their path, spelt like `1/2`."""
+    subtrees: dict[str, list[Shard]] = {}
+    for leaf in leaves:
+        subtrees.setdefault("/".join(map(str, leaf[:depth])), []).append(leaf)
+    return subtrees
+
+
+def _weight(leaves: Sequence[Shard]) -> float:
+    return float(sum(leaf.weight for leaf in leaves))
