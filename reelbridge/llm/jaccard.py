@@ -6,8 +6,9 @@
 3. Bayesian pruning on the signatures tells which nodes of a tile still have a partner. Only their texts are sent.
 4. The surviving pairs are verified on their whole shingle sets.
 
-Pairs exist only inside a task. A tile passes on each node's number of links and one edge that keeps it connected,
-so what is shuffled and stored does not grow with the square of a group of near copies.
+Pairs exist only inside a task. A tile passes on each node's number of links and one edge that keeps it connected.
+Exact copies cost nothing extra. Counting the links among n different near copies still takes n * n comparisons,
+spread over the tiles, and sends each of those texts once per block.
 """
 
 from collections.abc import Iterator
@@ -56,18 +57,19 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), b
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 1024) -> DataFrame:
     """Keep exactly one row of each class of `similarity_classes`, with all its columns: that of the least `doc_id`."""
-
-    def row_key(doc_id: str, text_key: Column) -> Column:
-        return F.concat(text_key, F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))
-
     name = spare_name(docs, "row_key")
     with Steps() as steps:
         _, classes = _classify(docs, similarity, block_rows, steps)
-        keepers = settle(classes.where("leads").select(row_key("class_id", F.col("key")).alias(name)))
-    distinct = docs.withColumn(name, row_key("doc_id", content_key(whole_text()))).dropDuplicates([name])
+        keepers = settle(classes.where("leads").select(_row_key("class_id", F.col("key")).alias(name)))
+    distinct = docs.withColumn(name, _row_key("doc_id", content_key(whole_text()))).dropDuplicates([name])
     return distinct.join(keepers, name, "left_semi").drop(name)
 
 
+def _row_key(doc_id: str, text_key: Column) -> Column:
+    """Name a row by its text and its id, which may be null."""
+    return F.concat(text_key, F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))
+
+
 def _classify(docs: DataFrame, similarity: Similarity, block_rows: int, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """Return each row's text `key`, and per key its `class_id`, its `n_links` and whether it `leads` its class."""
 
@@ -83,9 +85,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_rows: int, steps: S
 
     tiles = _by_tile(_tile_members(nodes, block_rows, steps))
     hopeful = tiles.mapInArrow(partial(_prune_tiles, similarity), tiles.schema)
-    # Of equal texts only the row with the least id is wanted, and `distinct` sees to repeats of that row.
-    wanted = steps.settle(hopeful).withColumn("doc_id", F.struct("doc_id"))
-    filled = wanted.join(texts.withColumn("doc_id", F.struct("doc_id")).distinct(), ["doc_id", "key"]).drop("doc_id")
+    # Of equal texts only the row with the least id is wanted, so their copies never meet in one task.
+    row = _row_key("doc_id", F.col("key")).alias("row")
+    filled = steps.settle(hopeful).select("*", row).join(texts.select(row, "text").dropDuplicates(["row"]), "row")
     links = steps.settle(_by_tile(filled).mapInArrow(partial(_verify_tiles, similarity), from_arrow_schema(_LINKS)))
 
     edges = links.where("key != leader").selectExpr("key AS a", "leader AS b").distinct()
