@@ -56,6 +56,10 @@ def by_day(column: str) -> str:
     return f"floor(unix_micros({column}) / {DAY_MICROS})"
 
 
+def _same(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class VersionedTable:
     """A table whose writes are atomic, touch only the partitions concerned and apply once per batch.
 
@@ -122,9 +126,13 @@ class VersionedTable:
         return self._visible(self._log.read(version or self.version()), partitions)
 
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Read the stored rows that agree with any of `rows` in columns that determine the partition."""
+        """Read the stored rows that agree with any of `rows` in key columns that determine the partition."""
         wanted = rows.select(F.struct(*columns).alias("_wanted")).distinct()
-        return self.read(self.partitions_of(rows)).join(wanted, F.struct(*columns) == F.col("_wanted"), "left_semi")
+
+        def narrowed(stored: DataFrame) -> DataFrame:
+            return stored.join(wanted, F.struct(*columns) == F.col("_wanted"), "left_semi")
+
+        return self._visible(self._state(), self.partitions_of(rows), narrowed)
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Keep one copy of each row whose key is not stored yet; rows with one key must be copies."""
@@ -153,7 +161,7 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, keys: DataFrame, batch: Batch | None = None) -> None:
         """Put `rows` in the place of whatever is stored under the `keys`, in one step."""
         markers = keys.select(*self._key()).distinct().withColumn("_marker", F.lit(True))
-        self.write(markers.unionByName(rows, allowMissingColumns=True), batch, lambda visible: visible)
+        self.write(markers.unionByName(rows, allowMissingColumns=True), batch, condense=_same)
 
     def merge(
         self,
@@ -197,13 +205,14 @@ class VersionedTable:
         reader = self.spark.read.schema(f"{state['schema']}, _version bigint, _marker boolean")
         return reader.parquet(*folders, recursiveFileLookup=True)
 
-    def _visible(self, state: dict, partitions: Iterable[int | str] | None) -> DataFrame:
+    def _visible(self, state: dict, partitions: Iterable[int | str] | None, narrow: Transform = _same) -> DataFrame:
+        """Read the rows that no later marker hides; both pass through `narrow` before they meet."""
         partitions = None if partitions is None else list(partitions)
-        rows = self._scan(state, self._paths(state, partitions)).where("_marker IS NULL")
+        rows = narrow(self._scan(state, self._paths(state, partitions)).where("_marker IS NULL"))
         # Markers in a partition's first folder have nothing to hide.
         if state["key"] and (later := self._paths(state, partitions, skip=1)):
             key = F.struct(*state["key"])
-            markers = self._scan(state, later).where("_marker").select(key, "_version").toDF("_hidden", "_since")
+            markers = narrow(self._scan(state, later).where("_marker")).select(key, "_version").toDF("_hidden", "_since")
             rows = rows.join(markers, (key == F.col("_hidden")) & F.expr("_version < _since"), "left_anti")
         return rows.drop("_version", "_marker")
 
