@@ -10,7 +10,6 @@ from reelbridge.operators.documents import computed_once, objects, typed, unwind
 from reelbridge.operators.joins import stack
 from reelbridge.schemas import ARRAY_FIELDS, DETAIL_FIELDS, FEATURE_FIELDS, FEATURES, MOVIE_ID, TITLE
 from reelbridge.sources.files import export_csv, import_csv
-from reelbridge.sources.scratch import cached
 from reelbridge.sources.storage import unique_name
 from reelbridge.sources.tables import Table, recreate_session_view
 
@@ -90,9 +89,9 @@ def import_records(records: DataFrame, table: Table) -> DataFrame:
 
     split = computed_once(records, "fields", csv_records.leading_fields(text))
     vetted = split.select("*", *values).withColumn("reason", reason).drop("fields")
-    with cached(vetted.withColumn("csv_text", F.when(F.col("reason").isNotNull(), text))) as rows:
-        table.companion("rejects").replace(rows.where("reason IS NOT NULL").select("record_no", "csv_text", "reason"))
-        table.replace(rows.where("reason IS NULL").select("record_no", *FEATURE_COLUMNS))
+    rows = vetted.withColumn("csv_text", F.when(F.col("reason").isNotNull(), text))
+    evidence = "record_no", "csv_text", "reason"
+    table.replace_and_quarantine(rows, ["record_no", *FEATURE_COLUMNS], table.companion("rejects"), evidence)
     return table.read()
 
 

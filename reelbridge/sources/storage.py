@@ -53,7 +53,11 @@ class Location:
         self._files.delete(self._hadoop_path, True)
 
     def move_to(self, target: "Location") -> None:
-        """Rename a file, refusing to replace another."""
+        """Commit a file by moving it into view."""
+        self.rename(target)
+
+    def rename(self, target: "Location") -> None:
+        """Rename a file or folder, refusing to replace another."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
@@ -70,12 +74,16 @@ class Location:
     def create_text(self, text: str) -> None:
         """Create a small metadata file that appears whole or not at all; it must not exist yet."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{unique_name()}")
-        stream = self._files.create(draft._hadoop_path, False)
+        draft.write_text(text)
+        draft.move_to(self)
+
+    def write_text(self, text: str) -> None:
+        """Create a small file in a place where no reader looks yet."""
+        stream = self._files.create(self._hadoop_path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.move_to(self)
 
 
 class VersionLog:

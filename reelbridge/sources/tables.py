@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from reelbridge.sources.storage import Location, append_files, unique_name
 _NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 _REWRITES = ".rewrites"
 _DESCRIPTION = "_description"
+_SCHEMA = "_schema"
+_FINISHED = "_SUCCESS"
 
 
 class MissingTableError(LookupError):
@@ -80,6 +83,20 @@ class Table:
         self._conformed(rows).write.parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder)}")
 
+    def replace_and_quarantine(
+        self, rows: DataFrame, columns: Sequence[str], quarantine: "Table", evidence: Sequence[str]
+    ) -> None:
+        """Replace the table with `columns` of the rows without a `reason`, the quarantine with the others' `evidence`.
+
+        The rows are computed and written once, into two folders that then become the tables' contents.
+        """
+        aside = Location(self.spark, _rewrites_of(self._new_folder())) / f"_split-{unique_name()}"
+        both = rows.selectExpr(*dict.fromkeys([*columns, *evidence]), "reason IS NOT NULL AS refused")
+        both.write.partitionBy("refused").parquet(aside.path)
+        quarantine._adopt(aside / "refused=true", rows.select(*evidence).schema)
+        self._adopt(aside / "refused=false", rows.select(*columns).schema)
+        aside.remove()
+
     def append(self, rows: DataFrame, once: str | None = None, create: bool = False) -> None:
         """Add rows, a single time per `once` token; a missing table is an error unless `create` is set."""
         if create:
@@ -89,6 +106,22 @@ class Table:
         append_files(self._conformed(rows), "parquet", location, once, f"{_rewrites_of(location)}/_staging")
         self.spark.catalog.refreshTable(self.name)
 
+    def _adopt(self, written: Location, schema: StructType) -> None:
+        """Make freshly written files, which may hold further columns, the table's whole content."""
+        written.make_folder()
+        if self.exists() and self.read().schema.simpleString() != schema.simpleString():
+            self.replace(self.spark.read.schema(schema).parquet(written.path))
+            return
+        (written / _SCHEMA).write_text(schema.json())
+        (written / _FINISHED).write_text("")
+        folder = self._new_folder()
+        Location(self.spark, _rewrites_of(folder)).make_folder()
+        written.rename(Location(self.spark, folder))
+        if self.exists():
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder)}")
+        else:
+            self.spark.catalog.createTable(self.name, folder, "parquet", schema)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in self.read().schema])
 
@@ -125,11 +158,13 @@ def open_database(spark: SparkSession, name: str, folder: str) -> None:
 
 
 def _register_last_write(table: str, rewrites: Location) -> None:
-    finished = [rewrites / name for name in rewrites.visible_names() if (rewrites / name / "_SUCCESS").exists()]
+    finished = [rewrites / name for name in rewrites.visible_names() if (rewrites / name / _FINISHED).exists()]
     if finished:
         note = rewrites / _DESCRIPTION
         description = note.read_text() if note.exists() else ""
-        rewrites.spark.catalog.createTable(table, finished[-1].qualified(), "parquet", description=description)
+        declared = finished[-1] / _SCHEMA
+        schema = StructType.fromJson(json.loads(declared.read_text())) if declared.exists() else None
+        rewrites.spark.catalog.createTable(table, finished[-1].qualified(), "parquet", schema, description)
 
 
 def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:

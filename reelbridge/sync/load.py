@@ -10,7 +10,6 @@ from reelbridge.functions.scalars import count_true
 from reelbridge.operators.documents import parse, with_values
 from reelbridge.schemas import MOVIE_COLUMNS, Field
 from reelbridge.sources.files import read_json_lines
-from reelbridge.sources.scratch import cached
 from reelbridge.sources.tables import Table
 from reelbridge.sync.flatten import faults, flatten_snapshot
 
@@ -24,15 +23,13 @@ Dump = str | DataFrame
 def initial_load(dump: Dump, movies: Table) -> DataFrame:
     """Replace the movie table with a dump, and `<movies>_snapshot_rejects` with what it refuses."""
     docs = read_json_lines(movies.spark, dump) if isinstance(dump, str) else dump.select("doc")
-    with cached(flatten_snapshot(docs)) as vetted:
-        store_snapshot(vetted, movies)
+    store_snapshot(flatten_snapshot(docs), movies)
     return movies.read()
 
 
 def store_snapshot(vetted: DataFrame, movies: Table) -> None:
     """Replace the movie table and its quarantine with the rows of `flatten_snapshot`."""
-    movies.companion("snapshot_rejects").replace(vetted.where("reason IS NOT NULL").select("doc", "reason"))
-    movies.replace(vetted.where("reason IS NULL").select(*MOVIE_COLUMNS))
+    movies.replace_and_quarantine(vetted, MOVIE_COLUMNS, movies.companion("snapshot_rejects"), ["doc", "reason"])
 
 
 def list_snapshot_rejects(docs: DataFrame, rejects: Table) -> DataFrame:
@@ -52,9 +49,9 @@ def scan_typed(docs: DataFrame, fields: Sequence[Field], target: Table) -> DataF
     damaged = F.when(F.col("parsed").isNull(), F.col("doc")).alias("doc")
     scanned = with_values(parse(docs, "doc"), fields).select("doc_no", damaged, *values, filled)
     read = count_true([F.col(column).isNotNull() for column in columns])
-    with cached(scanned.withColumn("n_mistyped", F.col("filled") - read)) as rows:
-        target.companion("rejects").replace(rows.where("doc IS NOT NULL").select("doc_no", "doc"))
-        target.replace(rows.where("doc IS NULL").select("doc_no", *columns, "n_mistyped"))
+    rows = scanned.withColumns({"n_mistyped": F.col("filled") - read, "reason": F.when(F.isnotnull("doc"), "json")})
+    kept = "doc_no", *columns, "n_mistyped"
+    target.replace_and_quarantine(rows, kept, target.companion("rejects"), ["doc_no", "doc"])
     return target.read()
 
 

@@ -79,6 +79,18 @@ def test_a_workspace_finds_its_tables_in_a_catalog_that_forgot_them(spark, work)
     assert spark.catalog.getTable(reopened.name).description == "some numbers"
 
 
+def test_a_table_and_its_quarantine_are_written_together_and_found_again(spark, work):
+    table, quarantine, narrow = work.table("numbers"), work.table("refused"), work.table("narrow").ensure("id int")
+    for target, limit in ((narrow, 2), (table, 2), (table, 5)):
+        rows = spark.range(4).selectExpr("id", f"if(id >= {limit}, 'large', NULL) AS reason")
+        target.replace_and_quarantine(rows, ["id"], quarantine, ["id", "reason"])
+        assert (ids(target.read()), ids(quarantine.read())) == ([0, 1, 2, 3][:limit], [0, 1, 2, 3][limit:])
+    table.append(spark.range(1))
+    later = Workspace(spark, work.root, f"{work.database}_later")
+    assert sorted(tuples(later.table("numbers").read())) == [(0,), (0,), (1,), (2,), (3,)]
+    assert later.table("refused").read().isEmpty()
+
+
 def test_appending_never_creates_a_table(spark, work):
     with pytest.raises(MissingTableError):
         work.table("absent").append(spark.range(1))
