@@ -60,19 +60,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perspective_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Render every conversation from each participant's point of view, with its loss spans and token counts."""
-    examples = rotate_perspectives(read_table(spark, folder, "conversations"), Vocabulary.load())
-    spans = F.transform("loss_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    return examples.select(
-        "conv_id",
-        "part",
-        "speaker",
-        "n_turns",
-        "text",
-        F.array_join(spans, ",").alias("loss_spans"),
-        F.size("token_ids").alias("n_tokens"),
-        F.size(F.array_remove("loss_mask", False)).alias("n_loss_tokens"),
-    )
+    """Render every conversation from each participant's point of view, as text and as tokens, with loss masks."""
+    return rotate_perspectives(read_table(spark, folder, "conversations"), Vocabulary.load())
 
 
 def pii_sanitization(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,9 +69,6 @@ def test_a_huge_dialogue_continues_in_bounded_parts(spark, at_scale):
 def test_query_teaches_every_turn_exactly_once(spark, corpus_folder):
     turns = records(read_table(spark, corpus_folder, "conversations").where("role != 'system'").orderBy("turn"))
     expected = {key: [turn.text for turn in own] for key, own in grouped(turns, lambda t: (t.conv_id, t.role)).items()}
-    found = {}
-    for example in records(queries.perspective_chats(spark, corpus_folder)):
-        spans = [slice(*map(int, span.split(":"))) for span in example.loss_spans.split(",")]
-        found[example.conv_id, example.speaker] = [example.text[span].removesuffix(END) for span in spans]
-        assert 0 < example.n_loss_tokens < example.n_tokens
-    assert found == expected
+    examples = records(queries.perspective_chats(spark, corpus_folder))
+    assert {(example.conv_id, example.speaker): learned(example) for example in examples} == expected
+    assert all(0 < sum(example.loss_mask) < len(example.token_ids) for example in examples)
