@@ -29,6 +29,7 @@ from reelbridge.llm.steps import Steps, settle
 from reelbridge.llm.words import words_of
 from reelbridge.operators.graph import connected_components
 from reelbridge.operators.joins import lookup_join
+from reelbridge.sources.scratch import short_lived
 
 # A text of this many shingles takes up one more row of a block.
 _SHINGLES_PER_ROW = 1024
@@ -89,24 +90,22 @@ def _classify(docs: DataFrame, similarity: Similarity, block_rows: int, steps: S
     row = _row_key("doc_id", F.col("key")).alias("row")
     filled = steps.settle(hopeful).select("*", row).join(texts.select(row, "text").dropDuplicates(["row"]), "row")
     links = steps.settle(_by_tile(filled).mapInArrow(partial(_verify_tiles, similarity), from_arrow_schema(_LINKS)))
+    return rows.select("doc_id", "key"), _classes(nodes, links, steps)
 
+
+def _classes(nodes: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
+    """Connect the tiles' spanning edges and add up their link counts."""
     edges = links.where("key != leader").selectExpr("key AS a", "leader AS b").distinct()
-    components = connected_components(edges).withColumnRenamed("node", "key")
     totals = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    linked = nodes.join(totals, "key", "left").join(components, "key", "left")
-    linked = steps.settle(
-        linked.select(
-            "key",
-            "doc_id",
-            F.coalesce("component", "key").alias("component"),
-            (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    with short_lived():
+        components = connected_components(edges).withColumnRenamed("node", "key")
+        joined = nodes.join(totals, "key", "left").join(components, "key", "left")
+        outcome = "coalesce(component, key) AS component", "zeroifnull(n_links) + copies - 1 AS n_links"
+        linked = steps.settle(joined.selectExpr("key", "doc_id", *outcome))
     firsts = linked.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
-    classes = lookup_join(linked, firsts, "component").select(
+    return lookup_join(linked, firsts, "component").select(
         "key", F.col("first.doc_id").alias("class_id"), "n_links", (F.col("first.key") == F.col("key")).alias("leads")
     )
-    return rows.select("doc_id", "key"), classes
 
 
 def _tile_members(nodes: DataFrame, block_rows: int, steps: Steps) -> DataFrame:

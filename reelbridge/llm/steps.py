@@ -1,20 +1,28 @@
 """Intermediate tables of corpus jobs: they survive lost executors and give their disk back early."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from reelbridge.sources.scratch import scratch_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from reelbridge.sources.scratch import materialize, scratch_folder
 from reelbridge.sources.storage import Location
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_WRITES = {
+    # Free a write's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Compute rows into the shared scratch space and return them without their lineage."""
-    return _write(rows, scratch_folder(rows.sparkSession))
+    """Like `materialize`, for corpus-sized rows; an enclosing `short_lived` block removes the result."""
+    with _writing_lean(rows.sparkSession):
+        return materialize(rows)
 
 
 class Steps:
-    """A `with` block whose intermediate tables are removed when it ends."""
+    """A `with` block whose own intermediate tables are removed when it ends."""
 
     def __init__(self) -> None:
         self._made: list[Location] = []
@@ -28,17 +36,20 @@ class Steps:
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Like `settle`, for rows that nothing reads after the block."""
-        self._made.append(Location(rows.sparkSession, scratch_folder(rows.sparkSession)))
-        return _write(rows, self._made[-1].path)
+        spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+        self._made.append(Location(spark, folder))
+        with _writing_lean(spark):
+            rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows, and have Spark free their shuffle files at once instead of at some later garbage collection."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _writing_lean(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _LEAN_WRITES}
     try:
-        rows.write.parquet(folder, compression="zstd")
+        for key, value in _LEAN_WRITES.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        for key, value in before.items():
+            spark.conf.set(key, value)
