@@ -4,6 +4,9 @@ Each stage takes the session, what its predecessor kept and the data folder. Its
 scratch space and read back, so a lost executor costs no more than the stage in progress.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ from reelbridge.llm.jaccard import drop_near_duplicates
 from reelbridge.llm.pii import sanitize
 from reelbridge.llm.steps import Steps, settle
 from reelbridge.llm.tables import read_table
+from reelbridge.session import build_session
+from reelbridge.sources.scratch import short_lived
+from reelbridge.sources.storage import Location, unique_name
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -55,12 +61,34 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Every stage ignores extra columns and turns no rows into none."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
     with Steps() as steps:
-        for _, stage in earlier:
-            docs = steps.settle(stage(spark, docs, sf_dir))
-        return settle(last(spark, docs, sf_dir))
+        for _, stage in STAGES:
+            with short_lived():
+                docs = steps.settle(stage(spark, docs, sf_dir))
+        return settle(docs)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, writing each one's result to a new folder of its name."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results; stages that it already holds are not run again")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    docs = read_table(spark, options.data_dir, "documents")
+    for name, stage in STAGES:
+        result = Location(spark, options.output) / name
+        if not result.exists():
+            draft = Location(spark, options.output) / f"_{name}-{unique_name()}"
+            with short_lived():
+                stage(spark, docs, options.data_dir).write.parquet(draft.path)
+            draft.rename(result)
+        docs = spark.read.parquet(result.path)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
