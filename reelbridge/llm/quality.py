@@ -77,14 +77,14 @@ def fit_quality_model(
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, min_probability: float = 0.5) -> DataFrame:
-    """Add each whole text's measures, its `quality_probability`, and the verdicts `base_failed` and `kept`.
+    """Add each whole text's measures, its `quality_probability`, and the decisions `base_failed` and `kept`.
 
     The measures are `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a word
     that equal an earlier line) and `n_repeat_words` (words in five-word windows that occur twice or more). A text
     fails the base rules with under ten words or over a fifth of them repeated. It is kept if it passes them and
     its probability reaches `min_probability`. Nothing is shuffled.
 
-    Null and empty texts measure 0 and fail. Every row is judged alone, so repeated rows get the same verdict.
+    Null and empty texts measure 0 and fail. Every row is judged alone, so repeated rows get the same decision.
     Other columns are kept, unless they have the name of an added one. No rows give no rows.
     """
 

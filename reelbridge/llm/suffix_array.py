@@ -2,7 +2,7 @@
 
 The first phase sorts suffixes into groups that share their longest Lyndon prefix, the second orders each group.
 Both visit one group after another, which numpy cannot speed up for one text. So many texts are sorted side by
-side: each round handles one group of every text.
+side: each step handles one group of every text.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +13,7 @@ import numpy as np
 from reelbridge.llm.arrays import ranges, runs
 
 
-class _Round(NamedTuple):
+class _Step(NamedTuple):
     """One finished group of each text. Its members form chains: back-to-back repeats of the Lyndon prefix."""
 
     starts: np.ndarray
@@ -76,10 +76,10 @@ def suffix_arrays(texts: Sequence[bytes]) -> np.ndarray:
     symbols[ends - 1] = 0
     in_text = symbols > 0
 
-    rounds = list(_lyndon_groups(_Groups(owners * 257 + symbols), in_text, ends - sizes + 1, ends))
+    steps = list(_lyndon_groups(_Groups(owners * 257 + symbols), in_text, ends - sizes + 1, ends))
     ranks = np.empty(len(symbols), np.int64)
     ranks[ends - 1] = ends - sizes
-    for finished in reversed(rounds):
+    for finished in reversed(steps):
         _order_members(finished, ranks)
 
     order = np.empty_like(ranks)
@@ -87,7 +87,7 @@ def suffix_arrays(texts: Sequence[bytes]) -> np.ndarray:
     return (order - owners)[in_text[order]]
 
 
-def _lyndon_groups(groups: _Groups, in_text: np.ndarray, floors: np.ndarray, tops: np.ndarray) -> Iterator[_Round]:
+def _lyndon_groups(groups: _Groups, in_text: np.ndarray, floors: np.ndarray, tops: np.ndarray) -> Iterator[_Step]:
     """Finish the groups in descending order, each extending the prefixes of its members' previous smaller suffixes.
 
     Unfinished suffixes stay linked in text order. All finished ones are greater, so the link to the left of a
@@ -104,14 +104,14 @@ def _lyndon_groups(groups: _Groups, in_text: np.ndarray, floors: np.ndarray, top
         lengths = edges[1:] - edges[:-1]
         previous_smaller, exits = before[edges[:-1]], right[members[edges[1:] - 1]]
         right[previous_smaller], left[exits] = exits, previous_smaller
-        yield _Round(starts, tops - starts, members, lengths, exits)
+        yield _Step(starts, tops - starts, members, lengths, exits)
 
         extended = in_text[previous_smaller]
         groups.promote(previous_smaller[extended], lengths[extended])
         tops = starts
 
 
-def _order_members(group: _Round, ranks: np.ndarray) -> None:
+def _order_members(group: _Step, ranks: np.ndarray) -> None:
     """Rank a group's members by how often their prefix repeats, then by the smaller suffix that follows."""
     repeats = (group.chain_lengths.cumsum() - 1).repeat(group.chain_lengths) - np.arange(len(group.members))
     following = ranks[group.chain_exits].repeat(group.chain_lengths)

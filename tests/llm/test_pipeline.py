@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from reelbridge.llm.steps import Steps, settle
+from reelbridge.llm.steps import Steps
 from reelbridge.llm.tables import SCHEMAS
 from reelbridge.sources.storage import Location
 from tests.llm.corpus import ODD_ROWS, edited, frame, prose
@@ -17,7 +17,6 @@ def write_folder(spark, folder, rows, labels):
     docs = frame(spark, described, SCHEMAS["documents"]).selectExpr("*", "1 AS kept", "2 AS topic", "3 AS sanitized")
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, SCHEMAS["labels"]).write.parquet(f"{folder}/labels.parquet")
-    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
@@ -25,11 +24,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     junk = [(n, prose(n, 120).replace(" ", " | ")) for n in range(100, 130)]
     planted = [(200, clean[0][1]), (201, edited(clean[1][1], 0, 1)), (202, f"{prose(202, 60)} me@example.org")]
     labels = [(n, int(n < 100), 0) for n in range(0, 130, 2)]
-    docs, outputs = write_folder(spark, tmp_path, [*ODD_ROWS, *clean, *junk, *planted], labels), []
-    for _, stage in corpus_pipeline.STAGES:
-        assert not outputs or tuple(docs.columns) == corpus_pipeline.DOCUMENT_COLUMNS
-        docs = settle(stage(spark, docs, str(tmp_path)))
-        outputs.append(records(docs))
+    write_folder(spark, tmp_path, [*ODD_ROWS, *clean, *junk, *planted], labels)
+    for _ in range(2):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    *earlier, last = (spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES)
+    assert all(tuple(docs.columns) == corpus_pipeline.DOCUMENT_COLUMNS for docs in earlier)
+    outputs = [records(docs) for docs in (*earlier, last)]
     judged, distinct, redacted, mixed, packed = (Counter(row.doc_id for row in rows) for rows in outputs)
 
     assert judged == Counter([None, -6, -6, -6, -7, *range(100), 200, 201, 202])
@@ -38,7 +38,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert changed.text == f"{prose(202, 60)} [EMAIL]" and changed.n_chars == len(changed.text)
     assert mixed and all(row in outputs[2] for row in outputs[3])
     assert packed.keys() == mixed.keys()
-    assert_same_rows(tuples(corpus_pipeline.run(spark, str(tmp_path))), tuples(docs))
+    assert_same_rows(tuples(corpus_pipeline.run(spark, str(tmp_path))), tuples(last))
 
 
 def test_no_documents(spark, tmp_path):

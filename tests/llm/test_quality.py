@@ -71,5 +71,5 @@ def test_held_out_documents_are_judged_well_and_probabilities_are_calibrated(spa
 def test_query(spark, corpus_folder, corpus_texts):
     result = queries.quality_rules(spark, corpus_folder)
     assert_same_rows(tuples(result.select(_BASE)), brute_force(corpus_texts.items()))
-    verdicts = Counter((row.base_failed, row.kept) for row in records(result))
-    assert verdicts[True, True] == 0 < verdicts[False, False] < verdicts[False, True] / 5
+    decisions = Counter((row.base_failed, row.kept) for row in records(result))
+    assert decisions[True, True] == 0 < decisions[False, False] < decisions[False, True] / 5
