@@ -3,9 +3,14 @@
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Each move is a round trip to the file system, so a large write is moved by several threads.
+_MOVING_THREADS = 32
+_FILES_PER_MOVER = 16
+
 
 def unique_name() -> str:
     """Return a name that no other writer uses; it starts with the time in epoch microseconds."""
@@ -135,5 +140,11 @@ def append_files(
     attempt = receipt.read_text()
     written = aside / attempt
     target.make_folder()
-    for name in written.visible_names():
-        (written / name).move_to(target / f"{attempt}-{name}")
+
+    def move(names: list[str]) -> None:
+        for name in names:
+            (written / name).move_to(target / f"{attempt}-{name}")
+
+    pending = written.visible_names()
+    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+        list(pool.map(move, [pending[at : at + _FILES_PER_MOVER] for at in range(0, len(pending), _FILES_PER_MOVER)]))

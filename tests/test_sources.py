@@ -209,6 +209,12 @@ def test_a_topic_keeps_earlier_messages_and_dates_each_publication(spark, work):
     assert [row[1:] for row in publications] == [("early", 4), ("late", 4)]
 
 
+def test_a_publication_of_many_files_is_completed_after_outages(spark, work, despite_outages):
+    messages = spark.range(40, numPartitions=40).selectExpr("string(id) AS payload")
+    despite_outages(lambda: work.topic("numbers").publish(messages, once="all"))
+    assert_same_rows(tuples(work.topic("numbers").read().select("payload")), tuples(messages))
+
+
 def test_the_feed_may_land_as_json(spark, work, awkward):
     events = DataFolder(spark, awkward.folder).read("change_events")
     landing = Landing(spark, work.folder("feed"), CHANGE_EVENTS, "json")
