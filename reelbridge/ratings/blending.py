@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelbridge.operators.joins import lookup_join
@@ -37,12 +37,7 @@ def blended_effects(entries: DataFrame, features: Mapping[str, Sequence[str]]) -
 
     cases = []
     for model, row in moments.items():
-        used = np.array([feature in features[model] for feature, _ in estimates])
-        gram = np.zeros((len(used), len(used)))
-        gram[np.triu_indices(len(used))] = row.products
-        prior = _PRIOR_TITLES * (row.variance or 1.0)
-        system = gram + np.triu(gram, 1).T + prior * np.eye(len(used))
-        weights = _non_negative_solution(system, np.array(row.gains) + prior * used / used.sum())
+        weights = _blend(row, np.array([feature in features[model] for feature, _ in estimates]))
         for feature in features[model]:
             terms = [f"{w!r}D / (support + {p}D)" for (own, p), w in zip(estimates, weights.tolist()) if own == feature]
             cases.append(((F.col("model") == model) & (F.col("feature") == feature), F.expr(" + ".join(terms))))
@@ -75,6 +70,16 @@ def _left_out_moments(entries: DataFrame, estimates: Sequence[tuple[str, float]]
     )
 
 
+def _blend(moments: Row, used: np.ndarray) -> np.ndarray:
+    """Weigh one model's estimates; ratings so large that their squares overflow leave the weights even."""
+    even, prior = used / used.sum(), _PRIOR_TITLES * (moments.variance or 1.0)
+    if not np.isfinite([prior, *moments.products, *moments.gains]).all():
+        return even
+    gram = np.zeros((len(used), len(used)))
+    gram[np.triu_indices(len(used))] = moments.products
+    return _non_negative_solution(gram + np.triu(gram, 1).T + prior * np.eye(len(used)), moments.gains + prior * even)
+
+
 def _non_negative_solution(system: np.ndarray, goal: np.ndarray) -> np.ndarray:
     """Solve small positive definite normal equations with no unknown below zero, by Murty's pivoting (1974)."""
     free = np.ones(len(goal), bool)

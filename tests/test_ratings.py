@@ -15,7 +15,7 @@ from reelbridge.queries.ratings import monitor_saved_model
 from reelbridge.ratings import ridge, training
 from reelbridge.ratings.backtest import backtest
 from reelbridge.ratings.errors import HELD_OUT, NOT_HELD_OUT, error_report
-from reelbridge.ratings.fitting import ROW_WEIGHT, Recipe, constant_model, fit_model
+from reelbridge.ratings.fitting import ROW_WEIGHT, Recipe, constant_model, fit_model, fit_models
 from reelbridge.ratings.scoring import rate_unrated_titles, score_requests
 from reelbridge.schemas import CHANGE_EVENTS, PREDICT_REQUESTS
 from reelbridge.sources.channels import Landing
@@ -81,6 +81,11 @@ def test_the_stagewise_fit_equals_one_over_the_views_rows(view, awkward):
     assert_same_rows(tuples(model.effects), expected)
 
 
+def test_the_blend_does_not_depend_on_the_order_of_the_features(view):
+    models = fit_models(view.factors(), {"forward": Recipe(), "backward": Recipe(MODEL_FEATURES[::-1])})
+    assert_same_rows(*[tuples(model.effects) for model in models.values()])
+
+
 def weakly_driven(spark, folder, feature, spread, noise):
     """6,000 made-up titles in which one feature matters a little, and most names occur once or twice."""
     chance, names = random.Random(feature), {"director": 3000, "cast_member": 3000, "location": 30}
