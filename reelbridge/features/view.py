@@ -62,7 +62,11 @@ FROM m JOIN l USING (title, cell_0, cell_1, cell_2) JOIN f USING (title, cell_0,
 
 
 def define_view(name: str, movies: Table, locations: Table, features: Table, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Create or replace the view; each title's product is cut into cells that run as separate work."""
+    """Create or replace the view; each title's product is cut into cells that run as separate work.
+
+    The view keeps the session's shuffle width, because adaptive execution would merge the cells by their small
+    input. Define it again when the width changes.
+    """
     credits = ", ".join(CREDIT_COLUMNS)
     width = shuffle_partitions(movies.spark)
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelbridge.features.view import TrainingView
 from reelbridge.operators.documents import combinations
-from reelbridge.operators.joins import stack
 from reelbridge.plans.learning import MODEL_NAME, movies_with_features, registry_of
 from reelbridge.ratings.errors import NOT_HELD_OUT, error_report
 from reelbridge.ratings.fitting import Recipe, fit_model

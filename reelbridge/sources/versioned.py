@@ -212,7 +212,8 @@ class VersionedTable:
         # Markers in a partition's first folder have nothing to hide.
         if state["key"] and (later := self._paths(state, partitions, skip=1)):
             key = F.struct(*state["key"])
-            markers = narrow(self._scan(state, later).where("_marker")).select(key, "_version").toDF("_hidden", "_since")
+            markers = narrow(self._scan(state, later).where("_marker"))
+            markers = markers.select(key.alias("_hidden"), F.col("_version").alias("_since"))
             rows = rows.join(markers, (key == F.col("_hidden")) & F.expr("_version < _since"), "left_anti")
         return rows.drop("_version", "_marker")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbridge.functions import json_values as J
 from reelbridge.insights.counts import shoot_counts
-from reelbridge.operators.documents import parse, patch_documents, set_field, typed, value_at
+from reelbridge.operators.documents import filter_exists, parse, patch_documents, set_field, typed, value_at
 from reelbridge.operators.joins import lookup_join
 from reelbridge.schemas import NUM_LOC, TITLE
 from reelbridge.sources.scratch import materialize
@@ -38,8 +38,12 @@ class Collection:
         """Return `doc_no`, `title`, `doc`, the document's `numLoc`, and whether a message `patched` it."""
         return _shown(self.table.read(version=version))
 
+    def having(self, path: str) -> DataFrame:
+        """Return the rows of `read` whose document has a path, even with a null value."""
+        return filter_exists(parse(self.read(), "doc"), path).drop("parsed")
+
     def counted(self) -> DataFrame:
-        """Return the rows of `read` whose document has `numLoc`, even with a null value."""
+        """Like `having("numLoc")`, but from the stored flag, which is filtered in the scan."""
         return _shown(self.table.read().where("has_count"))
 
     def apply_patches(self, patches: DataFrame, batch: Batch | None = None) -> None:

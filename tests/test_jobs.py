@@ -121,6 +121,8 @@ def test_aligning_counts_converges_and_changes_nothing_else(folder, work, awkwar
     collection = Collection.from_dump(folder.read("movie_docs"), work.versioned("collection"))
     assert not collection.align_counts(folder.read("film_locations")).isEmpty()
     assert collection.align_counts(folder.read("film_locations")).isEmpty()
+    assert_same_rows(tuples(collection.counted()), tuples(collection.having("numLoc")))
+    assert all(row.numLoc == load_object(row.doc)["numLoc"] for row in collection.counted().collect())
     after = {row.doc_no: without_count(row.doc) for row in collection.read().collect()}
     assert after == {row.doc_no: without_count(row.doc) for row in awkward.movie_docs}
 
