@@ -97,23 +97,24 @@ def _keyed(pieces: DataFrame, steps: Steps) -> DataFrame:
 
 def _repeated_spans(pieces: DataFrame, length: int, band: int, bucket_pieces: int, steps: Steps) -> DataFrame:
     """Find the spans of each `owner` that repeated windows cover, from its pieces of up to `band` windows."""
-    variants = steps.settle(pieces.groupBy("bucket", "key").agg(F.sum(F.size("starts")).alias("copies")))
-    sizes = steps.settle(variants.groupBy("bucket").count().where("count > 1"))
-    rivals = pieces.join(sizes, "bucket").select("bucket", "count", "key", "lead", "piece")
+    # Identical pieces are folded before anything is dealt by bucket, or a common passage would fill one task.
+    copies = F.sum(F.size("starts")).alias("copies")
+    variants = steps.settle(pieces.groupBy("bucket", "key", "lead", "piece").agg(copies))
     is_crowded = (F.col("count") > bucket_pieces) & F.lit(band > 1)
+    crowded = steps.settle(variants.groupBy("bucket").count().where(is_crowded).select("bucket"))
 
-    sortable = rivals.where(~is_crowded).distinct()
+    sortable = lookup_join(variants, crowded, "bucket", "left_anti")
     buckets = sortable.groupBy("bucket").agg(F.collect_list(F.struct("key", "piece")).alias("pieces"))
-    # Buckets that are sorted side by side should take a similar number of rounds.
-    buckets = buckets.select("pieces").sortWithinPartitions(F.size("pieces"))
+    # Buckets that are sorted side by side should take a similar number of steps.
+    buckets = buckets.where("size(pieces) > 1").select("pieces").sortWithinPartitions(F.size("pieces"))
     found = [steps.settle(buckets.mapInArrow(partial(_match_windows, length), from_arrow_schema(_SPANS)))]
-    if not sizes.where(is_crowded).isEmpty():
+    if not crowded.isEmpty():
         band = -(-band // _SPLIT_WAYS)
-        parts = _keyed(_split(rivals.where(is_crowded).distinct(), length, band), steps)
+        parts = _keyed(_split(lookup_join(variants, crowded, "bucket", "left_semi"), length, band), steps)
         found.append(_repeated_spans(parts, length, band, bucket_pieces, steps))
 
     whole = variants.where("copies > 1").select("key", F.lit(0).alias("start"))
-    hits = stack(stack(*found).withColumnRenamed("owner", "key"), whole)
+    hits = stack(stack(*found).withColumnRenamed("owner", "key").join(whole, "key", "left_anti"), whole)
     placed = pieces.select("owner", "starts", "key", F.length("piece").alias("size")).join(hits, "key")
     return placed.select("*", F.explode("starts").alias("at")).select(
         "owner", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.coalesce("end", "size")).alias("end")
