@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,6 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from reelbridge.llm.arrays import ngram_hashes, record_batches, runs
 from reelbridge.llm.columns import spare_name, whole_text
-from reelbridge.llm.steps import Steps
 from reelbridge.llm.words import Words, words_of
 
 MIN_WORDS = 10
@@ -32,6 +32,7 @@ _BLOCK_CHARS = 1 << 20
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _ASSESSMENT = pa.struct({**dict.fromkeys(_MEASURES, pa.int64()), "quality_probability": pa.float64()})
 _EXAMPLES = pa.schema({"draw": pa.int64(), "good": pa.bool_(), "buckets": pa.binary(), "values": pa.binary()})
+_MODEL = pa.schema({"weights": pa.binary(), "intercept": pa.float64()})
 
 
 class Features(NamedTuple):
@@ -67,13 +68,12 @@ def fit_quality_model(
     chosen = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     labelled = labelled.groupBy("draw", "good").agg(F.max(F.make_valid_utf8("text")).alias("text"))
-    with Steps() as steps:
-        examples = steps.settle(labelled.mapInArrow(_featurize, from_arrow_schema(_EXAMPLES)))
-        sizes = sorted(examples.select("draw", F.length("buckets") + F.length("values")).collect())
-        fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right")
-        rows = sorted(examples.where(F.col("draw") <= sizes[fitting - 1].draw).collect()) if fitting else []
-    vectors = [Features(np.frombuffer(row.buckets, np.int32), np.frombuffer(row["values"], np.float32)) for row in rows]
-    return _fit(vectors, np.array([row.good for row in rows], float))
+    examples = labelled.mapInArrow(_featurize, from_arrow_schema(_EXAMPLES))
+    # The bounded sample is fitted in a task, so only the weights are collected.
+    sample = examples.repartition(1).sortWithinPartitions("draw")
+    if fitted := sample.mapInArrow(partial(_fit_sample, max_bytes), from_arrow_schema(_MODEL)).first():
+        return QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.intercept)
+    return _fit([], np.empty(0))
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, min_probability: float = 0.5) -> DataFrame:
@@ -145,6 +145,19 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return record_batches(rows, _EXAMPLES, lambda row: 2 * len(row[-1]))
 
 
+def _fit_sample(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples, labels, total = [], [], 0
+    for batch in batches:
+        for _, good, buckets, values in zip(*batch.columns):
+            features = Features(np.frombuffer(buckets.as_buffer(), "i4"), np.frombuffer(values.as_buffer(), "f4"))
+            total += features.buckets.nbytes + features.values.nbytes
+            if total <= max_bytes:
+                examples.append(features)
+                labels.append(good.as_py())
+    model = _fit(examples, np.array(labels, float))
+    yield pa.record_batch([[model.weights.tobytes()], [model.intercept]], schema=_MODEL)
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
