@@ -164,7 +164,8 @@ def _revealing_spans(
     """List, per `key` of the distinct texts with entities, the spans of the terms that disclose too much."""
     entities = steps.settle(_recurring_entities(texts, min_support))
     mentions = steps.settle(_mentions(texts.join(entities, "key", "left_semi")))
-    forms = mentions.select("key", F.explode(F.array("term", generalize(F.col("term")))).alias("term")).distinct()
+    terms = mentions.select("key", "term").distinct()
+    forms = terms.select("key", F.explode(F.array("term", generalize(F.col("term")))).alias("term")).distinct()
     meetings = steps.settle(forms.join(entities, "key"))
     together = meetings.groupBy("entity", "entity_docs", "term").agg(
         F.sum("copies").alias("joint_docs"), F.count("*").alias("support")
@@ -208,11 +209,14 @@ def _mentions(texts: DataFrame) -> DataFrame:
     def blank(span: Column, covered: Column, end: Column) -> Column:
         return F.repeat(F.lit(" "), end - F.greatest(span["start"], covered))
 
-    stretches = _matches(_rewrite(F.col("text"), F.col("pii_spans"), blank), f"{_TERM}++|{_BETWEEN_TERMS}++")
+    # A token is a term with the gap after it, or the gap before the first term.
+    blanked = _rewrite(F.col("text"), F.col("pii_spans"), blank)
+    stretches = _matches(blanked, f"{_TERM}++{_BETWEEN_TERMS}*+|{_BETWEEN_TERMS}++")
     tokens = texts.select("key", F.posexplode(stretches).alias("place", "token"))
     so_far = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    placed = tokens.withColumn("end", F.sum(F.length("token")).over(so_far)).where(F.col("token").rlike(f"^{_TERM}"))
-    return placed.selectExpr("key", "`end` - length(token) AS start", "`end`", "lower(token) AS term")
+    start, word = F.sum(F.length("token")).over(so_far) - F.length("token"), F.regexp_extract("token", f"^{_TERM}*+", 0)
+    placed = tokens.select("key", start.alias("start"), word.alias("word")).where("word != ''")
+    return placed.selectExpr("key", "start", "start + length(word) AS `end`", "lower(word) AS term")
 
 
 def _document_counts(docs: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
