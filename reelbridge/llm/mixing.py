@@ -17,7 +17,7 @@ from reelbridge.llm.arrays import runs
 from reelbridge.llm.columns import spare_name, uniform_draw
 from reelbridge.llm.words import words_of
 
-# The cells are raked in memory and broadcast. Their number follows from the targets, never from the data.
+# The cells, a few 64-bit numbers each, are raked in memory and broadcast. More than this many are an error.
 MAX_CELLS = 2_000_000
 
 _MAX_SWEEPS = 2000
@@ -32,50 +32,65 @@ class Marginal(NamedTuple):
     weights: Mapping[str, float]
     other: float = 0.0
 
+    def level(self) -> Column:
+        """Number a row's value by its place among the weights; the unnamed ones are 0."""
+        if min([self.other, *self.weights.values()]) < 0:
+            raise ValueError(f"a weight for {self.column} is negative")
+        names = F.lit(list(self.weights)).cast("array<string>")
+        return F.zeroifnull(F.array_position(names, F.col(self.column).cast("string")))
 
-def tempered(docs: DataFrame, tokens: str, column: str, exponent: float, max_levels: int = 100) -> Marginal:
-    """Weigh a column's values by a power of their tokens: 1 keeps the natural mix and 0 makes all equal.
+    def weigh(self, levels: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Return the wanted weight of each level."""
+        return np.array([self.other, *self.weights.values()], float)[levels]
 
-    The `max_levels` largest values get a weight each; the others, with null, count as one more value.
-    """
-    sizes = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(_mass(tokens)).alias("mass"))
-    named = sizes.where("value IS NOT NULL AND mass > 0").orderBy(F.desc("mass"), "value").limit(max_levels).collect()
-    rest = docs.agg(F.zeroifnull(F.sum(_mass(tokens)))).first()[0] - sum(mass for _, mass in named)
-    return Marginal(column, {value: mass**exponent for value, mass in named}, rest**exponent if rest else 0.0)
+
+class Tempered(NamedTuple):
+    """Weighs every value of a column, null included, by a power of its tokens: 1 keeps the mix, 0 makes all equal."""
+
+    column: str
+    exponent: float
+
+    def level(self) -> Column:
+        """Number a row's value by its hash."""
+        return F.xxhash64(F.col(self.column).cast("string"))
+
+    def weigh(self, levels: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Return the wanted weight of each level."""
+        return np.maximum(tokens, 1.0) ** self.exponent
 
 
-def calibrate(docs: DataFrame, tokens: str, marginals: Sequence[Marginal], share: float) -> DataFrame:
+def calibrate(docs: DataFrame, tokens: str, marginals: Sequence[Marginal | Tempered], share: float) -> DataFrame:
     """Add the `sample_probability` that yields, in expectation, `share` of all tokens in the wanted mixes.
 
     No document is repeated, so a value with too few tokens for its target is taken whole, and the other values
     make up the difference in proportion. Targets that contradict each other cause a warning; the last one holds.
+    One aggregation over all rows yields the cells and, from them, every marginal.
 
     Null or negative token counts are 0. A cell without tokens is sampled at the rate `share`, unless one of its
     values has weight 0. Other columns are kept, except one named like the added one. No rows give no rows.
     """
-    if not 0 < share <= 1:
-        raise ValueError("share must be above 0 and at most 1")
-    wanted = [np.array([marginal.other, *marginal.weights.values()], float) for marginal in marginals]
-    if not wanted or any((weights < 0).any() for weights in wanted):
-        raise ValueError("give at least one marginal, and no negative weight")
-    shape = [len(weights) for weights in wanted]
-    if np.prod(shape, dtype=float) > MAX_CELLS:
-        raise ValueError(f"the targets span over {MAX_CELLS} cells; leave their smallest values to `other`")
-
-    cell = F.lit(0)
-    for marginal, size in zip(marginals, shape):
-        names = F.lit(list(marginal.weights)).cast("array<string>")
-        cell = cell * size + F.zeroifnull(F.array_position(names, F.col(marginal.column).cast("string")))
-    key = spare_name(docs, "cell")
-    keyed = docs.withColumn(key, cell)
-    cells = keyed.groupBy(key).agg(F.sum(_mass(tokens)).alias("mass")).toArrow().sort_by(key)
-    masses = cells["mass"].to_numpy().astype(float)
-    rates = rake(masses, np.unravel_index(cells[key].to_numpy(), shape), wanted, share)
-    table = docs.sparkSession.createDataFrame(pa.table({key: cells[key].to_numpy(), "sample_probability": rates}))
+    if not (marginals and 0 < share <= 1):
+        raise ValueError("give at least one marginal, and a share above 0 and at most 1")
+    levels = {f"level_{number}": marginal.level() for number, marginal in enumerate(marginals)}
+    cells = docs.groupBy(*[level.alias(name) for name, level in levels.items()]).agg(F.sum(_mass(tokens)).alias("mass"))
+    cells = cells.withColumn("cell", F.xxhash64(*levels)).limit(MAX_CELLS + 1).toArrow().sort_by("cell")
+    if len(cells) > MAX_CELLS:
+        raise ValueError(f"the corpus spans over {MAX_CELLS} cells; name a column's main values in a `Marginal`")
+
+    masses, codes, wanted = cells["mass"].to_numpy().astype(float), [], []
+    for name, marginal in zip(levels, marginals):
+        present, code = np.unique(cells[name].to_numpy(), return_inverse=True)
+        codes.append(code)
+        wanted.append(marginal.weigh(present, np.bincount(code, masses)))
+    key, rates = spare_name(docs, "cell"), rake(masses, codes, wanted, share)
+    table = docs.sparkSession.createDataFrame(pa.table({key: cells["cell"].to_numpy(), "sample_probability": rates}))
+    keyed = docs.withColumn(key, F.xxhash64(*levels.values()))
     return keyed.drop("sample_probability").join(F.broadcast(table), key).drop(key)
 
 
-def mix(docs: DataFrame, tokens: str, marginals: Sequence[Marginal], share: float, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, tokens: str, marginals: Sequence[Marginal | Tempered], share: float, seed: int = 0
+) -> DataFrame:
     """Keep each document with its probability from `calibrate`.
 
     The draw depends on the seed, `doc_id` and `text`, either of which may be null, so reruns and retried tasks
@@ -97,7 +112,7 @@ def rake(masses: np.ndarray, levels: Sequence[np.ndarray], wanted: Sequence[np.n
         worst = 0.0
         for level, target in zip(levels, targets):
             reached = np.bincount(level, usable * np.minimum(odds, 1), len(target))
-            worst = max(worst, np.abs(reached - target).max())
+            worst = max(worst, np.abs(reached - target).max(initial=0))
             factors = np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
             odds = np.where(usable > 0, np.clip(odds * factors[level], 1 / _MAX_ODDS, _MAX_ODDS), odds)
         if worst <= _TOLERANCE * usable.sum():

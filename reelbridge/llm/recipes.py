@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.llm.columns import content_key, whole_text
-from reelbridge.llm.mixing import mix, tempered, with_keyword_topics
+from reelbridge.llm.mixing import Tempered, mix, with_keyword_topics
 from reelbridge.llm.packing import pack_documents
 from reelbridge.llm.quality import assess_quality, fit_quality_model
 from reelbridge.llm.steps import settle
@@ -21,9 +21,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def balanced_sample(docs: DataFrame, share: float = 0.5) -> DataFrame:
     """Sample a share of the words by `MIX_EXPONENTS`, adding `n_words`, `topic` and `sample_probability`."""
-    profiled = settle(with_keyword_topics(docs))
-    marginals = [tempered(profiled, "n_words", column, exponent) for column, exponent in MIX_EXPONENTS.items()]
-    return mix(profiled, "n_words", marginals, share)
+    marginals = [Tempered(column, exponent) for column, exponent in MIX_EXPONENTS.items()]
+    return mix(settle(with_keyword_topics(docs)), "n_words", marginals, share)
 
 
 def pack_sequences(docs: DataFrame, rank_file: str | None = None) -> DataFrame:

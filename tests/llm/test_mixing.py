@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelbridge.llm import queries
-from reelbridge.llm.mixing import Marginal, calibrate, mix, rake, tempered, with_keyword_topics
+from reelbridge.llm import mixing, queries
+from reelbridge.llm.mixing import Marginal, Tempered, calibrate, mix, rake, with_keyword_topics
 from tests.llm.corpus import frame
 from tests.support.compare import assert_same_rows, records, tuples
 
@@ -67,21 +67,37 @@ def test_expected_and_sampled_tokens_meet_all_targets(spark):
     assert_same_rows(tuples(mix(docs.repartition(3), "tokens", _TARGETS, 0.3)), tuples(sample))
 
 
-def test_tempered_targets_pool_the_small_values_with_null(spark):
-    docs = frame(spark, [("a", 100), ("b", 16), ("c", 5), (None, 4), ("d", None)], "source string, tokens long")
-    assert tempered(docs, "tokens", "source", 0.5, max_levels=2) == Marginal("source", {"a": 10, "b": 4}, 3)
+@pytest.mark.parametrize("exponent", [0, 0.5, 1])
+def test_each_of_many_values_gets_its_own_tempered_target(spark, exponent):
+    sizes = {None: 400, "": 300, "hot": 900_000} | {f"site{number}": 1000 + number for number in range(1000)}
+    rows = [(source, lang, tokens) for source, tokens in sizes.items() for lang in ("en", None)]
+    docs = frame(spark, rows, "source string, lang string, tokens long")
+    found = records(calibrate(docs, "tokens", [Tempered("lang", 1), Tempered("source", exponent)], 0.01))
+    scale = 0.01 * 2 * sum(sizes.values()) / sum(tokens**exponent for tokens in sizes.values())
+    expected = {source: scale * tokens**exponent for source, tokens in sizes.items()}
+    assert dict(totals(found, "source", lambda row: row.tokens * row.sample_probability)) == pytest.approx(expected)
+
+
+def test_too_many_cells_and_negative_weights_are_errors(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_CELLS", 2)
+    docs = frame(spark, [("a", 1), ("b", 2), ("c", 3)], "source string, tokens long")
+    with pytest.raises(ValueError, match="over 2 cells"):
+        calibrate(docs, "tokens", [Tempered("source", 0)], 0.5)
+    with pytest.raises(ValueError, match="negative"):
+        calibrate(docs, "tokens", [Marginal("source", {"a": -1})], 0.5)
+    assert calibrate(docs, "tokens", [Marginal("source", {"c": 1}, other=1)], 0.5).count() == 3
 
 
 def test_odd_rows(spark, odd_docs):
     rows = [(1, "marmalade toast marmalade biscuit"), (2, "marmalade")]
-    docs = with_keyword_topics(odd_docs(rows, "_cell _profile topic sample_probability mass"))
-    kept = records(mix(docs, "n_words", [tempered(docs, "n_words", "topic", 1)], 1))
+    docs = with_keyword_topics(odd_docs(rows, "_cell _profile topic sample_probability mass cell level_0"))
+    kept = records(mix(docs, "n_words", [Tempered("topic", 1)], 1))
     assert len(kept) == docs.count() and all(vars(row)["_cell"] == row.mass == "extra" for row in kept)
     by_id = {row.doc_id: (row.n_words, row.topic) for row in kept}
     assert by_id[-1] == by_id[-2] == (0, None) and by_id[-7][0] == 60_000
     assert by_id[1][1] == by_id[2][1] is not None
     empty = frame(spark, [], _SCHEMA)
-    assert mix(empty, "tokens", [tempered(empty, "tokens", "lang", 0.5), *_TARGETS], 0.5).isEmpty()
+    assert mix(empty, "tokens", [Tempered("lang", 0.5), *_TARGETS], 0.5).isEmpty()
 
 
 def test_query_keeps_half_of_the_words_and_lifts_small_languages(spark, corpus_folder, corpus_texts):
