@@ -26,6 +26,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sums(numbers: Column) -> Column:
+    """Sum an array up to each element in log n passes (Hillis and Steele, 1986); appending would copy n * n numbers."""
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
+
+    def scan(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, add_earlier)
+
+    return bind(numbers, scan)
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """Name a working column that none of the caller's columns clashes with."""
     taken = {column.lower() for column in rows.columns}

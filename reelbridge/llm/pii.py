@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbridge.llm.columns import bind, content_key, spare_name, whole_text
+from reelbridge.llm.columns import bind, content_key, running_sums, spare_name, whole_text
 from reelbridge.llm.steps import Steps, settle
 from reelbridge.operators.joins import lookup_join
 
@@ -136,21 +136,15 @@ def _has_entity(text: Column) -> Column:
 def _spans_of(text: Column, detector: Detector) -> Column:
     """Place the matches by adding up their lengths and those of the gaps between them."""
 
-    def advance(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.length(step["match"])
-        span = F.array(F.struct(start, end, F.lit(detector.kind), F.lit(f"[{detector.kind.upper()}]"))).cast(_SPANS)
-        counts = step["match"].isNotNull() & detector.accepts(step["match"])
-        found = F.when(counts, F.concat(state["found"], span)).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    steps = F.zip_with(
-        F.split(text, detector.pattern),
-        _matches(text, detector.pattern),
-        lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")),
-    )
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    return F.aggregate(steps, nothing, advance, lambda state: state["found"])
+    def span(match: Column, end: Column) -> Column:
+        fields = end - F.length(match), end, F.lit(detector.kind), F.lit(f"[{detector.kind.upper()}]")
+        return F.when(match.isNotNull() & detector.accepts(match), F.struct(*fields))
+
+    def place(matches: Column) -> Column:
+        steps = F.zip_with(F.split(text, detector.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
+        return F.array_compact(F.zip_with(matches, running_sums(steps), span))
+
+    return bind(_matches(text, detector.pattern), place).cast(_SPANS)
 
 
 def _revealing_spans(

@@ -102,6 +102,13 @@ def test_odd_rows(spark, odd_docs):
     assert sanitize(frame(spark, [])).isEmpty()
 
 
+def test_a_log_with_very_many_entities(spark):
+    lines = [f"{number} from 10.1.{number % 256}.3 é" for number in range(1 << 16)]
+    (row,) = records(sanitize(frame(spark, [(1, "\n".join(lines))])))
+    assert found_spans(row) == entities(row.text)
+    assert row.sanitized.split("\n") == [f"{number} from [IP] é" for number in range(len(lines))]
+
+
 def test_query(spark, corpus_folder, corpus_texts):
     terms, expected = revealing_terms(list(corpus_texts.values())), []
     for doc_id, text in corpus_texts.items():
