@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # The split pattern that the byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same split, but long runs of white space are crossed in strides: a million single steps overflow the matcher.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{512}(?=\s\s))*+\s+(?!\S)")
+
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -36,7 +39,7 @@ class Vocabulary:
         """Build the encoder; special tokens get the ids after the vocabulary's own."""
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
         added = {token: number for number, token in enumerate(special, max(ranks.values()) + 1)}
-        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        return tiktoken.Encoding("corpus", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def count(self, text: Column) -> Column:
         """Count the tokens of whole texts; null has none."""
