@@ -5,7 +5,8 @@ scratch space and read back, so a lost executor costs no more than the stage in
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,21 +70,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the stages, writing each one's result to a new folder of its name."""
+    """Run the stages, writing each one's result to a new folder of its name and the packed tokens to `sequences`."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder for the results; stages that it already holds are not run again")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    docs = read_table(spark, options.data_dir, "documents")
-    for name, stage in STAGES:
-        result = Location(spark, options.output) / name
-        if not result.exists():
-            draft = Location(spark, options.output) / f"_{name}-{unique_name()}"
+    output, results = Location(spark, options.output), [read_table(spark, options.data_dir, "documents")]
+
+    def stored(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if not (output / name).exists():
+            draft = output / f"_{name}-{unique_name()}"
             with short_lived():
-                stage(spark, docs, options.data_dir).write.parquet(draft.path)
-            draft.rename(result)
-        docs = spark.read.parquet(result.path)
+                compute().write.parquet(draft.path)
+            draft.rename(output / name)
+        return spark.read.parquet((output / name).path)
+
+    for name, stage in STAGES:
+        results.append(stored(name, partial(stage, spark, results[-1], options.data_dir)))
+    *_, docs, plan = results
+    stored("sequences", partial(recipes.token_sequences, plan, docs))
 
 
 def _documents(rows: DataFrame) -> DataFrame:

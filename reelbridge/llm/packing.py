@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.llm.steps import settle
+from reelbridge.operators.joins import lookup_join
 
 _PIECES = "doc_id long, piece int, token_start long, n_tokens int, source string, cluster string"
 
@@ -79,6 +80,34 @@ def pack_documents(
     return pooled.groupBy("pool").applyInArrow(pack_pool, f"{_PIECES}, bin_id long, bin_offset int")
 
 
+def fill_bins(plan: DataFrame, docs: DataFrame, token_ids: Column, cluster: Column, capacity: int = 2048) -> DataFrame:
+    """Carry out a `plan` that `pack_documents` made with the same documents, clusters and capacity.
+
+    Returns per `bin_id` its `token_ids`, unpadded, and the `doc_ids` and `offsets` of its pieces in order, from
+    which a trainer can keep attention within each piece. Every group holds one bin's tokens at the most.
+
+    A piece finds its tokens by `doc_id` and `cluster`. Either may be null, and rows may repeat, but rows that agree
+    in both must have the same tokens. Null tokens are none. Other columns are ignored; no rows give no rows.
+    """
+    encoded = docs.select(
+        F.col("doc_id").cast("long"),
+        cluster.cast("string").alias("cluster"),
+        F.coalesce(token_ids, F.array()).alias("ids"),
+    )
+    # A struct is never null, so it also matches the documents without an id or a cluster.
+    owner = F.struct("doc_id", "cluster").alias("owner")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(capacity))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice("ids", start + 1, capacity))).alias("piece", "ids")
+    pieces = encoded.select(owner, cut).dropDuplicates(["owner", "piece"])
+    places = plan.select(owner, "piece", "doc_id", "n_tokens", "bin_id", "bin_offset")
+    filled = lookup_join(places, pieces, ["owner", "piece"])
+    content = F.sort_array(F.collect_list(F.struct("bin_offset", "n_tokens", "doc_id", "ids")))
+    bins = filled.groupBy("bin_id").agg(content.alias("content"))
+    return bins.selectExpr(
+        "bin_id", "flatten(content.ids) AS token_ids", "content.doc_id AS doc_ids", "content.bin_offset AS offsets"
+    )
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[int], clusters: Sequence[int], capacity: int
 ) -> Iterator[tuple[int, int]]:

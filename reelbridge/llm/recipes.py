@@ -1,11 +1,11 @@
 """Production settings for the operators that need more than their defaults."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.llm.columns import content_key, whole_text
 from reelbridge.llm.mixing import Tempered, mix, with_keyword_topics
-from reelbridge.llm.packing import pack_documents
+from reelbridge.llm.packing import fill_bins, pack_documents
 from reelbridge.llm.quality import assess_quality, fit_quality_model
 from reelbridge.llm.steps import settle
 from reelbridge.llm.tokens import Vocabulary
@@ -28,4 +28,13 @@ def balanced_sample(docs: DataFrame, share: float = 0.5) -> DataFrame:
 def pack_sequences(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Pack documents by their byte-pair tokens, with equal texts as the duplicate clusters."""
     tokens = Vocabulary.load(rank_file).count(F.col("text"))
-    return pack_documents(docs, tokens, F.col("source"), F.hex(content_key(whole_text())))
+    return pack_documents(docs, tokens, F.col("source"), _text_cluster())
+
+
+def token_sequences(plan: DataFrame, docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Turn a plan from `pack_sequences` into the sequences of token ids that a trainer reads."""
+    return fill_bins(plan, docs, Vocabulary.load(rank_file).encode(F.col("text")), _text_cluster())
+
+
+def _text_cluster() -> Column:
+    return F.hex(content_key(whole_text()))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -51,3 +52,15 @@ class Vocabulary:
                 yield pa.array([len(encode(value.as_py() or "")) for value in texts], pa.int64())
 
         return count_tokens(F.make_valid_utf8(text))
+
+    def encode(self, text: Column) -> Column:
+        """Return the token ids of whole texts; null has none."""
+
+        @F.arrow_udf("array<int>")
+        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = self.encoding().encode_ordinary
+            for texts in batches:
+                encoded = [np.array(encode(value.as_py() or ""), np.int32) for value in texts]
+                yield pa.array(encoded, pa.list_(pa.int32()))
+
+        return token_ids(F.make_valid_utf8(text))

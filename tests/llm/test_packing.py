@@ -7,10 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelbridge.llm import queries
+from reelbridge.llm import queries, recipes
 from reelbridge.llm.packing import best_fit, pack_documents
 from reelbridge.llm.tokens import Vocabulary
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, prose
 from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.data import grouped
 
@@ -72,6 +72,23 @@ def test_hot_keys_are_spread_over_the_pools_whatever_the_input_order(spark):
     assert_same_rows(tuples(pack(frame(spark, rows[::-1], _SCHEMA).repartition(3), pool_pieces=300)), tuples(packed))
 
 
+def test_the_filled_bins_spell_every_document_again(spark, odd_docs):
+    docs = odd_docs([(n, prose(n, 30 * n)) for n in range(1, 20)], "ids owner piece cluster content")
+    docs = docs.withColumn("source", F.col("doc_id") % 7)
+    plan = recipes.pack_sequences(docs)
+    bins, pieces = {row.bin_id: row for row in records(recipes.token_sequences(plan, docs))}, records(plan)
+    assert sum(len(row.token_ids) for row in bins.values()) == sum(piece.n_tokens for piece in pieces)
+    listed = [(row.bin_id, *piece) for row in bins.values() for piece in zip(row.doc_ids, row.offsets, strict=True)]
+    assert Counter(listed) == Counter((piece.bin_id, piece.doc_id, piece.bin_offset) for piece in pieces)
+
+    encoding, spelled = Vocabulary.load().encoding(), set()
+    for (doc_id, _), own in grouped(pieces, lambda piece: (piece.doc_id, piece.cluster)).items():
+        parts = {(p.piece, tuple(bins[p.bin_id].token_ids[p.bin_offset :][: p.n_tokens])) for p in own}
+        spelled.add((doc_id, encoding.decode([token for _, part in sorted(parts) for token in part])))
+    assert spelled == {(row.doc_id, row.text or "") for row in records(docs)}
+    assert recipes.token_sequences(plan.limit(0), docs.limit(0)).isEmpty()
+
+
 def test_query_places_every_token_in_nearly_full_bins(spark, corpus_folder, corpus_texts):
     pieces, encoding = records(queries.best_fit_packing(spark, corpus_folder)), Vocabulary.load().encoding()
     placed = Counter()

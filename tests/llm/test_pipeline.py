@@ -38,6 +38,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert changed.text == f"{prose(202, 60)} [EMAIL]" and changed.n_chars == len(changed.text)
     assert mixed and all(row in outputs[2] for row in outputs[3])
     assert packed.keys() == mixed.keys()
+    sequences = records(spark.read.parquet(f"{tmp_path}/out/sequences"))
+    assert Counter(doc_id for row in sequences for doc_id in row.doc_ids) == packed
     assert_same_rows(tuples(corpus_pipeline.run(spark, str(tmp_path))), tuples(last))
 
 
