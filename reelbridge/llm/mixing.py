@@ -1,10 +1,9 @@
-"""Sampling a corpus so that its tokens meet several target mixes at once (Deming and Stephan, 1940).
+"""Sampling a corpus so that its tokens meet several target mixes at once.
 
 Targets for source, language and topic interact: thinning one source also shifts the languages. Raking scales the
 token weights of the cells (one level of each dimension) to each marginal in turn, until all of them hold.
 """
 
-import warnings
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -15,14 +14,13 @@ from pyspark.sql import functions as F
 
 from reelbridge.llm.arrays import runs
 from reelbridge.llm.columns import spare_name, uniform_draw
+from reelbridge.llm.raking import rake, rake_table
+from reelbridge.llm.steps import Steps, settle
 from reelbridge.llm.words import words_of
+from reelbridge.operators.joins import lookup_join
 
-# The cells, a few 64-bit numbers each, are raked in memory and broadcast. More than this many are an error.
-MAX_CELLS = 2_000_000
-
-_MAX_SWEEPS = 2000
-_TOLERANCE = 1e-9
-_MAX_ODDS = 1e100
+# Up to this many cells, a few 64-bit numbers each, are raked in memory and broadcast. More stay in a table.
+MAX_BROADCAST_CELLS = 1_000_000
 
 
 class Marginal(NamedTuple):
@@ -39,9 +37,9 @@ class Marginal(NamedTuple):
         names = F.lit(list(self.weights)).cast("array<string>")
         return F.zeroifnull(F.array_position(names, F.col(self.column).cast("string")))
 
-    def weigh(self, levels: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Return the wanted weight of each level."""
-        return np.array([self.other, *self.weights.values()], float)[levels]
+    def weight(self, level: Column, tokens: Column) -> Column:
+        """Return the wanted weight of a level."""
+        return F.get(F.lit([float(weight) for weight in (self.other, *self.weights.values())]), level.cast("int"))
 
 
 class Tempered(NamedTuple):
@@ -54,9 +52,9 @@ class Tempered(NamedTuple):
         """Number a row's value by its hash."""
         return F.xxhash64(F.col(self.column).cast("string"))
 
-    def weigh(self, levels: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Return the wanted weight of each level."""
-        return np.maximum(tokens, 1.0) ** self.exponent
+    def weight(self, level: Column, tokens: Column) -> Column:
+        """Return the wanted weight of a level."""
+        return F.pow(F.greatest(tokens, F.lit(1.0)), float(self.exponent))
 
 
 def calibrate(docs: DataFrame, tokens: str, marginals: Sequence[Marginal | Tempered], share: float) -> DataFrame:
@@ -64,7 +62,7 @@ def calibrate(docs: DataFrame, tokens: str, marginals: Sequence[Marginal | Tempe
 
     No document is repeated, so a value with too few tokens for its target is taken whole, and the other values
     make up the difference in proportion. Targets that contradict each other cause a warning; the last one holds.
-    One aggregation over all rows yields the cells and, from them, every marginal.
+    One aggregation over all rows yields the cells, however many, and from them every marginal.
 
     Null or negative token counts are 0. A cell without tokens is sampled at the rate `share`, unless one of its
     values has weight 0. Other columns are kept, except one named like the added one. No rows give no rows.
@@ -72,20 +70,23 @@ def calibrate(docs: DataFrame, tokens: str, marginals: Sequence[Marginal | Tempe
     if not (marginals and 0 < share <= 1):
         raise ValueError("give at least one marginal, and a share above 0 and at most 1")
     levels = {f"level_{number}": marginal.level() for number, marginal in enumerate(marginals)}
-    cells = docs.groupBy(*[level.alias(name) for name, level in levels.items()]).agg(F.sum(_mass(tokens)).alias("mass"))
-    cells = cells.withColumn("cell", F.xxhash64(*levels)).limit(MAX_CELLS + 1).toArrow().sort_by("cell")
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the corpus spans over {MAX_CELLS} cells; name a column's main values in a `Marginal`")
-
-    masses, codes, wanted = cells["mass"].to_numpy().astype(float), [], []
-    for name, marginal in zip(levels, marginals):
-        present, code = np.unique(cells[name].to_numpy(), return_inverse=True)
-        codes.append(code)
-        wanted.append(marginal.weigh(present, np.bincount(code, masses)))
-    key, rates = spare_name(docs, "cell"), rake(masses, codes, wanted, share)
-    table = docs.sparkSession.createDataFrame(pa.table({key: cells["cell"].to_numpy(), "sample_probability": rates}))
-    keyed = docs.withColumn(key, F.xxhash64(*levels.values()))
-    return keyed.drop("sample_probability").join(F.broadcast(table), key).drop(key)
+    weights = {level: f"{level}_weight" for level in levels}
+    key = spare_name(docs, "cell")
+    keyed = docs.withColumn(key, F.xxhash64(*levels.values())).drop("sample_probability")
+    with Steps() as steps:
+        by_cell = docs.groupBy(*[level.alias(name) for name, level in levels.items()])
+        sums = steps.settle(by_cell.agg(F.sum(_mass(tokens)).cast("double").alias("mass"), F.count("*").alias("docs")))
+        cells = sums.withColumn("cell", F.xxhash64(*levels))
+        for (level, name), marginal in zip(weights.items(), marginals):
+            weight = marginal.weight(F.col(level), F.sum("mass")).alias(name)
+            cells = lookup_join(cells, sums.groupBy(level).agg(weight), level)
+        n_cells, n_docs = sums.agg(F.count("*"), F.sum("docs")).first()
+        if n_cells <= MAX_BROADCAST_CELLS:
+            rates = _rake_in_memory(cells, weights, share).toDF(key, "sample_probability")
+            return keyed.join(F.broadcast(rates), key).drop(key)
+        cells = steps.settle(cells)
+        rates = settle(rake_table(cells, weights, share).join(cells.select("cell", "docs"), "cell"))
+    return _join_many_rates(keyed, rates.toDF(key, "sample_probability", "docs"), key, n_docs)
 
 
 def mix(
@@ -100,37 +101,21 @@ def mix(
     return calibrated.where(uniform_draw(F.lit(seed), "doc_id", "text") < F.col("sample_probability"))
 
 
-def rake(masses: np.ndarray, levels: Sequence[np.ndarray], wanted: Sequence[np.ndarray], share: float) -> np.ndarray:
-    """Fit each cell's sampling rate: a product of one factor per dimension, cut off at 1."""
-    odds = np.full(len(masses), float(share))
-    for level, weights in zip(levels, wanted):
-        odds[weights[level] == 0] = 0
-    usable = masses * (odds > 0)
-    supplies = [np.bincount(level, usable, len(weights)) for level, weights in zip(levels, wanted)]
-    targets = [_within_supply(weights, supply, share * masses.sum()) for weights, supply in zip(wanted, supplies)]
-    for _ in range(_MAX_SWEEPS):
-        worst = 0.0
-        for level, target in zip(levels, targets):
-            reached = np.bincount(level, usable * np.minimum(odds, 1), len(target))
-            worst = max(worst, np.abs(reached - target).max(initial=0))
-            factors = np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            odds = np.where(usable > 0, np.clip(odds * factors[level], 1 / _MAX_ODDS, _MAX_ODDS), odds)
-        if worst <= _TOLERANCE * usable.sum():
-            break
-    if worst > 1e-3 * usable.sum():
-        warnings.warn(f"the targets conflict: one is missed by {worst:.0f} tokens", stacklevel=2)
-    return np.minimum(odds, 1)
-
-
-def _within_supply(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Share a budget by weight, passing on what a value cannot supply."""
-    exhausted = supply == 0
-    while not exhausted.all():
-        targets = np.where(exhausted, supply, weights * (budget - supply[exhausted].sum()) / weights[~exhausted].sum())
-        if (targets <= supply).all():
-            return targets
-        exhausted |= targets > supply
-    return supply
+def _rake_in_memory(cells: DataFrame, weights: Mapping[str, str], share: float) -> DataFrame:
+    table, codes, wanted = cells.toArrow().sort_by("cell"), [], []
+    for level, weight in weights.items():
+        _, firsts, code = np.unique(table[level].to_numpy(), return_index=True, return_inverse=True)
+        codes.append(code)
+        wanted.append(table[weight].to_numpy()[firsts])
+    rates = rake(table["mass"].to_numpy(), codes, wanted, share)
+    return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"].to_numpy(), "rate": rates}))
+
+
+def _join_many_rates(docs: DataFrame, rates: DataFrame, key: str, n_docs: int) -> DataFrame:
+    """Broadcast the rates of the crowded cells, which cannot be many, and shuffle only the other cells' documents."""
+    is_crowded = F.col("docs") > n_docs / MAX_BROADCAST_CELLS
+    crowded, sparse = F.broadcast(rates.where(is_crowded).drop("docs")), rates.where(~is_crowded).drop("docs")
+    return docs.join(crowded, key).unionByName(docs.join(crowded, key, "left_anti").join(sparse, key)).drop(key)
 
 
 def _mass(tokens: str) -> Column:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from reelbridge.llm import mixing, queries
-from reelbridge.llm.mixing import Marginal, Tempered, calibrate, mix, rake, with_keyword_topics
+from reelbridge.llm.mixing import Marginal, Tempered, calibrate, mix, with_keyword_topics
+from reelbridge.llm.raking import rake
 from tests.llm.corpus import frame
 from tests.support.compare import assert_same_rows, records, tuples
 
@@ -78,11 +79,27 @@ def test_each_of_many_values_gets_its_own_tempered_target(spark, exponent):
     assert dict(totals(found, "source", lambda row: row.tokens * row.sample_probability)) == pytest.approx(expected)
 
 
-def test_too_many_cells_and_negative_weights_are_errors(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_CELLS", 2)
+@pytest.mark.parametrize("share", [0.2, 1])
+def test_cells_too_many_to_broadcast_get_the_same_rates(spark, monkeypatch, at_scale, share):
+    rows = [("web", "en", 10)] * 40 + [("web", None, 390), ("books", "en", 300), ("books", None, 310)]
+    rows += [("scarce", "en", 0), ("scarce", None, 2), ("spam", "en", 50), (None, "en", None), (None, None, -3)]
+    docs = frame(spark, rows, "source string, lang string, tokens long").selectExpr("*", "7 AS docs", "7 AS _digest")
+    targets = [Tempered("lang", 0.5), Marginal("source", {"web": 2, "books": 1, "scarce": 1, "spam": 0}, other=1)]
+
+    def rates():
+        found = calibrate(docs, "tokens", targets, share).collect()
+        assert Counter(row[:-1] for row in found) == Counter((*row, 7, 7) for row in rows)
+        return {row[:2]: row.sample_probability for row in found}
+
+    in_memory = rates()
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_CELLS", 2)
+    monkeypatch.delattr(mixing, "rake")
+    assert rates() == pytest.approx(in_memory)
+    assert in_memory["spam", "en"] == 0 and in_memory["scarce", None] == pytest.approx(1)
+
+
+def test_negative_weights_are_an_error(spark):
     docs = frame(spark, [("a", 1), ("b", 2), ("c", 3)], "source string, tokens long")
-    with pytest.raises(ValueError, match="over 2 cells"):
-        calibrate(docs, "tokens", [Tempered("source", 0)], 0.5)
     with pytest.raises(ValueError, match="negative"):
         calibrate(docs, "tokens", [Marginal("source", {"a": -1})], 0.5)
     assert calibrate(docs, "tokens", [Marginal("source", {"c": 1}, other=1)], 0.5).count() == 3
