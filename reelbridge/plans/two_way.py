@@ -99,7 +99,8 @@ class TwoWaySync:
         # Insights are found by title, so a renamed movie is also reported as gone from its old one.
         old = self.collection.matching(changed, ["doc_key"]).select("doc_key", "title")
         renamed = old.subtract(changed.select(*old.columns))
-        self._movie_changes.deliver(_as_movie_changes(stack(changed, renamed), batch.number), batch.token)
+        movie_changes = _as_movie_changes(stack(changed, renamed), batch.number)
+        self._movie_changes.deliver(_in_full_files(movie_changes), batch.token)
         with self._collection_lock:
             self.collection.merge(changed, replaced, batch)
 
@@ -116,7 +117,7 @@ class TwoWaySync:
         counts = self._counts.read(self._counts.partitions_of(arrived))
         counted = materialize(lookup_join(movies, counts, "title", "left"))
         current = counted.where("NOT deleted").select(*INSIGHT_COLUMNS)
-        self.topic.publish(encode_insights(current.where("numLoc IS NOT NULL")), batch.token)
+        self.topic.publish(_in_full_files(encode_insights(current.where("numLoc IS NOT NULL"))), batch.token)
         self.insights.upsert(current, counted, batch)
 
     def _write_back(self, messages: DataFrame, batch: Batch) -> None:
@@ -128,10 +129,15 @@ class TwoWaySync:
             matched = self.collection.matching(offers, ["doc_key"]).join(offers, ["doc_key", "title"])
             raised = matched.where("written IS NULL OR offer > written").withColumn("written", F.col("offer"))
             patched = materialize(set_field(raised, "numLoc", F.col("written")).drop("offer"))
-            self.echoes.deliver(_as_update_events(patched), batch.token)
+            self.echoes.deliver(_in_full_files(_as_update_events(patched)), batch.token)
             self.collection.upsert(patched, patched, batch)
 
 
+def _in_full_files(rows: DataFrame) -> DataFrame:
+    """Size a batch's files by its data: the next stream lists them all at every trigger, and remembers each."""
+    return rows.hint("rebalance")
+
+
 def _described(docs: DataFrame) -> DataFrame:
     return parse(docs, "doc").select("doc_key", *typed(TITLE, PLOT), "doc")
 
