@@ -8,14 +8,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelbridge.llm.arrays import record_batches
 from reelbridge.llm.columns import uniform_draw, whole_text
 from reelbridge.llm.tokens import Vocabulary
+from reelbridge.operators.joins import lookup_join, tiled_join
 from reelbridge.operators.ordered import SUM, Sequences
+from reelbridge.sources.scratch import materialize
 
 SYSTEM = "system"
 START, END = "<|im_start|>", "<|im_end|>"
@@ -26,6 +28,9 @@ _TURN_OVERHEAD_CHARS = 32
 # Where unnumbered turns go; doubles this large still have room for the fraction that breaks ties.
 _LAST_TURN = 1 << 32
 
+# Parts and speakers of a long dialogue that meet in one tile; few, because each pair is a whole example.
+_TILE_ROWS = 16
+
 _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -55,11 +60,13 @@ def rotate_perspectives(turns: DataFrame, vocabulary: Vocabulary, part_chars: in
     its `loss_spans` (code points, end exclusive), `token_ids` and a `loss_mask` per token. The loss covers what the
     speaker says and the marker that ends it. Markers inside a turn are ordinary text and never special tokens.
 
-    No turn is cut or dropped: a long dialogue continues in a new part after about `part_chars`, and each part is
-    rendered for those who speak in it, so a part with nobody but the system gives no row. Repeated rows count once.
-    Turns with one number go in a fixed order by their content, and those without come last. A null text is empty,
-    a null role is a user without a name or a perspective, and null ids form one dialogue. Other columns are
-    ignored; no rows give no rows.
+    No turn is cut or dropped: a long dialogue continues in a new part after about `part_chars`, and every participant
+    gets every part, so a speaker's rows in order of `part` spell the whole dialogue. A part in which the speaker is
+    silent has no loss. Only a dialogue without any participant has no point of view and gives no row.
+
+    Repeated rows count once. Turns with one number go in a fixed order by their content, and those without come
+    last. A null text is empty, a null role is a user without a name or a perspective, and null ids form one dialogue.
+    Other columns are ignored; no rows give no rows.
     """
     distinct = turns.select(
         F.col("conv_id").cast("long"),
@@ -76,27 +83,52 @@ def rotate_perspectives(turns: DataFrame, vocabulary: Vocabulary, part_chars: in
         "text",
     )
     ordered = Sequences.of(positioned, ["dialogue"], "position", "turn", "role", "text")
-    counted = ordered.running(SUM, {"before": F.length("text") + _TURN_OVERHEAD_CHARS}, inclusive=False).rows
+    counted = ordered.running(SUM, {"before": _turn_chars()}, inclusive=False).rows
     parts = counted.groupBy("dialogue", F.floor(F.zeroifnull("before") / part_chars).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("before", "role", "text"))).alias("turns")
     )
-    scripts = parts.select("dialogue.conv_id", "part", "turns.role", "turns.text")
+    flat = parts.selectExpr("dialogue", "dialogue.conv_id", "part", "turns.role AS roles", "turns.text AS texts")
+    scripts = _with_speakers(flat, ordered.rows, part_chars).select("conv_id", "part", "speakers", "roles", "texts")
     return scripts.mapInArrow(partial(_render_batches, vocabulary), from_arrow_schema(_EXAMPLES))
 
 
+def _turn_chars() -> Column:
+    return F.length("text") + _TURN_OVERHEAD_CHARS
+
+
+def _with_speakers(parts: DataFrame, turns: DataFrame, part_chars: int) -> DataFrame:
+    """Add the `speakers` to render a part for, so that it meets each participant of its dialogue exactly once.
+
+    A dialogue that fits in one part names them all there and need not move. A longer one is paired with its
+    participants in tiles, since both they and its parts may be very many.
+    """
+    roles = turns.groupBy("dialogue", "role").agg(F.sum(_turn_chars()).alias("chars"))
+    takes_part = F.col("role") != SYSTEM
+    sizes = roles.groupBy("dialogue").agg(
+        F.ceil(F.sum("chars") / part_chars).alias("left_rows"), F.count_if(takes_part).alias("right_rows")
+    )
+    long = materialize(sizes.where("left_rows > 1 AND right_rows > 0"))
+    participants = roles.where(takes_part).select("dialogue", F.array("role").alias("speakers"))
+    present = F.filter(F.array_distinct("roles"), lambda role: role != SYSTEM)
+    short = lookup_join(parts, long, "dialogue", "left_anti").withColumn("speakers", present)
+    return short.unionByName(tiled_join(parts, participants, "dialogue", long, _TILE_ROWS))
+
+
 def _render_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoding = None
     for batch in batches:
         encoding = encoding or vocabulary.encoding(START, END)
         examples = (
             (conv_id.as_py(), part.as_py(), *example)
-            for conv_id, part, roles, texts in zip(*batch.columns)
-            for example in _perspectives(roles.as_py(), texts.as_py(), encoding)
+            for conv_id, part, speakers, roles, texts in zip(*batch.columns)
+            for example in _perspectives(speakers.as_py(), roles.as_py(), texts.as_py(), encoding)
         )
         yield from record_batches(examples, _EXAMPLES, lambda row: 8 * len(row[-1]))
 
 
-def _perspectives(roles: Sequence[str | None], texts: Sequence[str], encoding: tiktoken.Encoding) -> Iterator[tuple]:
+def _perspectives(
+    speakers: Sequence[str], roles: Sequence[str | None], texts: Sequence[str], encoding: tiktoken.Encoding
+) -> Iterator[tuple]:
     """Tokenize each turn once, then assemble the dialogue with each speaker's headers and mask."""
     start, end = map(encoding.encode_single_token, (START, END))
 
@@ -106,9 +138,7 @@ def _perspectives(roles: Sequence[str | None], texts: Sequence[str], encoding: t
     bodies = [_Stretch(text + END, np.array([*encoding.encode_ordinary(text), end], np.int32)) for text in texts]
     headers = {role: header(_as_other(role)) for role in dict.fromkeys(roles)}
     own_header, line_end = header("assistant"), _Stretch("\n", np.array(encoding.encode_ordinary("\n"), np.int32))
-    for speaker in headers:
-        if speaker in (SYSTEM, None):
-            continue
+    for speaker in speakers:
         stretches, learned = [], []
         for role, body in zip(roles, bodies):
             stretches += [own_header if role == speaker else headers[role], body, line_end]

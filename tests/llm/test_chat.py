@@ -18,6 +18,21 @@ def learned(example):
     return [example.text[span["start"] : span["end"]].removesuffix(END) for span in example.loss_spans]
 
 
+def assert_each_speaker_gets_the_whole_dialogue(examples, rows):
+    def whole(conv_id, speaker):
+        labels = {"system": "system", None: "user", speaker: "assistant"}
+        turns = [(labels.get(role, f'user name="{role}"'), text) for own, _, role, text in rows if own == conv_id]
+        return "".join(f"{START}{label}\n{text}{END}\n" for label, text in turns)
+
+    views = grouped(sorted(examples, key=lambda example: example.part), lambda e: (e.conv_id, e.speaker))
+    said = grouped([row for row in rows if row[2] not in ("system", None)], lambda row: (row[0], row[2]))
+    assert views.keys() == said.keys()
+    for view, parts in views.items():
+        assert "".join(part.text for part in parts).split(START) == whole(*view).split(START)
+        assert [line for part in parts for line in learned(part)] == [row[3] for row in said[view]]
+        assert all(any(part.loss_mask) == bool(part.loss_spans) for part in parts)
+
+
 def test_each_participant_is_the_assistant_once(spark):
     rows = [(1, 3, "cy", "Bye"), (1, 0, "system", "Be kind"), (1, 1, "ana", "Hi 🙂"), (1, 2, "bo", "Hello")]
     examples = {example.speaker: example for example in rotated(spark, [*rows, (1, 4, "bo", "Ciao")])}
@@ -66,6 +81,23 @@ def test_a_huge_dialogue_continues_in_bounded_parts(spark, at_scale):
         assert said == [f"line {turn}" for turn in range(int(speaker[1]), 900, 3)]
 
 
+def test_very_long_turns_reach_every_speaker(spark):
+    # The turns are made up for the test.
+    long_text = prose("long", 30_000)[:70_000]
+    rows = [(1, 0, "system", long_text), (1, 1, "user", "Hi"), (1, 2, "assistant", "Hello")]
+    rows += [(2, 0, "user", long_text), (2, 1, "assistant", "Yes")]
+    rows += [(None, 0, "ana", long_text), (None, 1, None, "who"), (3, 0, "ana", "Short"), (3, 1, "bo", "Too")]
+    assert_each_speaker_gets_the_whole_dialogue(rotated(spark, rows), rows)
+
+
+def test_speakers_get_the_parts_in_which_they_are_silent(spark, at_scale):
+    # The turns are made up for the test.
+    rows = [(conv_id, turn, f"p{turn // 5}", f"line {turn}") for conv_id in (7, None) for turn in range(200)]
+    examples = rotated(spark, rows, part_chars=200)
+    assert max(example.n_turns for example in examples) <= 6
+    assert_each_speaker_gets_the_whole_dialogue(examples, rows)
+
+
 def test_query_teaches_every_turn_exactly_once(spark, corpus_folder):
     turns = records(read_table(spark, corpus_folder, "conversations").where("role != 'system'").orderBy("turn"))
     expected = {key: [turn.text for turn in own] for key, own in grouped(turns, lambda t: (t.conv_id, t.role)).items()}
