@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelbridge.llm.columns import bind, content_key, running_sums, spare_name, whole_text
 from reelbridge.llm.steps import Steps, settle
-from reelbridge.operators.joins import lookup_join
+from reelbridge.operators.joins import lookup_join, stack
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -26,6 +26,9 @@ _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]"
 # Finding a code point means walking a string from its start, so long texts are cut into blocks first.
 _BLOCK_CHARS = 1024
 
+# Shorter terms begin or end an address by chance.
+_MIN_AFFIX_CHARS = 3
+
 
 class Detector(NamedTuple):
     """A kind of entity: a cheap test for texts that may hold one, its pattern, and a test for each match."""
@@ -84,6 +87,7 @@ def sanitize(
     max_disclosure: float = 0.9,
     min_support: int = 2,
     generalize: Callable[[Column], Column] = truncated,
+    reach: int = 3,
 ) -> DataFrame:
     """Add `pii_spans` and the `sanitized` text, in which each span gives way to its replacement.
 
@@ -91,7 +95,9 @@ def sanitize(
     the like; of overlapping ones the first names the mask. In a document with an entity, a term (a run of letters
     and digits, in any case) that discloses at least `max_disclosure` of it is a span of kind `term`. It is replaced
     by its generalisation, or by `[REDACTED]` if that still discloses as much. Every rare word coincides with
-    something, so a term and an entity must meet in `min_support` different texts to count as related.
+    something, so a term and an entity must meet in `min_support` different texts to count as related, unless one
+    text links them directly: the term is among the `reach` terms or entities on either side of the entity, or it
+    is a word of the entity, or the start or end of one, as "Doe" is of `jdoe7@example.org`.
 
     Documents without an entity are never changed. A null text has no spans and stays null. Repeated rows each
     count as a document and each come back, but add no support. `doc_id` is not read. Other columns are kept,
@@ -105,7 +111,7 @@ def sanitize(
     with Steps() as steps:
         by_text = exposed.groupBy(F.col(key).alias("key"), "text", "pii_spans")
         texts = steps.settle(by_text.agg(F.count("*").alias("copies")))
-        revealing = settle(_revealing_spans(docs, texts, max_disclosure, min_support, generalize, steps))
+        revealing = settle(_revealing_spans(docs, texts, max_disclosure, min_support, generalize, reach, steps))
 
     no_spans = F.array().cast(_SPANS)
     joined = exposed.join(revealing.toDF(key, terms), key, "left")
@@ -153,23 +159,28 @@ def _revealing_spans(
     max_disclosure: float,
     min_support: int,
     generalize: Callable[[Column], Column],
+    reach: int,
     steps: Steps,
 ) -> DataFrame:
     """List, per `key` of the distinct texts with entities, the spans of the terms that disclose too much."""
-    entities = steps.settle(_recurring_entities(texts, min_support))
-    mentions = steps.settle(_mentions(texts.join(entities, "key", "left_semi")))
-    terms = mentions.select("key", "term").distinct()
-    forms = terms.select("key", F.explode(F.array("term", generalize(F.col("term")))).alias("term")).distinct()
-    meetings = steps.settle(forms.join(entities, "key"))
-    together = meetings.groupBy("entity", "entity_docs", "term").agg(
-        F.sum("copies").alias("joint_docs"), F.count("*").alias("support")
+    held = steps.settle(_held_entities(texts, reach))
+    clues = held.select("entity", "entity_texts", F.explode(_forms(F.col("clues"), generalize)).alias("term"))
+    meetings = steps.settle(_meetings(texts, held.drop("clues").distinct(), clues, min_support, generalize))
+    pairs = stack(meetings, clues.select("entity", "term", F.lit(True).alias("direct")))
+    together = pairs.groupBy("entity", "term").agg(
+        F.max("entity_docs").alias("entity_docs"),
+        F.sum("copies").alias("joint_docs"),
+        F.count("copies").alias("support"),
+        F.when(F.bool_or("direct"), 1).otherwise(min_support).alias("needed"),
     )
-    related = lookup_join(together.where(F.col("support") >= min_support), _document_counts(docs, generalize), "term")
+    related = lookup_join(together.where("support >= needed"), _document_counts(docs, generalize), "term", "left")
     information = F.log(docs.count() / F.col("entity_docs"))
-    mutual = F.log(F.col("joint_docs") / F.col("term_docs")) + information
+    # The corpus counts miss a term where it touches an entity without a gap.
+    mutual = F.log(F.col("joint_docs") / F.greatest("term_docs", "joint_docs")) + information
     disclosing = related.where((mutual > 0) & (mutual >= max_disclosure * information)).select("entity", "term")
     unsafe = steps.settle(meetings.join(disclosing, ["entity", "term"], "left_semi").select("key", "term").distinct())
 
+    mentions = _mentions(texts.join(unsafe, "key", "left_semi"))
     hits = mentions.join(unsafe, ["key", "term"], "left_semi").withColumn("general", generalize(F.col("term")))
     removals = unsafe.select("key", F.col("term").alias("general"), F.lit(REMOVED).alias("removal"))
     span = F.struct("start", "end", F.lit(TERM_KIND), F.coalesce("removal", "general"))
@@ -177,8 +188,8 @@ def _revealing_spans(
     return decided.groupBy("key").agg(F.collect_list(span).cast(_SPANS).alias("spans"))
 
 
-def _recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
-    """Pair texts with their entities that enough texts hold.
+def _held_entities(texts: DataFrame, reach: int) -> DataFrame:
+    """List each text's entities, with the `clues` that it links directly to each.
 
     Entities found in exactly the same texts have the same statistics, so they share one `entity` number. A copied
     address list then meets its terms once, not once per address.
@@ -191,10 +202,76 @@ def _recurring_entities(texts: DataFrame, min_support: int) -> DataFrame:
     holders = held.groupBy("value").agg(
         F.bit_xor(F.xxhash64("key")).alias("entity"),
         F.sum("copies").alias("entity_docs"),
-        F.count("*").alias("support"),
+        F.count("*").alias("entity_texts"),
     )
-    recurring = lookup_join(held, holders.where(F.col("support") >= min_support), "value")
-    return recurring.select("key", "copies", "entity", "entity_docs").distinct()
+    linked = F.arrays_zip(values.alias("value"), _clues(_terms_by_gap(), values, reach).alias("clues"))
+    places = texts.select("key", "copies", F.inline(linked)).toDF("key", "copies", "value", "clues")
+    return lookup_join(places, holders, "value").drop("value")
+
+
+def _terms_by_gap() -> Column:
+    """List the terms of a text's gap before each entity, and those after the last."""
+
+    def gaps(blocks: Column, ends: Column) -> Column:
+        before = F.transform("pii_spans", lambda span, index: _between(blocks, ends[index], span["start"]))
+        return F.concat(before, F.array(F.substr("text", F.array_max(ends) + 1)))
+
+    sorted_ends = F.array_prepend(F.sort_array(F.col("pii_spans")["end"]), 0)
+    found = bind(_blocks(F.col("text")), lambda blocks: bind(sorted_ends, lambda ends: gaps(blocks, ends)))
+    return F.transform(found, lambda gap: F.transform(_matches(gap, f"{_TERM}++"), lambda term: F.lower(term)))
+
+
+def _clues(terms_by_gap: Column, values: Column, reach: int) -> Column:
+    """List, per entity of a text, the terms around it and those that would be part of its value."""
+
+    def around(gaps: Column) -> Column:
+        # An empty term stands for each entity, so a term is near only a few entities of a long list.
+        line = F.flatten(F.transform(gaps, lambda gap: F.concat(gap, F.array(F.lit("")))))
+        places = running_sums(F.transform(F.slice(gaps, 1, F.size(gaps) - 1), lambda gap: F.size(gap) + 1))
+
+        def near(terms: Column, place: Column) -> Column:
+            first = F.greatest(place - reach, F.lit(1))
+            nearby = F.transform(F.sequence(first, place + reach), lambda at: F.get(terms, at - 1))
+            return F.filter(nearby, lambda term: term != "")
+
+        return bind(line, lambda terms: F.transform(places, lambda place: near(terms, place)))
+
+    def within(gaps: Column) -> Column:
+        lengths = F.array_distinct(F.transform(F.flatten(gaps), lambda term: F.length(term)))
+        return bind(lengths, lambda bound: F.transform(values, lambda value: _parts_of(value, bound)))
+
+    return bind(terms_by_gap, lambda gaps: F.zip_with(around(gaps), within(gaps), lambda a, b: F.array_union(a, b)))
+
+
+def _parts_of(value: Column, lengths: Column) -> Column:
+    """List the words of an entity, with and without their digits, and their starts and ends of the given lengths."""
+
+    def with_affixes(word: Column) -> Column:
+        fitting = F.filter(lengths, lambda length: length.between(_MIN_AFFIX_CHARS, F.length(word) - 1))
+        affixes = F.transform(fitting, lambda length: F.array(F.left(word, length), F.substr(word, -length)))
+        return F.concat(F.array(word), F.flatten(affixes))
+
+    words = F.array_union(_matches(value, f"{_TERM}++"), _matches(value, r"\p{L}++"))
+    return F.flatten(F.transform(words, with_affixes))
+
+
+def _meetings(
+    texts: DataFrame, entities: DataFrame, clues: DataFrame, min_support: int, generalize: Callable[[Column], Column]
+) -> DataFrame:
+    """Pair each text's entities with its terms and their generalisations.
+
+    An entity in fewer than `min_support` texts can be related only to its clues, so it meets no other term.
+    """
+    is_rare = F.col("entity_texts") < min_support
+    wanted = clues.where(is_rare).groupBy("entity").agg(F.collect_set("term").alias("wanted"))
+    seekers = stack(entities.where(~is_rare), entities.where(is_rare).join(wanted, "entity"))
+    forms = texts.select("key", _forms(F.array_distinct(F.flatten(_terms_by_gap())), generalize).alias("forms"))
+    met = F.when(is_rare, F.array_intersect("forms", "wanted")).otherwise(F.col("forms"))
+    return forms.join(seekers, "key").select("key", "copies", "entity", "entity_docs", F.explode(met).alias("term"))
+
+
+def _forms(terms: Column, generalize: Callable[[Column], Column]) -> Column:
+    return bind(terms, lambda bound: F.array_union(bound, F.transform(bound, lambda term: generalize(term))))
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
@@ -216,7 +293,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
 def _document_counts(docs: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
     """Count the documents of the whole corpus that hold each term, and each generalisation."""
     terms = F.transform(F.array_distinct(_matches(whole_text(), f"{_TERM}++")), lambda term: F.lower(term))
-    forms = bind(terms, lambda bound: F.array_union(bound, F.transform(bound, lambda term: generalize(term))))
+    forms = _forms(terms, generalize)
     return docs.select(F.explode(forms).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
 
 

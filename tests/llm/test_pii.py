@@ -38,10 +38,15 @@ def entities(text):
     ]
 
 
+def is_part_of(term, value):
+    words = re.findall("[a-z0-9]+", value) + re.findall("[a-z]+", value)
+    return term in words or len(term) >= 3 and any(word.startswith(term) or word.endswith(term) for word in words)
+
+
 def revealing_terms(texts):
     """Map each text with entities to the spans of the terms that disclose nine tenths of one of them."""
     term_docs = Counter(term for text in texts for term in set(re.findall(r"[^\W_]+", text.lower())))
-    holders, mentions, spans = defaultdict(list), {}, defaultdict(set)
+    holders, mentions, near, spans = defaultdict(list), {}, defaultdict(set), defaultdict(set)
     for text in filter(entities, texts):
         blanked = list(text)
         for _, start, end in entities(text):
@@ -49,12 +54,18 @@ def revealing_terms(texts):
         mentions[text] = [(match[0].lower(), match.span()) for match in re.finditer(r"[^\W_]+", "".join(blanked))]
         for value in {text[start:end].lower() for _, start, end in entities(text)}:
             holders[value].append(text)
-    for own in holders.values():
+        line = sorted([(span, term) for term, span in mentions[text]] + [(span[1:], "") for span in entities(text)])
+        for place, ((start, end), term) in enumerate(line):
+            if not term:
+                near[text[start:end].lower()].update(other for _, other in line[max(place - 3, 0) : place + 4])
+    for value, own in holders.items():
         information = math.log(len(texts) / len(own))
         joint, support = (Counter(term for text in some for term in dict(mentions[text])) for some in (own, set(own)))
         for text in own:
             for term, span in mentions[text]:
-                if support[term] >= 2 and math.log(joint[term] / term_docs[term]) + information >= 0.9 * information:
+                related = support[term] >= 2 or term in near[value] or is_part_of(term, value)
+                share = joint[term] / max(term_docs[term], joint[term])
+                if related and math.log(share) + information >= 0.9 * information:
                     spans[text].add(("term", *span))
     return spans
 
@@ -86,17 +97,33 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     rows += [(n, f"Note {n}: write to the market in town at noon today, it is open") for n in range(10, 60)]
     result = {row.doc_id: row.sanitized for row in records(sanitize(frame(spark, [*rows, (9, "zyxwell")])))}
     assert result[0] == "Note 0: write to [REDACTED] in mar* at [EMAIL] today"
-    assert result[3] == "Quillfeather is at [EMAIL]"
+    assert result[3] == "[REDACTED] is at [EMAIL]"
     assert result[9] == "zyxwell" and all(result[doc_id] == text for doc_id, text in rows[8:])
 
 
+def test_one_text_is_enough_for_a_term_beside_an_entity_or_part_of_it(spark):
+    # The names, addresses and numbers are made up for the test.
+    plain = "we said that it is at the desk"
+    cases = {
+        f"Fluke {plain} a@example.org Vexley {plain} VEXLEY": f"Fluke {plain} [EMAIL] [REDACTED] {plain} [REDACTED]",
+        f"Thornquist Oddity {plain} jthornquist7@example.org": f"tho* Oddity {plain} [EMAIL]",
+        "Stray Brindlow is at +49 30 1234567": "Stray [REDACTED] is at [PHONE]",
+        "Gorsefield4111111111111111": "[REDACTED][CARD]",
+        "Ashgrove is at 10.0.0.1": "[REDACTED] is at [IP]",
+        f"Chance {plain} 10.0.0.1": f"Chance {plain} [IP]",
+    }
+    cases |= {f"{plain} though, note {n}": f"{plain} though, note {n}" for n in range(40)}
+    assert {row.text: row.sanitized for row in records(sanitize(frame(spark, enumerate(cases))))} == cases
+
+
 def test_odd_rows(spark, odd_docs):
     many = " ".join(f"語{number}@example.org" for number in range(3000))
     runs = f"{'1' * 200_000} x {'a' * 200_000} @ {'1.' * 50_000}x +{'1 ' * 50_000}"
     rows = [(None, "+4222222222222 ok"), (1, many), (2, runs), *[(3, "at 10.0.0.1")] * 2, (4, "a@" + "b." * 9000 + "c")]
     result = records(sanitize(odd_docs(rows, "_key _terms key sanitized pii_spans")))
-    expected = [(None, "[PHONE] ok"), (1, " ".join(["語[EMAIL]"] * 3000)), *[(3, "at [IP]")] * 2, (4, "[EMAIL]")]
-    expected.append((2, runs.replace("1.1.1.1", "[IP]")))
+    # In so small a corpus, "ok", "at", "x" and the long runs each occur only beside one entity.
+    expected = [(None, "[PHONE] o*"), (1, " ".join(["語[EMAIL]"] * 3000)), *[(3, "[REDACTED] [IP]")] * 2]
+    expected += [(4, "[EMAIL]"), (2, f"[REDACTED] * [REDACTED] @ {'[IP].' * 12_500}* +{'1 ' * 50_000}")]
     assert Counter((row.doc_id, row.sanitized) for row in result) == Counter([*ODD_ROWS, *expected])
     assert all(vars(row)["_key"] == row.key == "extra" for row in result)
     assert sanitize(frame(spark, [])).isEmpty()

@@ -35,7 +35,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert judged == Counter([None, -6, -6, -6, -7, *range(100), 200, 201, 202])
     assert judged - distinct == Counter([-6, 200, 201]) and redacted == distinct
     (changed,) = [row for row in outputs[2] if row not in outputs[1]]
-    assert changed.text == f"{prose(202, 60)} [EMAIL]" and changed.n_chars == len(changed.text)
+    # Of the words beside the address, one occurs in no other document.
+    assert changed.text == f"{prose(202, 60).replace('ionstvortun', 'ion*')} [EMAIL]"
+    assert changed.n_chars == len(changed.text)
     assert mixed and all(row in outputs[2] for row in outputs[3])
     assert packed.keys() == mixed.keys()
     sequences = records(spark.read.parquet(f"{tmp_path}/out/sequences"))
