@@ -60,7 +60,8 @@ def edit_distance_join(queries: DataFrame, entries: DataFrame, crowded_texts: in
         sizes = materialize(key_sizes(queries, entries, ["block", "can_split"]))
         is_crowded = F.col("can_split") & (F.least("left_rows", "right_rows") > crowded_texts)
         sides = queries.select("block", "query"), entries.select("block", "entry")
-        candidates.append(tiled_join(*sides, "block", sizes.where(~is_crowded)))
+        # Shared blocks are about as many as texts, and take far more room in memory than their file suggests.
+        candidates.append(tiled_join(*sides, "block", sizes.where(~is_crowded).hint("merge")))
         crowded = sizes.where(is_crowded).select("block")
         if crowded.isEmpty():
             break

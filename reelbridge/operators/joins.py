@@ -69,14 +69,17 @@ def tiled_join(
         F.ceil(F.col("right_rows") / tile_rows).alias("_columns"),
     )
     tile, width = [*keys, "_row", "_column"], shuffle_partitions(left.sparkSession)
+    has_key = reduce(lambda a, b: a & b, [F.col(key).isNotNull() for key in keys])
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         # A row's n copies are made in two steps of about the root of n, or one task would write them all.
         step = f"ceil(sqrt({other}s))"
-        seeds = lookup_join(side, grid, keys).select(
+        # An inner join could broadcast the side, which Spark underrates if it was exploded or compresses well.
+        # Keys without a grid get a place, or Spark would make the join an inner one again, but no copies.
+        seeds = lookup_join(side.where(has_key), grid, keys, "left").select(
             *side.columns,
             f"{other}s",
-            F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
+            F.pmod(F.xxhash64(*side.columns), F.ifnull(f"{own}s", F.lit(1))).alias(own),
             F.expr(f"explode(sequence(0, {other}s - 1, {step})) AS _first"),
         )
         copies = F.expr(f"explode(sequence(_first, least(_first + {step}, {other}s) - 1)) AS {other}")
