@@ -5,6 +5,8 @@ table. `X'WX` is never formed: a location and a person are coupled through the t
 multiplication sums over each title's locations and people and hands each sum to the other side.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,44 +14,80 @@ from pyspark.sql import functions as F
 
 from reelbridge.features.view import LOCATION, TARGET, TrainingView
 from reelbridge.operators.joins import lookup_join, stack
-from reelbridge.sources.scratch import Iterate, materialize
+from reelbridge.session import shuffle_partitions
+from reelbridge.sources.scratch import Iterate, cached, materialize
 
 _MAX_ITERATIONS = 1000
 
-# Vectors up to this long, at two numbers per row, are broadcast; longer ones are joined by shuffle.
+# Vectors are broadcast until their lengths, over all iterations, add up to this; later ones are joined by shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Matrix entries that are worth a task of their own.
+_MIN_TASK_ENTRIES = 50_000
+
+
+class _Matrix(NamedTuple):
+    """A sparse matrix whose `entries`, each a `source`, `target` and `weight`, stay where they are cached.
+
+    They are partitioned by source, so a multiplication moves only the vector and the products. The entries of
+    the few `crowded` sources are cut into `width` slices, each of which gets its own copy of that source's value.
+    """
+
+    entries: DataFrame
+    crowded: list[int]
+    width: int
+
+    def products(self, vector: DataFrame, broadcast: bool = False) -> DataFrame:
+        """Give each entry's `target` its `product` with the vector's `value` for its `source`."""
+        if self.crowded:
+            last_slice = F.when(F.col("source").isin(self.crowded), self.width - 1).otherwise(0)
+            vector = vector.withColumn("slice", F.explode(F.sequence(F.lit(0), last_slice)))
+        keys = vector.drop("value").columns
+        # The vector takes the layout of the entries, or Spark might move them to the layout of the vector.
+        vector = F.broadcast(vector) if broadcast else vector.repartition(self.width, *keys).hint("merge")
+        return self.entries.join(vector, keys).selectExpr("target", "weight * value AS product")
+
+
+@contextmanager
+def _matrix(entries: DataFrame) -> Iterator[_Matrix]:
+    """Lay out rows of source, target and weight, and keep them cached inside the block."""
+    entries = entries.toDF("source", "target", "weight")
+    size = entries.count()
+    width = max(2, min(shuffle_partitions(entries.sparkSession), size // _MIN_TASK_ENTRIES))
+    # A crowded source would fill half a partition, so there are fewer than two of them per partition.
+    large = entries.groupBy("source").count().where(F.col("count") > size / (2 * width))
+    keys = ["source"]
+    if crowded := [row.source for row in large.collect()]:
+        spread = F.when(F.col("source").isin(crowded), F.pmod(F.hash("target"), F.lit(width))).otherwise(0)
+        entries, keys = entries.withColumn("slice", spread), ["source", "slice"]
+    with cached(entries.repartition(width, *keys).sortWithinPartitions(*keys)) as placed:
+        # Spark relies on the layout of a cache only once it is filled.
+        placed.count()
+        yield _Matrix(placed, crowded, width)
+
 
 class _Coupling(NamedTuple):
     """The off-diagonal part of `X'WX`.
 
-    `links` holds each unknown's `share` of a `hub`; hubs 2n and 2n + 1 are the locations and the people of
-    one title. `pairs` holds the `weight` with which an unknown meets the `other` person of the same credit.
-    `vector_rows` is the greater of the numbers of unknowns and of hubs.
+    `to_hubs` holds each unknown's share of a hub; hubs 2n and 2n + 1 are the locations and the people of one
+    title. `from_hubs` leads from each hub to the unknowns of the title's other one. `pairs` holds the weight with
+    which two people of the same credit meet. `vector_rows` is the greater of the numbers of unknowns and of hubs.
     """
 
-    links: DataFrame
-    pairs: DataFrame
+    to_hubs: _Matrix
+    from_hubs: _Matrix
+    pairs: _Matrix
     vector_rows: int
 
-    def times(self, vector: DataFrame) -> DataFrame:
+    def times(self, vector: DataFrame, iteration: int) -> DataFrame:
         """Multiply by the column `u` of a vector keyed by `id`, adding the product to it as `coupled`."""
-        factor = vector.select("id", "u")
-        sums = self._join(self.links, factor, "id").groupBy("hub").agg(F.expr("sum(share * u) AS total"))
-        across = self._join(self.links, sums.selectExpr("hub ^ 1 AS hub", "total"), "hub")
-        within = self._join(self.pairs, factor, "id")
-        terms = stack(
-            across.selectExpr("id", "share * total AS coupled"),
-            within.selectExpr("other AS id", "weight * u AS coupled"),
-            vector,
-        )
+        broadcast = (iteration + 1) * self.vector_rows <= MAX_BROADCAST_ROWS
+        factor = vector.selectExpr("id AS source", "u AS value")
+        sums = self.to_hubs.products(factor, broadcast).groupBy("target").sum("product").toDF("source", "value")
+        products = stack(self.from_hubs.products(sums, broadcast), self.pairs.products(factor, broadcast))
+        terms = stack(products.toDF("id", "coupled"), vector)
         return terms.groupBy("id").agg(*[F.expr(f"sum({name}) AS {name}") for name in terms.columns[1:]])
 
-    def _join(self, rows: DataFrame, vector: DataFrame, key: str) -> DataFrame:
-        if self.vector_rows <= MAX_BROADCAST_ROWS:
-            return rows.join(F.broadcast(vector), key)
-        return lookup_join(rows, vector, key)
-
 
 def additive_effects(view: TrainingView, penalty: float = 1.0, tolerance: float = 1e-7) -> DataFrame:
     """Return each feature value's `weight` in titles and its `adjusted_rating`: the mean plus its effect."""
@@ -62,8 +100,9 @@ def additive_effects(view: TrainingView, penalty: float = 1.0, tolerance: float
     def key(feature: str) -> str:
         return f"named_struct('feature', '{feature}', 'feature_value', {feature})"
 
-    shoots = lookup_join(factors.shoots, titles, "title")
-    credits = lookup_join(factors.credits, titles.select("title", "hub"), "title")
+    # Titles and names compress so well that, unhinted, Spark would broadcast them anew for every use.
+    shoots = lookup_join(factors.shoots, titles.hint("merge"), "title")
+    credits = lookup_join(factors.credits, titles.select("title", "hub").hint("merge"), "title")
     people = f"explode(array({key('director')}, {key('cast_member')})) AS key"
     entries = stack(
         shoots.selectExpr(f"{key(LOCATION)} AS key", "hub", "share", "rating"),
@@ -73,17 +112,22 @@ def additive_effects(view: TrainingView, penalty: float = 1.0, tolerance: float
         F.sum("share").alias("weight"), F.sum(F.col("share") * (F.col("rating") - mean)).alias("goal")
     )
     unknowns = materialize(unknowns.withColumn("id", F.monotonically_increasing_id()))
-    ids = unknowns.select("key", "id")
+    ids = unknowns.select("key", "id").hint("merge")
 
-    links = lookup_join(entries, ids, "key").groupBy("id", "hub").agg(F.sum("share").alias("share"))
+    links = materialize(lookup_join(entries, ids, "key").groupBy("id", "hub").agg(F.sum("share").alias("share")))
     pairs = factors.credits.selectExpr(f"{key('director')} AS key", f"{key('cast_member')} AS other_key", "share")
     pairs = lookup_join(lookup_join(pairs, ids, "key"), ids.toDF("other_key", "other"), "other_key")
     pairs = pairs.groupBy("id", "other").agg(F.sum("share").alias("weight"))
     both_ways = pairs.selectExpr("stack(2, id, other, other, id) AS (id, other)", "weight")
 
     system = unknowns.select("id", (F.col("weight") + penalty).alias("diagonal"), "goal")
-    coupling = _Coupling(materialize(links), materialize(both_ways), max(unknowns.count(), 2 * n_titles))
-    solution = _conjugate_gradients(system, coupling, tolerance)
+    with (
+        _matrix(links.select("id", "hub", "share")) as to_hubs,
+        _matrix(links.selectExpr("hub ^ 1", "id", "share")) as from_hubs,
+        _matrix(materialize(both_ways)) as between_people,
+    ):
+        coupling = _Coupling(to_hubs, from_hubs, between_people, max(unknowns.count(), 2 * n_titles))
+        solution = _conjugate_gradients(system, coupling, tolerance).hint("merge")
     return unknowns.join(solution, "id").select("key.*", "weight", (mean + F.col("x")).alias("adjusted_rating"))
 
 
@@ -103,7 +147,7 @@ def _conjugate_gradients(system: DataFrame, coupling: _Coupling, tolerance: floa
             .selectExpr("id", "diagonal", "p", "s", f"x + {alpha!r}D * p AS x", f"r - {alpha!r}D * s AS r")
             .selectExpr("*", "r / diagonal AS u")
         )
-        state = iterate.advance(coupling.times(moved).selectExpr("*", "r + coupled AS w"))
+        state = iterate.advance(coupling.times(moved, iteration).selectExpr("*", "r + coupled AS w").drop("coupled"))
         measured = state.selectExpr("sum(r * u) AS gamma", "sum(w * u) AS delta", "max(abs(u)) AS worst").first()
         if (measured.worst or 0.0) <= tolerance:
             return state.select("id", "x")

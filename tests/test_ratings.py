@@ -27,6 +27,7 @@ from tests.support.awkward import START
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.data import write_folder
 from tests.support.strict_json import MISSING, at, load
+from tests.support.traffic import traffic
 from tests.support.verify import verify
 
 
@@ -236,3 +237,27 @@ def test_retraining_promotes_only_a_better_model(spark, directed, work):
 def test_the_ridge_solution_without_broadcasts(view, awkward, at_scale, monkeypatch):
     monkeypatch.setattr(ridge, "MAX_BROADCAST_ROWS", 0)
     verify("additive_rating_effects", ridge.additive_effects(view), awkward)
+
+
+def test_the_ridge_iterations_share_one_broadcast_allowance(view, awkward, at_scale, monkeypatch):
+    times, broadcasts = ridge._Coupling.times, []
+
+    def watched(coupling, *arguments):
+        monkeypatch.setattr(ridge, "MAX_BROADCAST_ROWS", 2 * coupling.vector_rows)
+        product = times(coupling, *arguments)
+        broadcasts.append("BroadcastExchange" in product._jdf.queryExecution().executedPlan().toString())
+        return product
+
+    monkeypatch.setattr(ridge._Coupling, "times", watched)
+    verify("additive_rating_effects", ridge.additive_effects(view), awkward)
+    assert len(broadcasts) > 2 and sum(broadcasts) == 2
+
+
+@pytest.mark.parametrize(("source", "crowded"), [("id % 100", []), ("if(id % 2 = 0, 7, id % 100)", [7])])
+def test_a_ridge_product_leaves_the_matrix_in_place(spark, at_scale, source, crowded):
+    entries = spark.range(5000).selectExpr(f"{source} AS source", "id AS target", "id / 4 AS weight")
+    vector = spark.range(100).selectExpr("id AS source", "id + 0.5D AS value")
+    with ridge._matrix(entries) as matrix, traffic(spark) as moved:
+        products = tuples(matrix.products(vector.repartition("source")))
+    assert matrix.crowded == crowded and 100 <= moved["shuffled_rows"] < 300
+    assert_same_rows(products, tuples(entries.join(vector, "source").selectExpr("target", "weight * value")))
