@@ -6,13 +6,14 @@ a + b + c, and form the product only where it is the requested output.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbridge.functions.scalars import finite, weighted_mean
-from reelbridge.operators.joins import lookup_join, stack, tiled_join
+from reelbridge.operators.joins import lookup_join, sieve, stack, tiled_join
 from reelbridge.session import shuffle_partitions
 from reelbridge.sources.scratch import cached, materialize
 from reelbridge.sources.tables import Table, replace_view
@@ -91,7 +92,8 @@ class Factors:
     `titles` has a row per title, `shoots` one per title and `location`, and `credits` one per title and
     distinct feature values. All carry the title's `movie_rows`, `location_rows` and `feature_rows`, and in
     `n_rows` the view rows that they stand for. Shoots and credits also have their `copies` in their own
-    table, and their `share` of the title's rows. With a target, all carry its `title_mean`.
+    table, and their `share` of the title's rows. With a target, all carry its `title_mean`. The number `title_id`
+    tells the titles apart within these factors, and costs less to shuffle than their text.
     """
 
     titles: DataFrame
@@ -117,13 +119,23 @@ class Factors:
         return stack(*listed)
 
 
+def counted_shoots(locations: DataFrame) -> DataFrame:
+    """Count the `copies` of each title and `location` in the location list."""
+    return _counted(locations.withColumnRenamed("locations", LOCATION), LOCATION)
+
+
+def _counted(rows: DataFrame, *own: str) -> DataFrame:
+    return rows.where("title IS NOT NULL").groupBy("title", *own).agg(F.count("*").alias("copies"))
+
+
 @dataclass(frozen=True)
 class TrainingView:
-    """The three inputs of the view."""
+    """The three inputs of the view. Views of one location list can share its `counted_shoots` as `stored_shoots`."""
 
     movies: DataFrame
     locations: DataFrame
     features: DataFrame
+    stored_shoots: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "TrainingView":
@@ -134,14 +146,13 @@ class TrainingView:
         """Factor the view's listed columns; with a `target`, only the rows where it is finite."""
         credit_columns = tuple(dict.fromkeys(c for c in (*columns, target) if c not in (LOCATION, None)))
         features = self.features.where(finite(F.col(target)).isNotNull()) if target else self.features
-
-        def counted(rows: DataFrame, *own: str) -> DataFrame:
-            return rows.where("title IS NOT NULL").groupBy("title", *own).agg(F.count("*").alias("copies"))
-
+        if is_stored := self.stored_shoots is not None:
+            # Stored shoots cheaply tell which titles can join at all.
+            features = sieve(features, self.stored_shoots, "title")
         tables = {
-            "movie_rows": counted(self.movies),
-            "location_rows": counted(self.locations.withColumnRenamed("locations", LOCATION), LOCATION),
-            "feature_rows": counted(features, *credit_columns),
+            "movie_rows": _counted(self.movies),
+            "location_rows": self.stored_shoots if is_stored else counted_shoots(self.locations),
+            "feature_rows": _counted(features, *credit_columns),
         }
         totals = [F.sum(size).alias(size) for size in tables]
         if target:
@@ -149,13 +160,15 @@ class TrainingView:
 
         def factor(size: str) -> DataFrame:
             partners = " * ".join(other for other in tables if other != size)
-            stored = materialize(lookup_join(tables[size], titles, "title"))
+            rows = sieve(tables[size], titles, "title") if tables[size] is self.stored_shoots else tables[size]
+            stored = materialize(lookup_join(rows, titles, "title"))
             return stored.selectExpr("*", f"copies * {partners} AS n_rows", f"copies / {size} AS share")
 
         # Each input is scanned once; the titles' sizes come from the counted rows.
-        with cached(tables["location_rows"]), cached(tables["feature_rows"]):
+        with nullcontext() if is_stored else cached(tables["location_rows"]), cached(tables["feature_rows"]):
             marks = stack(*[rows.withColumnRenamed("copies", size) for size, rows in tables.items()])
-            titles = materialize(marks.groupBy("title").agg(*totals).dropna(subset=list(tables)))
+            titles = marks.groupBy("title").agg(*totals).dropna(subset=list(tables))
+            titles = materialize(titles.withColumn("title_id", F.monotonically_increasing_id()))
             shoots, credits = factor("location_rows"), factor("feature_rows")
         return Factors(titles.selectExpr("*", f"{' * '.join(tables)} AS n_rows"), shoots, credits, target)
 

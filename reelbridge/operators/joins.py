@@ -11,6 +11,9 @@ from reelbridge.session import shuffle_partitions
 # Rows of each side that meet in one tile, so a tile yields about a quarter of a million pairs.
 TILE_ROWS = 512
 
+# Words of 64 bits in a sieve's bitmap. Only those with a bit set are broadcast.
+_SIEVE_WORDS = 1 << 19
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Concatenate frames by column name; a column that a frame lacks is null in its rows."""
@@ -38,6 +41,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.select("*", digest).join(lookup.select("*", digest), ["_digest", *keys], how).drop("_digest")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep every row whose key is among the `wanted`, and drop most others, without shuffling any row.
+
+    The wanted keys, which must be of the same type, are hashed into a bitmap of fixed size. The more they are, the
+    more other keys pass as well, so an exact join has to follow. Null keys never pass.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(digest, F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(digest, 58).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.where(F.col(key).isNotNull()).select("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def key_sizes(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Count `left_rows` and `right_rows` for each key that both sides have."""
     keys = _as_list(on)

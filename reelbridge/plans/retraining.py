@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelbridge.features.view import TrainingView
+from reelbridge.features.view import TrainingView, counted_shoots
 from reelbridge.operators.documents import combinations
 from reelbridge.plans.learning import MODEL_NAME, movies_with_features, registry_of
 from reelbridge.ratings.errors import NOT_HELD_OUT, error_report
 from reelbridge.ratings.fitting import Recipe, fit_model
 from reelbridge.schemas import ARRAY_FIELDS, CHANGE_EVENTS, PREDICT_REQUESTS
 from reelbridge.sources.channels import Landing
+from reelbridge.sources.scratch import scratch_folder
 from reelbridge.sources.versioned import Batch, by_hash
 from reelbridge.sources.workspace import Workspace
 from reelbridge.streaming.change_log import ChangeLog
@@ -34,6 +35,8 @@ class Retraining:
 
     def __init__(self, docs: DataFrame, locations: DataFrame, workspace: Workspace, min_gain: float = 1e-6):
         self._locations, self._workspace, self._min_gain = locations, workspace, min_gain
+        self._location_files: set[str] = set()
+        self._shoots: DataFrame | None = None
         self._changes = ChangeLog.from_dump(docs, workspace.versioned("training_log"))
         self.credits = workspace.versioned("credits").ensure(
             _CREDITS, by_hash(workspace.spark, "doc_key"), _credits_of(self._changes.dumped()), key=["doc_key"]
@@ -85,7 +88,20 @@ class Retraining:
     def view(self) -> TrainingView:
         """Return the rows that the learning runbook would train on, given the collection as it is now."""
         credits = self.credits.read()
-        return TrainingView(credits.where("is_movie"), self._locations, credits.where("NOT is_movie"))
+        movies, features = credits.where("is_movie"), credits.where("NOT is_movie")
+        return TrainingView(movies, self._locations, features, self._stored_shoots())
+
+    def _stored_shoots(self) -> DataFrame | None:
+        """Count the location list once for as long as its files stay the same; without files, each view counts it."""
+        if not (files := set(self._locations.inputFiles())):
+            return None
+        if files != self._location_files:
+            # The counts outlive the batch. Stored by title, they also compress well in every later shuffle.
+            spark, counts = self._workspace.spark, counted_shoots(self._locations)
+            folder = scratch_folder(spark)
+            counts.hint("rebalance", "title").sortWithinPartitions("title").write.parquet(folder)
+            self._location_files, self._shoots = files, spark.read.schema(counts.schema).parquet(folder)
+        return self._shoots
 
     def _challenge(self, batch: Batch) -> None:
         factors = self.view().factors()

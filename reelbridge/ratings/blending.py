@@ -25,12 +25,13 @@ _PRIOR_TITLES = 10.0
 _VALUE = ["model", "feature", "value"]
 
 
-def blended_effects(entries: DataFrame, features: Mapping[str, Sequence[str]]) -> DataFrame:
+def blended_effects(entries: DataFrame, parts: DataFrame, features: Mapping[str, Sequence[str]]) -> DataFrame:
     """Return the `effect` per `model`, `feature` and `value`, for the models' given features.
 
-    An entry is one value in one title, with its `share` of that title, its `weight` and its mean `residual`.
+    An entry is one value in one `title_id`, with its `share` of that title, its `weight` and its mean `residual`.
+    `parts` are the rows that were merged into the entries; they give the same sums without that shuffle.
     """
-    sums = entries.groupBy(*_VALUE).agg(F.expr("sum(weight * residual) AS total"), F.expr("sum(weight) AS support"))
+    sums = parts.groupBy(*_VALUE).agg(F.expr("sum(weight * residual) AS total"), F.expr("sum(weight) AS support"))
     sums = materialize(sums)
     estimates = list(product(sorted({name for names in features.values() for name in names}), PENALTIES))
     moments = {row.model: row for row in _left_out_moments(lookup_join(entries, sums, _VALUE), estimates).collect()}
@@ -48,7 +49,9 @@ def blended_effects(entries: DataFrame, features: Mapping[str, Sequence[str]]) -
 def _left_out_moments(entries: DataFrame, estimates: Sequence[tuple[str, float]]) -> DataFrame:
     """Sum, per model and with weight 1 per title, the estimates' `products` and their `gains` with the residual.
 
-    Within a title, every value of one feature meets every value of another, so there the means multiply.
+    Within a title, every value of one feature meets every value of another, so there the means multiply. Only those
+    means and the variance are needed title by title. The other terms go to one group per model, without a
+    title, which each task sums up before the shuffle.
     """
     numbers = range(len(estimates))
     pairs = list(combinations_with_replacement(numbers, 2))
@@ -57,13 +60,14 @@ def _left_out_moments(entries: DataFrame, estimates: Sequence[tuple[str, float]]
         f"if(feature = '{feature}', (total - weight * residual) / (support - weight + {penalty}D), 0D) AS z{number}"
         for number, (feature, penalty) in enumerate(estimates)
     ]
-    per_title = [f"sum(share * z{a}) AS mean{a}" for a in numbers]
-    per_title += [f"sum(share * z{a} * residual) AS gain{a}" for a in numbers]
-    per_title += [f"sum(share * z{a} * z{b}) AS product{a}_{b}" for a, b in alike]
-    per_title.append("avg(residual * residual) AS variance")
-    titles = entries.selectExpr("*", *left_out).groupBy("model", "title").agg(*map(F.expr, per_title))
+    terms = [f"sum(if(by_title, share * z{a}, NULL)) AS mean{a}" for a in numbers]
+    terms.append("avg(if(by_title, residual * residual, NULL)) AS variance")
+    terms += [f"sum(if(by_title, NULL, share * z{a} * residual)) AS gain{a}" for a in numbers]
+    terms += [f"sum(if(by_title, NULL, share * z{a} * z{b})) AS product{a}_{b}" for a, b in alike]
+    twice = entries.selectExpr("*", *left_out).selectExpr("*", "explode(array(true, false)) AS by_title")
+    groups = twice.groupBy("model", F.expr("if(by_title, title_id, NULL)")).agg(*map(F.expr, terms))
     products = [f"sum(product{a}_{b})" if (a, b) in alike else f"sum(mean{a} * mean{b})" for a, b in pairs]
-    return titles.groupBy("model").agg(
+    return groups.groupBy("model").agg(
         F.expr(f"array({', '.join(products)}) AS products"),
         F.expr(f"array({', '.join(f'sum(gain{a})' for a in numbers)}) AS gains"),
         F.avg("variance").alias("variance"),

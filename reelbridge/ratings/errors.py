@@ -32,7 +32,7 @@ def title_errors(factors: Factors, models: Mapping[str, RatingModel], titles: Ma
     error = per_model({name: model.intercept for name, model in models.items()}) + total_effect(people) - rating
     baseline_error = per_model({name: model.row_mean for name, model in models.items()}) - rating
     credits = join_effects(once_per_model(factors.credits, titles), effects, people, ["model"])
-    credit_moments = credits.groupBy("model", "title").agg(
+    credit_moments = credits.groupBy("model", "title_id", "title").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(share * rating).alias("mean_rating"),
         F.sum(share * baseline_error**2).alias("baseline_mse"),
@@ -40,11 +40,11 @@ def title_errors(factors: Factors, models: Mapping[str, RatingModel], titles: Ma
         F.sum(share * error**2).alias("credit_square"),
     )
     shoots = join_effects(once_per_model(factors.shoots, titles), effects, [LOCATION], ["model"])
-    shoot_moments = shoots.groupBy("model", "title").agg(
+    shoot_moments = shoots.groupBy("model", "title_id").agg(
         F.sum(share * total_effect([LOCATION])).alias("shoot_mean"),
         F.sum(share * total_effect([LOCATION]) ** 2).alias("shoot_square"),
     )
-    return credit_moments.join(shoot_moments, ["model", "title"]).selectExpr(
+    return credit_moments.join(shoot_moments, ["model", "title_id"]).selectExpr(
         "model",
         "title",
         "n_rows",

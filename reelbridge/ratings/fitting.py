@@ -101,15 +101,17 @@ def _centred(factor: DataFrame, target: str, recipes: Mapping[str, Recipe], tota
 
 
 def _fit_blended(factors: Factors, recipes: Mapping[str, Recipe], totals: Mapping[str, _Totals]) -> DataFrame:
-    entries = []
+    parts, entries = [], []
     for feature in _features_of(recipes):
         users = {name: recipe for name, recipe in recipes.items() if feature in recipe.features}
         if feature == LOCATION:
-            rows = _centred(factors.shoots, "title_mean", users, totals)
+            rows = pooled = _centred(factors.shoots, "title_mean", users, totals)
         else:
-            rows = _pooled(_centred(factors.credits, factors.target, users, totals), feature)
-        entries.append(_by_value(rows, feature, "title", "share", "weight", "residual"))
-    return blended_effects(stack(*entries), {name: recipe.features for name, recipe in recipes.items()})
+            rows = _centred(factors.credits, factors.target, users, totals)
+            pooled = _pooled(rows, feature)
+        parts.append(_by_value(rows, feature, "weight", "residual"))
+        entries.append(_by_value(pooled, feature, "title_id", "share", "weight", "residual"))
+    return blended_effects(stack(*entries), stack(*parts), {name: recipe.features for name, recipe in recipes.items()})
 
 
 def _fit_stagewise(factors: Factors, recipes: Mapping[str, Recipe], totals: Mapping[str, _Totals]) -> DataFrame:
@@ -118,7 +120,7 @@ def _fit_stagewise(factors: Factors, recipes: Mapping[str, Recipe], totals: Mapp
         if feature == LOCATION:
             # Unhinted, Spark would broadcast the shoots, which are many but compress well, to the fewer titles.
             titles = _pooled(rows).drop("share").hint("merge")
-            rows = lookup_join(factors.shoots, titles, "title").withColumn("weight", F.expr("weight * share"))
+            rows = lookup_join(factors.shoots, titles, "title_id").withColumn("weight", F.expr("weight * share"))
         penalty = per_model({name: r.penalty if feature in r.features else None for name, r in recipes.items()})
         shrunken = F.expr("sum(weight * residual)") / (F.sum("weight") + penalty)
         effects = rows.where(penalty.isNotNull()).groupBy("model", feature).agg(shrunken.alias("effect"))
@@ -137,7 +139,7 @@ def _pooled(credits: DataFrame, *own: str) -> DataFrame:
     """Merge a title's credits that agree in the given columns."""
     residual = weighted_mean(F.col("residual"), F.col("weight")).alias("residual")
     sums = [F.sum(name).alias(name) for name in ("share", "weight")]
-    return credits.groupBy("model", "title", *own).agg(*sums, residual)
+    return credits.groupBy("model", "title_id", *own).agg(*sums, residual)
 
 
 def _by_value(rows: DataFrame, feature: str, *columns: str) -> DataFrame:

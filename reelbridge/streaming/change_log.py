@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelbridge.operators.joins import sieve
 from reelbridge.operators.replay import STEPS, essential_steps, final_documents
 from reelbridge.sources.scratch import cached, materialize
 from reelbridge.sources.versioned import Batch, VersionedTable, by_hash
@@ -34,6 +35,6 @@ class ChangeLog:
         """Log the events and return each `doc_key` they name with its current `doc`, null if there is none."""
         with cached(event_steps(events)) as steps:
             self.table.write(steps, batch, condense=essential_steps)
-            keys = steps.select("doc_key").distinct()
-            history = self.table.matching(keys, ["doc_key"])
-            return materialize(keys.join(final_documents(history), "doc_key", "left"))
+            keys = materialize(steps.select("doc_key").distinct())
+        history = sieve(self.table.read(self.table.partitions_of(keys)), keys, "doc_key")
+        return materialize(keys.join(final_documents(history), "doc_key", "left"))

@@ -29,6 +29,7 @@ from reelbridge.writeback.collection import Collection
 from reelbridge.writeback.messages import publish_insights
 from tests.support.compare import assert_same_rows, canonical, executed_plan, rows_entering_last_shuffles, tuples
 from tests.support.strict_json import load as load_object
+from tests.support.traffic import traffic
 from tests.support.verify import verify
 
 
@@ -280,3 +281,16 @@ def test_changed_documents_beyond_what_a_sketch_holds_exactly(spark):
     assert days[-1][1:] == pytest.approx((50_000, 50_000, 350_000, 370_000), rel=0.05)
     repeated = profiles.changed_documents(events.union(events).repartition(5))
     assert [day[2:] for day in sorted(tuples(repeated))] == [day[2:] for day in days]
+
+
+def test_recording_a_few_changes_does_not_shuffle_the_whole_change_log(spark, work, at_scale):
+    docs = spark.range(20_000).selectExpr("id AS doc_no", "to_json(named_struct('_id', string(id))) AS doc")
+    log = ChangeLog.from_dump(docs, work.versioned("log"))
+    description = """named_struct('updated_fields', '{"seen": true}') AS update_description"""
+    event = "id AS seq", "'update' AS operation_type", "string(id) AS doc_key", description
+    events = spark.range(50).selectExpr(*event).to(StructType.fromDDL(CHANGE_EVENTS))
+    with traffic(spark) as moved:
+        current = log.record(events, Batch("feed", 0))
+    assert 0 < moved["shuffled_rows"] < 2000
+    expected = {str(number): {"_id": str(number), "seen": True} for number in range(50)}
+    assert {key: json.loads(doc) for key, doc in current.collect()} == expected

@@ -1,5 +1,6 @@
 """The rating models: their arithmetic against the view's rows, leakage, storage and accuracy."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -17,7 +18,7 @@ from reelbridge.ratings.backtest import backtest
 from reelbridge.ratings.errors import HELD_OUT, NOT_HELD_OUT, error_report
 from reelbridge.ratings.fitting import ROW_WEIGHT, Recipe, constant_model, fit_model, fit_models
 from reelbridge.ratings.scoring import rate_unrated_titles, score_requests
-from reelbridge.schemas import CHANGE_EVENTS, PREDICT_REQUESTS
+from reelbridge.schemas import CHANGE_EVENTS, DUMP_RECORDS, PREDICT_REQUESTS
 from reelbridge.sources.channels import Landing
 from reelbridge.sources.workspace import DataFolder
 from reelbridge.streaming.scoring import answer_requests
@@ -261,3 +262,22 @@ def test_a_ridge_product_leaves_the_matrix_in_place(spark, at_scale, source, cro
         products = tuples(matrix.products(vector.repartition("source")))
     assert matrix.crowded == crowded and 100 <= moved["shuffled_rows"] < 300
     assert_same_rows(products, tuples(entries.join(vector, "source").selectExpr("target", "weight * value")))
+
+
+def test_retraining_counts_the_shoots_again_only_when_they_have_changed(spark, work, at_scale):
+    # A made-up movie, shot 20,000 times at each of two places.
+    movie = {"_id": {"$oid": "a" * 24}, "title": "A", "imdb": {"rating": 7.0}}
+    movie |= dict.fromkeys(["cast", "directors", "genres", "languages", "countries"], ["X"])
+    docs = spark.createDataFrame([(1, json.dumps(movie))], DUMP_RECORDS)
+    shoots = spark.range(40_000).selectExpr("'A' AS title", "string(id % 2) AS locations")
+    unknown = spark.range(40_000).selectExpr("'Unknown' AS title", "string(id) AS locations")
+    name = work.table("shoots").name
+    shoots.union(unknown).write.saveAsTable(name)
+    retraining = Retraining(docs, spark.table(name), work)
+    with traffic(spark) as moved:
+        factors = retraining.view().factors()
+    assert 0 < moved["shuffled_rows"] < 1000
+    assert sorted(tuples(factors.shoots.select("location", "copies"))) == [("0", 20_000), ("1", 20_000)]
+    shoots.where("locations = '1'").write.insertInto(name)
+    factors = retraining.view().factors()
+    assert sorted(tuples(factors.shoots.select("location", "copies"))) == [("0", 20_000), ("1", 40_000)]
