@@ -1,9 +1,10 @@
 """Pairs of items that keep turning up in the same groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbridge.operators.joins import TILE_ROWS, lookup_join, tiled_join
+from reelbridge.operators.joins import TILE_ROWS, lookup_join, sieve, tiled_join
+from reelbridge.session import shuffle_partitions
 from reelbridge.sources.scratch import materialize
 
 
@@ -12,34 +13,69 @@ def recurring_pairs(memberships: DataFrame, tile_rows: int = TILE_ROWS) -> DataF
 
     Returns `item_a` < `item_b`, the number of `shared` groups and each item's own, `groups_a`, `groups_b`.
 
-    This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Each item sits out its largest group;
+    This is a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). An item may sit out its largest group;
     two items that share two groups still meet in the smaller one. A dominant group is thus never
-    expanded into pairs, and one lookup per pair restores the exact count.
+    expanded into pairs, and one lookup per pair restores the exact count. Pairs are counted as two
+    numbers, and those that met once go no further unless one of the items sat out a group.
     """
-    memberships = materialize(memberships.select("group", "item").dropna().distinct())
-    sized = lookup_join(memberships, memberships.groupBy("group").count(), "group")
-    items = sized.groupBy("item").agg(
-        F.count("*").alias("groups"), F.max(F.struct("count", "group")).alias("largest")
-    )
-    items = materialize(items.where("groups >= 2"))
-    active = lookup_join(memberships, items, "item").where("group != largest.group")
-
-    def side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
-        return rows.withColumnsRenamed({column: f"{column}_{suffix}" for column in columns})
-
-    left, right = (side(active.select("group", "item"), suffix, "item") for suffix in "ab")
-    met = tiled_join(left, right, "group", tile_rows=tile_rows).where("item_a < item_b")
-    pairs = met.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
-    for suffix in "ab":
-        pairs = lookup_join(pairs, side(items, suffix, *items.columns), f"item_{suffix}")
-
-    # Of the two groups that were sat out, only the smaller can hold both items.
-    questions = pairs.withColumns(
-        {
-            "group": F.least("largest_a", "largest_b")["group"],
-            "item": F.when(F.col("largest_a") < F.col("largest_b"), F.col("item_b")).otherwise(F.col("item_a")),
-        }
+    memberships = _with_numbered_groups(memberships)
+    items = _numbered_items(memberships, tile_rows)
+    active = lookup_join(memberships, items, "item").where("NOT group <=> sat_out")
+    pairs = _meetings(active, tile_rows).groupBy("number_a", "number_b").agg(F.count("*").alias("met"))
+
+    last_to_sit_out = items.where("sat_out IS NOT NULL").agg(F.max("number")).scalar()
+    pairs = pairs.where((F.col("met") >= 2) | (F.col("number_a") <= last_to_sit_out))
+    questions = lookup_join(pairs, _side(items, "a"), "number_a")
+
+    # Of two groups that were sat out, only the smaller can hold both items, and that is the first item's.
+    in_doubt = sieve(memberships, items.selectExpr("sat_out AS group"), "group")
+    held = lookup_join(in_doubt, items, "item").selectExpr("group AS sat_out_a", "number AS number_b", "1 AS missed")
+    answers = lookup_join(questions, held, ["sat_out_a", "number_b"], "left")
+    recurring = answers.withColumn("shared", F.col("met") + F.zeroifnull("missed")).where("shared >= 2")
+    return lookup_join(recurring, _side(items, "b"), "number_b").selectExpr(
+        "least(item_a, item_b) AS item_a",
+        "greatest(item_a, item_b) AS item_b",
+        "shared",
+        "if(item_a < item_b, groups_a, groups_b) AS groups_a",
+        "if(item_a < item_b, groups_b, groups_a) AS groups_b",
     )
-    answers = lookup_join(questions, memberships.withColumn("missed", F.lit(1)), ["group", "item"], "left")
-    shared = (F.col("met") + F.zeroifnull("missed")).alias("shared")
-    return answers.select("item_a", "item_b", shared, "groups_a", "groups_b").where("shared >= 2")
+
+
+def _with_numbered_groups(memberships: DataFrame) -> DataFrame:
+    """List the distinct memberships with each group's `size`; `group` becomes a number that rises with it."""
+    memberships = materialize(memberships.select("group", "item").dropna().distinct())
+    groups = _numbered(memberships.groupBy("group").agg(F.count("*").alias("size")), "size", "group")
+    return materialize(lookup_join(memberships, groups, "group").selectExpr("number AS group", "size", "item"))
+
+
+def _numbered_items(memberships: DataFrame, tile_rows: int) -> DataFrame:
+    """List the items of two `groups` or more, numbered by the group that they `sat_out`, those without one last.
+
+    Sitting out leaves all of an item's pairs in doubt, so it does that only for a group that is larger than a tile
+    or than its other groups together.
+    """
+    pays = F.max("size") > F.least(F.lit(tile_rows), F.sum("size") - F.max("size"))
+    items = memberships.groupBy("item").agg(F.count("*").alias("groups"), F.when(pays, F.max("group")).alias("sat_out"))
+    return _numbered(items.where("groups >= 2"), F.asc_nulls_last("sat_out"), "item")
+
+
+def _numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add a `number` that rises, with gaps, in the given order; it is stored so that all readers see the same."""
+    return materialize(rows.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
+
+
+def _meetings(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Pair the members of each group. A group that fits one tile needs no grid, and both sides share one shuffle."""
+
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        return [rows.selectExpr("group", f"number AS number_{suffix}") for suffix in "ab"]
+
+    fits = F.col("size") <= tile_rows
+    left, right = sides(members.where(fits).repartition(shuffle_partitions(members.sparkSession), "group"))
+    tiled = tiled_join(*sides(members.where(~fits)), "group", tile_rows=tile_rows)
+    return left.join(right.hint("merge"), "group").unionByName(tiled).where("number_a < number_b")
+
+
+def _side(items: DataFrame, suffix: str) -> DataFrame:
+    # The items grow with the data, and Spark would broadcast them by the size of their compressed file.
+    return items.toDF(*[f"{column}_{suffix}" for column in items.columns]).hint("merge")
