keep_sync_running: count the stores once, not after every day

Symptom: keep_sync_running read 27 times the rows of its input, and more with every further day.
Evidence: After each of 16 days it counted the whole feed, topic, quarantine and table again and shuffled all titles. That made 6.5 of the 7.1 million rows read.
Fix: After each day the log only notes which appends the stores have gained, from their file names. One query, run before the sync stops, counts the rows of each append and finds each title's first day. A store that was rewritten meanwhile raises an error.
Effect: at 1 GB of input CPU 549 -> 418 s, shuffle 0.78 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 1.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 75 -> 84 MB; at 6 GB of input CPU 1415 -> 1063 s, shuffle 4.52 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 34.19 -> 10.43 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 535 -> 414 s, shuffle 0.78 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 1.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 75 -> 84 MB.

@@ -15,7 +15,7 @@ from reelbridge.operators.joins import lookup_join, stack
 from reelbridge.schemas import CHANGE_EVENTS
 from reelbridge.sources.channels import Landing, Topic
 from reelbridge.sources.scratch import scratch_folder
-from reelbridge.sources.storage import Location, VersionLog
+from reelbridge.sources.storage import Location, VersionLog, append_name, append_names
 from reelbridge.sources.tables import Table
 from reelbridge.sources.workspace import Run, Workspace
 from reelbridge.streaming.forward import ingest_changes, relay_changes
@@ -61,25 +61,33 @@ def running_sync(dump: Dump, feed: Landing, workspace: Workspace, every: str) ->
 def replay_days(dump: Dump, events: DataFrame, workspace: Workspace) -> DataFrame:
     """Feed recorded events to a running sync, one day of landing at a time, and report what each day added.
 
-    The figures are differences between the stores' sizes, which are logged after the load and after each day.
+    The figures are differences between the stores' sizes after the load and after each day. At each of those points
+    a log notes the appends that the stores have gained; their rows are counted once, before the sync stops.
     """
     spark, feed = workspace.spark, workspace.landing("replayed_feed", CHANGE_EVENTS)
     by_day, log = scratch_folder(spark), VersionLog(spark, workspace.folder("daily_sizes"))
     events.withColumn("day", utc_date(F.col("landed_at"))).write.partitionBy("day").parquet(by_day)
+    days = [log.read(version) for version in range(1, log.latest() + 1)]
+
+    def close_day(day: str) -> None:
+        gained = _appends(_stores(feed, workspace)).difference(*[earlier["appends"] for earlier in days])
+        days.append({"day": day, "appends": sorted(gained)})
+        log.commit(len(days), days[-1])
+
     with running_sync(dump, feed, workspace, "100 milliseconds") as queries:
         if not log.latest():
-            log.commit(1, {"day": "", **_store_sizes(feed, workspace)})
+            close_day("")
         for name in Location(spark, by_day).visible_names():
             if (day := name.removeprefix("day=")) > log.read(log.latest())["day"]:
                 feed.deliver(spark.read.schema(CHANGE_EVENTS).parquet(f"{by_day}/{name}").hint("rebalance"), once=day)
                 drain(*queries)
-                log.commit(log.latest() + 1, {"day": day, **_store_sizes(feed, workspace)})
+                close_day(day)
+        sizes = _store_sizes(_stores(feed, workspace), days)
 
     def added(before: dict, after: dict) -> tuple:
         counts = [after[store] - before[store] for store in ("feed", "topic", "table", "quarantine")]
         return date.fromisoformat(after["day"]), *counts, after["table"], after["titles"] - before["titles"]
 
-    sizes = map(log.read, range(1, log.latest() + 1))
     return spark.createDataFrame([added(*pair) for pair in pairwise(sizes)], _DAILY_PROGRESS)
 
 
@@ -125,18 +133,36 @@ def _loaded_movies(dump: Dump, workspace: Workspace) -> Table:
     return movies
 
 
-def _store_sizes(feed: Landing, workspace: Workspace) -> dict[str, int]:
+def _stores(feed: Landing, workspace: Workspace) -> dict[str, DataFrame]:
     movies = workspace.table("movies")
-    stores = {
-        "feed": feed.read(),
-        "topic": workspace.topic("movies").read(),
-        "table": movies.read(),
-        "titles": movies.read().select("title").dropna().distinct(),
-    }
+    stores = {"feed": feed.read(), "topic": workspace.topic("movies").read(), "table": movies.read()}
     if (quarantine := movies.companion("message_rejects")).exists():
         stores["quarantine"] = quarantine.read()
-    marks = stack(*[rows.select(F.lit(name).alias("store")) for name, rows in stores.items()])
-    return dict.fromkeys([*stores, "quarantine"], 0) | dict(marks.groupBy("store").count().collect())
+    return stores
+
+
+def _appends(stores: dict[str, DataFrame]) -> set[str]:
+    return {name for rows in stores.values() for name in append_names(rows)}
+
+
+def _store_sizes(stores: dict[str, DataFrame], days: list[dict]) -> list[dict]:
+    """Count the rows of each store, and the table's distinct titles, as of the end of each logged day."""
+    numbers = {name: number for number, day in enumerate(days) for name in day["appends"]}
+    if not numbers.keys() <= _appends(stores):
+        raise RuntimeError("a store was rewritten during the replay, so its rows cannot be traced to their days")
+    by_append = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values()))).cast("map<string,int>")
+    append, day_number = append_name().alias("append"), by_append[F.col("append")]
+
+    marks = stack(*[rows.select(F.lit(name).alias("store"), append) for name, rows in stores.items()])
+    new_rows = marks.groupBy("store", "append").count().select("store", day_number.alias("number"), "count")
+    titles = stores["table"].select("title", append).dropna().groupBy("title").agg(F.min(day_number).alias("number"))
+    new_titles = titles.groupBy(F.lit("titles").alias("store"), "number").count()
+
+    sizes = [{"day": day["day"], **dict.fromkeys([*stores, "quarantine", "titles"], 0)} for day in days]
+    for store, number, count in stack(new_rows, new_titles).dropna().collect():
+        for size in sizes[number:]:
+            size[store] += count
+    return sizes
 
 
 def _matched_documents(run: Run, topic: Topic, collection: Collection) -> DataFrame:

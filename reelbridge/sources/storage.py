@@ -5,7 +5,8 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Each move is a round trip to the file system, so a large write is moved by several threads.
 _MOVING_THREADS = 32
@@ -148,3 +149,13 @@ def append_files(
     pending = written.visible_names()
     with ThreadPoolExecutor(_MOVING_THREADS) as pool:
         list(pool.map(move, [pending[at : at + _FILES_PER_MOVER] for at in range(0, len(pending), _FILES_PER_MOVER)]))
+
+
+def append_name() -> Column:
+    """Name the call of `append_files` that added a row's file; the name is empty if Spark wrote the file in place."""
+    return F.substring_index("_metadata.file_name", "part-", 1)
+
+
+def append_names(rows: DataFrame) -> set[str]:
+    """List the `append_name` of the files that rows are read from, without opening any."""
+    return {path.rpartition("/")[2].partition("part-")[0] for path in rows.inputFiles()}

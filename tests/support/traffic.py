@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def traffic(spark):
-    """Yield a counter that, once the block has ended, holds the `shuffled_rows` of its tasks."""
+    """Yield a counter that, once the block has ended, holds the `shuffled_rows` and `read_rows` of its tasks."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield totals
@@ -14,4 +14,4 @@ def traffic(spark):
     for number in range(first, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
-            totals.update(shuffled_rows=stage.shuffleWriteRecords())
+            totals.update(shuffled_rows=stage.shuffleWriteRecords(), read_rows=stage.inputRecords())

@@ -1,6 +1,7 @@
 """What the jobs leave behind besides their result: quarantines, tables, files and plans."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -294,3 +295,38 @@ def test_recording_a_few_changes_does_not_shuffle_the_whole_change_log(spark, wo
     assert 0 < moved["shuffled_rows"] < 2000
     expected = {str(number): {"_id": str(number), "seen": True} for number in range(50)}
     assert {key: json.loads(doc) for key, doc in current.collect()} == expected
+
+
+def _movie_document(number, title):
+    return json.dumps({"_id": {"$oid": f"{number:024x}"}, "title": title, "year": 1999, "plot": "", "cast": ["Lead"]})
+
+
+def _landed_documents(spark, by_day):
+    rows = spark.createDataFrame(by_day, "day int, full_document string")
+    events = rows.selectExpr("bigint(day) AS seq", "timestamp_seconds(day * 86400) AS landed_at", "full_document")
+    return events.to(StructType.fromDDL(CHANGE_EVENTS)).coalesce(1)
+
+
+def test_a_replay_does_not_read_the_table_again_for_every_day(spark, work):
+    dump = [_movie_document(number, f"Old {number % 1000}") for number in range(2000)] + [_movie_document(0, None)]
+    by_day = [(0, _movie_document(1, title)) for title in ("Old 1", "New", "New")]
+    by_day += [(1, None), (1, "[]")]
+    by_day += [(2, _movie_document(2, title)) for title in ("New", "new", "", None)]
+    docs, events = spark.createDataFrame(zip(dump), "doc string"), _landed_documents(spark, by_day)
+    with traffic(spark) as moved:
+        report = runbooks.replay_days(docs, events, work)
+    assert sorted(tuples(report)) == [
+        (date(1970, 1, 1), 3, 3, 3, 0, 2004, 1),
+        (date(1970, 1, 2), 2, 0, 0, 0, 2004, 0),
+        (date(1970, 1, 3), 4, 4, 3, 1, 2007, 2),
+    ]
+    assert len(dump) <= moved["read_rows"] < 3 * len(dump)
+
+
+def test_a_replay_starts_from_nothing_and_refuses_a_rewritten_table(spark, work):
+    dump, events = spark.createDataFrame([], "doc string"), _landed_documents(spark, [(0, _movie_document(1, "New"))])
+    assert runbooks.replay_days(dump, events.limit(0), work).isEmpty()
+    assert tuples(runbooks.replay_days(dump, events, work)) == [(date(1970, 1, 1), 1, 1, 1, 0, 1, 1)]
+    work.table("movies").replace(work.table("movies").read())
+    with pytest.raises(RuntimeError, match="rewritten"):
+        runbooks.replay_days(dump, events, work)
