pii_sanitization: shuffle only the terms that can matter

Symptom: pii_sanitization shuffled 1.16 times its input, though only one document in twenty holds personal data.
Evidence: Of 592 MB on a 0.51 GB corpus, 238 MB were counts of the whole vocabulary, most never looked up, and 127 MB were 2.4 million tokens moved twice to place 34,833 spans.
Fix: A bitmap of fixed size drops terms and mentions that cannot match before they are shuffled, and exact joins follow. Token offsets are summed within each text instead of in a window, and generalisations are derived after the join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 567 -> 537 s, shuffle 0.40 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.96 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 109 -> 107 MB; at 6 GB of input CPU 3516 -> 3197 s, shuffle 3.77 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 19.46 -> 19.53 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 252 -> 170 MB; with hot keys, at 0.6 GB of input CPU 321 -> 311 s, shuffle 0.19 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 105 -> 104 MB.

@@ -9,12 +9,12 @@ IC(e) = -log p(e) and PMI(e; t) = log p(e | t) - log p(e). Everything here is bu
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbridge.llm.columns import bind, content_key, running_sums, spare_name, whole_text
 from reelbridge.llm.steps import Steps, settle
-from reelbridge.operators.joins import lookup_join, stack
+from reelbridge.operators.joins import lookup_join, sieve, stack
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -173,18 +173,22 @@ def _revealing_spans(
         F.count("copies").alias("support"),
         F.when(F.bool_or("direct"), 1).otherwise(min_support).alias("needed"),
     )
-    related = lookup_join(together.where("support >= needed"), _document_counts(docs, generalize), "term", "left")
+    supported = steps.settle(together.where("support >= needed").drop("support", "needed"))
+    related = lookup_join(supported, _document_counts(docs, supported, generalize), "term", "left")
     information = F.log(docs.count() / F.col("entity_docs"))
     # The corpus counts miss a term where it touches an entity without a gap.
     mutual = F.log(F.col("joint_docs") / F.greatest("term_docs", "joint_docs")) + information
-    disclosing = related.where((mutual > 0) & (mutual >= max_disclosure * information)).select("entity", "term")
-    unsafe = steps.settle(meetings.join(disclosing, ["entity", "term"], "left_semi").select("key", "term").distinct())
-
-    mentions = _mentions(texts.join(unsafe, "key", "left_semi"))
-    hits = mentions.join(unsafe, ["key", "term"], "left_semi").withColumn("general", generalize(F.col("term")))
+    discloses = (mutual > 0) & (mutual >= max_disclosure * information)
+    disclosing = steps.settle(related.where(discloses).select("entity", "term"))
+    # Few terms disclose anything. Spark would move a semi join ahead of a sieve, so these join distinct rows instead.
+    revealed = sieve(meetings, disclosing, "term").join(disclosing, ["entity", "term"])
+    unsafe = steps.settle(revealed.select("key", "term").distinct())
+
+    mentions = _mentions(sieve(texts, unsafe, "key").join(unsafe.select("key").distinct(), "key"))
+    hits = sieve(mentions, unsafe, "term").join(unsafe, ["key", "term"])
     removals = unsafe.select("key", F.col("term").alias("general"), F.lit(REMOVED).alias("removal"))
     span = F.struct("start", "end", F.lit(TERM_KIND), F.coalesce("removal", "general"))
-    decided = hits.join(removals, ["key", "general"], "left")
+    decided = hits.withColumn("general", generalize(F.col("term"))).join(removals, ["key", "general"], "left")
     return decided.groupBy("key").agg(F.collect_list(span).cast(_SPANS).alias("spans"))
 
 
@@ -265,9 +269,11 @@ def _meetings(
     is_rare = F.col("entity_texts") < min_support
     wanted = clues.where(is_rare).groupBy("entity").agg(F.collect_set("term").alias("wanted"))
     seekers = stack(entities.where(~is_rare), entities.where(is_rare).join(wanted, "entity"))
-    forms = texts.select("key", _forms(F.array_distinct(F.flatten(_terms_by_gap())), generalize).alias("forms"))
+    terms = texts.select("key", F.array_distinct(F.flatten(_terms_by_gap())).alias("terms"))
+    # Generalisations follow from the terms, so they are added after the shuffle.
+    forms = terms.join(seekers, "key").withColumn("forms", _forms(F.col("terms"), generalize))
     met = F.when(is_rare, F.array_intersect("forms", "wanted")).otherwise(F.col("forms"))
-    return forms.join(seekers, "key").select("key", "copies", "entity", "entity_docs", F.explode(met).alias("term"))
+    return forms.select("key", "copies", "entity", "entity_docs", F.explode(met).alias("term"))
 
 
 def _forms(terms: Column, generalize: Callable[[Column], Column]) -> Column:
@@ -280,21 +286,23 @@ def _mentions(texts: DataFrame) -> DataFrame:
     def blank(span: Column, covered: Column, end: Column) -> Column:
         return F.repeat(F.lit(" "), end - F.greatest(span["start"], covered))
 
+    def with_starts(tokens: Column) -> Column:
+        ends = running_sums(F.transform(tokens, lambda token: F.length(token)))
+        return F.zip_with(tokens, ends, lambda token, end: F.struct(token, end - F.length(token)))
+
     # A token is a term with the gap after it, or the gap before the first term.
     blanked = _rewrite(F.col("text"), F.col("pii_spans"), blank)
     stretches = _matches(blanked, f"{_TERM}++{_BETWEEN_TERMS}*+|{_BETWEEN_TERMS}++")
-    tokens = texts.select("key", F.posexplode(stretches).alias("place", "token"))
-    so_far = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    start, word = F.sum(F.length("token")).over(so_far) - F.length("token"), F.regexp_extract("token", f"^{_TERM}*+", 0)
-    placed = tokens.select("key", start.alias("start"), word.alias("word")).where("word != ''")
+    tokens = texts.select("key", F.inline(bind(stretches, with_starts))).toDF("key", "token", "start")
+    placed = tokens.withColumn("word", F.regexp_extract("token", f"^{_TERM}*+", 0)).where("word != ''")
     return placed.selectExpr("key", "start", "start + length(word) AS `end`", "lower(word) AS term")
 
 
-def _document_counts(docs: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
-    """Count the documents of the whole corpus that hold each term, and each generalisation."""
+def _document_counts(docs: DataFrame, wanted: DataFrame, generalize: Callable[[Column], Column]) -> DataFrame:
+    """Count the documents of the whole corpus that hold each `wanted` term or generalisation, and some others."""
     terms = F.transform(F.array_distinct(_matches(whole_text(), f"{_TERM}++")), lambda term: F.lower(term))
-    forms = _forms(terms, generalize)
-    return docs.select(F.explode(forms).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
+    forms = docs.select(F.explode(_forms(terms, generalize)).alias("term"))
+    return sieve(forms, wanted, "term").groupBy("term").agg(F.count("*").alias("term_docs"))
 
 
 def _blocks(text: Column) -> Column:

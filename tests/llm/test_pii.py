@@ -10,6 +10,7 @@ from reelbridge.llm import queries
 from reelbridge.llm.pii import sanitize
 from tests.llm.corpus import ODD_ROWS, frame
 from tests.support.compare import assert_same_rows, executed_plan, records, tuples
+from tests.support.traffic import traffic
 
 
 def _digits(match):
@@ -136,6 +137,19 @@ def test_a_log_with_very_many_entities(spark):
     assert row.sanitized.split("\n") == [f"{number} from [IP] é" for number in range(len(lines))]
 
 
+def test_terms_that_cannot_matter_are_not_shuffled(spark, at_scale):
+    # The name and the address are made up for the test.
+    padding = "so it is 🙂 " * 3000
+    plain = [(n, "so it is " + " ".join(f"w{n}x{word}" for word in range(100))) for n in range(100)]
+    plain += [(100, None), (None, ""), (100, " ")]
+    letters = [(101, f"{padding}Vexley a@example.org {padding}VEXLEY")] * 2
+    with traffic(spark) as moved:
+        result = records(sanitize(frame(spark, plain + letters)))
+    masked = [(101, f"{padding}[REDACTED] [EMAIL] {padding}[REDACTED]")] * 2
+    assert Counter((row.doc_id, row.sanitized) for row in result) == Counter(plain + masked)
+    assert 0 < moved["shuffled_rows"] < 2000
+
+
 def test_query(spark, corpus_folder, corpus_texts):
     terms, expected = revealing_terms(list(corpus_texts.values())), []
     for doc_id, text in corpus_texts.items():
